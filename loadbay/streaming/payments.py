@@ -18,6 +18,8 @@ RESEND_WINDOW = timedelta(hours=24)
 # A message belongs to a new order if it comes at most this long before or after it.
 PAID_BEFORE = timedelta(hours=1)
 PAID_AFTER = timedelta(hours=24)
+# Spark adds days to an instant in the session's zone, where a day can be this much shorter.
+_CLOCK_CHANGE = timedelta(hours=2)
 
 _MESSAGES = "message_id bigint, order_id bigint, received_at timestamp_ntz, payload string"
 _RECENT_PAYLOADS = "digest string, received_at timestamp_ntz"
@@ -121,10 +123,14 @@ class PaymentMatches(AppendJob):
             .withColumnRenamed("order_id", "paid_order_id")
             .withColumn("paid_period", F.explode(F.array(last_period - 1, last_period)))
         )
+        wait = F.col("received_at") - F.col("arrived_at")
         is_match = (
             (F.col("order_id") == F.col("paid_order_id"))
             & (F.col("period") == F.col("paid_period"))
-            & paid_at.between(ordered_at - F.lit(PAID_BEFORE), ordered_at + F.lit(PAID_AFTER))
+            & wait.between(F.lit(-PAID_BEFORE), F.lit(PAID_AFTER))
+            # Spark learns from this wider bound on the instants when it may drop state.
+            & (paid_at >= ordered_at - F.lit(PAID_BEFORE + _CLOCK_CHANGE))
+            & (paid_at <= ordered_at + F.lit(PAID_AFTER + _CLOCK_CHANGE))
         )
         return orders.join(messages, is_match, "left").select(*_MATCH)
 
