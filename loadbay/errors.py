@@ -1,13 +1,17 @@
 """The ways in which a job refuses to go on."""
 
 
-class SchemaMismatch(ValueError):
+class JobError(Exception):
+    """The job's input, settings or output are not as they must be. The message says how."""
+
+
+class SchemaMismatch(JobError):
     """An input lacks a declared column or holds it with another type."""
 
 
-class CheckFailed(RuntimeError):
+class CheckFailed(JobError):
     """A job's check of its own output found a difference."""
 
 
-class ConcurrentWrite(RuntimeError):
+class ConcurrentWrite(JobError):
     """Another writer published first, so this writer's view is out of date."""

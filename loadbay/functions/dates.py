@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def moment(text: str | None) -> Column:
@@ -34,17 +35,17 @@ def to_instant(time: Column) -> Column:
 
 def from_instant(instant: Column) -> Column:
     """An instant as a zoneless UTC time."""
-    return F.expr(_ZONELESS_EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+    return F.expr(_ZONELESS_EPOCH) + F.unix_micros(instant) * F.lit(_MICROSECOND)
 
 
 def microseconds(duration: Column) -> Column:
     """The length of a day-time interval."""
-    return (duration.cast("decimal(19,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", duration, F.lit(_MICROSECOND))
 
 
 def period_number(instant: Column, length: timedelta) -> Column:
     """Which of the consecutive periods of ``length``, counted from 1970, holds the instant."""
-    elapsed, width = F.unix_micros(instant), F.lit(length // timedelta(microseconds=1))
+    elapsed, width = F.unix_micros(instant), F.lit(length // _MICROSECOND)
     return F.call_function("div", elapsed - F.pmod(elapsed, width), width)
 
 

@@ -7,6 +7,7 @@ function checks the form by a pattern and leaves only the value to the cast.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadbay.functions.dates import from_instant
 from loadbay.functions.money import MONEY
 from loadbay.functions.text import matches_wholly
 
@@ -45,10 +46,7 @@ def parse_date(text: Column) -> Column:
 
 def parse_zoned_time(text: Column) -> Column:
     """A real ``yyyy-MM-ddTHH:mm:ss`` with ``Z`` or an offset, as a zoneless time in UTC."""
-    local = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    offset = F.substring(text, 20, 6)
-    utc = F.when(offset == "Z", local).otherwise(local - offset.try_cast("interval hour to minute"))
-    return F.when(matches_wholly(text, f"{_DATE}T{_TIME}{_ZONE}"), utc)
+    return from_instant(parse_as(text, f"{_DATE}T{_TIME}{_ZONE}", "timestamp_ltz"))
 
 
 def parse_yes_no(text: Column) -> Column:

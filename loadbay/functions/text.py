@@ -53,6 +53,11 @@ def standard_code(code: Column | str) -> Column:
     return empty_to_null(F.upper(F.btrim(code, F.lit(WHITE_SPACE))))
 
 
+def text_pattern(text: Column | str) -> Column:
+    """The form of a text: ``9`` for each ASCII digit and ``a`` for each run of letters."""
+    return F.regexp_replace(F.translate(text, "012345678", "9" * 9), r"\p{L}+", "a")
+
+
 def matches_wholly(text: Column, pattern: str) -> Column:
     """Whether all of the text matches. ``$`` would let a final line break through."""
     return text.rlike(rf"\A(?:{pattern})\z")

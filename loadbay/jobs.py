@@ -1,181 +1,40 @@
-"""The list of all jobs."""
+"""All jobs by name. Each can be called with just a session and the landing folder."""
 
 from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from loadbay.plans.cleaning.customers import (
-    lookup_customer_country,
-    standardise_customer_text,
-    type_customer_fields,
-    union_business_partners,
+from loadbay import streaming
+from loadbay.plans import (
+    cleaning,
+    customers,
+    estimates,
+    ingest,
+    loads,
+    orders,
+    products,
+    quality,
+    reports,
+    warehouse,
 )
-from loadbay.plans.cleaning.lines import (
-    filter_discounted_lines,
-    latest_order_lines,
-    unpivot_line_measures,
-)
-from loadbay.plans.cleaning.payloads import expand_event_props, flatten_payment_fees
-from loadbay.plans.customers.changes import diff_customer_snapshots, fill_forward_contacts
-from loadbay.plans.customers.matching import (
-    link_customer_identities,
-    merge_duplicate_customers,
-    similar_customer_pairs,
-)
-from loadbay.plans.customers.sessions import sessionise_events
-from loadbay.plans.estimates.sketches import (
-    approx_active_customers,
-    approx_amount_quantiles,
-    find_hot_keys,
-)
-from loadbay.plans.ingest.order_files import audit_order_files, ingest_order_csv
-from loadbay.plans.ingest.payment_files import ingest_payment_json
-from loadbay.plans.loads.customers import load_customer_history, upsert_customer_dimension
-from loadbay.plans.loads.daily_revenue import refresh_daily_revenue
-from loadbay.plans.loads.events import compact_event_files, erase_customer_events
-from loadbay.plans.loads.lines import incremental_load_lines, replace_changed_months
-from loadbay.plans.loads.orders import full_load_orders, merge_order_changes
-from loadbay.plans.orders.enrichment import (
-    allocate_freight,
-    convert_order_currency,
-    orders_with_customer_as_of,
-    running_customer_totals,
-)
-from loadbay.plans.orders.history import daily_order_backlog, order_change_audit, order_milestones
-from loadbay.plans.products.catalogue import products_ever_ordered, resolve_product_successors
-from loadbay.plans.products.categories import category_subtree_totals, flatten_category_tree
-from loadbay.plans.products.imputation import impute_product_category, impute_product_weight
-from loadbay.plans.quality.feeds import check_foreign_keys, feed_arrival_lag, feed_volume_alerts
-from loadbay.plans.quality.lines import (
-    orphan_order_lines,
-    profile_order_lines,
-    validate_order_lines,
-)
-from loadbay.plans.quality.messages import (
-    duplicate_payloads,
-    payment_schema_drift,
-    queue_offset_gaps,
-)
-from loadbay.plans.quality.outliers import flag_unusual_lines
-from loadbay.plans.quality.reconciliation import (
-    reconcile_loaded_orders,
-    reconcile_order_totals,
-    reconcile_payments,
-)
-from loadbay.plans.reports.events import event_subtotals, pivot_event_counts
-from loadbay.plans.reports.sales import (
-    largest_orders,
-    order_cube,
-    revenue_by_nation_year,
-    summarise_order_lines,
-    top_products_per_category,
-)
-from loadbay.plans.warehouse.dimensions import (
-    build_date_dimension,
-    infer_missing_customers,
-    product_surrogate_keys,
-)
-from loadbay.plans.warehouse.exports import export_nested_orders, sample_whole_orders
-from loadbay.plans.warehouse.nightly import nightly_warehouse_load
-from loadbay.plans.warehouse.sales_fact import build_sales_fact
-from loadbay.streaming.activity import (
-    stream_hourly_totals,
-    stream_sessions,
-    stream_upsert_last_event,
-)
-from loadbay.streaming.landing import (
-    stream_drop_repeats,
-    stream_enrich_purchases,
-    stream_land_events,
-)
-from loadbay.streaming.orders import stream_order_status_totals
-from loadbay.streaming.payments import stream_drop_resent_payments, stream_match_payments
 
 Job = Callable[..., DataFrame]
 
-_ALL = (
-    lookup_customer_country,
-    standardise_customer_text,
-    type_customer_fields,
-    union_business_partners,
-    filter_discounted_lines,
-    latest_order_lines,
-    unpivot_line_measures,
-    expand_event_props,
-    flatten_payment_fees,
-    diff_customer_snapshots,
-    fill_forward_contacts,
-    link_customer_identities,
-    merge_duplicate_customers,
-    similar_customer_pairs,
-    sessionise_events,
-    approx_active_customers,
-    approx_amount_quantiles,
-    find_hot_keys,
-    audit_order_files,
-    ingest_order_csv,
-    ingest_payment_json,
-    load_customer_history,
-    upsert_customer_dimension,
-    refresh_daily_revenue,
-    compact_event_files,
-    erase_customer_events,
-    incremental_load_lines,
-    replace_changed_months,
-    full_load_orders,
-    merge_order_changes,
-    allocate_freight,
-    convert_order_currency,
-    orders_with_customer_as_of,
-    running_customer_totals,
-    daily_order_backlog,
-    order_change_audit,
-    order_milestones,
-    products_ever_ordered,
-    resolve_product_successors,
-    category_subtree_totals,
-    flatten_category_tree,
-    impute_product_category,
-    impute_product_weight,
-    check_foreign_keys,
-    feed_arrival_lag,
-    feed_volume_alerts,
-    orphan_order_lines,
-    profile_order_lines,
-    validate_order_lines,
-    duplicate_payloads,
-    payment_schema_drift,
-    queue_offset_gaps,
-    flag_unusual_lines,
-    reconcile_loaded_orders,
-    reconcile_order_totals,
-    reconcile_payments,
-    event_subtotals,
-    pivot_event_counts,
-    largest_orders,
-    order_cube,
-    revenue_by_nation_year,
-    summarise_order_lines,
-    top_products_per_category,
-    build_date_dimension,
-    infer_missing_customers,
-    product_surrogate_keys,
-    export_nested_orders,
-    sample_whole_orders,
-    nightly_warehouse_load,
-    build_sales_fact,
-    stream_hourly_totals,
-    stream_sessions,
-    stream_upsert_last_event,
-    stream_drop_repeats,
-    stream_enrich_purchases,
-    stream_land_events,
-    stream_order_status_totals,
-    stream_drop_resent_payments,
-    stream_match_payments,
-)
-JOBS: dict[str, Job] = {job.__name__: job for job in _ALL}
+AREAS = (
+    ingest,
+    cleaning,
+    quality,
+    loads,
+    warehouse,
+    orders,
+    customers,
+    products,
+    reports,
+    estimates,
+    streaming,
+)
+JOBS: dict[str, Job] = {job.__name__: job for area in AREAS for job in area.JOBS}
 
 
 def equivalent_sql(job: Job) -> str | None:

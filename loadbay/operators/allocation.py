@@ -32,11 +32,10 @@ def allocate(
         part_id,
         "cents",
         F.call_function("div", claim, divisor).alias("whole_cents"),
-        (-(claim % divisor)).alias("minus_remainder"),
-    )
-    ranked = ordered_groups(materialise(claims, "claims"), [key], ["minus_remainder", part_id]).scan(
-        place=position(), handed_out=group_sum(F.col("whole_cents"))
+        (-(claim % divisor)).alias("shortfall"),
     )
+    by_remainder = ordered_groups(materialise(claims, "claims"), [key], ["shortfall", part_id])
+    ranked = by_remainder.scan(place=position(), handed_out=group_sum(F.col("whole_cents")))
     gets_spare_cent = F.col("place") <= F.abs("cents") - F.col("handed_out")
     unsigned = F.col("whole_cents") + gets_spare_cent.cast("int")
     signed = F.when(F.col("cents") < 0, -unsigned).otherwise(unsigned)

@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.money import or_zero
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# What a row and each of its columns take in a join's hash table, apart from any text.
+_BYTES_PER_ROW = 48
+_BYTES_PER_COLUMN = 24
+
 
 def lookup(
     facts: DataFrame,
@@ -29,12 +37,21 @@ def lookup(
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key, null included, occurs in ``other``, which holds each key once."""
-    return join_null_safe(rows, other.select(*keys), keys, "left_semi")
+    return join_null_safe(rows, other, keys, "left_semi")
+
+
+def unmatched(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], condition: Column | None = None
+) -> DataFrame:
+    """The rows for which ``other`` has no row with the same key that meets ``condition``."""
+    return join_null_safe(rows, other, keys, "left_anti", condition)
 
 
-def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that ``matching`` leaves out."""
-    return join_null_safe(rows, other.select(*keys), keys, "left_anti")
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether rows of flat columns are small enough to be copied to every executor."""
+    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.columns)))
+    return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def join_null_safe(

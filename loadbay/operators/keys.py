@@ -1,4 +1,6 @@
-"""Surrogate keys and sampling by key. Both hash the key, so no row depends on any other."""
+"""Surrogate keys, row hashes and sampling by key. With a hash, no row depends on any other."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ def require_no_collision(rows: DataFrame, natural: str, surrogate: str) -> None:
         raise CheckFailed(f"{clash.one!r} and {clash.other!r} share the key {clash[surrogate]}")
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of flat columns. Spark's own skips nulls, so it is told where they are."""
+    return F.xxhash64(*columns, *[F.isnull(column) for column in columns])
+
+
 def is_sampled(key: Column, share: float, seed: int) -> Column:
     """Whether a key is drawn. The answer is the same in every table and run; null never is."""
     lot = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), key), F.lit(_LOTS))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from loadbay.functions.money import or_zero
+from loadbay.functions.ranges import range_number
 from loadbay.operators.joins import join_null_safe
 from loadbay.session import shuffle_partitions
 
@@ -110,7 +111,8 @@ class OrderedGroups:
             .select(*slice_keys, F.struct(*from_others).alias("_others"))
         )
         # At most two rows per cut point, and those are bounded by the number of partitions.
-        joined = join_null_safe(self.sliced.withColumns(own), F.broadcast(others), slice_keys, "left")
+        bounded = F.broadcast(others)
+        joined = join_null_safe(self.sliced.withColumns(own), bounded, slice_keys, "left")
         return replace(self, sliced=joined.withColumns(combined).drop("_others"))
 
     @property
@@ -131,7 +133,7 @@ def ordered_groups(
     points = (rows if like is None else like).select(*columns)
     cuts, cut_count, cut_keys = _cut_points(points, keys, order)
     is_cut = F.xxhash64(*keys).isin(cut_keys)
-    slice_no = F.when(is_cut, _count_at_or_below(cuts, cut_count, F.struct(*columns)))
+    slice_no = F.when(is_cut, range_number(F.struct(*columns), cuts, cut_count))
     return OrderedGroups(rows.withColumn("_slice", slice_no), keys, order, is_cut)
 
 
@@ -156,16 +158,6 @@ def _cut_points(
     return F.from_json(F.lit(text), ArrayType(points.schema), _FULL_PRECISION), count, key_hashes
 
 
-def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search: how many of a sorted array's elements do not exceed ``value``."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    steps = [1 << power for power in reversed(range(max(length, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
 def _neighbour(value: Column, shift: Callable, value_at_end: Callable) -> SlicedFunction:
     # The struct tells a neighbour whose value is null from no neighbour.
     boxed = F.struct(value.alias("value"))

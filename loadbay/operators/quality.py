@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.money import or_zero
 from loadbay.functions.text import names_where
+from loadbay.operators.joins import all_of
+from loadbay.operators.keys import row_hash
 
 
 @dataclass(frozen=True)
@@ -72,5 +74,24 @@ def foreign_key_counts(child: DataFrame, parent: DataFrame, key: str) -> DataFra
     )
 
 
+def unique_key_counts(rows: DataFrame, key: Sequence[str], content: Sequence[str]) -> DataFrame:
+    """One row that counts the keys, those that repeat, and those whose rows differ in ``content``.
+
+    Rows with a null in their key are counted apart. A key is reduced to a count and two hashes.
+    """
+    keys = rows.groupBy(*key).agg(
+        F.count("*").alias("_frequency"),
+        (F.min(row_hash(content)) != F.max(row_hash(content))).alias("_conflicts"),
+    )
+    is_whole = all_of([F.isnotnull(column) for column in key])
+    return keys.agg(
+        _rows_where(F.lit(True)).alias("row_count"),
+        _rows_where(~is_whole).alias("null_count"),
+        F.count_if(is_whole).alias("key_count"),
+        F.count_if(is_whole & (F.col("_frequency") > 1)).alias("repeated_keys"),
+        F.count_if(is_whole & F.col("_conflicts")).alias("conflicting_keys"),
+    )
+
+
 def _rows_where(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("_frequency"))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import CheckFailed
 from loadbay.functions.money import or_zero
 from loadbay.operators.joins import all_of, join_null_safe
+from loadbay.operators.keys import row_hash
 
 _DIFFERENCES_SHOWN = 5
 
@@ -50,8 +51,5 @@ def require_equal(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
 
 def content_digest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the ``count`` of rows and a ``checksum`` that ignores only their order."""
-    # The hash skips nulls, so it is also told which columns are null.
-    row_hash = F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns])
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("count"), F.sum(row_hash.cast("decimal(28,0)")).alias("checksum")
-    )
+    checksum = F.sum(row_hash(rows.columns).cast("decimal(28,0)"))
+    return rows.groupBy(*keys).agg(F.count("*").alias("count"), checksum.alias("checksum"))

@@ -13,7 +13,7 @@ Ordinary blocks use segments. Crowded blocks use deletions, except for texts so
 segments tell them apart.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
@@ -34,8 +34,9 @@ def similar_records(
 
     Records with the same text are matched as one. ``records`` is read several times.
     """
-    texts = records.select(F.col(block).alias("block"), F.col(text).alias("text")).distinct()
-    pairs = _similar_texts(texts, max_distance, crowded_block)
+    texts = records.groupBy(F.col(block).alias("block"), F.col(text).alias("text")).count()
+    shared = texts.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
+    pairs = _similar_texts(texts.drop("count"), max_distance, crowded_block).union(shared)
     for side in ("shorter", "longer"):
         owners = records.select(block, text, record_id).toDF("block", side, f"{side}_id")
         pairs = lookup(owners, pairs, ["block", side], "inner")
@@ -49,7 +50,7 @@ def similar_records(
 
 
 def _similar_texts(texts: DataFrame, edits: int, crowded_block: int) -> DataFrame:
-    """Each close pair of texts in a block once, and each text with itself."""
+    """Each close pair of different texts in a block, once."""
     crowded = texts.groupBy("block").count().where(F.col("count") > crowded_block)
     texts = lookup(texts, crowded, ["block"]).withColumn("length", F.length("text"))
     is_crowded = F.isnotnull("count")
@@ -58,32 +59,28 @@ def _similar_texts(texts: DataFrame, edits: int, crowded_block: int) -> DataFram
     by_segments = texts.where(~is_crowded | (F.col("length") > LONG_TEXT))
 
     deletions = _deletion_signatures(by_deletions, edits)
-    offered = _signed(by_segments, _own_segments(edits)).union(deletions)
-    sought = _signed(by_segments, _partner_segments(edits)).union(deletions)
+    own = _segment_signatures(by_segments, [(0, index, 0) for index in range(edits + 1)], edits)
+    sought = _segment_signatures(by_segments, _partner_segments(edits), edits)
+    return _verified(own, sought, edits).union(_verified(deletions, deletions, edits)).distinct()
+
+
+def _verified(offered: DataFrame, sought: DataFrame, edits: int) -> DataFrame:
+    """The texts that share a signature and are close, with the offered one as the ``shorter``."""
     shorter, longer = F.col("shorter"), F.col("longer")
     gap = F.length(longer) - F.length(shorter)
     return (
         offered.withColumnRenamed("text", "shorter")
         .join(sought.withColumnRenamed("text", "longer"), ["signature", "block"])
-        .where((gap > 0) | ((gap == 0) & (shorter <= longer)))
+        .where((gap > 0) | ((gap == 0) & (shorter < longer)))
         .select("block", shorter, longer, F.levenshtein(shorter, longer, edits).alias("distance"))
         .where(F.col("distance") >= 0)
-        .distinct()
     )
 
 
-def _signed(texts: DataFrame, signatures: list[Column]) -> DataFrame:
-    return texts.select("block", "text", F.explode(F.array(*signatures)).alias("signature"))
-
-
-def _own_segments(edits: int) -> list[Column]:
-    return [_segment(F.col("length"), index, 0, edits) for index in range(edits + 1)]
-
-
-def _partner_segments(edits: int) -> list[Column]:
+def _partner_segments(edits: int) -> list[tuple[int, int, int]]:
     """The segments of partners that are up to ``edits`` shorter, at each place they can have."""
     return [
-        _segment(F.col("length") - gap, index, shift, edits)
+        (gap, index, shift)
         for gap in range(edits + 1)
         for index in range(edits + 1)
         for shift in range(-index, index + 1)
@@ -91,9 +88,16 @@ def _partner_segments(edits: int) -> list[Column]:
     ]
 
 
-def _segment(length: Column, index: int, shift: int, edits: int) -> Column:
+def _segment_signatures(
+    texts: DataFrame, segments: list[tuple[int, int, int]], edits: int
+) -> DataFrame:
+    """A signature per (gap, index, shift): that segment of a text ``gap`` shorter, moved along."""
+    each = texts.withColumn("segment", F.explode(F.lit([list(segment) for segment in segments])))
+    gap, index, shift = (F.col("segment")[part] for part in range(3))
+    length = F.col("length") - gap
     start, end = ((length * cut / (edits + 1)).cast("int") for cut in (index, index + 1))
-    return F.xxhash64(length, F.lit(index), F.substring("text", start + shift + 1, end - start))
+    content = F.substring("text", start + shift + 1, end - start)
+    return each.select("block", "text", F.xxhash64(length, index, content).alias("signature"))
 
 
 def _deletion_signatures(texts: DataFrame, edits: int) -> DataFrame:

@@ -24,7 +24,7 @@ def with_next_snapshot(rows: DataFrame, extracts: DataFrame, day: str) -> DataFr
 def snapshot_diff(
     old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
-    """Per key, the ``change`` (insert, update, delete or same) and an update's ``changed_columns``."""
+    """Per key, the ``change`` (insert, update, delete or same) and any ``changed_columns``."""
     paired = old.select(*keys, F.struct(*compared).alias("old")).join(
         new.select(*keys, F.struct(*compared).alias("new")), list(keys), "full"
     )

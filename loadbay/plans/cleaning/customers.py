@@ -26,7 +26,7 @@ _TYPED_FIELDS = {
 
 
 def type_customer_fields(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type the extracts' text fields; ``failed_fields`` counts those that were filled but unreadable."""
+    """Type the extracts' text fields, counting those that are filled but cannot be read."""
     typed = read_table(spark, source_dir, "customer_snapshots").withColumns(
         {name: parse(F.trim(raw)) for name, (raw, parse) in _TYPED_FIELDS.items()}
     )

@@ -9,24 +9,28 @@ from loadbay.sources.tables import read_table
 
 
 def expand_event_props(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Expand each event's properties into typed columns, keeping events whose JSON is broken."""
-    events = read_table(spark, source_dir, "event_feed").select("event_id", "props").distinct()
+    """Expand each event's properties into typed columns, keeping events whose JSON is broken.
+
+    Repeats are dropped afterwards, so that only the short typed values are shuffled.
+    """
     props = F.col("parsed")
-    return with_json_object(events, "props", "parsed").select(
+    events = with_json_object(read_table(spark, source_dir, "event_feed"), "props", "parsed")
+    return events.select(
         "event_id",
         props.isNotNull().alias("props_ok"),
         json_integer(props, "$.k").alias("k"),
         json_string(props, "$.campaign").alias("campaign"),
         json_string(props, "$.device.kind").alias("device_kind"),
         json_string(props, "$.device.app").alias("app_version"),
-    )
+    ).distinct()
 
 
 def flatten_payment_fees(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every element of a payment message's fee list a row of its own, readable or not."""
-    messages = with_json_object(read_table(spark, source_dir, "payment_messages"), "payload", "body")
-    fees = F.posexplode(json_array(F.col("body"), "$.fees")).alias("index", "fee")
-    return messages.select("message_id", "order_id", fees).select(
+    messages = read_table(spark, source_dir, "payment_messages")
+    each_fee = F.posexplode(json_array(F.col("body"), "$.fees")).alias("index", "fee")
+    fees = with_json_object(messages, "payload", "body").select("message_id", "order_id", each_fee)
+    return fees.select(
         "message_id",
         (F.col("index") + 1).alias("fee_no"),
         "order_id",

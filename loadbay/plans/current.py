@@ -1,8 +1,11 @@
-"""The present state of orders, lines and customers, as every job understands it."""
+"""The present state of orders, lines, customers and payments, as every job understands it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.json_values import json_integer, json_string
+from loadbay.functions.money import from_cents, or_zero
+from loadbay.operators.json_objects import with_json_object
 from loadbay.operators.ranking import latest_per_key
 
 LINE_KEY = ("order_id", "line_no")
@@ -21,6 +24,11 @@ def live_orders(order_changes: DataFrame) -> DataFrame:
     return latest_changes(order_changes).where(F.col("op") != DELETE)
 
 
+def amount_due() -> Column:
+    """What is to be paid for an order: its total, or 0 if it has none or is cancelled."""
+    return or_zero(F.when(~F.col("status").eqNullSafe(CANCELLED), F.col("total")))
+
+
 def current_lines(order_lines: DataFrame) -> DataFrame:
     """Each order line in its highest version."""
     return latest_per_key(order_lines, LINE_KEY, ["version_id"])
@@ -34,3 +42,19 @@ def latest_customers(customer_snapshots: DataFrame) -> DataFrame:
 def customers_per_snapshot(customer_snapshots: DataFrame) -> DataFrame:
     """Each customer's last row in every extract that holds them."""
     return latest_per_key(customer_snapshots, ["customer_id", "snapshot_date"], ["row_id"])
+
+
+def distinct_payments(messages: DataFrame) -> DataFrame:
+    """Each ``payment_ref`` by its last readable message. A refund's ``amount`` is negated."""
+    body = F.col("body")
+    kind = json_string(body, "$.kind")
+    sign = F.when(kind == "capture", 1).when(kind == "refund", -1).cast("tinyint")
+    payments = with_json_object(messages.where(F.isnotnull("order_id")), "payload", "body").select(
+        "message_id",
+        "order_id",
+        "received_at",
+        json_string(body, "$.payment_ref").alias("payment_ref"),
+        (from_cents(json_integer(body, "$.amount_cents")) * sign).alias("amount"),
+    )
+    readable = payments.where((F.col("payment_ref") != "") & F.isnotnull("amount"))
+    return latest_per_key(readable, ["payment_ref"], ["message_id"])

@@ -25,13 +25,14 @@ FILLED = ("email", "phone", "segment")
 def diff_customer_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Derive inserts, updates and deletes by comparing each extract with the one before it."""
     snapshots = read_table(spark, source_dir, "customer_snapshots")
-    customers = customers_per_snapshot(snapshots)
+    # Re-dating comes before deduplication, so that the join can reuse the shuffles of both sides.
     carried_over = (
-        with_next_snapshot(customers, snapshots, "snapshot_date")
+        with_next_snapshot(snapshots, snapshots, "snapshot_date")
         .withColumn("snapshot_date", F.col("next_snapshot"))
         .where(F.isnotnull("snapshot_date"))
     )
-    changes = snapshot_diff(carried_over, customers, ["customer_id", "snapshot_date"], COMPARED)
+    old, new = customers_per_snapshot(carried_over), customers_per_snapshot(snapshots)
+    changes = snapshot_diff(old, new, ["customer_id", "snapshot_date"], COMPARED)
     return changes.select("snapshot_date", "customer_id", "change", "changed_columns")
 
 

@@ -46,7 +46,9 @@ def _shared_contact_links(snapshots: DataFrame) -> DataFrame:
     return lookup(contacts, shared, ["contact"], "inner").select("customer_id", "lowest")
 
 
-def similar_customer_pairs(spark: SparkSession, source_dir: str, max_distance: int = 2) -> DataFrame:
+def similar_customer_pairs(
+    spark: SparkSession, source_dir: str, max_distance: int = 2
+) -> DataFrame:
     """List all pairs of customers in one postcode whose names differ by very few characters."""
     named = (
         latest_customers(read_table(spark, source_dir, "customer_snapshots"))
@@ -67,9 +69,9 @@ def merge_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame
         F.max_by(field, F.when(blank_to_null(field).isNotNull(), freshness)).alias(field)
         for field in SURVIVING_FIELDS
     ]
-    merged = (
-        customers.withColumn("email", email_key("email"))
-        .groupBy("email", F.when(F.isnull("email"), F.col("customer_id")))
-        .agg(F.min("customer_id").alias("survivor_id"), F.count("*").alias("account_count"), *freshest)
+    own_group = F.when(F.isnull("email"), F.col("customer_id"))
+    groups = customers.withColumn("email", email_key("email")).groupBy("email", own_group)
+    merged = groups.agg(
+        F.min("customer_id").alias("survivor_id"), F.count("*").alias("account_count"), *freshest
     )
     return merged.select("survivor_id", "account_count", "email", *SURVIVING_FIELDS)

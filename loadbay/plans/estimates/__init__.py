@@ -1 +1,9 @@
 """Jobs that watch large feeds through sketches of bounded size."""
+
+from loadbay.plans.estimates.sketches import (
+    approx_active_customers,
+    approx_amount_quantiles,
+    find_hot_keys,
+)
+
+JOBS = (approx_active_customers, approx_amount_quantiles, find_hot_keys)

@@ -1,6 +1,6 @@
 """Payments as JSON lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.json_values import json_integer, json_string
@@ -11,20 +11,11 @@ from loadbay.sinks.workspace import new_folder
 from loadbay.sources.lines import JsonField, read_json_lines
 from loadbay.sources.tables import read_table
 
-
-def _filled_string(document: Column, path: str) -> Column:
-    return empty_to_null(json_string(document, path))
-
-
-def _zoned_time(document: Column, path: str) -> Column:
-    return parse_zoned_time(json_string(document, path))
-
-
 PAYMENT_FIELDS = (
-    JsonField("payment_ref", _filled_string, "$.payment_ref", reason="ref"),
+    JsonField("payment_ref", json_string, "$.payment_ref", empty_to_null, reason="ref"),
     JsonField("kind", json_string, "$.kind"),
     JsonField("amount_cents", json_integer, "$.amount_cents", reason="amount"),
-    JsonField("paid_at", _zoned_time, "$.paid_at", reason="time"),
+    JsonField("paid_at", json_string, "$.paid_at", parse_zoned_time, reason="time"),
     JsonField("method_type", json_string, "$.method.type"),
 )
 

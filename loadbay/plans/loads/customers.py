@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.money import or_zero
+from loadbay.operators.reshape import append_all
 from loadbay.operators.snapshots import merge_periods, with_next_snapshot
 from loadbay.plans.current import customers_per_snapshot
 from loadbay.sinks.versioned import Mark, VersionedTable
@@ -17,6 +18,7 @@ from loadbay.sources.tables import read_table
 OVERWRITTEN = ("name", "email", "country_code", "segment")
 TRACKED = ("segment", "country_code")
 
+_PERIOD = ("customer_id", *TRACKED, "valid_from", "valid_to")
 _DIMENSION = """
     customer_id bigint, name string, email string, country_code string, segment string,
     first_seen date, last_seen date, is_active boolean, row_id bigint
@@ -95,13 +97,12 @@ def extend_history(table: VersionedTable, extracts: DataFrame) -> None:
     extracts, last_extract = extract_since(extracts, "snapshot_date", table.mark)
     if last_extract is None:
         return
-    period = ["customer_id", *TRACKED, "valid_from", "valid_to"]
     first_extract = extracts.select(F.min("snapshot_date")).scalar()
     until_now = table.read().where("is_current").withColumn("valid_to", first_extract)
     from_now = with_next_snapshot(
         customers_per_snapshot(extracts), extracts, "snapshot_date"
     ).withColumnsRenamed({"snapshot_date": "valid_from", "next_snapshot": "valid_to"})
-    periods = until_now.select(period).union(from_now.select(period))
+    periods = until_now.select(*_PERIOD).union(from_now.select(*_PERIOD))
     closed = table.read().where(~F.col("is_current")).groupBy("customer_id").count()
     versions = (
         merge_periods(periods, "customer_id", TRACKED)
@@ -110,3 +111,41 @@ def extend_history(table: VersionedTable, extracts: DataFrame) -> None:
         .withColumn("is_current", F.isnull("valid_to"))
     )
     table.replace_partitions(versions, ["true"], mark=last_extract)
+
+
+def restate_customer_history(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    extract_date: date = date(2024, 3, 1),
+) -> DataFrame:
+    """Work an extract that came late, or was corrected, into the middle of the stored history.
+
+    Any other extracts that are new are loaded first. The result is what loading in order gives.
+    """
+    table = history_table(spark, target_dir or new_folder(spark, "customer-history"))
+    snapshots = read_table(spark, source_dir, "customer_snapshots")
+    extend_history(table, snapshots.where(F.col("snapshot_date") != extract_date))
+    splice_extract(table, snapshots, extract_date)
+    return table.read()
+
+
+def splice_extract(table: VersionedTable, snapshots: DataFrame, day: date) -> None:
+    """Cut the time from ``day`` to the next extract out of the history, and fill it in anew."""
+    extract = snapshots.where(F.col("snapshot_date") == day)
+    if extract.isEmpty():
+        return
+    next_day = snapshots.where(F.col("snapshot_date") > day).agg(F.min("snapshot_date")).first()[0]
+    start, end = F.lit(day), F.lit(next_day).cast("date")
+    stored = table.read()
+    pieces = [
+        stored.withColumn("valid_to", F.least("valid_to", start)),
+        customers_per_snapshot(extract).withColumns({"valid_from": start, "valid_to": end}),
+    ]
+    if next_day:
+        pieces.append(stored.withColumn("valid_from", F.greatest("valid_from", end)))
+    is_open = F.isnull("valid_to")
+    periods = append_all(piece.select(*_PERIOD) for piece in pieces)
+    lasting = periods.where(is_open | (F.col("valid_from") < F.col("valid_to")))
+    versions = merge_periods(lasting, "customer_id", TRACKED).withColumn("is_current", is_open)
+    table.overwrite(versions, mark=max(table.mark or "", str(day)))

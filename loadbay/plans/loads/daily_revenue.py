@@ -45,7 +45,9 @@ def daily_revenue_table(spark: SparkSession, target_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{target_dir}/daily_revenue", _DAILY_REVENUE, "ship_month")
 
 
-def refresh_period(table: VersionedTable, lines: DataFrame, first_day: date, last_day: date) -> None:
+def refresh_period(
+    table: VersionedTable, lines: DataFrame, first_day: date, last_day: date
+) -> None:
     """Replace, add or remove the days from ``first_day`` to ``last_day`` inclusive."""
     in_period = F.col("ship_date").between(first_day, last_day)
     # Only a newer version can displace one that ships in the period; older history is skipped.

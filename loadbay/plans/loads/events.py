@@ -10,6 +10,7 @@ from loadbay.functions.dates import day_of, month_of
 from loadbay.functions.money import or_zero, total_of
 from loadbay.operators.joins import lookup
 from loadbay.sinks.compaction import DEFAULT_FILE_BYTES, compact
+from loadbay.sinks.upsert import rows_except
 from loadbay.sinks.versioned import VersionedTable, partitions_in
 from loadbay.sinks.workspace import materialise, new_folder
 from loadbay.sources.schemas import SCHEMAS
@@ -30,8 +31,7 @@ def erase_customer_events(
     table = event_table(spark, target_dir or new_folder(spark, "erasure"), "received_date")
     if not table.version:
         events = read_table(spark, source_dir, "event_feed").distinct()
-        by_day = events.withColumn("received_date", day_of("received_at"))
-        table.append(by_day.hint("rebalance", "received_date"))
+        table.append(table.arranged(events.withColumn("received_date", day_of("received_at"))))
     effect = erase_events(table, read_table(spark, source_dir, "erasure_requests"))
     after = {"rows_after": F.count("*"), "customers_after": F.count_distinct("customer_id")}
     days = table.read().groupBy("received_date")
@@ -52,8 +52,9 @@ def erase_events(table: VersionedTable, requests: DataFrame) -> DataFrame:
     The replaced files are deleted if this run wrote them. Those of earlier runs leave the table
     too, but are only logged: the erasure is complete once their owner has deleted them.
     """
-    deadlines = requests.groupBy("customer_id").agg(F.max("requested_at").alias("erase_until"))
-    is_erased = F.coalesce(F.col("received_at") <= F.col("erase_until"), F.lit(False))
+    requesters = requests.where(F.isnotnull("customer_id")).groupBy("customer_id")
+    deadlines = materialise(requesters.agg(F.max("requested_at").alias("erase_until")), "deadlines")
+    is_erased = F.col("received_at") <= F.col("erase_until")
     days = lookup(table.read(), deadlines, ["customer_id"]).groupBy("received_date")
     effect = materialise(
         days.agg(F.count("*").alias("rows_before"), F.count_if(is_erased).alias("rows_erased")),
@@ -61,8 +62,8 @@ def erase_events(table: VersionedTable, requests: DataFrame) -> DataFrame:
     )
     affected = partitions_in(effect.where(F.col("rows_erased") > 0), "received_date")
     if affected:
-        kept = lookup(table.read(affected), deadlines, ["customer_id"]).where(~is_erased)
-        table.replace_partitions(kept.hint("rebalance", "received_date"), affected)
+        kept = rows_except(table, affected, deadlines, ["customer_id"], is_erased)
+        table.replace_partitions(kept, affected)
         table.purge_own_retired()
     if leftovers := table.leftover_folders():
         _log.warning("To complete the erasure, delete: %s", " ".join(leftovers))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.dates import moment, month_of
 from loadbay.functions.money import total_of
 from loadbay.plans.current import LINE_KEY, current_lines
-from loadbay.sinks.upsert import newer_than_stored, upsert
+from loadbay.sinks.upsert import upsert
 from loadbay.sinks.versioned import Partition, VersionedTable, is_in_partitions
 from loadbay.sinks.workspace import new_folder
 from loadbay.sources.increments import extract_between, extract_since
@@ -30,12 +30,16 @@ def incremental_load_lines(
 ) -> DataFrame:
     """Copy line versions run by run, each taking only what arrived after the stored mark.
 
-    A run sees the source as it was at the start of its date, or all of it for ``None``.
+    A run sees the source as it was at the start of its date, or all of it for ``None``. Runs are
+    numbered by their place in ``run_dates``, and a later call counts on from the stored runs.
     """
     table = line_version_table(spark, target_dir or new_folder(spark, "incremental-load"))
     lines = read_table(spark, source_dir, "order_lines")
-    for run_no, run_date in enumerate(run_dates, start=1):
-        append_new_lines(table, extract_between(lines, "arrived_at", None, run_date), run_no)
+    last_run = table.read().agg(F.max("run_no")).first()[0] if table.version else 0
+    for place, run_date in enumerate(run_dates, start=1):
+        run_no = max(place, last_run + 1)
+        if append_new_lines(table, extract_between(lines, "arrived_at", None, run_date), run_no):
+            last_run = run_no
     return table.read()
 
 
@@ -44,12 +48,17 @@ def line_version_table(spark: SparkSession, target_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{target_dir}/line_versions", _LINE_VERSIONS)
 
 
-def append_new_lines(table: VersionedTable, lines: DataFrame, run_no: int) -> None:
-    """One run. Rows and mark are stored in one step, so a stop neither loses nor repeats rows."""
+def append_new_lines(table: VersionedTable, lines: DataFrame, run_no: int) -> bool:
+    """Do one run, and tell whether it found anything.
+
+    Rows and mark are stored in one step, so a stop neither loses nor repeats rows.
+    """
     new_lines, mark = extract_since(lines, "arrived_at", table.mark)
-    if mark is not None:
-        stamped = new_lines.withColumns({"run_no": F.lit(run_no), "run_mark": moment(mark)})
-        table.append(stamped.select(*table.schema.names).distinct(), mark)
+    if mark is None:
+        return False
+    stamped = new_lines.withColumns({"run_no": F.lit(run_no), "run_mark": moment(mark)})
+    table.append(stamped.select(*table.schema.names).distinct(), mark)
+    return True
 
 
 def replace_changed_months(
@@ -87,5 +96,5 @@ def current_line_table(spark: SparkSession, target_dir: str) -> VersionedTable:
 
 def apply_line_versions(table: VersionedTable, lines: DataFrame) -> set[Partition]:
     """Store the versions that beat the stored ones, and return the months that changed."""
-    winners = newer_than_stored(table, current_lines(lines), LINE_KEY, "version_id")
-    return upsert(table, winners.withColumn("ship_month", month_of("ship_date")), LINE_KEY)
+    latest = current_lines(lines).withColumn("ship_month", month_of("ship_date"))
+    return upsert(table, latest, LINE_KEY, "version_id")

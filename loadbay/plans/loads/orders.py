@@ -10,7 +10,7 @@ from loadbay.functions.dates import month_of
 from loadbay.operators.reconcile import require_equal
 from loadbay.plans.current import DELETE, latest_changes
 from loadbay.sinks.outputs import load_full
-from loadbay.sinks.upsert import newer_than_stored, upsert
+from loadbay.sinks.upsert import upsert
 from loadbay.sinks.versioned import Mark, VersionedTable
 from loadbay.sinks.workspace import new_folder
 from loadbay.sources.increments import batches
@@ -26,7 +26,7 @@ _MERGED_ORDERS = """
 def full_load_orders(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Replace the stored orders by a full copy partitioned by year, and verify each year's count."""
+    """Replace the stored orders by a full copy partitioned by year, and verify its counts."""
     target_dir = target_dir or new_folder(spark, "full-load")
     orders = read_table(spark, source_dir, "orders").withColumn("order_year", F.year("o_orderdate"))
     by_year = ["order_year"]
@@ -61,5 +61,5 @@ def order_table(spark: SparkSession, target_dir: str) -> VersionedTable:
 
 def merge_changes(table: VersionedTable, changes: DataFrame, mark: Mark = None) -> None:
     """Apply changes in any order and any number of times: the highest ``change_id`` wins."""
-    winners = newer_than_stored(table, latest_changes(changes), ["order_id"], "change_id")
-    upsert(table, winners.withColumn("order_month", month_of("order_date")), ["order_id"], mark)
+    latest = latest_changes(changes).withColumn("order_month", month_of("order_date"))
+    upsert(table, latest, ["order_id"], "change_id", mark)

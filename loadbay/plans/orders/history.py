@@ -1,14 +1,14 @@
 """What the change log tells about the life of orders."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import day_of
-from loadbay.functions.money import MONEY_TOTAL, or_zero
+from loadbay.functions.dates import day_of, month_of
+from loadbay.functions.money import MONEY_TOTAL, or_zero, total_of
 from loadbay.operators.calendar import every_day
+from loadbay.operators.moves import state_moves
 from loadbay.operators.ordered import ordered_groups, previous
-from loadbay.operators.ranking import latest_per_key
-from loadbay.plans.current import DELETE
+from loadbay.plans.current import CANCELLED, DELETE
 from loadbay.sources.tables import read_table
 
 # Each status, and the column that tells when an order first had it.
@@ -56,7 +56,8 @@ def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("status", F.explode(F.lit(OPEN_STATUSES)))
     )
     so_far = Window.partitionBy("status").orderBy("day")
-    return calendar.join(_daily_moves(changes), ["day", "status"], "left").select(
+    moves = _net_moves(changes, "day", "status", counts=F.col("op") != DELETE)
+    return calendar.join(moves, ["day", "status"], "left").select(
         F.col("day").alias("backlog_date"),
         "status",
         F.sum(or_zero("orders")).over(so_far).alias("order_count"),
@@ -64,21 +65,35 @@ def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _daily_moves(changes: DataFrame) -> DataFrame:
-    """The net change in ``orders`` and ``total`` per day and status."""
-    # An order keeps one change per day, so its window is bounded by the calendar.
-    by_day = Window.partitionBy("order_id").orderBy("day")
-    state = F.when(F.col("op") != DELETE, F.struct("status", "total"))
-    in_force = (
-        latest_per_key(changes, ["order_id", "day"], ["change_id"])
-        .withColumn("newest_so_far", F.max("change_id").over(by_day))
-        .where(F.col("change_id") == F.col("newest_so_far"))
-        .select("day", state.alias("entered"), F.lag(state).over(by_day).alias("left"))
+def order_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how late changes have moved the figures of order months that were already reported.
+
+    There is a row for each ``order_month`` and each ``closing_month`` whose arrivals altered it,
+    with the uncancelled orders as known at that month's end and the change since the one before.
+    """
+    changes = read_table(spark, source_dir, "order_changes").withColumns(
+        {"closing_month": month_of("arrived_at"), "order_month": month_of("order_date")}
+    )
+    counts = (F.col("op") != DELETE) & ~F.col("status").eqNullSafe(CANCELLED)
+    moves = _net_moves(changes, "closing_month", "order_month", counts)
+    so_far = Window.partitionBy("order_month").orderBy("closing_month")
+    return moves.where((F.col("orders") != 0) | (F.col("total") != 0)).select(
+        "order_month",
+        "closing_month",
+        F.sum("orders").over(so_far).alias("order_count"),
+        F.sum("total").over(so_far).cast(MONEY_TOTAL).alias("total"),
+        F.col("orders").alias("count_change"),
+        F.col("total").alias("total_change"),
     )
-    signed_states = F.create_map(F.lit(1), "entered", F.lit(-1), "left")
-    moves = in_force.select("day", F.explode(signed_states).alias("sign", "state"))
-    return moves.groupBy("day", "state.status").agg(
-        F.sum("sign").alias("orders"), F.sum(F.col("sign") * F.col("state.total")).alias("total")
+
+
+def _net_moves(changes: DataFrame, period: str, group: str, counts: Column) -> DataFrame:
+    """The net change in ``orders`` and ``total`` per period and group, of the orders that count."""
+    state = F.when(counts, F.struct(group, "total"))
+    moves = state_moves(changes, "order_id", "change_id", period, state)
+    signed_total = F.col("sign") * F.col("state.total")
+    return moves.groupBy(period, f"state.{group}").agg(
+        F.sum("sign").alias("orders"), total_of(signed_total).alias("total")
     )
 
 

@@ -55,4 +55,5 @@ def category_subtree_totals(spark: SparkSession, source_dir: str) -> DataFrame:
             F.bool_or(is_own).alias("exists"),
         )
     )
-    return subtrees.where(F.col("exists")).drop("exists").withColumnRenamed("ancestor", "category_id")
+    known = subtrees.where(F.col("exists")).drop("exists")
+    return known.withColumnRenamed("ancestor", "category_id")

@@ -81,7 +81,9 @@ def impute_weight(products: DataFrame) -> DataFrame:
         log_side = F.log(F.col("package")[side])
         numbers[f"log_{side}"] = F.coalesce(log_side, F.lit(0.0))
         numbers[f"lacks_{side}"] = log_side.isNull().cast("double")
-    described = products.withColumns({"role": _role(weight > 0), "words": _words("name"), **numbers})
+    described = products.withColumns(
+        {"role": _role(weight > 0), "words": _words("name"), **numbers}
+    )
     hashed = HashingTF(inputCol="words", outputCol="word_counts", numFeatures=_WORD_BUCKETS)
     assembled = VectorAssembler(inputCols=[*numbers, "word_counts"], outputCol="features")
     examples = assembled.transform(hashed.transform(described))

@@ -1,4 +1,4 @@
-"""Checks across the feeds: do they point to known rows, and do they arrive in full and in time?"""
+"""Whether the feeds arrive in full and in time."""
 
 from datetime import timedelta
 
@@ -8,21 +8,10 @@ from pyspark.sql import functions as F
 from loadbay.functions.dates import day_of, microseconds, month_of
 from loadbay.operators.calendar import daily_counts
 from loadbay.operators.percentiles import distribution, nearest_rank
-from loadbay.operators.quality import foreign_key_counts
 from loadbay.operators.reshape import append_all
 from loadbay.sources.schemas import ARRIVAL_COLUMNS
 from loadbay.sources.tables import read_table
 
-# Each foreign key as (table, column, the table that should hold its values in the same column).
-FOREIGN_KEYS = (
-    ("order_lines", "order_id", "order_changes"),
-    ("payment_messages", "order_id", "order_changes"),
-    ("order_lines", "product_id", "product_master"),
-    ("event_feed", "product_id", "product_master"),
-    ("order_changes", "customer_id", "customer_snapshots"),
-    ("event_feed", "customer_id", "customer_snapshots"),
-    ("product_master", "category_id", "product_categories"),
-)
 # The feeds whose rows carry a time from their source: the row's id, and that time.
 _TIMED_FEEDS = {
     "event_feed": ("event_id", "event_ts"),
@@ -34,18 +23,6 @@ ALERT_FACTOR = 2
 LATE_AFTER = timedelta(hours=2)
 
 
-def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the null and the dangling values of each foreign key between the raw tables."""
-    names = {name for child, _, parent in FOREIGN_KEYS for name in (child, parent)}
-    tables = {name: read_table(spark, source_dir, name) for name in names}
-    return append_all(
-        foreign_key_counts(tables[child], tables[parent], key).select(
-            F.lit(f"{child}.{key}").alias("relation"), "*"
-        )
-        for child, key, parent in FOREIGN_KEYS
-    )
-
-
 def feed_volume_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mark the days on which a feed brought under half or over twice its prior week's mean."""
     arrivals = append_all(

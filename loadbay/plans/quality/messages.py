@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.dates import month_of
 from loadbay.functions.json_values import json_type
+from loadbay.functions.money import or_zero
 from loadbay.operators.json_objects import with_json_object
 from loadbay.operators.ordered import ordered_groups, previous
 from loadbay.sinks.workspace import materialise
@@ -40,17 +41,19 @@ def queue_offset_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count by month which members the payloads carry with which JSON type, and since when."""
-    messages = with_json_object(read_table(spark, source_dir, "payment_messages"), "payload", "body")
-    members = messages.where(F.isnotnull("body")).select(
+    messages = read_table(spark, source_dir, "payment_messages")
+    objects = with_json_object(messages, "payload", "body").where(F.isnotnull("body"))
+    each_member = F.posexplode_outer(F.col("body").cast("map<string, variant>"))
+    members = objects.select("received_at", each_member.alias("index", "member", "value"))
+    # A message is counted at its first member, or at the null row that an empty object leaves.
+    opens_message = or_zero("index") == 0
+    kinds = members.groupBy(
         month_of("received_at").alias("received_month"),
-        F.posexplode_outer(F.col("body").cast("map<string, variant>")).alias("i", "member", "value"),
+        "member",
+        json_type(F.col("value")).alias("json_type"),
     )
-    # A message is counted at its first member, or at the null row that an empty object leaves.
-    opens_message = F.coalesce("i", F.lit(0)) == 0
     counts = materialise(
-        members.groupBy("received_month", "member", json_type(F.col("value")).alias("json_type")).agg(
-            F.count("*").alias("message_count"), F.count_if(opens_message).alias("opened")
-        ),
+        kinds.agg(F.count("*").alias("message_count"), F.count_if(opens_message).alias("opened")),
         "member-counts",
     )
     months = counts.groupBy("received_month").agg(F.sum("opened").alias("month_messages"))

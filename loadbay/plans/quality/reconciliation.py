@@ -5,12 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.json_values import json_integer, json_string
-from loadbay.functions.money import after_discount, from_cents, or_zero, total_of
-from loadbay.operators.json_objects import with_json_object
-from loadbay.operators.ranking import latest_per_key
+from loadbay.functions.money import after_discount, or_zero, total_of
 from loadbay.operators.reconcile import reconcile
-from loadbay.plans.current import CANCELLED, current_lines, live_orders
+from loadbay.plans.current import amount_due, current_lines, distinct_payments, live_orders
 from loadbay.sinks.outputs import load_full
 from loadbay.sinks.workspace import new_folder
 from loadbay.sources.increments import extract_between
@@ -71,9 +68,8 @@ def reconcile_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Nothing is due for a cancelled order. Payments for an order that is not live get ``no_order``.
     """
-    is_cancelled = F.col("status").eqNullSafe(CANCELLED)
     orders = live_orders(read_table(spark, source_dir, "order_changes")).select(
-        "order_id", or_zero(F.when(~is_cancelled, F.col("total"))).alias("due")
+        "order_id", amount_due().alias("due")
     )
     payments = (
         distinct_payments(read_table(spark, source_dir, "payment_messages"))
@@ -94,18 +90,3 @@ def reconcile_payments(spark: SparkSession, source_dir: str) -> DataFrame:
         or_zero("payment_count").alias("payment_count"),
         verdict.alias("verdict"),
     )
-
-
-def distinct_payments(messages: DataFrame) -> DataFrame:
-    """Each ``payment_ref`` by its last readable message. A refund's ``amount`` is negated."""
-    body = F.col("body")
-    kind = json_string(body, "$.kind")
-    sign = F.when(kind == "capture", 1).when(kind == "refund", -1).cast("tinyint")
-    payments = with_json_object(messages.where(F.isnotnull("order_id")), "payload", "body").select(
-        "message_id",
-        "order_id",
-        json_string(body, "$.payment_ref").alias("payment_ref"),
-        (from_cents(json_integer(body, "$.amount_cents")) * sign).alias("amount"),
-    )
-    readable = payments.where((F.col("payment_ref") != "") & F.isnotnull("amount"))
-    return latest_per_key(readable, ["payment_ref"], ["message_id"])

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.keys import is_sampled
-from loadbay.operators.reshape import append_all
+from loadbay.functions.dates import month_of
+from loadbay.functions.money import total_of
+from loadbay.operators.reconcile import require_equal
 from loadbay.plans.current import current_lines, live_orders
-from loadbay.sinks.outputs import export_json_lines, load_full
-from loadbay.sinks.workspace import new_folder
+from loadbay.sinks.outputs import export_delimited, export_json_lines
+from loadbay.sinks.workspace import materialise, new_folder
 from loadbay.sources.tables import read_table
 
 ORDER_DOCUMENT = """
@@ -15,12 +16,7 @@ ORDER_DOCUMENT = """
     line_count int,
     lines array<struct<line_no: int, product_id: bigint, quantity: int, amount: decimal(12,2)>>
 """
-# The tables that hold an order's rows, and the result column that counts those rows.
-_ORDER_TABLES = {
-    "order_changes": "change_rows",
-    "order_lines": "line_rows",
-    "payment_messages": "message_rows",
-}
+_CSV_COLUMNS = ("order_id", "customer_id", "order_date", "status", "priority", "total", "currency")
 
 
 def export_nested_orders(
@@ -51,24 +47,21 @@ def export_nested_orders(
     return export_json_lines(documents, f"{target_dir}/order_documents", ORDER_DOCUMENT)
 
 
-def sample_whole_orders(
-    spark: SparkSession,
-    source_dir: str,
-    target_dir: str | None = None,
-    share: float = 0.1,
-    seed: int = 42,
+def export_order_csv(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Copy a repeatable share of the orders with all their changes, lines and payments.
+    """Export the live orders as CSV files by month, with a manifest of their control totals.
 
-    The tables agree on the orders without a join, since the draw hashes the order's id. The
-    folder ``sample`` can serve as the source of other jobs. Returns each order's row counts.
+    The manifest is taken from the files as read back, and is only written if it agrees with the
+    source. The receiver can hold what it has loaded against it. It is also the job's result.
     """
-    target_dir = target_dir or new_folder(spark, "order-sample")
-    is_drawn = is_sampled(F.col("order_id"), share, seed)
-    stored = []
-    for table, counter in _ORDER_TABLES.items():
-        drawn = read_table(spark, source_dir, table).where(is_drawn)
-        sample = load_full(drawn, f"{target_dir}/sample/{table}.parquet")
-        stored.append(sample.select("order_id", F.lit(1).alias(counter)))
-    counts = [F.count(counter).alias(counter) for counter in _ORDER_TABLES.values()]
-    return append_all(stored).groupBy("order_id").agg(*counts)
+    target_dir = target_dir or new_folder(spark, "order-csv")
+    orders = live_orders(read_table(spark, source_dir, "order_changes")).select(
+        *_CSV_COLUMNS, month_of("order_date").alias("order_month")
+    )
+    by_month = ["order_month"]
+    control_totals = [F.count("*").alias("record_count"), total_of("total").alias("total")]
+    exported = export_delimited(orders, f"{target_dir}/order_csv", by_month)
+    manifest = materialise(exported.groupBy(by_month).agg(*control_totals), "manifest")
+    require_equal(orders.groupBy(by_month).agg(*control_totals), manifest, by_month)
+    return export_delimited(manifest.repartition(1), f"{target_dir}/order_csv/_manifest")

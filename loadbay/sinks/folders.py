@@ -57,6 +57,15 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise ConcurrentWrite(f"{self.path}/{name} was published by another writer")
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._files.mkdirs(self._to_hadoop(self.path))
+
+    def move_in(self, source: str, name: str) -> None:
+        """Give a folder on the same file system an unused name in this one."""
+        if self.has(name) or not self._files.rename(self._to_hadoop(source), self._child(name)):
+            raise OSError(f"cannot move {source} to {self.path}/{name}")
+
     def new_child(self, prefix: str) -> str:
         """Reserve an unused name for a subfolder."""
         name = f"{prefix}{uuid.uuid4().hex}"

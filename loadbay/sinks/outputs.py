@@ -9,6 +9,13 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# The dialect of RFC 4180: inner quotes are doubled, and nothing is trimmed.
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def load_full(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -40,6 +47,15 @@ def export_json_lines(rows: DataFrame, path: str, schema: str) -> DataFrame:
     return rows.sparkSession.read.schema(schema).json(path, mode="FAILFAST")
 
 
+def export_delimited(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write CSV files with a header, and return them as read back. Empty texts read as null."""
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    writer = arranged.write.mode("overwrite").options(partitionOverwriteMode="static", **_CSV)
+    writer.partitionBy(*partition_by).csv(path)
+    reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV)
+    return reader.csv(path, mode="FAILFAST", multiLine=True)
+
+
 def export_text_lines(rows: DataFrame, column: str, path: str) -> None:
     """Write the non-null values of a column as the lines of text files.
 

@@ -1,40 +1,83 @@
-"""Keyed changes to a partitioned table, rewriting only the partitions that they touch."""
+"""Keyed changes to a partitioned table, rewriting only the partitions that they touch.
 
-from collections.abc import Sequence
+Keys that measure small enough are broadcast, and the table is then only scanned, never shuffled.
+Larger batches meet the table in an ordinary shuffled join.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import matching, unmatched
+from loadbay.operators.joins import fits_broadcast, join_null_safe, matching, unmatched
 from loadbay.sinks.versioned import Mark, Partition, VersionedTable, partitions_in
 from loadbay.sinks.workspace import cached
 
 
 def upsert(
-    table: VersionedTable, rows: DataFrame, keys: Sequence[str], mark: Mark = None
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], version: str, mark: Mark = None
 ) -> set[Partition]:
-    """Store ``rows``, one per key, in place of the stored rows with the same keys.
+    """Store those of ``rows``, one per key, that are new or have a higher ``version``.
+
+    A row may move between partitions. Those that lose or gain a row are returned.
+    """
+    with paired_with_stored(table, rows, keys, [version]) as pairs:
+        return store_pairs(table, pairs.where(beats_stored(version)), keys, mark)
+
+
+@contextmanager
+def paired_with_stored(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Add to ``rows``, one per key, the table's row with that key as ``stored``, or null.
 
-    A row may move between partitions. Those that lose or gain a row are found from the key
-    columns alone; they are rewritten whole and returned.
+    Only the keys, the partition and ``columns`` are read from the table.
     """
+    stored = F.struct(table.partition_by, *columns).alias("stored")
+    counterparts = table.read().select(*keys, stored)
+    if not table.partitions():
+        yield join_null_safe(rows, counterparts, keys, "left")
+        return
+    with cached(rows):
+        wanted = rows.select(*keys)
+        if fits_broadcast(wanted):
+            counterparts = matching(counterparts, F.broadcast(wanted), keys)
+        with cached(join_null_safe(rows, counterparts, keys, "left")) as pairs:
+            yield pairs
+
+
+def beats_stored(version: str) -> Column:
+    """Whether a row from ``paired_with_stored`` is new or newer than its counterpart."""
+    return F.isnull("stored") | (F.col(version) > F.col("stored")[version])
+
+
+def store_pairs(
+    table: VersionedTable, pairs: DataFrame, keys: Sequence[str], mark: Mark = None
+) -> set[Partition]:
+    """Let rows from ``paired_with_stored`` replace their counterparts; return the partitions."""
     column = table.partition_by
-    if not table.version:
-        table.append(rows.hint("rebalance", column), mark)
+    incoming = table.arranged(pairs)
+    if not table.partitions():
+        table.append(incoming, mark)
         return table.partitions()
-    with cached(rows.select(*table.schema.names)) as incoming:
-        outgoing = matching(table.read(), incoming, keys)
-        touched = partitions_in(outgoing.select(column).union(incoming.select(column)), column)
-        if touched or mark is not None:
-            content = unmatched(table.read(touched), incoming, keys).unionByName(incoming)
-            table.replace_partitions(content.hint("rebalance", column), touched, mark)
+    outgoing = pairs.where(F.isnotnull("stored"))
+    touched = partitions_in(pairs.select(column).union(outgoing.select(f"stored.{column}")), column)
+    if touched or mark is not None:
+        kept = rows_except(table, touched, outgoing.select(*keys), keys)
+        table.replace_partitions(kept.unionByName(incoming), touched, mark)
     return touched
 
 
-def newer_than_stored(
-    table: VersionedTable, rows: DataFrame, keys: Sequence[str], version: str
+def rows_except(
+    table: VersionedTable,
+    partitions: Collection[Partition],
+    removals: DataFrame,
+    keys: Sequence[str],
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Those of ``rows``, one per key, whose key is not stored or has a lower ``version``."""
-    stored = table.read().select(*keys, F.col(version).alias("_stored_version"))
-    is_newer = F.coalesce(F.col(version) > F.col("_stored_version"), F.lit(True))
-    return rows.join(stored, list(keys), "left").where(is_newer).drop("_stored_version")
+    """The partitions' rows that match none of ``removals``, ready to be written back."""
+    stored = table.read(partitions)
+    if fits_broadcast(removals):
+        return unmatched(stored, F.broadcast(removals), keys, condition)
+    return table.arranged(unmatched(stored, removals, keys, condition))

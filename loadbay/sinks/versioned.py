@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.sinks.folders import Folder
+from loadbay.sources.tables import no_rows
 
 Partition = str | None
 Mark = str | int | None
@@ -66,6 +67,10 @@ class VersionedTable:
         """Whether a change with this mark, or a later one, is in the table."""
         return mark is not None and self.mark is not None and self.mark >= mark
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows spread over tasks so that each partition is written as few, even files."""
+        return rows.select(*self.schema.names).hint("rebalance", self.partition_by)
+
     def append(self, rows: DataFrame, mark: Mark = None) -> None:
         """Add rows, leaving every stored file as it is."""
         self._change(rows, [], mark, None)
@@ -84,6 +89,10 @@ class VersionedTable:
         """Clear ``partitions`` and add the rows, in one step. Other files stay as they are."""
         self._change(rows, self._folders_of(partitions), mark, check)
 
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
+        """Take partitions out of the table without reading or writing any rows."""
+        self._publish([], self._folders_of(partitions), None)
+
     def purge_own_retired(self) -> None:
         """Delete the folders that this object has both written and since replaced."""
         while self._retired:
@@ -104,6 +113,9 @@ class VersionedTable:
         added = self._written_by(write)
         if check:
             check(self._read(added))
+        self._publish(added, retired, mark)
+
+    def _publish(self, added: list[str], retired: list[str], mark: Mark) -> None:
         version = self.version + 1
         mark = self.mark if mark is None else mark
         folders = sorted(set(self._folders).difference(retired).union(added))
@@ -124,8 +136,7 @@ class VersionedTable:
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
         paths = [f"{self._data.path}/{folder}" for folder in folders]
         return reader.parquet(*paths).select(*self.schema.names)

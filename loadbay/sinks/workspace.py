@@ -5,17 +5,40 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.errors import JobError
+from loadbay.session import is_single_machine
+from loadbay.sinks.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_dir: ContextVar[str | None] = ContextVar("scratch_dir", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the cluster's shared folder, grouped by application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/loadbay-{application}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the current ``scratch_space``, or else in the application's own."""
+    application = f"{shared_folder(spark)}/loadbay-{spark.sparkContext.applicationId}"
+    return f"{_scratch_dir.get() or application}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's intermediate results in a new folder, and remove that at its end.
+
+    A job's result may still read from there, so it has to be used within the block.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.new_child("loadbay-scratch-")
+    outer = _scratch_dir.set(f"{shared.path}/{name}")
+    try:
+        yield
+    finally:
+        _scratch_dir.reset(outer)
+        shared.remove_if_own(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,8 +46,8 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    if not is_single_machine(spark):
+        raise JobError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _single_machine_folder()
 
 

@@ -34,11 +34,12 @@ class CsvField:
 
 @dataclass(frozen=True)
 class JsonField:
-    """A value taken from a JSON object. Where it is null, the line is rejected for ``reason``."""
+    """A value in a JSON object. If it comes out null, the line is rejected for ``reason``."""
 
     name: str
     extract: Callable[[Column, str], Column]
     path: str
+    parse: Callable[[Column], Column] = lambda value: value
     reason: str | None = None
 
 
@@ -67,8 +68,10 @@ def read_json_lines(spark: SparkSession, path: str, fields: Sequence[JsonField])
     """Read one JSON object per non-blank line; anything else is rejected as ``json``."""
     lines = spark.read.text(path).where(F.btrim("value", F.lit(" \t")) != "")
     document = F.col("_document")
-    typed = with_json_object(lines, "value", "_document").withColumns(
-        {field.name: field.extract(document, field.path) for field in fields}
+    typed = (
+        with_json_object(lines, "value", "_document")
+        .withColumns({field.name: field.extract(document, field.path) for field in fields})
+        .withColumns({field.name: field.parse(F.col(field.name)) for field in fields})
     )
     faults = [("json", document.isNull())]
     faults += [(field.reason, F.col(field.name).isNull()) for field in fields if field.reason]

@@ -1,6 +1,7 @@
 """Parquet tables under declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.errors import SchemaMismatch
@@ -30,6 +31,12 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return stored.select(*declared)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimiser knows to be empty, so that joins to it cost nothing."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def column_types(schema: StructType) -> dict[str, str]:
     """Each column's type, leaving out whether it may be null."""
     return {field.name: field.dataType.simpleString() for field in schema}

@@ -1,18 +1,17 @@
 """Streams that summarise events by hour, by session and by customer."""
 
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadbay.functions.dates import from_instant, month_of
-from loadbay.functions.money import MONEY_TOTAL, or_zero, total_of
-from loadbay.operators.joins import matching
+from loadbay.functions.money import MONEY_TOTAL, or_zero
 from loadbay.plans.customers.sessions import SESSION_GAP
-from loadbay.sinks.upsert import upsert
+from loadbay.sinks.upsert import paired_with_stored, store_pairs
 from loadbay.sinks.versioned import VersionedTable
-from loadbay.sinks.workspace import cached
 from loadbay.streaming.job import AppendJob, StreamJob
 from loadbay.streaming.landing import MAX_CLOCK_LEAD, MAX_DELAY, ON_TIME, route
 from loadbay.streaming.replay import replay
@@ -23,10 +22,6 @@ from loadbay.streaming.watermarks import drop_repeats, duration_text
 EVENT_LATENESS = MAX_DELAY + MAX_CLOCK_LEAD + timedelta(seconds=1)
 
 _TIMING = ("event_id", "event_ts", "received_at")
-_HOURLY_TOTALS = """
-    window_start timestamp_ntz, window_end timestamp_ntz, event_type string, event_count bigint,
-    amount decimal(38,2), month date
-"""
 _LAST_EVENTS = """
     customer_id bigint, event_id bigint, event_ts timestamp_ntz, event_type string,
     product_id bigint, amount decimal(12,2), first_event_ts timestamp_ntz, month date
@@ -42,8 +37,10 @@ def stream_hourly_totals(
     return replay(HourlyTotals(spark, target_dir), source_dir)
 
 
-def stream_sessions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Group each customer's distinct on-time events into sessions that end after 30 idle minutes."""
+def stream_sessions(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Group customers' distinct on-time events into sessions that end after 30 idle minutes."""
     return replay(Sessions(spark, target_dir), source_dir)
 
 
@@ -59,38 +56,36 @@ def distinct_on_time(events: DataFrame) -> DataFrame:
     return drop_repeats(events.where(route() == ON_TIME), "event_id", "event_ts", EVENT_LATENESS)
 
 
-class HourlyTotals(StreamJob):
-    """Every batch upserts the windows that it changed, so the table shows open windows too."""
+class HourlyTotals(AppendJob):
+    """An hour is written once no more of its events can come. Open ones are read from the state."""
 
     name = "hourly_totals"
     feeds = {"event_feed": (*_TIMING, "event_type", "amount")}
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.table = VersionedTable(self.spark, self.output_dir, _HOURLY_TOTALS, "month")
+    def rows(self) -> DataFrame:
+        events = distinct_on_time(self.read_stream("event_feed"))
+        hour = F.window("event_time", "1 hour")
+        return self._describe(events.groupBy(hour, "event_type").agg(*_count_and_sum()))
 
-    def writer(self) -> DataStreamWriter:
-        totals = (
-            distinct_on_time(self.read_stream("event_feed"))
-            .groupBy(F.window("event_time", "1 hour"), "event_type")
-            .agg(F.count("*").alias("event_count"), total_of("amount").alias("amount"))
-            .withColumn("window_start", from_instant(F.col("window.start")))
-            .withColumn("window_end", from_instant(F.col("window.end")))
-            .withColumn("month", month_of("window_start"))
-        )
-        return totals.writeStream.outputMode("update").foreachBatch(self.apply_batch)
+    def with_unfinished(self, written: DataFrame) -> DataFrame:
+        return written.unionByName(self.open_hours())
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("month")
+    def open_hours(self) -> DataFrame:
+        """The totals that a later event could still raise."""
+        return self._describe(self.read_state("stateStoreSave").select("key.*", "value.*"))
 
-    def apply_batch(self, windows: DataFrame, batch_id: int) -> None:
-        """Store whole totals, not increments, so that a repeated batch changes nothing."""
-        self.table.purge_own_retired()
-        upsert(self.table, windows, ["window_start", "event_type"])
+    @staticmethod
+    def _describe(hours: DataFrame) -> DataFrame:
+        return hours.select(
+            from_instant(F.col("window.start")).alias("window_start"),
+            from_instant(F.col("window.end")).alias("window_end"),
+            "event_type",
+            *_event_totals(),
+        )
 
 
 class Sessions(AppendJob):
-    """Sessions are written once they can no longer grow. Open ones are read from the state."""
+    """A session is written once it can no longer grow. Open ones are read from the state."""
 
     name = "sessions"
     feeds = {"event_feed": (*_TIMING, "customer_id", "amount")}
@@ -98,15 +93,14 @@ class Sessions(AppendJob):
     def rows(self) -> DataFrame:
         events = distinct_on_time(self.read_stream("event_feed").where(F.isnotnull("customer_id")))
         session = F.session_window("event_time", duration_text(SESSION_GAP))
-        totals = [F.count("*").alias("count"), F.sum("amount").alias("sum")]
-        return self._describe(events.groupBy("customer_id", session).agg(*totals))
+        return self._describe(events.groupBy("customer_id", session).agg(*_count_and_sum()))
 
-    def result(self) -> DataFrame:
-        return super().result().unionByName(self.open_sessions())
+    def with_unfinished(self, written: DataFrame) -> DataFrame:
+        return written.unionByName(self.open_sessions())
 
     def open_sessions(self) -> DataFrame:
         """The sessions that a later event could still extend."""
-        return self._describe(self.read_state("sessionWindowStateStoreSaveExec"))
+        return self._describe(self.read_state("sessionWindowStateStoreSaveExec").select("value.*"))
 
     @staticmethod
     def _describe(sessions: DataFrame) -> DataFrame:
@@ -114,8 +108,7 @@ class Sessions(AppendJob):
             "customer_id",
             from_instant(F.col("session_window.start")).alias("session_start"),
             (from_instant(F.col("session_window.end")) - F.lit(SESSION_GAP)).alias("session_end"),
-            F.col("count").alias("event_count"),
-            or_zero("sum").cast(MONEY_TOTAL).alias("amount"),
+            *_event_totals(),
         )
 
 
@@ -125,9 +118,10 @@ class LastEvents(StreamJob):
     name = "last_events"
     feeds = {"event_feed": ("customer_id", *_EVENT_VALUES)}
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.table = VersionedTable(self.spark, self.output_dir, _LAST_EVENTS, "month")
+    @cached_property
+    def table(self) -> VersionedTable:
+        """One row per customer. The mark is the last batch."""
+        return VersionedTable(self.spark, self.output_dir, _LAST_EVENTS, "month")
 
     def writer(self) -> DataStreamWriter:
         events = self.read_stream("event_feed").dropna(subset=["customer_id", "event_ts"])
@@ -141,15 +135,26 @@ class LastEvents(StreamJob):
         if self.table.has_reached(batch_id):
             return
         self.table.purge_own_retired()
-        with cached(self._fold(events.withColumn("first_event_ts", F.col("event_ts")))) as latest:
-            stored = matching(self.table.read(), latest, ["customer_id"])
-            upsert(self.table, self._fold(latest.unionByName(stored)), ["customer_id"], batch_id)
-
-    @staticmethod
-    def _fold(events: DataFrame) -> DataFrame:
-        customers = events.groupBy("customer_id").agg(
-            F.max(F.struct(*_EVENT_VALUES)).alias("latest"),
-            F.min("first_event_ts").alias("first_event_ts"),
+        key = ["customer_id"]
+        customers = events.groupBy(key).agg(
+            F.max(F.struct(*_EVENT_VALUES)).alias("latest"), F.min("event_ts").alias("first")
         )
-        month = month_of("latest.event_ts").alias("month")
-        return customers.select("customer_id", "latest.*", "first_event_ts", month)
+        stored_event = F.struct(*[f"stored.{name}" for name in _EVENT_VALUES])
+        needed = [*_EVENT_VALUES, "first_event_ts"]
+        with paired_with_stored(self.table, customers, key, needed) as pairs:
+            folded = (
+                pairs.withColumn("latest", F.greatest("latest", stored_event))
+                .select("*", "latest.*")
+                .withColumn("first_event_ts", F.least("first", "stored.first_event_ts"))
+                .withColumn("month", month_of("event_ts"))
+            )
+            store_pairs(self.table, folded, key, mark=batch_id)
+
+
+def _count_and_sum() -> list[Column]:
+    """Aggregates named as Spark names them in its state, so that open groups read the same."""
+    return [F.count("*").alias("count"), F.sum("amount").alias("sum")]
+
+
+def _event_totals() -> list[Column]:
+    return [F.col("count").alias("event_count"), or_zero("sum").cast(MONEY_TOTAL).alias("amount")]

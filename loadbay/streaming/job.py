@@ -1,5 +1,6 @@
 """What all streaming jobs share: an inbox of files, a checkpoint and a readable result."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import ClassVar
@@ -8,20 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loadbay.session import preferring
+from loadbay.session import is_single_machine, preferring
+from loadbay.sinks.folders import Folder
 from loadbay.sinks.workspace import new_folder
 from loadbay.sources.schemas import SCHEMAS
+from loadbay.sources.tables import no_rows
 
-_STREAM_SETTINGS = {
-    # State lives on the executors' disks, not their heaps, and only its changes are uploaded.
-    "spark.sql.streaming.stateStore.providerClass": (
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# State lives on the executors' disks, not their heaps, and only its changes are uploaded.
+_STATE_ON_DISK = {
+    _STATE_STORE_SETTING: (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A busy customer's events are merged into sessions before they are shuffled to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then commits one store per task instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A query over the Parquet files that appear below ``<inbox_dir>/<feed>``.
@@ -60,26 +67,36 @@ class StreamJob(ABC):
         """Look for files every ``interval``, or without one, take what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", self.checkpoint_dir).trigger(**trigger)
-        with preferring(self.spark, _STREAM_SETTINGS):
+        with preferring(self.spark, _stream_settings(self.spark)):
             return writer.start()
 
     def catch_up(self) -> None:
-        """Process the files that are in the inbox now."""
-        self.start().awaitTermination()
+        """Process the files that are in the inbox now, and warn of rows that came too late."""
+        query = self.start()
+        query.awaitTermination()
+        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
+            _log.warning("%s dropped %d rows that came after their watermark", self.name, dropped)
+
+    def inbox(self, feed: str) -> Folder:
+        """The folder in which a feed's files are awaited."""
+        folder = Folder(self.spark, f"{self.inbox_dir}/{feed}")
+        folder.create()
+        return folder
 
     def read_stream(self, feed: str) -> DataFrame:
         """A feed's files as a stream under its declared schema."""
         reader = self.spark.readStream.schema(SCHEMAS[feed]).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(f"{self.inbox_dir}/{feed}").select(*self.feeds[feed])
+        return reader.parquet(self.inbox(feed).path).select(*self.feeds[feed])
 
     def read_state(self, operator: str, **options: str) -> DataFrame:
-        """The rows that a stateful operator is holding back after the last finished batch."""
+        """The ``key`` and ``value`` of all that an operator holds after the last finished batch."""
         operators = self.spark.read.format("state-metadata").load(self.checkpoint_dir)
         operator_id = operators.where(F.col("operatorName") == operator).first().operatorId
         reader = self.spark.read.format("statestore").options(operatorId=operator_id, **options)
-        return reader.load(self.checkpoint_dir).select("value.*")
+        return reader.load(self.checkpoint_dir)
 
 
 class AppendJob(StreamJob):
@@ -91,10 +108,28 @@ class AppendJob(StreamJob):
     def rows(self) -> DataFrame:
         """The stream of final rows."""
 
+    def with_unfinished(self, written: DataFrame) -> DataFrame:
+        """The written rows together with any that are held back because they may still change."""
+        return written
+
     def writer(self) -> DataStreamWriter:
         sink = self.rows().writeStream.format("parquet").option("path", self.output_dir)
         return sink.partitionBy(*self.partition_by)
 
     def result(self) -> DataFrame:
         schema = self.rows().schema
-        return self.spark.read.schema(schema).parquet(self.output_dir).select(*schema.names)
+        if not Folder(self.spark, self.checkpoint_dir).names("commits"):
+            return no_rows(self.spark, schema)
+        written = self.spark.read.schema(schema).parquet(self.output_dir)
+        return self.with_unfinished(written.select(*schema.names))
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    # A busy customer's events are merged into sessions before they are shuffled to one task.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+        settings |= _STATE_ON_DISK
+    if is_single_machine(spark):
+        # Every partition of the state is committed in every batch, however little it holds.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

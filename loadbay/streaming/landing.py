@@ -1,6 +1,7 @@
 """Streams that store events one by one."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +105,11 @@ class EnrichedPurchases(StreamJob):
     def __init__(self, *args, catalogue_dir: str, **kwargs):
         super().__init__(*args, **kwargs)
         self.catalogue_dir = catalogue_dir
-        self.table = VersionedTable(self.spark, self.output_dir, _PURCHASES, "received_month")
+
+    @cached_property
+    def table(self) -> VersionedTable:
+        """The purchases by month of receipt. The mark is the last batch."""
+        return VersionedTable(self.spark, self.output_dir, _PURCHASES, "received_month")
 
     def writer(self) -> DataStreamWriter:
         purchases = self.read_stream("event_feed").where(F.col("event_type") == "purchase")
@@ -138,4 +143,5 @@ class EnrichedPurchases(StreamJob):
             "category_id", F.col("name").alias("category_name")
         )
         products = read_table(self.spark, self.catalogue_dir, "product_master")
-        return lookup(products, categories, ["category_id"]).withColumn("product_known", F.lit(True))
+        known = products.withColumn("product_known", F.lit(True))
+        return lookup(known, categories, ["category_id"])

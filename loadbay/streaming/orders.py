@@ -1,16 +1,16 @@
 """Live totals from the stream of order changes."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadbay.functions.dates import month_of
 from loadbay.functions.money import total_of
-from loadbay.operators.joins import matching
 from loadbay.plans.current import DELETE, latest_changes
-from loadbay.sinks.upsert import newer_than_stored, upsert
+from loadbay.sinks.upsert import beats_stored, paired_with_stored, store_pairs
 from loadbay.sinks.versioned import VersionedTable
-from loadbay.sinks.workspace import cached
 from loadbay.streaming.job import StreamJob
 from loadbay.streaming.replay import replay
 
@@ -38,12 +38,15 @@ class StatusTotals(StreamJob):
     name = "status_totals"
     feeds = {"order_changes": ("order_id", "change_id", "op", "order_date", "status", "total")}
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.totals = VersionedTable(self.spark, self.output_dir, _STATUS_TOTALS)
-        self.orders = VersionedTable(
-            self.spark, f"{self.folder}/orders", _ORDER_STATES, "order_month"
-        )
+    @cached_property
+    def totals(self) -> VersionedTable:
+        """One row per status that holds an order. The mark is the last batch."""
+        return VersionedTable(self.spark, self.output_dir, _STATUS_TOTALS)
+
+    @cached_property
+    def orders(self) -> VersionedTable:
+        """Each order's winning change, deletes included. The mark is the last batch."""
+        return VersionedTable(self.spark, f"{self.folder}/orders", _ORDER_STATES, "order_month")
 
     def writer(self) -> DataStreamWriter:
         return self.read_stream("order_changes").writeStream.foreachBatch(self.apply_batch)
@@ -58,13 +61,15 @@ class StatusTotals(StreamJob):
         self.totals.purge_own_retired()
         self.orders.purge_own_retired()
         latest = latest_changes(changes).withColumn("order_month", month_of("order_date"))
-        with cached(newer_than_stored(self.orders, latest, ["order_id"], "change_id")) as winners:
+        share = ["change_id", "op", "status", "total"]
+        with paired_with_stored(self.orders, latest, ["order_id"], share) as pairs:
+            winners = pairs.where(beats_stored("change_id"))
             if not self.totals.has_reached(batch_id):
                 self.totals.overwrite(self._totals_after(winners), mark=batch_id)
-            upsert(self.orders, winners, ["order_id"], mark=batch_id)
+            store_pairs(self.orders, winners, ["order_id"], mark=batch_id)
 
     def _totals_after(self, winners: DataFrame) -> DataFrame:
-        beaten = matching(self.orders.read(), winners, ["order_id"])
+        beaten = winners.where(F.isnotnull("stored")).select("stored.*")
         shares = self.totals.read().union(_shares(winners, 1)).union(_shares(beaten, -1))
         totals = shares.groupBy("status").agg(
             F.sum("order_count").alias("order_count"), total_of("total").alias("total")

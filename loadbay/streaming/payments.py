@@ -1,6 +1,7 @@
 """Streams of payment messages."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,10 +51,15 @@ class FirstSentPayments(StreamJob):
     name = "first_sent_payments"
     feeds = {"payment_messages": ("message_id", "order_id", "received_at", "payload")}
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.passed = VersionedTable(self.spark, self.output_dir, _MESSAGES)
-        self.recent = VersionedTable(self.spark, f"{self.folder}/recent", _RECENT_PAYLOADS)
+    @cached_property
+    def passed(self) -> VersionedTable:
+        """The messages that are no resends. The mark is the last batch."""
+        return VersionedTable(self.spark, self.output_dir, _MESSAGES)
+
+    @cached_property
+    def recent(self) -> VersionedTable:
+        """When each payload of the last day was last received. The mark is the last batch."""
+        return VersionedTable(self.spark, f"{self.folder}/recent", _RECENT_PAYLOADS)
 
     def writer(self) -> DataStreamWriter:
         return self.read_stream("payment_messages").writeStream.foreachBatch(self.apply_batch)
@@ -134,12 +140,11 @@ class PaymentMatches(AppendJob):
         )
         return orders.join(messages, is_match, "left").select(*_MATCH)
 
-    def result(self) -> DataFrame:
-        written = super().result()
+    def with_unfinished(self, written: DataFrame) -> DataFrame:
         waiting = self.held_orders().join(written, "change_id", "left_anti")
         return written.unionByName(waiting, allowMissingColumns=True)
 
     def held_orders(self) -> DataFrame:
         """The new orders that a later message could still match."""
-        held = self.read_state("symmetricHashJoin", joinSide="left")
+        held = self.read_state("symmetricHashJoin", joinSide="left").select("value.*")
         return held.select("change_id", "order_id", "arrived_at", "total")

@@ -1,19 +1,22 @@
 """Backfill: playing stored feeds through a streaming job in their order of arrival.
 
-State is released only between batches, so a history cannot be handed over in one piece. It is
-cut into deliveries of about equal size, and the job catches up and stops after each of them.
+State is released only between batches, so a history cannot be handed over in one piece. One pass
+over the feeds cuts it into deliveries of about equal size. These are moved into the job's inbox
+one by one, and the job catches up and stops after each.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import moment
+from loadbay.errors import JobError
+from loadbay.functions.ranges import range_number
 from loadbay.operators.reshape import append_all
 from loadbay.sinks.folders import Folder
-from loadbay.sources.increments import greatest_value
+from loadbay.sources.increments import extract_since
 from loadbay.sources.schemas import ARRIVAL_COLUMNS
 from loadbay.sources.tables import read_table
 from loadbay.streaming.job import StreamJob
@@ -21,59 +24,82 @@ from loadbay.streaming.job import StreamJob
 ROWS_PER_CORE_AND_DELIVERY = 500_000
 MIN_DELIVERIES = 2
 
+# A task may write a file for this many deliveries. For more, the rows are shuffled by delivery.
+_MAX_FILES_PER_TASK = 8
+# Deliveries differ in size by about one part in this many.
+_CUT_ACCURACY = 50
+
+
+@dataclass(frozen=True)
+class _Backfill:
+    """Where deliveries were staged, how many, and the last arrival taken from each feed."""
+
+    folder: str = ""
+    deliveries: int = 0
+    marks: Mapping[str, str | None] = field(default_factory=dict)
+
 
 def replay(job: StreamJob, source_dir: str, deliveries: int | None = None) -> DataFrame:
     """Feed the job all the rows of its feeds that it has not had yet, and return its result."""
-    inboxes = [
-        _Inbox(
-            f"{job.inbox_dir}/{feed}",
-            read_table(job.spark, source_dir, feed),
-            ARRIVAL_COLUMNS[feed],
-            columns,
-        )
-        for feed, columns in job.feeds.items()
-    ]
-    for end in _delivery_ends(inboxes, deliveries):
-        for inbox in inboxes:
-            inbox.deliver(end)
-        job.catch_up()
+    if job.max_files_per_batch:
+        raise JobError("a delivery's files are in no order, so a batch has to take all of them")
+    records = Folder(job.spark, f"{job.folder}/backfills")
+    recorded = records.names()
+    last = _Backfill(**records.read_record(recorded[-1])) if recorded else _Backfill()
+    _deliver(job, last)
+
+    unseen, marks = {}, {}
+    for feed in job.feeds:
+        rows = read_table(job.spark, source_dir, feed)
+        unseen[feed], mark = extract_since(rows, ARRIVAL_COLUMNS[feed], last.marks.get(feed))
+        marks[feed] = mark or last.marks.get(feed)
+    if marks != last.marks:
+        cuts = _cuts(job, unseen, deliveries)
+        backfill = _Backfill(_stage(job, unseen, cuts), len(cuts) + 1, marks)
+        records.publish_record(f"{len(recorded) + 1:06d}.json", asdict(backfill))
+        _deliver(job, backfill)
     return job.result()
 
 
-class _Inbox:
-    """One feed's deliveries, as numbered folders. The finished ones tell where to go on."""
-
-    def __init__(self, path: str, feed: DataFrame, arrival: str, columns: Sequence[str]):
-        self.arrival = arrival
-        self.rows = feed.select(*dict.fromkeys([arrival, *columns]))
-        self.path = path
-        folder = Folder(feed.sparkSession, path)
-        finished = [f"{path}/{name}" for name in folder.names() if folder.has(f"{name}/_SUCCESS")]
-        self.delivered = len(finished)
-        self.mark = None
-        if finished:
-            self.mark = greatest_value(feed.sparkSession.read.parquet(*finished), arrival)
-
-    def deliver(self, end: str | None) -> None:
-        """Write the rows that arrived after the last delivery and up to ``end``, if there is one."""
-        rows, arrival = self.rows, F.col(self.arrival)
-        if self.mark is not None:
-            if end is not None and end <= self.mark:
-                return
-            rows = rows.where(arrival > moment(self.mark))
-        if end is not None:
-            rows = rows.where(arrival <= moment(end))
-        rows.write.mode("overwrite").parquet(f"{self.path}/{self.delivered:08d}")
-        self.delivered, self.mark = self.delivered + 1, end
-
-
-def _delivery_ends(inboxes: list[_Inbox], deliveries: int | None) -> list[str | None]:
-    """The arrival times at which deliveries end. The last has no end."""
-    arrivals = append_all(inbox.rows.select(F.col(inbox.arrival).alias("at")) for inbox in inboxes)
+def _cuts(job: StreamJob, feeds: Mapping[str, DataFrame], deliveries: int | None) -> list[str]:
+    """The arrival times at which the second and all later deliveries begin."""
+    arrivals = append_all(
+        rows.select(F.col(ARRIVAL_COLUMNS[feed]).alias("at")) for feed, rows in feeds.items()
+    )
     if deliveries is None:
-        cores = arrivals.sparkSession.sparkContext.defaultParallelism
-        needed = math.ceil(arrivals.count() / (cores * ROWS_PER_CORE_AND_DELIVERY))
-        deliveries = max(MIN_DELIVERIES, needed)
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = arrivals.agg(F.percentile_approx("at", shares).cast("array<string>")).first()[0]
-    return [*sorted(set(ends or []))[:-1], None]
+        capacity = job.spark.sparkContext.defaultParallelism * ROWS_PER_CORE_AND_DELIVERY
+        deliveries = max(MIN_DELIVERIES, math.ceil(arrivals.count() / capacity))
+    shares = [number / deliveries for number in range(deliveries)]
+    starts = F.percentile_approx("at", shares, _CUT_ACCURACY * deliveries)
+    return (arrivals.agg(F.array_distinct(starts).cast("array<string>")).first()[0] or [])[1:]
+
+
+def _stage(job: StreamJob, feeds: Mapping[str, DataFrame], cuts: list[str]) -> str:
+    """Write each feed as ``<feed>/delivery=<number>`` below a new folder, and return its name."""
+    staging = _staging_area(job)
+    name = staging.new_child("backfill-")
+    starts = F.lit(cuts).cast("array<timestamp_ntz>")
+    for feed, rows in feeds.items():
+        delivery = range_number(F.col(ARRIVAL_COLUMNS[feed]), starts, len(cuts))
+        numbered = rows.select(*job.feeds[feed], delivery.alias("delivery"))
+        if len(cuts) >= _MAX_FILES_PER_TASK:
+            numbered = numbered.hint("rebalance", "delivery")
+        numbered.write.parquet(f"{staging.path}/{name}/{feed}", partitionBy="delivery")
+    return name
+
+
+def _deliver(job: StreamJob, backfill: _Backfill) -> None:
+    """Hand over the deliveries that are still staged. A stop may have left the last one unread."""
+    staged = Folder(job.spark, f"{_staging_area(job).path}/{backfill.folder}")
+    for number in range(backfill.deliveries):
+        feeds = [feed for feed in job.feeds if staged.has(f"{feed}/delivery={number}")]
+        for feed in feeds:
+            source = f"{staged.path}/{feed}/delivery={number}"
+            job.inbox(feed).move_in(source, f"{backfill.folder}-{number}")
+        if feeds or number == backfill.deliveries - 1:
+            job.catch_up()
+
+
+def _staging_area(job: StreamJob) -> Folder:
+    """A folder beside the feeds' inboxes, and so on their file system."""
+    return Folder(job.spark, f"{job.inbox_dir}/staged")

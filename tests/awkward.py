@@ -188,7 +188,8 @@ def _event(draw: _Draw, event_id: int) -> tuple:
     received_at = draw.time()
     delay = timedelta(minutes=draw.choice([0, 0, 30, 60, 120, 120, -5, -5, 3000]))
     delay += draw.choice([0, 0, 1, -1]) * MICROSECOND
-    props = _object(draw, {name: draw.choice(JSON_VALUES) for name in "k K device campaign".split()})
+    members = ("k", "K", "device", "campaign")
+    props = _object(draw, {name: draw.choice(JSON_VALUES) for name in members})
     return (
         event_id,
         draw.mostly([received_at - delay], [None, datetime(1970, 1, 1), datetime(2999, 1, 1)]),
@@ -287,6 +288,7 @@ def _customer(draw: _Draw, row_id: int) -> tuple:
     customer_id = draw.key(45, nullable=False)
     steady = _Draw(customer_id) if draw.random() < 0.6 else draw
     odd_emails = [None, "", "  ", "n/a", "@", "a@b@c", "a b@c", f"{NBSP}x@y\t"]
+    odd_dates = ["29.02.2023", "1.2.2024", "0000-01-01"]
     return (
         row_id,
         draw.choice([date(2024, month, 1) for month in (1, 2, 4, 5, 7)]),
@@ -298,9 +300,7 @@ def _customer(draw: _Draw, row_id: int) -> tuple:
         steady.choice([None, "XA", " xa ", "XB", "xc", "\tXA", ""]),
         steady.choice([None, "", " ", "HOME", "WORK"]),
         steady.choice([None, " ", " -1.5 ", "7", "1.234", "1.", ".5", "1e2", "9" * 11, "7\n"]),
-        steady.choice(
-            [None, "2024-02-29", " 29.02.2024", "29.02.2023", "1.2.2024", "01.01.0001", "0000-01-01"]
-        ),
+        steady.choice([None, "2024-02-29", " 29.02.2024", "01.01.0001", *odd_dates]),
         steady.choice([None, "", " Y", "FALSE", "0", "maybe", "yeſ", "no\n"]),
     )
 
