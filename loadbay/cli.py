@@ -9,6 +9,7 @@ from datetime import date
 from types import NoneType
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from loadbay.errors import JobError
@@ -40,7 +41,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
                 result.write.parquet(output_dir)
             elif shown:
                 result.show(shown, truncate=False)
-    except JobError as error:
+    except (JobError, AnalysisException) as error:
         sys.exit(f"{job.__name__}: {error}")
 
 
@@ -86,15 +87,19 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     )
 
 
-def _reader(kind: Any) -> Callable[[str], Any]:
+def _reader(annotation: Any) -> Callable[[str], Any]:
     """How to read a value of an annotated type. Where it is optional, ``None`` is spelt out."""
-    if NoneType not in get_args(kind):
-        return date.fromisoformat if kind is date else kind
+    kind, *alternatives = get_args(annotation) or [annotation]
 
-    def optional(text: str) -> Any:
-        return None if text == "None" else _reader(get_args(kind)[0])(text)
+    def read(text: str) -> Any:
+        if text == "None" and NoneType in alternatives:
+            return None
+        try:
+            return date.fromisoformat(text) if kind is date else kind(text)
+        except ValueError:
+            raise argparse.ArgumentTypeError(f"{text!r} is no valid {kind.__name__}") from None
 
-    return optional
+    return read
 
 
 def _job_list() -> str:

@@ -4,9 +4,10 @@ Each pass doubles the distance covered, so a chain of a million links takes abou
 Passes are stored in the shared folder, which keeps plans short and survives lost executors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.money import or_zero
 from loadbay.operators.joins import lookup
 from loadbay.sinks.workspace import materialise_counting
 
@@ -20,31 +21,23 @@ def follow_links(nodes: DataFrame, node: str, link: str, label: str | None = Non
     ``CYCLIC``. Walks that ended also have their ``end_id``, their number of ``hops`` and, if a
     ``label`` column is named, the ``trail`` of labels from the end back to the node.
     """
-    is_end = F.isnull(link)
-    walks = nodes.select(
-        F.col(node).alias("start"),
-        F.coalesce(link, node).alias("at"),
-        (~is_end).cast("bigint").alias("hops"),
-        (F.array(label) if label else F.array().cast("array<string>")).alias("trail"),
-        F.when(is_end, ENDED).alias("outcome"),
+    trail = F.array(label) if label else F.array().cast("array<string>")
+    steps = nodes.select(F.col(node).alias("start"), F.col(link).alias("at"), trail.alias("trail"))
+    ends = steps.where(F.isnull("at")).withColumn("at", F.col("start"))
+    arrived = lookup(
+        _walk_to_unlinked(steps.where(F.isnotnull("at"))),
+        ends.select("at", F.col("trail").alias("end_trail")),
+        ["at"],
     )
-    is_open = F.isnull("outcome")
-    settled, open_walks, open_before = walks.where(~is_open), walks.where(is_open), None
-    while True:
-        advanced = _advance(open_walks, settled.union(open_walks))
-        advanced, open_now = materialise_counting(advanced, "walks", is_open)
-        settled, open_walks = settled.union(advanced.where(~is_open)), advanced.where(is_open)
-        # While any finite walk is open, one that starts further along it settles in each pass.
-        if open_now in (0, open_before):
-            break
-        open_before = open_now
-    return settled.union(open_walks).select(
+    has_ended = F.isnotnull("end_trail")
+    walked = arrived.select(
         F.col("start").alias(node),
-        F.coalesce("outcome", F.lit(CYCLIC)).alias("outcome"),
-        _if_ended("at").alias("end_id"),
-        _if_ended("hops").cast("int").alias("hops"),
-        _if_ended("trail").alias("trail"),
+        F.when(has_ended, ENDED).when(F.col("is_open"), CYCLIC).otherwise(BROKEN).alias("outcome"),
+        F.when(has_ended, F.col("at")).alias("end_id"),
+        F.when(has_ended, F.col("hops")).cast("int").alias("hops"),
+        F.concat("end_trail", "trail").alias("trail"),
     )
+    return walked.union(ends.select("start", F.lit(ENDED), "at", F.lit(0), "trail"))
 
 
 def ancestor_bridge(nodes: DataFrame, node: str, link: str) -> DataFrame:
@@ -69,19 +62,33 @@ def ancestor_bridge(nodes: DataFrame, node: str, link: str) -> DataFrame:
     return bridge.drop("hops")
 
 
+def _walk_to_unlinked(steps: DataFrame) -> DataFrame:
+    """Extend each step until it is ``at`` an id without a link. In a cycle it stays ``is_open``.
+
+    Nodes without a link, often the great majority, take no part in the passes.
+    """
+    is_open = F.col("is_open")
+    open_walks = steps.withColumns({"hops": F.lit(1).cast("bigint"), "is_open": F.lit(True)})
+    stopped, open_before = open_walks.limit(0), None
+    while True:
+        advanced = _advance(open_walks, stopped.union(open_walks))
+        advanced, open_now = materialise_counting(advanced, "walks", is_open)
+        stopped, open_walks = stopped.union(advanced.where(~is_open)), advanced.where(is_open)
+        # While any finite walk is open, one that starts further along it stops in each pass.
+        if open_now in (0, open_before):
+            return stopped.union(open_walks)
+        open_before = open_now
+
+
 def _advance(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
-    """Continue each open walk by the walk that starts where it stands."""
+    """Continue each open walk by the walk that starts where it stands, or stop if there is none."""
     onward = all_walks.select(
-        F.col("start").alias("at"), F.struct("at", "hops", "trail", "outcome").alias("onward")
+        F.col("start").alias("at"), F.struct("at", "trail", "hops", "is_open").alias("onward")
     )
     return lookup(open_walks, onward, ["at"]).select(
         "start",
-        F.col("onward.at").alias("at"),
-        (F.col("hops") + F.col("onward.hops")).alias("hops"),
-        F.concat("onward.trail", "trail").alias("trail"),
-        F.when(F.isnull("onward"), BROKEN).otherwise(F.col("onward.outcome")).alias("outcome"),
+        F.coalesce("onward.at", "at").alias("at"),
+        F.coalesce(F.concat("onward.trail", "trail"), "trail").alias("trail"),
+        (F.col("hops") + or_zero("onward.hops")).alias("hops"),
+        F.coalesce("onward.is_open", F.lit(False)).alias("is_open"),
     )
-
-
-def _if_ended(column: str) -> Column:
-    return F.when(F.col("outcome") == ENDED, F.col(column))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.text import standard_name
 from loadbay.operators.joins import lookup
+from loadbay.sinks.workspace import materialise
 from loadbay.sources.tables import read_table
 
 HELD_OUT_ONE_IN = 5
@@ -53,7 +54,7 @@ def impute_category(products: DataFrame) -> DataFrame:
         .agg(_winner("category_id", "count").alias("choice"), F.ceil(share**2 * 1e6).alias("vote"))
     )
     elected = (
-        lookup(clues, model, ["clue"], "inner")
+        lookup(clues, materialise(model, "category-model"), ["clue"], "inner")
         .groupBy("product_id", "choice")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("product_id")

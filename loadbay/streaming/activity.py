@@ -12,7 +12,7 @@ from loadbay.functions.money import MONEY_TOTAL, or_zero
 from loadbay.plans.customers.sessions import SESSION_GAP
 from loadbay.sinks.upsert import paired_with_stored, store_pairs
 from loadbay.sinks.versioned import VersionedTable
-from loadbay.streaming.job import AppendJob, StreamJob
+from loadbay.streaming.job import HoldingJob, StreamJob
 from loadbay.streaming.landing import MAX_CLOCK_LEAD, MAX_DELAY, ON_TIME, route
 from loadbay.streaming.replay import replay
 from loadbay.streaming.watermarks import drop_repeats, duration_text
@@ -56,7 +56,7 @@ def distinct_on_time(events: DataFrame) -> DataFrame:
     return drop_repeats(events.where(route() == ON_TIME), "event_id", "event_ts", EVENT_LATENESS)
 
 
-class HourlyTotals(AppendJob):
+class HourlyTotals(HoldingJob):
     """An hour is written once no more of its events can come. Open ones are read from the state."""
 
     name = "hourly_totals"
@@ -67,11 +67,7 @@ class HourlyTotals(AppendJob):
         hour = F.window("event_time", "1 hour")
         return self._describe(events.groupBy(hour, "event_type").agg(*_count_and_sum()))
 
-    def with_unfinished(self, written: DataFrame) -> DataFrame:
-        return written.unionByName(self.open_hours())
-
-    def open_hours(self) -> DataFrame:
-        """The totals that a later event could still raise."""
+    def unfinished(self) -> DataFrame:
         return self._describe(self.read_state("stateStoreSave").select("key.*", "value.*"))
 
     @staticmethod
@@ -84,7 +80,7 @@ class HourlyTotals(AppendJob):
         )
 
 
-class Sessions(AppendJob):
+class Sessions(HoldingJob):
     """A session is written once it can no longer grow. Open ones are read from the state."""
 
     name = "sessions"
@@ -95,11 +91,7 @@ class Sessions(AppendJob):
         session = F.session_window("event_time", duration_text(SESSION_GAP))
         return self._describe(events.groupBy("customer_id", session).agg(*_count_and_sum()))
 
-    def with_unfinished(self, written: DataFrame) -> DataFrame:
-        return written.unionByName(self.open_sessions())
-
-    def open_sessions(self) -> DataFrame:
-        """The sessions that a later event could still extend."""
+    def unfinished(self) -> DataFrame:
         return self._describe(self.read_state("sessionWindowStateStoreSaveExec").select("value.*"))
 
     @staticmethod

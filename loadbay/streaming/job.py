@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loadbay.errors import JobError
 from loadbay.session import is_single_machine, preferring
 from loadbay.sinks.folders import Folder
 from loadbay.sinks.workspace import new_folder
@@ -108,20 +109,41 @@ class AppendJob(StreamJob):
     def rows(self) -> DataFrame:
         """The stream of final rows."""
 
-    def with_unfinished(self, written: DataFrame) -> DataFrame:
-        """The written rows together with any that are held back because they may still change."""
-        return written
-
     def writer(self) -> DataStreamWriter:
         sink = self.rows().writeStream.format("parquet").option("path", self.output_dir)
         return sink.partitionBy(*self.partition_by)
 
     def result(self) -> DataFrame:
+        return self.written()
+
+    def written(self) -> DataFrame:
+        """The rows in the sink's finished batches."""
         schema = self.rows().schema
-        if not Folder(self.spark, self.checkpoint_dir).names("commits"):
+        if not self.has_run():
             return no_rows(self.spark, schema)
-        written = self.spark.read.schema(schema).parquet(self.output_dir)
-        return self.with_unfinished(written.select(*schema.names))
+        return self.spark.read.schema(schema).parquet(self.output_dir).select(*schema.names)
+
+    def has_run(self) -> bool:
+        """Whether any batch has been finished."""
+        return bool(Folder(self.spark, self.checkpoint_dir).names("commits"))
+
+
+class HoldingJob(AppendJob):
+    """A job that holds rows back while they may still change. Its result includes them."""
+
+    def __init__(self, *args, **kwargs):
+        super().__init__(*args, **kwargs)
+        if " " in self.folder or "%" in self.folder:
+            raise JobError(f"{self.folder}: Spark cannot read state from a path with spaces or %")
+
+    @abstractmethod
+    def unfinished(self) -> DataFrame:
+        """The rows that would still be written if the input ended now."""
+
+    def result(self) -> DataFrame:
+        if not self.has_run():
+            return self.written()
+        return self.written().unionByName(self.unfinished(), allowMissingColumns=True)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

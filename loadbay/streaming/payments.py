@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadbay.functions.dates import period_number, to_instant
+from loadbay.functions.dates import moment, period_number, to_instant
 from loadbay.plans.current import INSERT
 from loadbay.sinks.versioned import VersionedTable
 from loadbay.sinks.workspace import cached
-from loadbay.streaming.job import AppendJob, StreamJob
+from loadbay.streaming.job import HoldingJob, StreamJob
 from loadbay.streaming.replay import replay
 from loadbay.streaming.watermarks import ARRIVAL_LATENESS, drop_repeats, with_event_time
 
@@ -101,7 +101,7 @@ class FirstSentPayments(StreamJob):
         return periods.withColumn("passes", passes)
 
 
-class PaymentMatches(AppendJob):
+class PaymentMatches(HoldingJob):
     """An outer join of two streams. Orders that are still waiting are read from its state.
 
     The join key includes the period in which the order arrived, and a message is offered to both
@@ -140,9 +140,12 @@ class PaymentMatches(AppendJob):
         )
         return orders.join(messages, is_match, "left").select(*_MATCH)
 
-    def with_unfinished(self, written: DataFrame) -> DataFrame:
-        waiting = self.held_orders().join(written, "change_id", "left_anti")
-        return written.unionByName(waiting, allowMissingColumns=True)
+    def unfinished(self) -> DataFrame:
+        held = self.held_orders()
+        # A literal bound lets the scan skip the matches of all earlier orders.
+        since = held.agg(F.min("arrived_at").cast("string")).first()[0]
+        matched = self.written().where(F.col("arrived_at") >= moment(since))
+        return held.join(matched.select("change_id").distinct(), "change_id", "left_anti")
 
     def held_orders(self) -> DataFrame:
         """The new orders that a later message could still match."""

@@ -1,7 +1,10 @@
 """Event time for streams whose times are zoneless."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,22 @@ def drop_repeats(stream: DataFrame, key: str, time: str, lateness: timedelta) ->
 
     A key is forgotten once the stream's time has passed it by ``lateness``.
     """
-    return with_event_time(stream, time, lateness).dropDuplicates([key, "event_time"])
+    timed = with_event_time(thin_copies(stream, key), time, lateness)
+    return timed.dropDuplicates([key, "event_time"])
+
+
+def thin_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one copy of a key in each chunk of some thousand rows, without a shuffle or state.
+
+    On a stream, Spark's deduplication reduces nothing before its shuffle. A flood of copies
+    would thus go whole to a single task.
+    """
+
+    def first_of_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(pc.index_in(pc.unique(chunk[key]), chunk[key]))
+
+    return stream.mapInArrow(first_of_each, stream.schema)
 
 
 def duration_text(duration: timedelta) -> str:

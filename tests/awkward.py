@@ -291,7 +291,7 @@ def _customer(draw: _Draw, row_id: int) -> tuple:
     odd_dates = ["29.02.2023", "1.2.2024", "0000-01-01"]
     return (
         row_id,
-        draw.choice([date(2024, month, 1) for month in (1, 2, 4, 5, 7)]),
+        draw.choice([date(2024, month, 1) for month in (1, 2, 3, 4, 5, 7)]),
         customer_id,
         steady.choice(NAMES),
         steady.mostly([f" U{steady.randrange(90)}@Example.org"], odd_emails, 0.4),

@@ -1,12 +1,23 @@
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
 from loadbay.session import build_session
+from loadbay.sinks.folders import Folder
 from loadbay.sources.schemas import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import Stop, write_tables
+
+# Without its native library, Hadoop starts processes to create and rename local files.
+FASTER_LOCAL_FILES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +30,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            **FASTER_LOCAL_FILES,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -44,3 +56,39 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
+@pytest.fixture
+def cluster_like(spark):
+    """A session that treats tiny tables as large: nothing is broadcast, and skew shows early."""
+    session = spark.newSession()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.files.minPartitionNum": "8",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Stop a job just before it publishes the records whose number, from 1, passes a test."""
+    publish = Folder.publish_record
+
+    def arm(is_fatal) -> None:
+        numbers = itertools.count(1)
+
+        def publish_or_stop(folder, name, record):
+            if is_fatal(next(numbers)):
+                raise Stop
+            publish(folder, name, record)
+
+        monkeypatch.setattr(Folder, "publish_record", publish_or_stop)
+
+    return arm

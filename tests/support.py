@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
@@ -12,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadbay.jobs import Job, equivalent_sql
 from loadbay.sources.schemas import SCHEMAS
 
 
+class Stop(Exception):
+    """Stands for a process that is killed."""
+
+
 def arrow_table(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     """A table from tuples, or from mappings in which left-out columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -64,6 +71,19 @@ def assert_matches_sql(result: DataFrame, source_dir: str, sql: str) -> None:
     assert_rows(result, rows_of(expected))
 
 
+def assert_job_result(job: Job, source_dir: str, result: DataFrame) -> None:
+    """The result is the one that the SQL beside the job states."""
+    assert_matches_sql(result, source_dir, equivalent_sql(job))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Compute the result, and return the plan that adaptive execution ended up with."""
+    result.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def data_files(folder: Path | str) -> dict[Path, int]:
     """Every Parquet file below a folder, with the time at which it was last written."""
     paths = Path(folder).rglob("part-*.parquet")

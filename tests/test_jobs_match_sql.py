@@ -1,15 +1,34 @@
 """Every job that has SQL beside it returns what that SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadbay.jobs import JOBS, equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_job_result
 
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side, since one small job leaves most cores idle."""
+
+    def compare(name: str, source_dir: str) -> None:
+        assert_job_result(JOBS[name], source_dir, JOBS[name](spark.newSession(), source_dir))
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["folder"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, folder, name):
-    source_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, source_dir), source_dir, equivalent_sql(JOBS[name]))
+def test_job_matches_its_sql(comparisons, folder, name):
+    comparisons[name, folder].result()
