@@ -43,9 +43,9 @@ def microseconds(duration: Column) -> Column:
     return F.call_function("div", duration, F.lit(_MICROSECOND))
 
 
-def period_number(instant: Column, length: timedelta) -> Column:
-    """Which of the consecutive periods of ``length``, counted from 1970, holds the instant."""
-    elapsed, width = F.unix_micros(instant), F.lit(length // _MICROSECOND)
+def period_number(time: Column, length: timedelta) -> Column:
+    """Which of the consecutive periods of ``length``, counted from 1970, holds a zoneless time."""
+    elapsed, width = microseconds(time - F.expr(_ZONELESS_EPOCH)), F.lit(length // _MICROSECOND)
     return F.call_function("div", elapsed - F.pmod(elapsed, width), width)
 
 

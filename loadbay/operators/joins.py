@@ -47,6 +47,15 @@ def unmatched(
     return join_null_safe(rows, other, keys, "left_anti", condition)
 
 
+def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose key is in ``batch``; exactly those if its keys fit a broadcast.
+
+    This spares a large table from being shuffled to meet a small batch.
+    """
+    wanted = batch.select(*keys)
+    return matching(rows, F.broadcast(wanted), keys) if fits_broadcast(wanted) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows of flat columns are small enough to be copied to every executor."""
     texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]

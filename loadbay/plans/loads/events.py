@@ -1,5 +1,6 @@
 """Upkeep of stored events: erasure on request, and compaction."""
 
+import itertools
 import logging
 import math
 
@@ -16,7 +17,7 @@ from loadbay.sinks.workspace import materialise, new_folder
 from loadbay.sources.schemas import SCHEMAS
 from loadbay.sources.tables import read_table
 
-ROWS_PER_DAILY_FILE = 5_000_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 50_000, 5_000_000
 
 _log = logging.getLogger(__name__)
 
@@ -101,12 +102,14 @@ def append_daily_files(table: VersionedTable, events: DataFrame) -> None:
 
     Each task takes one day of the month and writes a file per month. Large days get many tasks.
     """
-    day_sizes = events.groupBy(day_of("received_at")).count()
-    busiest = day_sizes.agg(F.max("count")).first()[0] or 1
-    lanes = math.ceil(busiest / ROWS_PER_DAILY_FILE)
-    lane = F.pmod(F.hash("event_id", F.spark_partition_id()), F.lit(lanes))
-    tasks = events.withColumn("task", (F.dayofmonth("received_at") - 1) * lanes + lane)
-    spread = tasks.repartitionById(31 * lanes, "task")
+    day = F.dayofmonth("received_at")
+    sizes = events.agg(*[F.count_if(day == number) for number in range(1, 32)]).first()
+    even_share = sum(sizes) // events.sparkSession.sparkContext.defaultParallelism
+    rows_per_task = min(max(even_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+    tasks = [max(math.ceil(size / rows_per_task), 1) for size in sizes]
+    first_task = F.lit([0, *itertools.accumulate(tasks)])[day - 1]
+    task = first_task + F.pmod(F.hash("event_id", F.spark_partition_id()), F.lit(tasks)[day - 1])
+    spread = events.withColumn("task", task).repartitionById(sum(tasks), "task")
     table.append(spread.withColumn("received_month", month_of("received_at")))
 
 

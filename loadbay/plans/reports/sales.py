@@ -15,7 +15,7 @@ def revenue_by_nation_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the number of lines and their exact revenue by customer nation and order year.
 
     Lines are summed per order before any join, and orders meet their customers before they meet
-    the lines, so the largest table is shuffled once, already reduced.
+    the lines, so the largest table is shuffled once, already reduced. Names are added last.
     """
     price = double_to_decimal(F.col("l_extendedprice"), precision=12)
     discount = double_to_decimal(F.col("l_discount"), precision=4)
@@ -24,20 +24,19 @@ def revenue_by_nation_year(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(F.col("l_orderkey").alias("o_orderkey"))
         .agg(F.count("*").alias("line_count"), F.sum(price * (1 - discount)).alias("revenue"))
     )
-    nations = read_table(spark, source_dir, "nation")
-    customers = (
-        read_table(spark, source_dir, "customer")
-        .join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
-        .select(F.col("c_custkey").alias("o_custkey"), F.col("n_name").alias("nation"))
+    customers = read_table(spark, source_dir, "customer").select(
+        F.col("c_custkey").alias("o_custkey"), F.col("c_nationkey").alias("n_nationkey")
     )
     orders = lookup(read_table(spark, source_dir, "orders"), customers, ["o_custkey"], "inner")
+    sums = [F.sum(name).alias(name) for name in ("line_count", "revenue")]
     return (
         per_order.join(orders, "o_orderkey")
-        .groupBy("nation", F.year("o_orderdate").alias("order_year"))
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum("revenue").cast("decimal(20,4)").alias("revenue"),
-        )
+        .groupBy("n_nationkey", F.year("o_orderdate").alias("order_year"))
+        .agg(*sums)
+        .join(read_table(spark, source_dir, "nation"), "n_nationkey")
+        .groupBy(F.col("n_name").alias("nation"), "order_year")
+        .agg(*sums)
+        .withColumn("revenue", F.col("revenue").cast("decimal(20,4)"))
     )
 
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import fits_broadcast, join_null_safe, matching, unmatched
+from loadbay.operators.joins import fits_broadcast, join_null_safe, narrowed_to, unmatched
 from loadbay.sinks.versioned import Mark, Partition, VersionedTable, partitions_in
 from loadbay.sinks.workspace import cached
 
@@ -40,9 +40,7 @@ def paired_with_stored(
         yield join_null_safe(rows, counterparts, keys, "left")
         return
     with cached(rows):
-        wanted = rows.select(*keys)
-        if fits_broadcast(wanted):
-            counterparts = matching(counterparts, F.broadcast(wanted), keys)
+        counterparts = narrowed_to(counterparts, rows, keys)
         with cached(join_null_safe(rows, counterparts, keys, "left")) as pairs:
             yield pairs
 

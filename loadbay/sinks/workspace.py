@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import JobError
-from loadbay.session import is_single_machine
+from loadbay.session import is_single_machine, preferring
 from loadbay.sinks.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -72,7 +72,10 @@ def materialise_counting(rows: DataFrame, label: str, counted: Column) -> tuple[
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the actions in the block. Lost blocks are recomputed."""
-    rows.persist()
+    # Spark would otherwise keep one block per shuffle partition, however few the rows.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with preferring(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -10,8 +10,9 @@ from loadbay.streaming.landing import (
     stream_enrich_purchases,
     stream_land_events,
 )
+from loadbay.streaming.matches import stream_match_payments
 from loadbay.streaming.orders import stream_order_status_totals
-from loadbay.streaming.payments import stream_drop_resent_payments, stream_match_payments
+from loadbay.streaming.payments import stream_drop_resent_payments
 
 JOBS = (
     stream_hourly_totals,
@@ -20,7 +21,7 @@ JOBS = (
     stream_land_events,
     stream_drop_repeats,
     stream_enrich_purchases,
+    stream_match_payments,
     stream_order_status_totals,
     stream_drop_resent_payments,
-    stream_match_payments,
 )

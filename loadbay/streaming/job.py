@@ -107,7 +107,7 @@ class AppendJob(StreamJob):
 
     @abstractmethod
     def rows(self) -> DataFrame:
-        """The stream of final rows."""
+        """The stream that goes to the sink."""
 
     def writer(self) -> DataStreamWriter:
         sink = self.rows().writeStream.format("parquet").option("path", self.output_dir)

@@ -1,0 +1,44 @@
+"""Salting for a join of two streams, where adaptive execution cannot split a hot key.
+
+A key that is busy on one side has its rows there dealt out over many lanes. Its rows on the other
+side are copied to every lane, so each pair still meets exactly once. Other keys keep to lane 0.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key is busy from this share of a sample of about this size on, so there are at most 200.
+_BUSY_SHARE = 0.005
+_SAMPLE_ROWS = 100_000
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """The ``busy`` keys of one side, and the number of lanes for each of them."""
+
+    busy: Sequence[int] = ()
+    count: int = 1
+
+    @classmethod
+    def measured(cls, history: DataFrame, key: str) -> "Lanes":
+        """A lane per core for the keys that are frequent in a sample of stored rows."""
+        keys = history.select(key).dropna()
+        total = max(keys.count(), _SAMPLE_ROWS)
+        sizes = keys.sample(_SAMPLE_ROWS / total, seed=0).groupBy(key).count()
+        busy = sizes.where(F.col("count") >= _SAMPLE_ROWS * _BUSY_SHARE).collect()
+        return cls([row[key] for row in busy], history.sparkSession.sparkContext.defaultParallelism)
+
+    def width(self, key: str) -> Column:
+        """The number of lanes of the row's key."""
+        return F.when(F.col(key).isin(list(self.busy)), self.count).otherwise(1)
+
+    def dealt(self, key: str, row_id: str) -> Column:
+        """The one lane of a row on the busy side."""
+        return F.pmod(F.hash(row_id), self.width(key))
+
+    def copied(self, key: str) -> Column:
+        """Generator: all the lanes of a row on the other side."""
+        return F.explode(F.sequence(F.lit(0), self.width(key) - 1))

@@ -6,8 +6,9 @@ from loadbay.errors import JobError
 from loadbay.streaming.activity import HourlyTotals, LastEvents, Sessions
 from loadbay.streaming.job import StreamJob
 from loadbay.streaming.landing import DistinctEvents, EnrichedPurchases, EventLanding
+from loadbay.streaming.matches import PaymentMatches
 from loadbay.streaming.orders import StatusTotals
-from loadbay.streaming.payments import FirstSentPayments, PaymentMatches
+from loadbay.streaming.payments import FirstSentPayments
 
 STREAMS: dict[str, type[StreamJob]] = {
     stream.name: stream

@@ -1,30 +1,23 @@
-"""Streams of payment messages."""
+"""Dropping the payment messages that their sender has retried."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadbay.functions.dates import moment, period_number, to_instant
-from loadbay.plans.current import INSERT
+from loadbay.functions.dates import day_of, moment
+from loadbay.operators.joins import narrowed_to
 from loadbay.sinks.versioned import VersionedTable
 from loadbay.sinks.workspace import cached
-from loadbay.streaming.job import HoldingJob, StreamJob
+from loadbay.sources.increments import greatest_value
+from loadbay.streaming.job import StreamJob
 from loadbay.streaming.replay import replay
-from loadbay.streaming.watermarks import ARRIVAL_LATENESS, drop_repeats, with_event_time
-
-RESEND_WINDOW = timedelta(hours=24)
-# A message belongs to a new order if it comes at most this long before or after it.
-PAID_BEFORE = timedelta(hours=1)
-PAID_AFTER = timedelta(hours=24)
-# Spark adds days to an instant in the session's zone, where a day can be this much shorter.
-_CLOCK_CHANGE = timedelta(hours=2)
 
+_ONE_DAY = timedelta(days=1)
 _MESSAGES = "message_id bigint, order_id bigint, received_at timestamp_ntz, payload string"
-_RECENT_PAYLOADS = "digest string, received_at timestamp_ntz"
-_MATCH = ("change_id", "message_id", "order_id", "arrived_at", "total", "received_at")
+_SIGHTINGS = "digest string, received_at timestamp_ntz, day date"
 
 
 def stream_drop_resent_payments(
@@ -34,18 +27,11 @@ def stream_drop_resent_payments(
     return replay(FirstSentPayments(spark, target_dir), source_dir)
 
 
-def stream_match_payments(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
-    """Pair new orders with the payment messages of their first day, showing those without one."""
-    return replay(PaymentMatches(spark, target_dir), source_dir)
-
-
 class FirstSentPayments(StreamJob):
     """Every resend starts the day anew, which Spark's own deduplication cannot express.
 
     A session window could, but would hold the first message back until the resends end. So the
-    job keeps a table of the payloads of the last day, and passes messages on in their own batch.
+    job notes recent payloads in a table, and passes messages on in their own batch.
     """
 
     name = "first_sent_payments"
@@ -58,96 +44,52 @@ class FirstSentPayments(StreamJob):
 
     @cached_property
     def recent(self) -> VersionedTable:
-        """When each payload of the last day was last received. The mark is the last batch."""
-        return VersionedTable(self.spark, f"{self.folder}/recent", _RECENT_PAYLOADS)
+        """When payloads were received today and yesterday. The mark is the last batch."""
+        return VersionedTable(self.spark, f"{self.folder}/recent", _SIGHTINGS, "day")
 
     def writer(self) -> DataStreamWriter:
-        return self.read_stream("payment_messages").writeStream.foreachBatch(self.apply_batch)
+        # A message without payload is given a digest of its own, so that it always passes.
+        digest = F.coalesce(F.sha2("payload", 256), F.col("message_id").cast("string"))
+        messages = self.read_stream("payment_messages").withColumn("digest", digest)
+        return messages.writeStream.foreachBatch(self.apply_batch)
 
     def result(self) -> DataFrame:
         return self.passed.read()
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Append what passes, then remember it. After a stop in between, only the rest is done."""
-        if self.recent.has_reached(batch_id):
+        if self.recent.has_reached(batch_id) or messages.isEmpty():
             return
         self.recent.purge_own_retired()
-        with cached(self._periods(messages)) as periods:
+        earlier = self.recent.read()
+        if self.recent.partitions():
+            earlier = narrowed_to(earlier, messages, ["digest"])
+        with cached(_days(messages.unionByName(earlier, allowMissingColumns=True))) as days:
             if not self.passed.has_reached(batch_id):
-                self.passed.append(periods.where("passes").select("first.*"), mark=batch_id)
-            now = periods.select(F.max("received_at")).scalar()
-            still_recent = periods.where(F.col("received_at") >= now - F.lit(RESEND_WINDOW))
-            self.recent.overwrite(still_recent, mark=batch_id)
+                self.passed.append(days.where("passes").select("first.*"), mark=batch_id)
+            self._remember(days, batch_id)
 
-    def _periods(self, messages: DataFrame) -> DataFrame:
-        """Per payload and day, its ``first`` message, whether that ``passes``, and its last time.
+    def _remember(self, sightings: DataFrame, batch_id: int) -> None:
+        """Add the sightings that a resend can still follow, and drop the days that have none."""
+        now = greatest_value(sightings, "received_at")
+        yesterday = str(date.fromisoformat(now.split()[0]) - _ONE_DAY)
+        past_days = [day for day in self.recent.partitions() if day < yesterday]
+        fresh = sightings.where(F.col("received_at") >= moment(now) - F.lit(_ONE_DAY))
+        self.recent.replace_partitions(fresh, past_days, mark=batch_id)
 
-        All but the first of a day are resends, so a flood of one payload shrinks to a few rows
-        before it is shuffled. A message without payload is given a digest of its own.
-        """
-        digest = F.coalesce(F.sha2("payload", 256), F.col("message_id").cast("string"))
-        sightings = messages.withColumn("digest", digest).unionByName(
-            self.recent.read(), allowMissingColumns=True
-        )
-        is_new = F.isnotnull("message_id").alias("is_new")
-        first = F.min(F.struct(is_new, "received_at", "message_id", "order_id", "payload"))
-        period = period_number(to_instant(F.col("received_at")), RESEND_WINDOW).alias("period")
-        periods = sightings.groupBy("digest", period).agg(
-            first.alias("first"), F.max("received_at").alias("received_at")
-        )
-        last_before = F.lag("received_at").over(Window.partitionBy("digest").orderBy("period"))
-        is_after_silence = F.col("first.received_at") - last_before > F.lit(RESEND_WINDOW)
-        passes = F.col("first.is_new") & F.coalesce(is_after_silence, F.lit(True))
-        return periods.withColumn("passes", passes)
-
-
-class PaymentMatches(HoldingJob):
-    """An outer join of two streams. Orders that are still waiting are read from its state.
-
-    The join key includes the period in which the order arrived, and a message is offered to both
-    periods that it can match. An order id that keeps coming back is thus spread over time, and
-    is only compared with the messages near it.
-    """
 
-    name = "payment_matches"
-    feeds = {
-        "order_changes": ("change_id", "order_id", "op", "arrived_at", "total"),
-        "payment_messages": ("message_id", "order_id", "received_at"),
-    }
-
-    def rows(self) -> DataFrame:
-        span = PAID_BEFORE + PAID_AFTER
-        ordered_at, paid_at = F.col("event_time"), F.col("paid_at")
-        inserts = self.read_stream("order_changes").where(F.col("op") == INSERT)
-        orders = drop_repeats(inserts, "change_id", "arrived_at", ARRIVAL_LATENESS).withColumn(
-            "period", period_number(ordered_at, span)
-        )
-        keyed = self.read_stream("payment_messages").where(F.isnotnull("order_id"))
-        last_period = period_number(paid_at + F.lit(PAID_BEFORE), span)
-        messages = (
-            with_event_time(keyed, "received_at", ARRIVAL_LATENESS, name="paid_at")
-            .withColumnRenamed("order_id", "paid_order_id")
-            .withColumn("paid_period", F.explode(F.array(last_period - 1, last_period)))
-        )
-        wait = F.col("received_at") - F.col("arrived_at")
-        is_match = (
-            (F.col("order_id") == F.col("paid_order_id"))
-            & (F.col("period") == F.col("paid_period"))
-            & wait.between(F.lit(-PAID_BEFORE), F.lit(PAID_AFTER))
-            # Spark learns from this wider bound on the instants when it may drop state.
-            & (paid_at >= ordered_at - F.lit(PAID_BEFORE + _CLOCK_CHANGE))
-            & (paid_at <= ordered_at + F.lit(PAID_AFTER + _CLOCK_CHANGE))
-        )
-        return orders.join(messages, is_match, "left").select(*_MATCH)
-
-    def unfinished(self) -> DataFrame:
-        held = self.held_orders()
-        # A literal bound lets the scan skip the matches of all earlier orders.
-        since = held.agg(F.min("arrived_at").cast("string")).first()[0]
-        matched = self.written().where(F.col("arrived_at") >= moment(since))
-        return held.join(matched.select("change_id").distinct(), "change_id", "left_anti")
-
-    def held_orders(self) -> DataFrame:
-        """The new orders that a later message could still match."""
-        held = self.read_state("symmetricHashJoin", joinSide="left").select("value.*")
-        return held.select("change_id", "order_id", "arrived_at", "total")
+def _days(sightings: DataFrame) -> DataFrame:
+    """Per payload and day, its ``first`` message, whether that ``passes``, and its last time.
+
+    All but the first of a day are resends, so a flood of one payload shrinks to a few rows before
+    it is shuffled. Sightings from earlier batches have no ``message_id``.
+    """
+    is_new = F.isnotnull("message_id").alias("is_new")
+    first = F.min(F.struct(is_new, "received_at", "message_id", "order_id", "payload"))
+    days = sightings.groupBy("digest", day_of("received_at").alias("day")).agg(
+        first.alias("first"), F.max("received_at").alias("received_at")
+    )
+    last_before = F.lag("received_at").over(Window.partitionBy("digest").orderBy("day"))
+    is_after_silence = F.col("first.received_at") - last_before > F.lit(_ONE_DAY)
+    passes = F.col("first.is_new") & F.coalesce(is_after_silence, F.lit(True))
+    return days.withColumn("passes", passes)

@@ -80,7 +80,7 @@ def test_instants_ignore_the_hours_that_the_session_zone_skips_and_doubles(spark
     times = [datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30), datetime.min, datetime.max]
     instant = dates.to_instant(F.col("value"))
     converted = column_of(spark, "timestamp_ntz", times).select(
-        dates.from_instant(instant), dates.period_number(instant, timedelta(hours=1))
+        dates.from_instant(instant), dates.period_number(F.col("value"), timedelta(hours=1))
     )
     assert_rows(converted, [(time, (time - epoch) // timedelta(hours=1)) for time in times])
 

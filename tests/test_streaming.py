@@ -14,6 +14,7 @@ from loadbay import streaming
 from loadbay.errors import JobError
 from loadbay.sources.schemas import SCHEMAS
 from loadbay.streaming.job import StreamJob
+from loadbay.streaming.lanes import Lanes
 from loadbay.streaming.live import open_stream
 from loadbay.streaming.replay import replay
 from loadbay.streaming.watermarks import thin_copies
@@ -165,7 +166,8 @@ def test_every_resend_prolongs_the_day_and_silence_ends_it(restarted):
         rows = [message(number, received_at, payload=""), message(number + 10, received_at)]
         job = restarted("first_sent_payments", payment_messages=rows)
     assert_rows(job.result().select("message_id"), zip([0, 3, 10, 11, 12, 13]))
-    assert_rows(job.recent.read().select("received_at").distinct(), [(times[-1],)])
+    job = restarted("first_sent_payments", payment_messages=[message(4, at(120), payload="x")])
+    assert_rows(job.recent.read().select("received_at"), [(at(120),)])
 
 
 def test_orders_wait_a_day_for_their_payment_across_restarts(restarted):
@@ -187,6 +189,20 @@ def test_orders_wait_a_day_for_their_payment_across_restarts(restarted):
     assert_rows(held_messages.select("value.message_id").distinct(), [(12,)])
 
 
+def test_busy_orders_match_the_same_in_many_lanes(spark, awkward_dir, tmp_path):
+    job = open_stream(spark, "payment_matches", str(tmp_path))
+    job.set_lanes(orders=Lanes(list(range(60)), 3), messages=Lanes([1, *range(30, 120)], 7))
+    assert_job_result(streaming.stream_match_payments, awkward_dir, replay(job, awkward_dir))
+
+
+def test_only_a_busy_key_is_dealt_out_over_the_lanes(spark):
+    rows = spark.range(300_000).withColumn("key", F.least("id", F.lit(200_000)))
+    lanes = Lanes.measured(rows, "key")
+    assert lanes.busy == [200_000]
+    used = rows.groupBy("key").agg(F.count_distinct(lanes.dealt("key", "id")).alias("lanes"))
+    assert_rows(used.where("lanes > 1 or key = 200000"), [(200_000, lanes.count)])
+
+
 def test_totals_are_right_after_each_batch_and_a_delete_is_remembered(restarted):
     new = change(1, 1, "I", status="NEW", total=Decimal(5))
     paid = change(2, 1, "U", status="PAID", total=Decimal(7))
