@@ -18,7 +18,10 @@ def allocate(
     part gets its share in whole cents, and the cents left go to the largest remainders, ties to
     the lower ``part_id``. Returns ``key``, ``part_id`` and ``share`` for parts that have a whole.
     """
-    weighted = parts.select(key, part_id, F.greatest(weight, F.lit(0)).alias("weight"))
+    # The first join would add this filter to only one use of the parts, which would then differ
+    # from the other and be shuffled a second time.
+    keyed = parts.where(F.isnotnull(key))
+    weighted = keyed.select(key, part_id, F.greatest(weight, F.lit(0)).alias("weight"))
     totals = (
         weighted.groupBy(key)
         .agg(F.sum("weight").alias("total_weight"), F.count("*").alias("part_count"))

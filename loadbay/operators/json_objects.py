@@ -1,12 +1,38 @@
 """Strict parsing of JSON text."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+@dataclass(frozen=True)
+class JsonField:
+    """A column taken from a JSON object. With a ``reason``, a reader rejects lines that lack it."""
+
+    name: str
+    extract: Callable[[Column, str], Column]
+    path: str
+    parse: Callable[[Column], Column] = lambda value: value
+    reason: str | None = None
+
+
+def expand_json(rows: DataFrame, column: str, fields: Sequence[JsonField]) -> DataFrame:
+    """Add the fields, and ``<column>_ok``, which tells whether the text is one JSON object."""
+    document = F.col("_document")
+    return (
+        with_json_object(rows, column, "_document")
+        .withColumn(f"{column}_ok", document.isNotNull())
+        .withColumns({field.name: field.extract(document, field.path) for field in fields})
+        .withColumns({field.name: field.parse(F.col(field.name)) for field in fields})
+        .drop("_document")
+    )
+
+
 def with_json_object(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the text in ``column`` as a variant, or null unless it is exactly one JSON object.
 

@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.json_values import json_array, json_integer, json_string
-from loadbay.operators.json_objects import with_json_object
+from loadbay.operators.json_objects import JsonField, expand_json, with_json_object
 from loadbay.sources.tables import read_table
 
+EVENT_PROPS = (
+    JsonField("k", json_integer, "$.k"),
+    JsonField("campaign", json_string, "$.campaign"),
+    JsonField("device_kind", json_string, "$.device.kind"),
+    JsonField("app_version", json_string, "$.device.app"),
+)
+
 
 def expand_event_props(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expand each event's properties into typed columns, keeping events whose JSON is broken."""
     events = read_table(spark, source_dir, "event_feed").select("event_id", "props").distinct()
-    props = F.col("parsed")
-    return with_json_object(events, "props", "parsed").select(
-        "event_id",
-        props.isNotNull().alias("props_ok"),
-        json_integer(props, "$.k").alias("k"),
-        json_string(props, "$.campaign").alias("campaign"),
-        json_string(props, "$.device.kind").alias("device_kind"),
-        json_string(props, "$.device.app").alias("app_version"),
-    )
+    return expand_json(events, "props", EVENT_PROPS).drop("props")
 
 
 def flatten_payment_fees(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.json_values import json_integer, json_string
 from loadbay.functions.money import from_cents, or_zero
-from loadbay.operators.json_objects import with_json_object
+from loadbay.operators.json_objects import JsonField, expand_json
 from loadbay.operators.ranking import latest_per_key
 
 LINE_KEY = ("order_id", "line_no")
@@ -13,6 +13,12 @@ INSERT, DELETE = "I", "D"
 CANCELLED = "CANCELLED"
 UNKNOWN = "UNKNOWN"
 
+_PAYMENT = (
+    JsonField("payment_ref", json_string, "$.payment_ref"),
+    JsonField("kind", json_string, "$.kind"),
+    JsonField("cents", json_integer, "$.amount_cents"),
+)
+
 
 def latest_changes(order_changes: DataFrame) -> DataFrame:
     """Each order's change with the highest log position, deletes included."""
@@ -46,15 +52,12 @@ def customers_per_snapshot(customer_snapshots: DataFrame) -> DataFrame:
 
 def distinct_payments(messages: DataFrame) -> DataFrame:
     """Each ``payment_ref`` by its last readable message. A refund's ``amount`` is negated."""
-    body = F.col("body")
-    kind = json_string(body, "$.kind")
+    kind = F.col("kind")
     sign = F.when(kind == "capture", 1).when(kind == "refund", -1).cast("tinyint")
-    payments = with_json_object(messages.where(F.isnotnull("order_id")), "payload", "body").select(
-        "message_id",
-        "order_id",
-        "received_at",
-        json_string(body, "$.payment_ref").alias("payment_ref"),
-        (from_cents(json_integer(body, "$.amount_cents")) * sign).alias("amount"),
+    payments = (
+        expand_json(messages.where(F.isnotnull("order_id")), "payload", _PAYMENT)
+        .withColumn("amount", from_cents(F.col("cents")) * sign)
+        .select("message_id", "order_id", "received_at", "payment_ref", "amount")
     )
     readable = payments.where((F.col("payment_ref") != "") & F.isnotnull("amount"))
     return latest_per_key(readable, ["payment_ref"], ["message_id"])

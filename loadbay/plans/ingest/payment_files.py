@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from loadbay.functions.json_values import json_integer, json_string
 from loadbay.functions.parsing import parse_zoned_time
 from loadbay.functions.text import empty_to_null
+from loadbay.operators.json_objects import JsonField
 from loadbay.sinks.outputs import export_text_lines, load_with_quarantine
 from loadbay.sinks.workspace import new_folder
-from loadbay.sources.lines import JsonField, read_json_lines
+from loadbay.sources.lines import read_json_lines
 from loadbay.sources.tables import read_table
 
 PAYMENT_FIELDS = (

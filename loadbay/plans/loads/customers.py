@@ -10,9 +10,9 @@ from loadbay.functions.money import or_zero
 from loadbay.operators.reshape import append_all
 from loadbay.operators.snapshots import merge_periods, with_next_snapshot
 from loadbay.plans.current import customers_per_snapshot
-from loadbay.sinks.versioned import Mark, VersionedTable
+from loadbay.sinks.versioned import VersionedTable
 from loadbay.sinks.workspace import new_folder
-from loadbay.sources.increments import batches, extract_since
+from loadbay.sources.increments import batches_since
 from loadbay.sources.tables import read_table
 
 OVERWRITTEN = ("name", "email", "country_code", "segment")
@@ -38,9 +38,8 @@ def upsert_customer_dimension(
     """Keep each customer's latest values, marking those missing from the last extract inactive."""
     table = dimension_table(spark, target_dir or new_folder(spark, "customer-dimension"))
     snapshots = read_table(spark, source_dir, "customer_snapshots")
-    for extracts, end in batches(snapshots, "snapshot_date", cuts):
-        if not table.has_reached(end):
-            upsert_extracts(table, extracts, mark=end)
+    for extracts, mark in batches_since(snapshots, "snapshot_date", table.mark, cuts):
+        upsert_extracts(table, extracts, mark)
     return table.read().drop("row_id")
 
 
@@ -49,8 +48,8 @@ def dimension_table(spark: SparkSession, target_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{target_dir}/customer_dimension", _DIMENSION)
 
 
-def upsert_extracts(table: VersionedTable, extracts: DataFrame, mark: Mark = None) -> None:
-    """Fold full extracts into the dimension, in any order and any number of times.
+def upsert_extracts(table: VersionedTable, extracts: DataFrame, last_extract: str) -> None:
+    """Fold in the extracts up to ``last_extract``, the newest so far. A repeat changes nothing.
 
     A full extract moves every customer's ``last_seen``, so the table is rewritten whole.
     """
@@ -63,8 +62,8 @@ def upsert_extracts(table: VersionedTable, extracts: DataFrame, mark: Mark = Non
         .agg(F.min("first_seen").alias("first_seen"), newest.alias("newest"))
         .select("customer_id", "first_seen", "newest.*")
     )
-    last_extract = sightings.select(F.max("last_seen")).scalar()
-    table.overwrite(dimension.withColumn("is_active", F.col("last_seen") == last_extract), mark)
+    is_active = F.col("last_seen") == date.fromisoformat(last_extract)
+    table.overwrite(dimension.withColumn("is_active", is_active), mark=last_extract)
 
 
 def load_customer_history(
@@ -79,8 +78,8 @@ def load_customer_history(
     """
     table = history_table(spark, target_dir or new_folder(spark, "customer-history"))
     snapshots = read_table(spark, source_dir, "customer_snapshots")
-    for extracts, _ in batches(snapshots, "snapshot_date", cuts):
-        extend_history(table, extracts)
+    for extracts, mark in batches_since(snapshots, "snapshot_date", table.mark, cuts):
+        extend_history(table, extracts, mark)
     return table.read()
 
 
@@ -89,14 +88,11 @@ def history_table(spark: SparkSession, target_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{target_dir}/customer_history", _HISTORY, "is_current")
 
 
-def extend_history(table: VersionedTable, extracts: DataFrame) -> None:
-    """Close and add versions for the extracts that are newer than the last one loaded.
+def extend_history(table: VersionedTable, extracts: DataFrame, last_extract: str) -> None:
+    """Close and add versions for the extracts after the stored ones, up to ``last_extract``.
 
     Versions that were closed before are never rewritten.
     """
-    extracts, last_extract = extract_since(extracts, "snapshot_date", table.mark)
-    if last_extract is None:
-        return
     first_extract = extracts.select(F.min("snapshot_date")).scalar()
     until_now = table.read().where("is_current").withColumn("valid_to", first_extract)
     from_now = with_next_snapshot(
@@ -125,7 +121,9 @@ def restate_customer_history(
     """
     table = history_table(spark, target_dir or new_folder(spark, "customer-history"))
     snapshots = read_table(spark, source_dir, "customer_snapshots")
-    extend_history(table, snapshots.where(F.col("snapshot_date") != extract_date))
+    others = snapshots.where(F.col("snapshot_date") != extract_date)
+    for extracts, mark in batches_since(others, "snapshot_date", table.mark):
+        extend_history(table, extracts, mark)
     splice_extract(table, snapshots, extract_date)
     return table.read()
 

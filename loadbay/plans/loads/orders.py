@@ -13,7 +13,7 @@ from loadbay.sinks.outputs import load_full
 from loadbay.sinks.upsert import upsert
 from loadbay.sinks.versioned import Mark, VersionedTable
 from loadbay.sinks.workspace import new_folder
-from loadbay.sources.increments import batches
+from loadbay.sources.increments import batches_since
 from loadbay.sources.tables import read_table
 
 _MERGED_ORDERS = """
@@ -43,14 +43,13 @@ def merge_order_changes(
 ) -> DataFrame:
     """Merge the change log into a stored order table batch by batch, and return the live orders.
 
-    Batches are cut by arrival. A restart skips those that are in the table, except for the last
-    one, which has no end and may have grown.
+    Batches are cut by arrival. A restart or a later run takes only the changes that have arrived
+    after the last one merged.
     """
     table = order_table(spark, target_dir or new_folder(spark, "order-merge"))
     changes = read_table(spark, source_dir, "order_changes")
-    for batch, end in batches(changes, "arrived_at", cuts):
-        if not table.has_reached(end):
-            merge_changes(table, batch, mark=end)
+    for batch, mark in batches_since(changes, "arrived_at", table.mark, cuts):
+        merge_changes(table, batch, mark)
     return table.read().where(F.col("op") != DELETE).drop("op", "order_month")
 
 

@@ -1,11 +1,10 @@
 """The periodic snapshot of what customers owe."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import month_of
 from loadbay.functions.money import MONEY_TOTAL, or_zero, total_of
-from loadbay.operators.reshape import append_all
 from loadbay.plans.current import amount_due, distinct_payments, live_orders
 from loadbay.sinks.workspace import materialise
 from loadbay.sources.tables import read_table
@@ -44,15 +43,24 @@ def monthly_customer_balances(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _bookings(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """What each customer ``ordered`` and ``paid`` in each month in which they did either."""
-    charges = orders.select(
-        "customer_id",
-        F.least(month_of("order_date"), month_of("arrived_at")).alias("booked_in"),
-        amount_due().alias("ordered"),
-    )
+    nothing = F.lit(None)
+    order_month = F.least(month_of("order_date"), month_of("arrived_at"))
+    charge = F.array(_booking(order_month, amount_due(), nothing))
+    # An order has one receipt per month here, so its list is bounded by the calendar.
     receipts = (
-        payments.groupBy("order_id", month_of("received_at").alias("booked_in"))
-        .agg(F.sum("amount").alias("paid"))
-        .join(orders.select("order_id", "customer_id"), "order_id")
+        payments.groupBy("order_id", month_of("received_at").alias("month"))
+        .agg(_booking(month_of("received_at"), nothing, F.sum("amount")).alias("receipt"))
+        .groupBy("order_id")
+        .agg(F.collect_list("receipt").alias("receipts"))
+    )
+    each_booking = F.inline(F.concat(charge, F.coalesce("receipts", F.array())))
+    return (
+        orders.join(receipts, "order_id", "left")
+        .select("customer_id", each_booking)
+        .groupBy("customer_id", "booked_in")
+        .agg(*[total_of(name, _MONTHLY_SUM).alias(name) for name in ("ordered", "paid")])
     )
-    sums = [total_of(name, _MONTHLY_SUM).alias(name) for name in ("ordered", "paid")]
-    return append_all([charges, receipts]).groupBy("customer_id", "booked_in").agg(*sums)
+
+
+def _booking(month: Column, ordered: Column, paid: Column) -> Column:
+    return F.struct(month.alias("booked_in"), ordered.alias("ordered"), paid.alias("paid"))

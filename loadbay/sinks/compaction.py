@@ -3,6 +3,7 @@
 import functools
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadbay.operators.reconcile import content_digest, require_equal
 from loadbay.session import preferring
@@ -26,10 +27,12 @@ def compact(table: VersionedTable, file_bytes: int = DEFAULT_FILE_BYTES) -> set[
     if not wanted_files:
         return set()
 
+    def digest(rows: DataFrame) -> DataFrame:
+        partition = F.col(table.partition_by) if table.partition_by else F.lit("all")
+        return content_digest(rows.withColumn("_partition", partition), ["_partition"])
+
     def check(rewritten: DataFrame) -> None:
-        keys = [table.partition_by]
-        original = table.read(wanted_files)
-        require_equal(content_digest(original, keys), content_digest(rewritten, keys), keys)
+        require_equal(digest(table.read(wanted_files)), digest(rewritten), ["_partition"])
 
     merged = [table.read([partition]).coalesce(files) for partition, files in wanted_files.items()]
     # Spark would otherwise run a union of one-task inputs as one task.

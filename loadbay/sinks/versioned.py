@@ -30,9 +30,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class VersionedTable:
     """A table with a declared schema, optionally partitioned by one column.
 
-    Partitions are named by their value as text. Every change may store a ``mark``, the loader's
-    note of how far it has come, and may pass a ``check``, which sees the new files before anyone
-    else and stops the change by raising.
+    Partitions are named by their value as text; without a column, all rows are in ``None``. Every
+    change may store a ``mark``, the loader's note of how far it has come, and may pass a
+    ``check``, which sees the new files before anyone else and stops the change by raising.
     """
 
     def __init__(
@@ -105,7 +105,7 @@ class VersionedTable:
         return [f"{self._data.path}/{folder}" for folder in stored if folder not in current]
 
     def _change(self, rows: DataFrame, retired: list[str], mark: Mark, check: Check | None) -> None:
-        write = self._data.new_child("write=")
+        write = self._data.new_child(f"write={self.version + 1}-")
         declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
         rows.select(*declared).write.parquet(
             f"{self._data.path}/{write}", partitionBy=self.partition_by
@@ -156,5 +156,6 @@ def is_in_partitions(column: str, partitions: Collection[Partition]) -> Column:
 
 
 def _partition_of(folder: str) -> Partition:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else unquote(value)
+    _, _, subfolder = folder.partition("/")
+    _, _, value = subfolder.partition("=")
+    return None if value in ("", _NULL_PARTITION) else unquote(value)

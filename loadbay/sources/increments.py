@@ -1,4 +1,8 @@
-"""Parts of a feed by time. The conditions reach the Parquet scan."""
+"""Parts of a feed by time. The conditions reach the Parquet scan.
+
+A high-water mark is the latest date or time that has been loaded. It is kept as text, which no
+time zone can shift. An extract ends at its new mark, so the two agree even if the source grows.
+"""
 
 from collections.abc import Iterator, Sequence
 from datetime import date
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def extract_between(
-    rows: DataFrame, column: str, start: date | str | None, end: date | str | None
+    rows: DataFrame, column: str, start: date | None, end: date | None
 ) -> DataFrame:
     """The rows from ``start`` on and before ``end``. A bound of ``None`` is open."""
     if start is not None:
@@ -19,30 +23,26 @@ def extract_between(
 
 
 def extract_since(rows: DataFrame, column: str, mark: str | None) -> tuple[DataFrame, str | None]:
-    """The rows after a high-water mark, and the next mark, which is ``None`` if there are none.
-
-    The rows end at the next mark, so that the two agree even if the source grows meanwhile.
-    """
-    if mark is not None:
-        rows = rows.where(F.col(column) > _bound(rows, column, mark))
-    next_mark = greatest_value(rows, column)
-    if next_mark is None:
-        return rows.limit(0), None
-    return rows.where(F.col(column) <= _bound(rows, column, next_mark)), next_mark
-
-
-def batches(
-    rows: DataFrame, column: str, cuts: Sequence[date]
-) -> Iterator[tuple[DataFrame, str | None]]:
-    """Split the rows at ``cuts``. Each batch comes with its end as text; the last has none."""
-    ends = [str(cut) for cut in sorted(cuts)]
-    for start, end in zip([None, *ends], [*ends, None]):
-        yield extract_between(rows, column, start, end), end
-
-
-def greatest_value(rows: DataFrame, column: str) -> str | None:
-    """The latest date or time in a column, as text, which no time zone can shift."""
-    return rows.agg(F.max(column).cast("string")).first()[0]
+    """The rows after a mark, and the new mark, which is ``None`` if there are no such rows."""
+    return next(batches_since(rows, column, mark), (rows.limit(0), None))
+
+
+def batches_since(
+    rows: DataFrame, column: str, mark: str | None, cuts: Sequence[date] = ()
+) -> Iterator[tuple[DataFrame, str]]:
+    """The rows after a mark, split before each of ``cuts``. Each batch has rows and a new mark."""
+    time = F.col(column)
+    up_to_cuts = [F.when(time < _bound(rows, column, cut), time) for cut in sorted(cuts)]
+    greatest = [F.max(times).cast("string") for times in (*up_to_cuts, time)]
+    for new_mark in _after(rows, column, mark).agg(*greatest).first():
+        if new_mark not in (None, mark):
+            batch = _after(rows, column, mark).where(time <= _bound(rows, column, new_mark))
+            yield batch, new_mark
+            mark = new_mark
+
+
+def _after(rows: DataFrame, column: str, mark: str | None) -> DataFrame:
+    return rows if mark is None else rows.where(F.col(column) > _bound(rows, column, mark))
 
 
 def _bound(rows: DataFrame, column: str, value: date | str) -> Column:

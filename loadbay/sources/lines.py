@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import empty_to_null, matches_wholly
-from loadbay.operators.json_objects import with_json_object
+from loadbay.operators.json_objects import JsonField, expand_json
 
 # A CSV field: wholly quoted with inner quotes doubled, or free of quotes and commas.
 # The quantifiers are possessive, so that a long field needs neither backtracking nor stack.
@@ -32,17 +32,6 @@ class CsvField:
     may_be_empty: bool = False
 
 
-@dataclass(frozen=True)
-class JsonField:
-    """A value in a JSON object. If it comes out null, the line is rejected for ``reason``."""
-
-    name: str
-    extract: Callable[[Column, str], Column]
-    path: str
-    parse: Callable[[Column], Column] = lambda value: value
-    reason: str | None = None
-
-
 def read_delimited(
     spark: SparkSession, path: str, fields: Sequence[CsvField], skipped_prefixes: Sequence[str] = ()
 ) -> DataFrame:
@@ -67,13 +56,8 @@ def read_delimited(
 def read_json_lines(spark: SparkSession, path: str, fields: Sequence[JsonField]) -> DataFrame:
     """Read one JSON object per non-blank line; anything else is rejected as ``json``."""
     lines = spark.read.text(path).where(F.btrim("value", F.lit(" \t")) != "")
-    document = F.col("_document")
-    typed = (
-        with_json_object(lines, "value", "_document")
-        .withColumns({field.name: field.extract(document, field.path) for field in fields})
-        .withColumns({field.name: field.parse(F.col(field.name)) for field in fields})
-    )
-    faults = [("json", document.isNull())]
+    typed = expand_json(lines, "value", fields)
+    faults = [("json", ~F.col("value_ok"))]
     faults += [(field.reason, F.col(field.name).isNull()) for field in fields if field.reason]
     return _mark_rejects(typed, [field.name for field in fields], faults)
 

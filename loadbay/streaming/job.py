@@ -16,13 +16,13 @@ from loadbay.sinks.workspace import new_folder
 from loadbay.sources.schemas import SCHEMAS
 from loadbay.sources.tables import no_rows
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-# State lives on the executors' disks, not their heaps, and only its changes are uploaded.
+# State lives on the executors' disks, not their heaps.
 _STATE_ON_DISK = {
     _STATE_STORE_SETTING: (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A join then commits one store per task instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
@@ -68,7 +68,7 @@ class StreamJob(ABC):
         """Look for files every ``interval``, or without one, take what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", self.checkpoint_dir).trigger(**trigger)
-        with preferring(self.spark, _stream_settings(self.spark)):
+        with preferring(self.spark, _stream_settings(self.spark, keeps_running=bool(interval))):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -146,12 +146,25 @@ class HoldingJob(AppendJob):
         return self.written().unionByName(self.unfinished(), allowMissingColumns=True)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    # A busy customer's events are merged into sessions before they are shuffled to one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a new stream spreads its state.
+
+    Each is committed in every batch, so on one machine Spark's default of 200 is far too many.
+    """
+    if is_single_machine(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+def _stream_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
+    settings = {
+        _PARTITIONS_SETTING: str(state_partitions(spark)),
+        # A busy customer's events are merged into sessions before they are shuffled to one task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
     if spark.conf.get(_STATE_STORE_SETTING, None) is None:
         settings |= _STATE_ON_DISK
-    if is_single_machine(spark):
-        # Every partition of the state is committed in every batch, however little it holds.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if keeps_running:
+        # Uploading only the state's changes makes batches quicker, but restarts slower.
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     return settings

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadbay.functions.dates import day_of, moment, month_of
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import lookup, narrowed_to
 from loadbay.sinks.versioned import VersionedTable
 from loadbay.sinks.workspace import cached
 from loadbay.sources.tables import read_table
@@ -126,7 +126,7 @@ class EnrichedPurchases(StreamJob):
             new = purchases.dropDuplicates(["event_id"])
             if self.table.version:
                 new = new.join(self._stored_alongside(purchases), "event_id", "left_anti")
-            enriched = lookup(new, self._products(), ["product_id"])
+            enriched = lookup(new, self._products_of(purchases), ["product_id"])
             self.table.append(enriched.fillna({"product_known": False}), mark=batch_id)
 
     def _stored_alongside(self, purchases: DataFrame) -> DataFrame:
@@ -138,10 +138,10 @@ class EnrichedPurchases(StreamJob):
             & F.col("received_at").between(first, last)
         )
 
-    def _products(self) -> DataFrame:
+    def _products_of(self, purchases: DataFrame) -> DataFrame:
         categories = read_table(self.spark, self.catalogue_dir, "product_categories").select(
             "category_id", F.col("name").alias("category_name")
         )
         products = read_table(self.spark, self.catalogue_dir, "product_master")
-        known = products.withColumn("product_known", F.lit(True))
-        return lookup(known, categories, ["category_id"])
+        bought = narrowed_to(products, purchases, ["product_id"])
+        return lookup(bought, categories, ["category_id"]).withColumn("product_known", F.lit(True))

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.streaming.job import state_partitions
+
 # A key is busy from this share of a sample of about this size on, so there are at most 200.
 _BUSY_SHARE = 0.005
 _SAMPLE_ROWS = 100_000
@@ -24,12 +26,12 @@ class Lanes:
 
     @classmethod
     def measured(cls, history: DataFrame, key: str) -> "Lanes":
-        """A lane per core for the keys that are frequent in a sample of stored rows."""
+        """A lane per task for the keys that are frequent in a sample of stored rows."""
         keys = history.select(key).dropna()
         total = max(keys.count(), _SAMPLE_ROWS)
         sizes = keys.sample(_SAMPLE_ROWS / total, seed=0).groupBy(key).count()
         busy = sizes.where(F.col("count") >= _SAMPLE_ROWS * _BUSY_SHARE).collect()
-        return cls([row[key] for row in busy], history.sparkSession.sparkContext.defaultParallelism)
+        return cls([row[key] for row in busy], state_partitions(history.sparkSession))
 
     def width(self, key: str) -> Column:
         """The number of lanes of the row's key."""

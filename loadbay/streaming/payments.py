@@ -1,6 +1,6 @@
 """Dropping the payment messages that their sender has retried."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +11,6 @@ from loadbay.functions.dates import day_of, moment
 from loadbay.operators.joins import narrowed_to
 from loadbay.sinks.versioned import VersionedTable
 from loadbay.sinks.workspace import cached
-from loadbay.sources.increments import greatest_value
 from loadbay.streaming.job import StreamJob
 from loadbay.streaming.replay import replay
 
@@ -71,9 +70,8 @@ class FirstSentPayments(StreamJob):
 
     def _remember(self, sightings: DataFrame, batch_id: int) -> None:
         """Add the sightings that a resend can still follow, and drop the days that have none."""
-        now = greatest_value(sightings, "received_at")
-        yesterday = str(date.fromisoformat(now.split()[0]) - _ONE_DAY)
-        past_days = [day for day in self.recent.partitions() if day < yesterday]
+        now, today = sightings.agg(F.max("received_at").cast("string"), F.max("day")).first()
+        past_days = [day for day in self.recent.partitions() if day < str(today - _ONE_DAY)]
         fresh = sightings.where(F.col("received_at") >= moment(now) - F.lit(_ONE_DAY))
         self.recent.replace_partitions(fresh, past_days, mark=batch_id)
 

@@ -19,9 +19,9 @@ from loadbay.sinks.folders import Folder
 from loadbay.sources.increments import extract_since
 from loadbay.sources.schemas import ARRIVAL_COLUMNS
 from loadbay.sources.tables import read_table
-from loadbay.streaming.job import StreamJob
+from loadbay.streaming.job import StreamJob, state_partitions
 
-ROWS_PER_CORE_AND_DELIVERY = 500_000
+ROWS_PER_TASK_AND_DELIVERY = 500_000
 MIN_DELIVERIES = 2
 
 # A task may write a file for this many deliveries. For more, the rows are shuffled by delivery.
@@ -67,7 +67,7 @@ def _cuts(job: StreamJob, feeds: Mapping[str, DataFrame], deliveries: int | None
         rows.select(F.col(ARRIVAL_COLUMNS[feed]).alias("at")) for feed, rows in feeds.items()
     )
     if deliveries is None:
-        capacity = job.spark.sparkContext.defaultParallelism * ROWS_PER_CORE_AND_DELIVERY
+        capacity = state_partitions(job.spark) * ROWS_PER_TASK_AND_DELIVERY
         deliveries = max(MIN_DELIVERIES, math.ceil(arrivals.count() / capacity))
     shares = [number / deliveries for number in range(deliveries)]
     starts = F.percentile_approx("at", shares, _CUT_ACCURACY * deliveries)

@@ -18,6 +18,11 @@ FASTER_LOCAL_FILES = {
     ),
     "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
 }
+# The same plans run many times and in many sessions, and need only be compiled once.
+SHARED_GENERATED_CODE = {
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +36,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             **FASTER_LOCAL_FILES,
+            **SHARED_GENERATED_CODE,
         },
     )
     session.sparkContext.setLogLevel("OFF")

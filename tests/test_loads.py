@@ -62,8 +62,11 @@ def test_a_load_that_is_stopped_before_every_step_still_ends_right(
     "job", [loads.merge_order_changes, loads.load_customer_history, loads.upsert_customer_dimension]
 )
 @pytest.mark.parametrize("cuts", [[], [date(2000, 1, 1), date(2024, 2, 2), date(2024, 6, 1)]])
-def test_the_cuts_between_batches_do_not_matter(spark, awkward_dir, job, cuts):
-    assert_job_result(job, awkward_dir, job(spark, awkward_dir, cuts=cuts))
+def test_cuts_do_not_matter_and_nothing_is_loaded_twice(spark, awkward_dir, tmp_path, job, cuts):
+    assert_job_result(job, awkward_dir, job(spark, awkward_dir, str(tmp_path), cuts))
+    files = set(tmp_path.rglob("*"))
+    job(spark, awkward_dir, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == files
 
 
 @pytest.mark.parametrize("month", [1, 4, 7])

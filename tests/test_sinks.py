@@ -96,6 +96,15 @@ def test_compaction_aims_at_the_file_size_and_keeps_every_row(spark, open_table)
     assert compact(table, file_bytes=length // 3) == set()
 
 
+def test_appends_without_partitions_are_compacted_under_the_same_mark(spark, rows, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    for batch in range(3):
+        table.append(rows((batch, 1, None)), mark=batch)
+    compact(table)
+    assert_rows(table.read().select("key"), zip(range(3)))
+    assert len(data_files(tmp_path)) == 1 and table.mark == 2
+
+
 def test_compaction_keeps_the_old_files_if_rows_were_lost(spark, open_table, monkeypatch):
     table = open_table()
     table.append(small_files(spark))

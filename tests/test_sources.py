@@ -10,10 +10,11 @@ import pytest
 
 from loadbay.errors import SchemaMismatch
 from loadbay.functions.json_values import json_integer, json_string
+from loadbay.operators.json_objects import JsonField
 from loadbay.plans.ingest.event_deliveries import append_event_deliveries
 from loadbay.plans.ingest.order_files import load_order_files
-from loadbay.sources.increments import batches, extract_since
-from loadbay.sources.lines import CsvField, JsonField, read_delimited, read_json_lines
+from loadbay.sources.increments import batches_since, extract_since
+from loadbay.sources.lines import CsvField, read_delimited, read_json_lines
 from loadbay.sources.tables import read_parquet
 from tests.support import assert_rows, data_files, frame
 
@@ -51,9 +52,9 @@ def test_extracts_take_only_what_is_strictly_after_the_mark(spark):
 
 def test_a_row_at_a_cut_opens_the_next_batch(spark):
     rows = frame(spark, "at timestamp_ntz", [(NOON,), (datetime(2024, 2, 1),)])
-    cut = batches(rows, "at", [date(2024, 3, 1), date(2024, 2, 1)])
-    sizes = [(batch.count(), end) for batch, end in cut]
-    assert sizes == [(1, "2024-02-01"), (1, "2024-03-01"), (0, None)]
+    cuts = [date(2024, 3, 1), date(2024, 2, 1), date(2023, 1, 1)]
+    sizes = [(batch.count(), mark) for batch, mark in batches_since(rows, "at", None, cuts)]
+    assert sizes == [(1, "2024-01-01 12:00:00"), (1, "2024-02-01 00:00:00")]
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])

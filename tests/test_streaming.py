@@ -132,6 +132,16 @@ def test_a_running_job_lands_each_route_in_its_own_folder(spark, tmp_path):
         assert_rows(landed.select("event_id"), [(event_id,)])
 
 
+def test_state_passes_between_catching_up_and_running(restarted):
+    job = restarted("distinct_events", event_feed=[event(1, 0)])
+    query = job.start("100 milliseconds")
+    drop_files(job, event_feed=[event(1, 0), event(2, 0)])
+    query.processAllAvailable()
+    query.stop()
+    job = restarted("distinct_events", event_feed=[event(1, 0), event(2, 0), event(3, 0)])
+    assert_rows(job.result().select("event_id"), [(1,), (2,), (3,)])
+
+
 def test_repeats_are_known_after_a_restart_and_forgotten_later(restarted, caplog):
     first = event(1, 0, event_ts=None)
     restarted("distinct_events", event_feed=[first])
