@@ -11,12 +11,14 @@ def json_member(document: Column, path: str) -> Column:
 
 def json_string(document: Column, path: str) -> Column:
     """The decoded string at ``path``."""
-    return _of_type(json_member(document, path), "STRING")
+    # Any value can be read as text, but only a string can be read as bytes.
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
 def json_integer(document: Column, path: str) -> Column:
     """The integer literal at ``path``, if it fits 64 bits. ``1.0`` and ``1e2`` are not such."""
-    return _of_type(json_member(document, path), "BIGINT")
+    is_integer = F.schema_of_variant(json_member(document, path)) == "BIGINT"
+    return F.when(is_integer, F.try_variant_get(document, path, "bigint"))
 
 
 def json_array(document: Column, path: str) -> Column:
@@ -35,7 +37,3 @@ def json_type(value: Column) -> Column:
         .when(sql_type.startswith("OBJECT"), "object")
         .when(sql_type.isNotNull(), "number")
     )
-
-
-def _of_type(value: Column, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.json_values import json_member
+
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,11 @@ def with_json_object(rows: DataFrame, column: str, name: str) -> DataFrame:
     """
     text = F.col(column)
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    candidate = F.when(text.rlike(_OPENS_OBJECT), sealed)
-    values = F.from_json(candidate, "array<variant>", _STANDARD_JSON)
-    is_whole = F.get("_values", 1).try_cast("bigint") == seal
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     # Filters are not pushed below a generator, so each text is parsed once however it is used.
     return (
-        rows.withColumn("_values", F.explode(F.array(values)))
-        .withColumn(name, F.when(is_whole, F.get("_values", 0)))
-        .drop("_values")
+        rows.withColumn("_sealed", F.explode(F.array(F.when(text.rlike(_OPENS_OBJECT), sealed))))
+        .withColumn(name, F.when(is_whole, json_member(F.col("_sealed"), "$[0]")))
+        .drop("_sealed")
     )

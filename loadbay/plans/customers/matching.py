@@ -36,8 +36,8 @@ def link_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
 def _shared_contact_links(snapshots: DataFrame) -> DataFrame:
     """Link each holder of an email or phone to its lowest holder: one link each, not all pairs."""
     spellings = snapshots.select("customer_id", "email", "phone").distinct()
-    contact = F.explode(F.array(email_key("email"), standard_phone("phone")))
-    contacts = spellings.select("customer_id", contact.alias("contact")).dropna()
+    contact = F.explode(F.array(email_key("email"), standard_phone("phone"))).alias("contact")
+    contacts = materialise(spellings.select("customer_id", contact).dropna(), "contacts")
     shared = (
         contacts.groupBy("contact")
         .agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))

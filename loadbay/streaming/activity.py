@@ -12,7 +12,7 @@ from loadbay.functions.money import MONEY_TOTAL, or_zero
 from loadbay.plans.customers.sessions import SESSION_GAP
 from loadbay.sinks.upsert import paired_with_stored, store_pairs
 from loadbay.sinks.versioned import VersionedTable
-from loadbay.streaming.job import HoldingJob, StreamJob
+from loadbay.streaming.job import AppendJob, HoldingJob, StreamJob
 from loadbay.streaming.landing import MAX_CLOCK_LEAD, MAX_DELAY, ON_TIME, route
 from loadbay.streaming.replay import replay
 from loadbay.streaming.watermarks import drop_repeats, duration_text
@@ -56,7 +56,7 @@ def distinct_on_time(events: DataFrame) -> DataFrame:
     return drop_repeats(events.where(route() == ON_TIME), "event_id", "event_ts", EVENT_LATENESS)
 
 
-class HourlyTotals(HoldingJob):
+class HourlyTotals(HoldingJob, AppendJob):
     """An hour is written once no more of its events can come. Open ones are read from the state."""
 
     name = "hourly_totals"
@@ -80,7 +80,7 @@ class HourlyTotals(HoldingJob):
         )
 
 
-class Sessions(HoldingJob):
+class Sessions(HoldingJob, AppendJob):
     """A session is written once it can no longer grow. Open ones are read from the state."""
 
     name = "sessions"
@@ -119,7 +119,7 @@ class LastEvents(StreamJob):
         events = self.read_stream("event_feed").dropna(subset=["customer_id", "event_ts"])
         return events.writeStream.foreachBatch(self.apply_batch)
 
-    def result(self) -> DataFrame:
+    def written(self) -> DataFrame:
         return self.table.read().drop("month")
 
     def apply_batch(self, events: DataFrame, batch_id: int) -> None:

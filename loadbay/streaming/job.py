@@ -1,6 +1,5 @@
 """What all streaming jobs share: an inbox of files, a checkpoint and a readable result."""
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import ClassVar
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loadbay.errors import JobError
+from loadbay.errors import CheckFailed, JobError
 from loadbay.session import is_single_machine, preferring
 from loadbay.sinks.folders import Folder
 from loadbay.sinks.workspace import new_folder
@@ -28,8 +27,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-_log = logging.getLogger(__name__)
-
 
 class StreamJob(ABC):
     """A query over the Parquet files that appear below ``<inbox_dir>/<feed>``.
@@ -61,8 +58,12 @@ class StreamJob(ABC):
         """The query with its sink."""
 
     @abstractmethod
+    def written(self) -> DataFrame:
+        """What the finished batches have stored."""
+
     def result(self) -> DataFrame:
         """The outcome of all the input so far. Reading it does not disturb the stream."""
+        return self.written()
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for files every ``interval``, or without one, take what is there and stop."""
@@ -72,12 +73,16 @@ class StreamJob(ABC):
             return writer.start()
 
     def catch_up(self) -> None:
-        """Process the files that are in the inbox now, and warn of rows that came too late."""
+        """Process the files that are in the inbox now, then fail if any rows came too late."""
         query = self.start()
         query.awaitTermination()
         operators = [state for batch in query.recentProgress for state in batch.stateOperators]
         if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            _log.warning("%s dropped %d rows that came after their watermark", self.name, dropped)
+            raise CheckFailed(f"{self.name} dropped {dropped} rows that were behind its watermark")
+
+    def has_run(self) -> bool:
+        """Whether any batch has been finished."""
+        return bool(Folder(self.spark, self.checkpoint_dir).names("commits"))
 
     def inbox(self, feed: str) -> Folder:
         """The folder in which a feed's files are awaited."""
@@ -107,28 +112,20 @@ class AppendJob(StreamJob):
 
     @abstractmethod
     def rows(self) -> DataFrame:
-        """The stream that goes to the sink."""
+        """The stream of final rows."""
 
     def writer(self) -> DataStreamWriter:
         sink = self.rows().writeStream.format("parquet").option("path", self.output_dir)
         return sink.partitionBy(*self.partition_by)
 
-    def result(self) -> DataFrame:
-        return self.written()
-
     def written(self) -> DataFrame:
-        """The rows in the sink's finished batches."""
         schema = self.rows().schema
         if not self.has_run():
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.output_dir).select(*schema.names)
 
-    def has_run(self) -> bool:
-        """Whether any batch has been finished."""
-        return bool(Folder(self.spark, self.checkpoint_dir).names("commits"))
-
 
-class HoldingJob(AppendJob):
+class HoldingJob(StreamJob):
     """A job that holds rows back while they may still change. Its result includes them."""
 
     def __init__(self, *args, **kwargs):

@@ -13,6 +13,7 @@ from loadbay.operators.joins import all_of
 from loadbay.plans.current import INSERT
 from loadbay.sinks.folders import Folder
 from loadbay.sinks.versioned import VersionedTable
+from loadbay.sinks.workspace import materialise
 from loadbay.sources.tables import read_table
 from loadbay.streaming.job import HoldingJob
 from loadbay.streaming.lanes import Lanes
@@ -71,9 +72,6 @@ class PaymentMatches(HoldingJob):
         Folder(self.spark, self.folder).publish_record(_LANES_RECORD, record)
 
     def writer(self) -> DataStreamWriter:
-        return self.rows().writeStream.foreachBatch(self.apply_batch)
-
-    def rows(self) -> DataFrame:
         if not self.has_lanes():
             self.set_lanes(Lanes(), Lanes())
         record = Folder(self.spark, self.folder).read_record(_LANES_RECORD)
@@ -87,7 +85,8 @@ class PaymentMatches(HoldingJob):
             & (paid_at >= ordered_at - F.lit(PAID_BEFORE + _CLOCK_CHANGE))
             & (paid_at <= ordered_at + F.lit(PAID_AFTER + _CLOCK_CHANGE))
         )
-        return self._orders(*lanes).join(self._messages(*lanes), is_match, "left")
+        joined = self._orders(*lanes).join(self._messages(*lanes), is_match, "left")
+        return joined.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, joined: DataFrame, batch_id: int) -> None:
         """Append the pairs, and the orders that stayed unmatched in every one of their lanes.
@@ -106,7 +105,7 @@ class PaymentMatches(HoldingJob):
         return self.table.read()
 
     def unfinished(self) -> DataFrame:
-        held = self.held_orders()
+        held = materialise(self.held_orders(), "held-orders")
         # A literal bound lets the scan skip the matches of all earlier orders.
         since = held.agg(F.min("arrived_at").cast("string")).first()[0]
         matched = self.written().where(F.col("arrived_at") >= moment(since))

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loadbay import streaming
-from loadbay.errors import JobError
+from loadbay.errors import CheckFailed, JobError
 from loadbay.sources.schemas import SCHEMAS
 from loadbay.streaming.job import StreamJob
 from loadbay.streaming.lanes import Lanes
@@ -142,15 +142,15 @@ def test_state_passes_between_catching_up_and_running(restarted):
     assert_rows(job.result().select("event_id"), [(1,), (2,), (3,)])
 
 
-def test_repeats_are_known_after_a_restart_and_forgotten_later(restarted, caplog):
+def test_repeats_are_known_after_a_restart_and_forgotten_later(restarted):
     first = event(1, 0, event_ts=None)
     restarted("distinct_events", event_feed=[first])
     job = restarted("distinct_events", event_feed=[first, event(2, -99_999, received=48)])
     assert_rows(job.result().select("event_id"), [(1,), (2,)])
     assert_rows(job.read_state("dedupe").select("key.event_id"), [(2,)])
 
-    restarted("distinct_events", event_feed=[first])
-    assert "dropped 1 rows" in caplog.text
+    with pytest.raises(CheckFailed, match="dropped 1 rows"):
+        restarted("distinct_events", event_feed=[first])
 
 
 def test_an_hour_takes_late_events_until_it_is_written(restarted):
