@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadbay.functions.dates import from_instant, month_of
+from loadbay.functions.dates import month_of
 from loadbay.functions.money import MONEY_TOTAL, or_zero
 from loadbay.plans.customers.sessions import SESSION_GAP
 from loadbay.sinks.upsert import paired_with_stored, store_pairs
@@ -15,7 +15,7 @@ from loadbay.sinks.versioned import VersionedTable
 from loadbay.streaming.job import AppendJob, HoldingJob, StreamJob
 from loadbay.streaming.landing import MAX_CLOCK_LEAD, MAX_DELAY, ON_TIME, route
 from loadbay.streaming.replay import replay
-from loadbay.streaming.watermarks import drop_repeats, duration_text
+from loadbay.streaming.watermarks import drop_repeats, duration_text, from_event_time
 
 # The watermark follows the clock that is furthest ahead, and must stay strictly behind the
 # slowest event that is still on time.
@@ -73,8 +73,8 @@ class HourlyTotals(HoldingJob, AppendJob):
     @staticmethod
     def _describe(hours: DataFrame) -> DataFrame:
         return hours.select(
-            from_instant(F.col("window.start")).alias("window_start"),
-            from_instant(F.col("window.end")).alias("window_end"),
+            from_event_time(F.col("window.start")).alias("window_start"),
+            from_event_time(F.col("window.end")).alias("window_end"),
             "event_type",
             *_event_totals(),
         )
@@ -96,10 +96,11 @@ class Sessions(HoldingJob, AppendJob):
 
     @staticmethod
     def _describe(sessions: DataFrame) -> DataFrame:
+        window = F.col("session_window")
         return sessions.select(
             "customer_id",
-            from_instant(F.col("session_window.start")).alias("session_start"),
-            (from_instant(F.col("session_window.end")) - F.lit(SESSION_GAP)).alias("session_end"),
+            from_event_time(window["start"]).alias("session_start"),
+            (from_event_time(window["end"]) - F.lit(SESSION_GAP)).alias("session_end"),
             *_event_totals(),
         )
 

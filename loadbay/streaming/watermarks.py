@@ -5,23 +5,32 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import to_instant
+from loadbay.functions.dates import from_instant, to_instant
 
 # How far a file's rows may lag behind the newest arrival already seen, and still be processed.
 ARRIVAL_LATENESS = timedelta(hours=1)
 
+# Spark's watermark starts at 1970 and drops everything older, such as the rows of a reset clock.
+# So event time runs exactly 2000 years ahead, which is also how progress reports show it.
+_HEAD_START = timedelta(days=730_485)
+
 
 def with_event_time(
     stream: DataFrame, time: str, lateness: timedelta, name: str = "event_time"
 ) -> DataFrame:
     """Add the zoneless ``time`` as an instant that carries the watermark."""
-    timed = stream.withColumn(name, to_instant(F.col(time)))
+    timed = stream.withColumn(name, to_instant(F.col(time) + F.lit(_HEAD_START)))
     return timed.withWatermark(name, duration_text(lateness))
 
 
+def from_event_time(instant: Column) -> Column:
+    """The zoneless time for which an event time, or the bound of a window, stands."""
+    return from_instant(instant) - F.lit(_HEAD_START)
+
+
 def drop_repeats(stream: DataFrame, key: str, time: str, lateness: timedelta) -> DataFrame:
     """Pass on the first of a key's copies, which all have the same ``time``; adds ``event_time``.
 

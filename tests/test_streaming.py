@@ -153,6 +153,20 @@ def test_repeats_are_known_after_a_restart_and_forgotten_later(restarted):
         restarted("distinct_events", event_feed=[first])
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("distinct_events", "event_ts"),
+        ("hourly_totals", "window_start"),
+        ("sessions", "session_start"),
+    ],
+)
+def test_rows_from_1970_and_before_are_not_too_late(restarted, name, column):
+    times = [datetime.min, datetime(1970, 1, 1), at(0)]
+    rows = [event(n, 0, event_ts=moment, received_at=moment) for n, moment in enumerate(times)]
+    assert_rows(restarted(name, event_feed=rows).result().select(column), zip(times))
+
+
 def test_an_hour_takes_late_events_until_it_is_written(restarted):
     restarted("hourly_totals", event_feed=[event(1, 0.5), event(2, 2.5 + 5 / 60, received=2.5)])
     job = restarted("hourly_totals", event_feed=[event(3, 0.5, received=2.5), event(4, 24)])
