@@ -9,7 +9,7 @@ from loadbay.plans.warehouse.dimensions import (
 )
 from loadbay.plans.warehouse.exports import export_nested_orders, export_order_csv
 from loadbay.plans.warehouse.nightly import nightly_warehouse_load
-from loadbay.plans.warehouse.sales_fact import build_sales_fact
+from loadbay.plans.warehouse.sales_fact import build_sales_fact, refresh_sales_fact
 
 JOBS = (
     monthly_customer_balances,
@@ -22,4 +22,5 @@ JOBS = (
     export_order_csv,
     nightly_warehouse_load,
     build_sales_fact,
+    refresh_sales_fact,
 )

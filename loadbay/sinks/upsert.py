@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import fits_broadcast, join_null_safe, narrowed_to, unmatched
+from loadbay.operators.joins import fits_broadcast, join_null_safe, matching, narrowed_to, unmatched
 from loadbay.sinks.versioned import Mark, Partition, VersionedTable, partitions_in
 from loadbay.sinks.workspace import cached
 
@@ -67,6 +67,22 @@ def store_pairs(
     return touched
 
 
+def replace_groups(
+    table: VersionedTable, groups: DataFrame, rows: DataFrame, mark: Mark = None
+) -> set[Partition]:
+    """Store ``rows`` in place of all rows whose key is in ``groups``; return the partitions.
+
+    ``groups`` holds only the key columns, each key once. A group without new rows disappears.
+    """
+    column, keys = table.partition_by, groups.columns
+    outgoing = matching(table.read(), groups, keys)
+    with cached(rows.select(*table.schema.names)) as incoming:
+        touched = partitions_in(outgoing.select(column).union(incoming.select(column)), column)
+        kept = rows_except(table, touched, groups, keys)
+        table.replace_partitions(kept.unionByName(table.arranged(incoming)), touched, mark)
+    return touched
+
+
 def rows_except(
     table: VersionedTable,
     partitions: Collection[Partition],

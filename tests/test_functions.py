@@ -59,6 +59,15 @@ def test_cleaning_twice_equals_cleaning_once(spark, function):
     assert_rows(texts.select("value", twice), CLEANING[function].items())
 
 
+def test_case_changes_follow_unicode_without_a_locale(spark):
+    letters = [chr(code) for code in range(0xC0, 0x590) if chr(code).isalpha()]
+    words = [f"A{letter}" for letter in letters if letter.swapcase() != letter]
+    cased = column_of(spark, "string", words).select(
+        text.standard_name("value"), text.standard_code("value")
+    )
+    assert_rows(cased, [(word.lower(), word.upper()) for word in words])
+
+
 def test_doubles_become_the_decimals_that_they_print_as(spark):
     draw = random.Random(0)
     finite = [1.005, -2.675, 9999999999.994]

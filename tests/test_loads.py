@@ -10,6 +10,7 @@ from loadbay.errors import CheckFailed
 from loadbay.operators import joins
 from loadbay.plans import loads
 from loadbay.plans.loads import daily_revenue, events, lines, orders
+from loadbay.plans.warehouse import refresh_sales_fact
 from tests.support import Stop, assert_job_result, assert_rows, data_files, write_tables
 
 REPEATABLE = [
@@ -20,6 +21,7 @@ REPEATABLE = [
     loads.refresh_daily_revenue,
     loads.restate_customer_history,
     loads.upsert_customer_dimension,
+    refresh_sales_fact,
 ]
 # These report what they changed, so that a second run has another result.
 REPORTING = [loads.erase_customer_events, loads.replace_changed_months]
@@ -121,6 +123,30 @@ def test_a_correction_moves_a_line_and_leaves_other_months_alone(spark, tmp_path
     assert len([path for path in data_files(tmp_path) if str(february) in str(path)]) == 1
 
 
+def test_the_sales_fact_follows_deletes_and_late_orders_and_spares_other_months(spark, tmp_path):
+    def change(change_id, order_id, op, arrived_month):
+        return {
+            "change_id": change_id,
+            "order_id": order_id,
+            "op": op,
+            "order_date": date(2024, order_id, 1),
+            "arrived_at": datetime(2024, arrived_month, 1),
+        }
+
+    on_time = [change(1, 1, "I", 1), change(2, 2, "I", 2)]
+    late = [change(3, 2, "D", 7), change(4, 3, "I", 7)]
+    source_dir = write_tables(
+        tmp_path / "source",
+        order_changes=on_time + late,
+        order_lines=[line(order_id, order_id, 1) for order_id in (1, 2, 3)],
+        customer_snapshots=[],
+        product_master=[],
+    )
+    fact = refresh_sales_fact(spark, source_dir, str(tmp_path))
+    assert_rows(fact.select("order_id"), [(1,), (3,)])
+    assert len([path for path in data_files(tmp_path) if "2024-01-01" in str(path)]) == 1
+
+
 def test_a_refresh_keeps_the_days_around_its_period_however_stale(spark, tmp_path):
     outside, before, emptied, inside = date(2024, 3, 1), *(date(2024, 4, n) for n in (9, 10, 20))
     known = [line(1, 1, 1, outside), line(2, 2, 1, before), line(3, 3, 1, emptied)]
