@@ -17,7 +17,9 @@ from loadbay.sinks.workspace import materialise, new_folder
 from loadbay.sources.schemas import SCHEMAS
 from loadbay.sources.tables import read_table
 
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 50_000, 5_000_000
+# Tasks that write daily files share the rows evenly, within these bounds.
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 5_000_000
 
 _log = logging.getLogger(__name__)
 

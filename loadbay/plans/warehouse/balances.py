@@ -13,7 +13,7 @@ _MONTHLY_SUM = "decimal(32,2)"
 
 
 def monthly_customer_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each customer a row for every month from their first order on, with the open balance.
+    """Give each customer a row for every month since their first booking, with the balance.
 
     An order is booked in the month of its date, but no later than that of its arrival. A payment
     is booked when it is received. Quiet months carry the balance on, up to the last booked month.

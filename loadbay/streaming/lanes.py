@@ -4,6 +4,7 @@ A key that is busy on one side has its rows there dealt out over many lanes. Its
 side are copied to every lane, so each pair still meets exactly once. Other keys keep to lane 0.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,30 +13,32 @@ from pyspark.sql import functions as F
 
 from loadbay.streaming.job import state_partitions
 
-# A key is busy from this share of a sample of about this size on, so there are at most 200.
-_BUSY_SHARE = 0.005
+# A key is busy if it holds this many of the sampled rows, so there are at most about 500.
+_BUSY_ROWS = 200
 _SAMPLE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
 class Lanes:
-    """The ``busy`` keys of one side, and the number of lanes for each of them."""
+    """The ``busy`` keys of one side, each with its number of lanes."""
 
-    busy: Sequence[int] = ()
-    count: int = 1
+    busy: Sequence[tuple[int, int]] = ()
 
     @classmethod
-    def measured(cls, history: DataFrame, key: str) -> "Lanes":
-        """A lane per task for the keys that are frequent in a sample of stored rows."""
-        keys = history.select(key).dropna()
-        total = max(keys.count(), _SAMPLE_ROWS)
-        sizes = keys.sample(_SAMPLE_ROWS / total, seed=0).groupBy(key).count()
-        busy = sizes.where(F.col("count") >= _SAMPLE_ROWS * _BUSY_SHARE).collect()
-        return cls([row[key] for row in busy], state_partitions(history.sparkSession))
+    def measured(cls, history: DataFrame, key: str, row_id: str) -> "Lanes":
+        """Find the busy keys in a sample of stored rows, and give each lane half a task's share."""
+        rows = history.select(key, row_id).dropna()
+        total = max(rows.count(), 1)
+        sampled = min(total, _SAMPLE_ROWS)
+        keys = rows.sample(sampled / total, seed=0).distinct().groupBy(key).count()
+        busy = keys.where(F.col("count") >= _BUSY_ROWS).collect()
+        lanes_per_row = 2 * state_partitions(history.sparkSession) / sampled
+        return cls([(value, math.ceil(count * lanes_per_row)) for value, count in busy])
 
     def width(self, key: str) -> Column:
         """The number of lanes of the row's key."""
-        return F.when(F.col(key).isin(list(self.busy)), self.count).otherwise(1)
+        widths = F.create_map(*[F.lit(number) for pair in self.busy for number in pair])
+        return F.coalesce(widths.cast("map<bigint, int>")[F.col(key)], F.lit(1))
 
     def dealt(self, key: str, row_id: str) -> Column:
         """The one lane of a row on the busy side."""

@@ -1,6 +1,5 @@
 """The join of new orders with their payment messages."""
 
-from dataclasses import asdict
 from datetime import timedelta
 from functools import cached_property
 
@@ -44,7 +43,10 @@ def stream_match_payments(
     if not job.has_lanes():
         inserts = _inserts(read_table(spark, source_dir, "order_changes"))
         messages = read_table(spark, source_dir, "payment_messages")
-        job.set_lanes(Lanes.measured(inserts, "order_id"), Lanes.measured(messages, "order_id"))
+        job.set_lanes(
+            orders=Lanes.measured(inserts, "order_id", "change_id"),
+            messages=Lanes.measured(messages, "order_id", "message_id"),
+        )
     return replay(job, source_dir)
 
 
@@ -68,14 +70,14 @@ class PaymentMatches(HoldingJob):
 
     def set_lanes(self, orders: Lanes, messages: Lanes) -> None:
         """Name the order ids that are busy in each feed. They shape the state, and so are final."""
-        record = {"orders": asdict(orders), "messages": asdict(messages)}
+        record = {"orders": orders.busy, "messages": messages.busy}
         Folder(self.spark, self.folder).publish_record(_LANES_RECORD, record)
 
     def writer(self) -> DataStreamWriter:
         if not self.has_lanes():
             self.set_lanes(Lanes(), Lanes())
         record = Folder(self.spark, self.folder).read_record(_LANES_RECORD)
-        lanes = Lanes(**record["orders"]), Lanes(**record["messages"])
+        lanes = Lanes(record["orders"]), Lanes(record["messages"])
         ordered_at, paid_at = F.col("event_time"), F.col("paid_at")
         wait = F.col("received_at") - F.col("arrived_at")
         is_match = (

@@ -215,16 +215,20 @@ def test_orders_wait_a_day_for_their_payment_across_restarts(restarted):
 
 def test_busy_orders_match_the_same_in_many_lanes(spark, awkward_dir, tmp_path):
     job = open_stream(spark, "payment_matches", str(tmp_path))
-    job.set_lanes(orders=Lanes(list(range(60)), 3), messages=Lanes([1, *range(30, 120)], 7))
+    job.set_lanes(
+        orders=Lanes([(order_id, 3) for order_id in range(60)]),
+        messages=Lanes([(order_id, 2 + order_id % 6) for order_id in (1, *range(30, 120))]),
+    )
     assert_job_result(streaming.stream_match_payments, awkward_dir, replay(job, awkward_dir))
 
 
 def test_only_a_busy_key_is_dealt_out_over_the_lanes(spark):
     rows = spark.range(300_000).withColumn("key", F.least("id", F.lit(200_000)))
-    lanes = Lanes.measured(rows, "key")
-    assert lanes.busy == [200_000]
+    copies_of_one_row = spark.range(50_000).select(F.lit(7), F.lit(7))
+    lanes = Lanes.measured(rows.union(copies_of_one_row), "key", "id")
     used = rows.groupBy("key").agg(F.count_distinct(lanes.dealt("key", "id")).alias("lanes"))
-    assert_rows(used.where("lanes > 1 or key = 200000"), [(200_000, lanes.count)])
+    assert lanes.busy == [(200_000, 3)]
+    assert_rows(used.where("lanes > 1"), lanes.busy)
 
 
 def test_totals_are_right_after_each_batch_and_a_delete_is_remembered(restarted):
