@@ -10,15 +10,15 @@ from types import NoneType
 from typing import Any, get_args, get_origin
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.errors import JobError
+from loadbay.errors import CheckFailed, JobError
 from loadbay.jobs import AREAS, JOBS, Job
 from loadbay.plans.ingest.event_deliveries import append_event_deliveries
 from loadbay.plans.ingest.order_files import load_order_files
 from loadbay.plans.ingest.payment_files import load_payment_files
 from loadbay.session import build_session
-from loadbay.sinks.workspace import scratch_space
+from loadbay.sinks.workspace import materialise, scratch_space
 from loadbay.streaming.live import STREAMS, follow
 
 # Jobs that take delivered files instead of the landing folder.
@@ -32,19 +32,28 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         print(_job_list())
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    job, output_dir, shown = options.pop("job"), options.pop("output_dir"), options.pop("show")
+    job = options.pop("job")
+    handling = {name: options.pop(name) for name in ("output_dir", "show", "fail_if")}
     spark = spark or build_session()
     try:
         with scratch_space(spark):
-            result = job(spark, **options)
-            if output_dir:
-                result.write.parquet(output_dir)
-            elif shown:
-                result.show(shown, truncate=False)
+            _hand_over(job(spark, **options), **handling)
     except (JobError, AnalysisException) as error:
         sys.exit(f"{job.__name__}: {error}")
 
 
+def _hand_over(result: DataFrame, output_dir: str | None, show: int, fail_if: str | None) -> None:
+    """Write or print the result, then fail if any of its rows meets the condition."""
+    if output_dir:
+        result.write.parquet(output_dir)
+        result = result.sparkSession.read.parquet(output_dir)
+    elif show:
+        result = materialise(result, "result") if fail_if else result
+        result.show(show, truncate=False)
+    if fail_if and (count := result.where(fail_if).count()):
+        raise CheckFailed(f"{count} rows have {fail_if}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="loadbay",
@@ -64,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
             _add_parameter(command, parameter)
         command.add_argument("--output-dir", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="or else print this many rows")
+        command.add_argument("--fail-if", help="fail if a result row meets this SQL condition")
     return parser
 
 

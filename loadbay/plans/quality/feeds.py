@@ -9,14 +9,14 @@ from loadbay.functions.dates import day_of, microseconds, month_of
 from loadbay.operators.calendar import daily_counts
 from loadbay.operators.percentiles import distribution, nearest_rank
 from loadbay.operators.reshape import append_all
-from loadbay.sources.schemas import ARRIVAL_COLUMNS
+from loadbay.sources.schemas import ARRIVAL_COLUMNS, ID_COLUMNS
 from loadbay.sources.tables import read_table
 
-# The feeds whose rows carry a time from their source: the row's id, and that time.
-_TIMED_FEEDS = {
-    "event_feed": ("event_id", "event_ts"),
-    "order_changes": ("change_id", "changed_at"),
-    "order_lines": ("version_id", "updated_at"),
+# The feeds whose rows carry a time from their source, with that time.
+_SOURCE_TIMES = {
+    "event_feed": "event_ts",
+    "order_changes": "changed_at",
+    "order_lines": "updated_at",
 }
 BASELINE_DAYS = 7
 ALERT_FACTOR = 2
@@ -50,10 +50,7 @@ def feed_volume_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure by month, with exact percentiles, how long each feed's rows take to arrive."""
-    lags = append_all(
-        _lags(read_table(spark, source_dir, feed), feed, row_id, source_time)
-        for feed, (row_id, source_time) in _TIMED_FEEDS.items()
-    )
+    lags = append_all(_lags(read_table(spark, source_dir, feed), feed) for feed in _SOURCE_TIMES)
     keys = ["feed", "arrival_month"]
     is_late = F.col("lag") > microseconds(F.lit(LATE_AFTER))
     months = distribution(lags, keys, "lag").groupBy(*keys)
@@ -66,9 +63,9 @@ def feed_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _lags(rows: DataFrame, feed: str, row_id: str, source_time: str) -> DataFrame:
-    arrival = ARRIVAL_COLUMNS[feed]
-    timed = rows.select(row_id, source_time, arrival).where(F.isnotnull(source_time))
+def _lags(rows: DataFrame, feed: str) -> DataFrame:
+    arrival, source_time = ARRIVAL_COLUMNS[feed], _SOURCE_TIMES[feed]
+    timed = rows.select(ID_COLUMNS[feed], source_time, arrival).where(F.isnotnull(source_time))
     return timed.distinct().select(
         F.lit(feed).alias("feed"),
         month_of(arrival).alias("arrival_month"),

@@ -66,3 +66,10 @@ ARRIVAL_COLUMNS = {
     "order_lines": "arrived_at",
     "payment_messages": "received_at",
 }
+# The column that identifies a row of each feed.
+ID_COLUMNS = {
+    "event_feed": "event_id",
+    "order_changes": "change_id",
+    "order_lines": "version_id",
+    "payment_messages": "message_id",
+}

@@ -34,7 +34,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimiser knows to be empty, so that joins to it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 def column_types(schema: StructType) -> dict[str, str]:

@@ -12,7 +12,7 @@ from loadbay.errors import CheckFailed, JobError
 from loadbay.session import is_single_machine, preferring
 from loadbay.sinks.folders import Folder
 from loadbay.sinks.workspace import new_folder
-from loadbay.sources.schemas import SCHEMAS
+from loadbay.sources.schemas import ARRIVAL_COLUMNS, ID_COLUMNS, SCHEMAS
 from loadbay.sources.tables import no_rows
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -91,11 +91,19 @@ class StreamJob(ABC):
         return folder
 
     def read_stream(self, feed: str) -> DataFrame:
-        """A feed's files as a stream under its declared schema."""
+        """A feed's files as a stream under its declared schema.
+
+        Spark reads a missing column as null. Without ids or arrival times, different rows would
+        pass for copies, so such a row stops the stream.
+        """
+        required = {
+            column: F.coalesce(column, F.raise_error(f"a row of {feed} lacks its {column}"))
+            for column in (ID_COLUMNS[feed], ARRIVAL_COLUMNS[feed])
+        }
         reader = self.spark.readStream.schema(SCHEMAS[feed]).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.inbox(feed).path).select(*self.feeds[feed])
+        return reader.parquet(self.inbox(feed).path).withColumns(required).select(*self.feeds[feed])
 
     def read_state(self, operator: str, **options: str) -> DataFrame:
         """The ``key`` and ``value`` of all that an operator holds after the last finished batch."""

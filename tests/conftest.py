@@ -1,5 +1,6 @@
 import itertools
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -16,8 +17,9 @@ FASTER_LOCAL_FILES = {
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
     ),
-    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
 }
+if sys.platform == "linux":
+    FASTER_LOCAL_FILES["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
 # The same plans run many times and in many sessions, and need only be compiled once.
 SHARED_GENERATED_CODE = {
     "spark.sql.codegen.cache.maxEntries": "10000",

@@ -42,6 +42,13 @@ def test_a_stream_takes_the_files_in_its_inbox(spark, tmp_path, capsys):
     assert "bad_clock" in capsys.readouterr().out
 
 
+def test_a_condition_on_the_result_can_fail_the_run(spark, awkward_dir):
+    command = ["duplicate_payloads", awkward_dir, "--fail-if"]
+    main([*command, "copies < 2"], spark)
+    with pytest.raises(SystemExit, match="rows have copies > 2"):
+        main([*command, "copies > 2"], spark)
+
+
 def test_a_refusal_ends_with_its_reason(spark, tmp_path):
     frame(spark, "o_orderkey string", [("1",)]).write.parquet(str(tmp_path / "orders.parquet"))
     with pytest.raises(SystemExit, match="largest_orders: .*o_orderkey should be bigint"):

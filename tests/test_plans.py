@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.jobs import JOBS
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import lookup, narrowed_to
 from loadbay.operators.ranking import latest_per_key
 from loadbay.plans import cleaning, customers, orders, reports
+from loadbay.sinks.upsert import paired_with_stored, rows_except
+from loadbay.sinks.versioned import VersionedTable
 from tests.support import executed_plan
 
 JOINING_JOBS = [*cleaning.JOBS, *customers.JOBS, *orders.JOBS, *reports.JOBS]
@@ -32,6 +34,18 @@ def test_a_lookup_spreads_a_hot_key_even_after_deduplication(cluster_like):
     assert "skew=true" in executed_plan(lookup(facts, dimension, ["key"]))
 
 
+def test_a_batch_meets_neither_an_empty_nor_a_shuffled_table(cluster_like, tmp_path, capsys):
+    table = VersionedTable(cluster_like, str(tmp_path), "id bigint, part bigint", "part")
+    rows = cluster_like.range(100).withColumn("part", F.col("id") % 2)
+    with paired_with_stored(table, rows, ["id"], []) as pairs:
+        pairs.explain()
+    assert "Join" not in capsys.readouterr().out
+
+    table.append(rows)
+    assert shuffles(executed_plan(rows_except(table, ["0"], rows.select("id"), ["id"]))) == 0
+    assert shuffles(executed_plan(narrowed_to(table.read(), rows, ["id"]))) == 0
+
+
 def test_latest_rows_are_chosen_before_the_shuffle_too(cluster_like, awkward_dir):
     plan = executed_plan(JOBS["unpivot_line_measures"](cluster_like, awkward_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
@@ -46,7 +60,7 @@ def test_filters_and_projections_reach_the_scan(cluster_like, awkward_dir):
 
 def test_each_payload_is_parsed_once(cluster_like, awkward_dir):
     plan = executed_plan(JOBS["reconcile_payments"](cluster_like, awkward_dir))
-    assert plan.count("from_json") == 1
+    assert plan.count("parseJson") == 1
 
 
 @pytest.mark.parametrize(

@@ -120,6 +120,14 @@ def test_a_folder_whose_state_could_not_be_read_is_refused_at_once(spark, tmp_pa
         open_stream(spark, "sessions", str(tmp_path / "two words"))
 
 
+def test_a_file_without_ids_stops_the_stream(spark, tmp_path):
+    job = open_stream(spark, "distinct_events", str(tmp_path))
+    renamed = arrow_table("id bigint, received_at timestamp_ntz", [(1, at(0)), (2, at(0))])
+    pq.write_table(renamed, f"{job.inbox('event_feed').path}/renamed.parquet")
+    with pytest.raises(StreamingQueryException, match="USER_RAISED.* lacks its event_id"):
+        job.catch_up()
+
+
 def test_a_running_job_lands_each_route_in_its_own_folder(spark, tmp_path):
     job = open_stream(spark, "landed_events", str(tmp_path))
     query = job.start("100 milliseconds")
