@@ -35,7 +35,7 @@ def allocate(
         part_id,
         "cents",
         F.call_function("div", claim, divisor).alias("whole_cents"),
-        (-(claim % divisor)).alias("shortfall"),
+        (divisor - claim % divisor).alias("shortfall"),
     )
     by_remainder = ordered_groups(materialise(claims, "claims"), [key], ["shortfall", part_id])
     ranked = by_remainder.scan(place=position(), handed_out=group_sum(F.col("whole_cents")))
