@@ -1,0 +1,183 @@
+"""Nearest neighbours by cosine, through hash-prefix forests (Bawa, Condie and Ganesan, 2005).
+
+A tree is a sorted array of hash strings, each bit of which tells a vector's side of a random
+hyperplane. A query descends to its longest matching prefix, then ascends in all trees in step,
+and scores the rows that it meets. It stops once a nearer row than those that it has found would
+most likely have been met already (Aumüller and others, 2019). So no number of candidates is set:
+clustered vectors need few, and evenly spread ones get as many as the wanted recall takes.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loadbay.operators.ranking import top_per_group
+from loadbay.session import shuffle_partitions
+
+# A key holds the number of its tree above the hash string, so one array holds all trees.
+HASH_BITS = 56
+MAX_TREES = 1 << (64 - HASH_BITS)
+
+
+def nearest_neighbours(
+    vectors: DataFrame,
+    queries: DataFrame,
+    count: int = 5,
+    recall: float = 0.95,
+    trees: int = 128,
+    shard_rows: int = 32_768,
+    block_queries: int = 16_384,
+) -> DataFrame:
+    """The ``count`` nearest other vectors found for each query, with ties to the smaller id.
+
+    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The result has
+    ``query_id``, ``rank``, ``vec_id`` and the exact cosine as ``score``. Each true neighbour is
+    found with at least the probability ``recall``; 1 makes the search exact.
+
+    All vectors are indexed. They are dealt by id into shards of about ``shard_rows``, which also
+    splits any crowd of copies. Each shard's forest answers the queries block by block.
+
+    Rows take no part if their id is null, or their vector is null, zero or has a null or
+    non-finite component. Of rows that share an id, the least vector counts. Vectors of different
+    lengths are never neighbours.
+    """
+    if count < 1 or not 0 < recall <= 1 or not 1 <= trees <= MAX_TREES:
+        raise ValueError(f"need count >= 1, 0 < recall <= 1 and 1 to {MAX_TREES} trees")
+    shards = max(math.ceil(vectors.count() / shard_rows), 1)
+    blocks = max(math.ceil(queries.count() / block_queries), 1)
+    cell = ["shard", "block", "dimensions"]
+
+    def cells(rows: DataFrame, shard: Column, block: Column):
+        places = {"shard": shard, "dimensions": F.size("embedding")}
+        placed = _usable(rows).withColumns(places).withColumn("block", block)
+        # A cell is much work for its bytes, so adaptive execution must not merge partitions.
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *cell).groupBy(*cell)
+
+    def search(indexed: pa.Table, asked: pa.Table) -> pa.Table:
+        return _search_shard(indexed, asked, count, recall, trees)
+
+    found = (
+        cells(vectors, shard=_one_of(shards), block=_each_of(blocks))
+        .cogroup(cells(queries, shard=_each_of(shards), block=_one_of(blocks)))
+        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    )
+    ranked = top_per_group(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], count, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+class PrefixForest:
+    """The index of one shard. ``scored`` counts the candidates that searches have looked at."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int):
+        self.ids, self.scored = ids, 0
+        self._vectors = _rescaled(vectors)
+        self._lengths = np.sqrt((self._vectors * self._vectors).sum(axis=1))
+        self._planes = np.random.default_rng(0).standard_normal(
+            (trees, vectors.shape[1], 64), np.float32
+        )
+        keys = self.keys_of(vectors)
+        self._rows = np.concatenate([np.argsort(tree).astype(np.int32) for tree in keys])
+        keys.sort(axis=1)
+        self._keys = keys.ravel()
+
+    def keys_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The key of each vector (columns) in each tree (rows)."""
+        coarse = _rescaled(vectors).astype(np.float32)
+        keys = np.empty((len(self._planes), len(vectors)), np.uint64)
+        for tree, planes in enumerate(self._planes):
+            strings = np.packbits(coarse @ planes > 0, axis=1)
+            strings[:, 0] = tree
+            keys[tree] = strings.view(">u8").ravel()
+        return keys
+
+    def search(
+        self, own_id: int, vector: np.ndarray, keys: np.ndarray, count: int, recall: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of the nearest rows found for a vector with these ``keys``."""
+        vector = _rescaled(vector)
+        length = np.sqrt((vector * vector).sum())
+        is_met = self.ids == own_id
+        ids, scores = self.ids[:0], np.empty(0)
+        for depth in range(self._longest_match(keys), -1, -1):
+            was_met = is_met.copy()
+            is_met[self._sharing_prefix(keys, depth)] = True
+            new = np.flatnonzero(is_met != was_met)
+            self.scored += len(new)
+            # Unlike a matrix product, this sum gives equal vectors exactly equal scores.
+            cosines = (self._vectors[new] * vector).sum(axis=1) / (self._lengths[new] * length)
+            ids, scores = _best(np.append(ids, self.ids[new]), np.append(scores, cosines), count)
+            if len(ids) == count and _chance_of_miss(scores[-1], depth, len(keys)) < 1 - recall:
+                break
+        return ids, scores
+
+    def _longest_match(self, keys: np.ndarray) -> int:
+        """The most leading bits that a row shares with the query in any tree."""
+        after = np.searchsorted(self._keys, keys)
+        beside = self._keys.take([after - 1, after], mode="clip")
+        return HASH_BITS - int((beside ^ keys).min()).bit_length()
+
+    def _sharing_prefix(self, keys: np.ndarray, depth: int) -> np.ndarray:
+        """The rows that share the query's first ``depth`` bits, once per tree in which they do."""
+        rest = np.uint64((1 << (HASH_BITS - depth)) - 1)
+        starts = np.searchsorted(self._keys, keys & ~rest)
+        ends = np.searchsorted(self._keys, keys | rest, side="right")
+        sizes = ends - starts
+        return self._rows[np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+
+
+def _search_shard(
+    indexed: pa.Table, asked: pa.Table, count: int, recall: float, trees: int
+) -> pa.Table:
+    found = {"query_id": [], "vec_id": [], "score": []}
+    if len(indexed) and len(asked):
+        forest = PrefixForest(indexed["vec_id"].to_numpy(), _matrix(indexed), trees)
+        vectors = _matrix(asked)
+        for query in zip(asked["vec_id"].to_pylist(), vectors, forest.keys_of(vectors).T):
+            ids, scores = forest.search(*query, count, recall)
+            found["query_id"] += [query[0]] * len(ids)
+            found["vec_id"] += ids.tolist()
+            found["score"] += scores.tolist()
+    return pa.table(found, pa.schema(zip(found, (pa.int64(), pa.int64(), pa.float64()))))
+
+
+def _chance_of_miss(cosine: float, depth: int, trees: int) -> float:
+    """How likely a row at this cosine is to share ``depth`` bits with the query in no tree."""
+    same_side = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
+    return (1 - same_side**depth) ** trees
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(ids) > count:
+        contends = scores >= np.partition(scores, -count)[-count]
+        ids, scores = ids[contends], scores[contends]
+    best = np.lexsort((ids, -scores))[:count]
+    return ids[best], scores[best]
+
+
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two, which keeps squares in range and changes no cosine."""
+    _, exponents = np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))
+    return np.ldexp(vectors, -exponents)
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    values = rows["embedding"].combine_chunks().flatten().to_numpy()
+    return values.astype(np.float64).reshape(len(rows), -1)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    has_length = F.exists("embedding", lambda value: value != 0)
+    usable = rows.where(F.isnotnull("vec_id") & is_finite & has_length)
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _one_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+
+
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
