@@ -17,7 +17,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa
 
 
 def fit_pii_tagger(
-    docs: DataFrame, max_examples: int = 2_000, excerpt_chars: int = 400
+    docs: DataFrame, max_examples: int = 3_000, excerpt_chars: int = 200
 ) -> SkipChainTagger:
     """Fit a tagger of names, identifiers and secrets without annotations.
 

@@ -1,9 +1,12 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004), in numpy.
 
-Besides the chain between neighbouring tokens, a skip edge joins each rare capitalised or numeric
-token to its first occurrence in the text, whatever the distance, case and accents. Evidence at one
-mention, such as "Dr." before a name, so reaches all the others. The edges close loops, hence
-marginals come from loopy belief propagation, both for training and for tagging.
+Besides the chain between neighbouring tokens, skip edges join the mentions of each rare capitalised
+or numeric token in a text, whatever their distance, case and accents. Evidence at one mention,
+such as "Dr." before a name, so reaches all the others. The edges close loops, hence marginals come
+from loopy belief propagation, both for training and for tagging.
+
+The mentions form a star around the one with the most evidence of its own, so their edges grow
+only linearly. The messages into that hub are averaged: mere repetition must not prove anything.
 """
 
 from collections.abc import Sequence
@@ -22,9 +25,11 @@ CASING_OFFSETS = (-2, -1, 0, 1)
 SHAPE_OFFSETS = (0, 1)
 # A shape tells these token lengths apart.
 LENGTH_STEPS = (2, 3, 4, 5, 7, 12, 20)
-# Words in fewer training texts than this are all treated as one unknown word.
-MIN_TEXTS_PER_WORD = 4
+# Words in fewer training texts than this are all treated as one rare word.
+MIN_TEXTS_PER_WORD = 25
 
+# Before the vocabulary come the gap, a token that repeats its neighbour, and any rare word.
+_ECHO, _RARE = 1, 2
 _CASINGS = 32
 _SHAPES = _CASINGS * (len(LENGTH_STEPS) + 1) * 2
 _GAP = max(map(abs, WORD_OFFSETS))
@@ -46,10 +51,12 @@ class TokenGraph:
 
         lengths = tokens.end - tokens.start
         casing = 2 * tokens.all_classes.astype(np.intp) + (tokens.first_class == UPPER)
-        is_glued = (tokens.start == np.roll(tokens.end, 1)) & (np.diff(self.nodes, prepend=0) == 1)
+        follows = np.diff(self.nodes, prepend=0) == 1
+        is_glued = follows & (tokens.start == np.roll(tokens.end, 1))
         shape = casing + _CASINGS * (2 * np.searchsorted(LENGTH_STEPS, lengths, "right") + is_glued)
-        known_as = places_in(vocabulary, tokens.word)
-        words, casings, shapes = map(self._spread, (known_as + 2, casing, shape))
+        word = _RARE + 1 + places_in(vocabulary, tokens.word)
+        word[follows & (tokens.word == np.roll(tokens.word, 1))] = _ECHO
+        words, casings, shapes = map(self._spread, (word, casing, shape))
         self.features = [
             *(np.roll(words, -offset) for offset in WORD_OFFSETS),
             *(np.roll(casings, -offset) for offset in CASING_OFFSETS),
@@ -58,11 +65,17 @@ class TokenGraph:
         ]
 
         stands_out = (tokens.first_class == UPPER) | ((tokens.all_classes & DIGIT) != 0)
-        linked = np.flatnonzero(stands_out & (lengths > 2) & (known_as < 0))
-        mention = tokens.word[linked] + tokens.text_no[linked].astype(np.uint64)
-        _, firsts, which = np.unique(mention, return_index=True, return_inverse=True)
-        first, later = self.nodes[linked[firsts[which]]], self.nodes[linked]
-        self.first_mentions, self.later_mentions = first[first != later], later[first != later]
+        linked = np.flatnonzero(stands_out & (lengths > 2) & (word == _RARE))
+        self._mentions = self.nodes[linked]
+        self._mentioned = tokens.word[linked] + tokens.text_no[linked].astype(np.uint64)
+
+    def skip_edges(self, potentials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hub and the other node of each skip edge, given the nodes' own log potentials."""
+        order = np.argsort(-potentials[1:, self._mentions].max(axis=0), kind="stable")
+        _, firsts, which = np.unique(self._mentioned[order], return_index=True, return_inverse=True)
+        mentions = self._mentions[order]
+        hubs = mentions[firsts[which]]
+        return hubs[hubs != mentions], mentions[hubs != mentions]
 
     def _spread(self, values: np.ndarray | int) -> np.ndarray:
         """The tokens' values at their nodes, and 0 in the gaps."""
@@ -98,56 +111,63 @@ class SkipChainTagger:
         return spans
 
     def propagate(self, graph: TokenGraph) -> tuple[np.ndarray, list]:
-        """Log beliefs by label and node, and for both kinds of edges those of their two ends.
+        """Log beliefs by label and node, and the chain's and the skip edges' two ends.
 
-        The belief at an end leaves out what came over the edge itself.
+        An end has its nodes and their odds, which leave out what came over the edge itself.
         """
         own = sum(table.take(values, axis=0) for table, values in zip(self.weights, graph.features))
         own = np.ascontiguousarray(own.T)
         own[1:, graph.gaps] = _IMPOSSIBLE
-        first, later = graph.first_mentions, graph.later_mentions
+        hubs, spokes = graph.skip_edges(own)
+        degrees = np.bincount(hubs)[hubs].astype(own.dtype)
         chain, skip = np.exp(self.edges)
-        beliefs, rightward, leftward, to_later, to_first = own, 0, 0, 0, 0
+        beliefs, rightward, leftward, outward, inward = own, 0, 0, 0, 0
         for _ in range(SWEEPS):
             left, right = _odds(beliefs[:, :-1] - leftward), _odds(beliefs[:, 1:] - rightward)
-            head, tail = _odds(beliefs[:, first] - to_first), _odds(beliefs[:, later] - to_later)
+            hub, spoke = _odds(beliefs[:, hubs] - inward), _odds(beliefs[:, spokes] - outward)
             rightward, leftward = np.log(chain.T @ left), np.log(chain @ right)
-            to_later, to_first = np.log(skip.T @ head), np.log(skip @ tail)
+            outward, inward = np.log(skip.T @ hub), np.log(skip @ spoke) / degrees
             beliefs = own.copy()
             beliefs[:, 1:] += rightward
             beliefs[:, :-1] += leftward
-            beliefs[:, later] += to_later
-            for belief, messages in zip(beliefs, to_first):
-                np.add.at(belief, first, messages)
-        return beliefs, [(left, right), (head, tail)]
+            beliefs[:, spokes] += outward
+            for belief, messages in zip(beliefs, inward):
+                np.add.at(belief, hubs, messages)
+        chain_ends = (slice(None, -1), left), (slice(1, None), right)
+        return beliefs, [chain_ends, ((hubs, hub), (spokes, spoke))]
 
     def gradients(self, graph: TokenGraph, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Observed less expected counts for ``weights`` and ``edges``: the likelihood's slope."""
+        observed = np.eye(len(self.kinds) + 1, dtype=np.float32)[:, labels]
         beliefs, edge_ends = self.propagate(graph)
-        observed = np.eye(len(beliefs), dtype=np.float32)[:, labels]
         odds = _odds(beliefs)
         error = observed - odds / odds.sum(axis=0)
+        # The outside label is the yardstick for the others, and keeps weights of zero.
+        error[0] = 0
         size = self.weights.shape[1]
         by_label = [[np.bincount(values, e, size) for e in error] for values in graph.features]
-        observed_pairs = (
-            observed[:, :-1] @ observed[:, 1:].T,
-            observed[:, graph.first_mentions] @ observed[:, graph.later_mentions].T,
-        )
-        expected_pairs = [
-            potential * ((one / (one * (potential @ other)).sum(axis=0)) @ other.T)
-            for potential, (one, other) in zip(np.exp(self.edges), edge_ends)
+        by_pair = [
+            observed[:, ones] @ observed[:, others].T
+            - potential * ((one / (one * (potential @ other)).sum(axis=0)) @ other.T)
+            for potential, ((ones, one), (others, other)) in zip(np.exp(self.edges), edge_ends)
         ]
-        return np.transpose(by_label, (0, 2, 1)), np.subtract(observed_pairs, expected_pairs)
+        return np.transpose(by_label, (0, 2, 1)), np.array(by_pair)
 
 
 def train_tagger(
     examples: Sequence[tuple[str, Sequence[Span]]],
-    passes: int = 12,
-    batch_texts: int = 40,
-    learning_rate: float = 0.5,
+    passes: int = 8,
+    batch_texts: int = 60,
+    learning_rate: float = 2.0,
+    l1: float = 0.01,
 ) -> SkipChainTagger:
-    """Fit a tagger by AdaGrad to texts with their spans, which may be of any kinds."""
+    """Fit a tagger by AdaGrad to texts with their spans, which may be of any kinds.
+
+    The ``l1`` penalty silences the many words that stand near a span only by chance.
+    """
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
+    if not kinds:
+        raise ValueError("the examples hold no span to learn from")
     vocabulary = _frequent_words([text for text, _ in examples])
     batches = []
     for first in range(0, len(examples), batch_texts):
@@ -156,14 +176,18 @@ def train_tagger(
         batches.append((graph, _labels(graph, spans, kinds)))
 
     features, labels = len(TokenGraph([""], vocabulary).features), len(kinds) + 1
-    weights = np.zeros((features, max(len(vocabulary) + 2, _SHAPES, _CASINGS**2), labels), "f4")
+    feature_values = max(len(vocabulary) + _RARE + 1, _SHAPES, _CASINGS**2)
+    weights = np.zeros((features, feature_values, labels), "f4")
     tagger = SkipChainTagger(kinds, vocabulary, weights, np.zeros((2, labels, labels), "f4"))
     parameters = (tagger.weights, tagger.edges)
     squares = [np.ones_like(values) for values in parameters]
-    for batch in batches * passes:
+    steps = batches * passes
+    for batch, rate in zip(steps, np.linspace(learning_rate, 0, len(steps), endpoint=False)):
         for values, summed, gradient in zip(parameters, squares, tagger.gradients(*batch)):
             summed += gradient**2
-            values += learning_rate * gradient / np.sqrt(summed)
+            rates = float(rate) / np.sqrt(summed)
+            values += rates * gradient
+            values -= np.clip(values, -l1 * rates, l1 * rates)
     return tagger
 
 

@@ -57,8 +57,10 @@ IDENTIFIER_FORMS = (
     "999-99-9999", "99999999", "9999999999", "A99999999", "99999999A", "9999 9999 9999",
     "9999999999999999", "AA99999999999999999999", "AA99 9999 9999 9999 9999 99",
 )
+# What follows a value directly.
+ENDINGS = ("", "", "", "", "", "", ",", ".", ".", "!")
 # How often a value comes again.
-REPEAT_COUNTS = (0, 0, 0, 1, 1, 1, 2, 2, 3, 5, 12)
+REPEAT_COUNTS = (0, 0, 0, 0, 0, 1, 1, 2, 4)
 # Some examples repeat a harmless word very often, as menus and spam do.
 SPAM_SHARE = 0.1
 SPAM_REPEATS = 40
@@ -81,14 +83,15 @@ def _example(excerpt: str, chance: random.Random) -> tuple[str, list[Span]]:
     fillers = [_word(chance) for _ in range(max(4, 40 - len(words)))]
     fillers += [str(chance.randrange(10 ** chance.randint(1, 6))), chance.choice(EMPTY_CUES)]
     mentions: list[Mention] = [("{}", filler, None) for filler in fillers]
-    for is_personal in (True, False, False):
+    for is_personal in (True, True, True, True, False, False):
         mentions += _mentions(chance.choice(["name", *CUES]), is_personal, chance)
     if chance.random() < SPAM_SHARE:
         mentions += [("{}", _word(chance).title(), None)] * SPAM_REPEATS
-        for word in (_word(chance).title(), chance.choice(words or fillers).title()):
+        for word in (_word(chance).title(), *chance.choices(words or fillers, k=2)):
             mentions.append(("{}", " ".join([word] * SPAM_REPEATS), None))
-    for mention in mentions:
-        parts.insert(chance.randint(0, len(parts)), mention)
+    for phrase, value, kind in mentions:
+        ending = chance.choice(ENDINGS) if phrase.endswith("{}") else ""
+        parts.insert(chance.randint(0, len(parts)), (phrase + ending, value, kind))
 
     text, spans = "", []
     for phrase, value, kind in parts:
@@ -105,7 +108,7 @@ def _mentions(kind: str, is_personal: bool, chance: random.Random) -> list[Menti
     phrase = chance.choice((CUES if is_personal else FALSE_CUES)[kind])
     if kind == "name" and is_personal and chance.random() < 0.5:
         value = f"{chance.choice(GIVEN_NAMES)} {value.split()[-1]}"
-        phrase = chance.choice([phrase, "{}", "{}"])
+        phrase = chance.choice([phrase, "{}", "{}", ". {}"])
     last_word = value.split()[-1]
     forms = [value, last_word, last_word, last_word.upper()] if kind == "name" else [value]
     label = kind if is_personal else None
