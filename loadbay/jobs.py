@@ -1,7 +1,8 @@
 """All jobs by name. Each can be called with just a session and the landing folder."""
 
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -39,6 +40,5 @@ JOBS: dict[str, Job] = {job.__name__: job for area in AREAS for job in area.JOBS
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL that states what the job returns by default, where SQL can state it."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
