@@ -174,3 +174,17 @@ def group_near_duplicates(
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+JOBS = (
+    archive_pages,
+    extract_articles,
+    identify_languages,
+    judge_quality,
+    score_toxicity,
+    find_personal_data,
+    group_near_duplicates,
+    search_embeddings,
+    mix_sources,
+    pack_documents,
+)
