@@ -13,5 +13,13 @@ class CheckFailed(JobError):
     """A job's check of its own output found a difference."""
 
 
+class FilesLeftBehind(CheckFailed):
+    """A table has changed, but ``folders`` that this run may not delete still hold its old rows."""
+
+    def __init__(self, work: str, folders: list[str]):
+        super().__init__(f"to complete the {work}, delete: {' '.join(folders)}")
+        self.folders = folders
+
+
 class ConcurrentWrite(JobError):
     """Another writer published first, so this writer's view is out of date."""

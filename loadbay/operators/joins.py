@@ -48,12 +48,10 @@ def unmatched(
 
 
 def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows whose key is in ``batch``; exactly those if its keys fit a broadcast.
-
-    This spares a large table from being shuffled to meet a small batch.
-    """
+    """The rows whose key is in ``batch``. They are not shuffled if its keys fit a broadcast."""
     wanted = batch.select(*keys)
-    return matching(rows, F.broadcast(wanted), keys) if fits_broadcast(wanted) else rows
+    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
+    return matching(rows, wanted, keys)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -1,8 +1,10 @@
 """Upkeep of stored events: erasure on request, and compaction."""
 
 import itertools
-import logging
+import json
 import math
+from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,67 +12,89 @@ from pyspark.sql import functions as F
 from loadbay.functions.dates import day_of, month_of
 from loadbay.functions.money import or_zero, total_of
 from loadbay.operators.joins import lookup
+from loadbay.operators.reshape import append_all
 from loadbay.sinks.compaction import DEFAULT_FILE_BYTES, compact
 from loadbay.sinks.upsert import rows_except
-from loadbay.sinks.versioned import VersionedTable, partitions_in
+from loadbay.sinks.versioned import Mark, VersionedTable
 from loadbay.sinks.workspace import materialise, new_folder
+from loadbay.sources.increments import extract_after, extract_since
 from loadbay.sources.schemas import SCHEMAS
-from loadbay.sources.tables import read_table
+from loadbay.sources.tables import read_feed, read_table
 
 # Tasks that write daily files share the rows evenly, within these bounds.
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 5_000_000
 
-_log = logging.getLogger(__name__)
-
 
 def erase_customer_events(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Delete what customers had sent by the time they asked for erasure, and report it per day.
 
-    The table is filled from the feed only if it does not exist, so erased events never return.
+    Events that have arrived since the last run are stored first; erased ones never return. The job
+    succeeds only if no file under the table still holds an erased event. It may delete just the
+    files that it wrote itself, so it fails with ``FilesLeftBehind`` until others are deleted too.
     """
     table = event_table(spark, target_dir or new_folder(spark, "erasure"), "received_date")
-    if not table.version:
-        events = read_table(spark, source_dir, "event_feed").distinct()
-        table.append(table.arranged(events.withColumn("received_date", day_of("received_at"))))
-    effect = erase_events(table, read_table(spark, source_dir, "erasure_requests"))
-    after = {"rows_after": F.count("*"), "customers_after": F.count_distinct("customer_id")}
-    days = table.read().groupBy("received_date")
-    remaining = days.agg(*[count.alias(name) for name, count in after.items()])
-    report = effect.join(remaining, "received_date", "left")
-    return report.withColumns({name: or_zero(name) for name in after})
+    append_new_events(table, recent_events(table, source_dir))
+    erased = erase_events(table, read_table(spark, source_dir, "erasure_requests"))
+    by_day = F.explode(_literal_map(erased)).alias("received_date", "rows_erased")
+    erasures = spark.range(1).select(by_day).withColumn("received_date", day_of("received_date"))
+    rows_erased, rows_after = or_zero(F.sum("rows_erased")), F.count("event_id")
+    return append_all([erasures, table.read()]).groupBy("received_date").agg(
+        (rows_erased + rows_after).alias("rows_before"),
+        rows_erased.alias("rows_erased"),
+        rows_after.alias("rows_after"),
+        F.count_distinct("customer_id").alias("customers_after"),
+    )
 
 
 def event_table(spark: SparkSession, target_dir: str, period: str) -> VersionedTable:
-    """Events partitioned by ``period``, which is ``received_date`` or ``received_month``."""
+    """Events by ``received_date`` or ``received_month``. The mark holds the latest arrival."""
     schema = f"{SCHEMAS['event_feed']}, {period} date"
     return VersionedTable(spark, f"{target_dir}/events_by_{period}", schema, period)
 
 
-def erase_events(table: VersionedTable, requests: DataFrame) -> DataFrame:
-    """Rewrite the days that hold events to erase; return ``rows_before`` and ``rows_erased``.
+def recent_events(table: VersionedTable, source_dir: str) -> DataFrame:
+    """The events of the feed that were received after all those that the table has had."""
+    latest = _latest_arrival(table)
+    feed = read_feed(table.spark, source_dir, "event_feed", since=latest)
+    return extract_after(feed, "received_at", latest)
 
-    The replaced files are deleted if this run wrote them. Those of earlier runs leave the table
-    too, but are only logged: the erasure is complete once their owner has deleted them.
-    """
+
+def append_new_events(table: VersionedTable, feed: DataFrame) -> None:
+    """Append, once each, the events that were received after the table's mark."""
+    events, latest = extract_since(feed, "received_at", _latest_arrival(table))
+    if latest:
+        dated = events.distinct().withColumns(
+            {"received_date": day_of("received_at"), "received_month": month_of("received_at")}
+        )
+        table.append(table.arranged(dated), {**(table.mark or {}), "received_at": latest})
+
+
+def erasure_deadlines(requests: DataFrame) -> DataFrame:
+    """For each ``customer_id`` that asked, the time ``erase_until`` which their events must go."""
     requesters = requests.where(F.isnotnull("customer_id")).groupBy("customer_id")
-    deadlines = materialise(requesters.agg(F.max("requested_at").alias("erase_until")), "deadlines")
+    return materialise(requesters.agg(F.max("requested_at").alias("erase_until")), "deadlines")
+
+
+def erase_events(table: VersionedTable, requests: DataFrame) -> dict[str, int]:
+    """Rewrite the days that hold events to erase, and return how many each has lost.
+
+    The counts stay in the table's mark until the erasure is complete, so a failed run loses none.
+    """
+    deadlines = erasure_deadlines(requests)
     is_erased = F.col("received_at") <= F.col("erase_until")
-    days = lookup(table.read(), deadlines, ["customer_id"]).groupBy("received_date")
-    effect = materialise(
-        days.agg(F.count("*").alias("rows_before"), F.count_if(is_erased).alias("rows_erased")),
-        "erasure-effect",
-    )
-    affected = partitions_in(effect.where(F.col("rows_erased") > 0), "received_date")
-    if affected:
-        kept = rows_except(table, affected, deadlines, ["customer_id"], is_erased)
-        table.replace_partitions(kept, affected)
-        table.purge_own_retired()
-    if leftovers := table.leftover_folders():
-        _log.warning("To complete the erasure, delete: %s", " ".join(leftovers))
-    return effect
+    doomed = lookup(table.read(), deadlines, ["customer_id"], "inner", is_erased)
+    found = Counter(dict(doomed.groupBy(F.col("received_date").cast("string")).count().collect()))
+    erased = found + Counter((table.mark or {}).get("erased"))
+    if found:
+        kept = rows_except(table, found, deadlines, ["customer_id"], is_erased)
+        table.replace_partitions(kept, found, table.mark | {"erased": erased})
+    table.require_no_leftovers("erasure")
+    if erased:
+        table.set_mark(table.mark | {"erased": {}})
+    return erased
 
 
 def compact_event_files(
@@ -81,13 +105,17 @@ def compact_event_files(
 ) -> DataFrame:
     """Merge each month's daily event files into few of about ``file_bytes``, and report it.
 
-    If the table does not exist yet, it is filled from the feed with files of one day each.
+    Events that have arrived since the last run are stored first, in files of one day each. If the
+    small files stem from an earlier run, the table is compacted all the same, but the job fails
+    with ``FilesLeftBehind`` until they are deleted.
     """
     table = event_table(spark, target_dir or new_folder(spark, "compaction"), "received_month")
-    if not table.version:
-        append_daily_files(table, read_table(spark, source_dir, "event_feed"))
+    events, latest = extract_since(recent_events(table, source_dir), "received_at", None)
+    if latest:
+        append_daily_files(table, events, {"received_at": latest})
     files_before = _file_counts(table)
     compact(table, file_bytes)
+    table.require_no_leftovers("compaction")
     months = table.read().groupBy("received_month")
     month = F.col("received_month").cast("string")
     return months.agg(
@@ -99,7 +127,7 @@ def compact_event_files(
     )
 
 
-def append_daily_files(table: VersionedTable, events: DataFrame) -> None:
+def append_daily_files(table: VersionedTable, events: DataFrame, mark: Mark = None) -> None:
     """Append events of any number of days to a monthly table, so that no file mixes days.
 
     Each task takes one day of the month and writes a file per month. Large days get many tasks.
@@ -112,10 +140,17 @@ def append_daily_files(table: VersionedTable, events: DataFrame) -> None:
     first_task = F.lit([0, *itertools.accumulate(tasks)])[day - 1]
     task = first_task + F.pmod(F.hash("event_id", F.spark_partition_id()), F.lit(tasks)[day - 1])
     spread = events.withColumn("task", task).repartitionById(sum(tasks), "task")
-    table.append(spread.withColumn("received_month", month_of("received_at")))
+    table.append(spread.withColumn("received_month", month_of("received_at")), mark)
 
 
 def _file_counts(table: VersionedTable) -> Column:
     """A map from each of the table's partitions to its number of files."""
-    entries = [F.lit(item) for name in table.partitions() for item in (name, table.size(name)[0])]
-    return F.create_map(*entries).cast("map<string, bigint>")
+    return _literal_map({name: table.size(name)[0] for name in table.partitions()})
+
+
+def _literal_map(counts: Mapping[str, int]) -> Column:
+    return F.from_json(F.lit(json.dumps(counts)), "map<string, bigint>")
+
+
+def _latest_arrival(table: VersionedTable) -> str | None:
+    return (table.mark or {}).get("received_at")

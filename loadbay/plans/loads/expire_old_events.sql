@@ -1,5 +1,5 @@
 SELECT received_at::DATE AS received_date, event_type, count(*) AS event_count,
     coalesce(sum(amount), 0) AS amount,
-    dense_rank() OVER (ORDER BY date_trunc('month', received_at::DATE) DESC) > 3 AS is_expired
+    received_at::DATE < DATE '2024-04-01' AS is_expired
 FROM (SELECT DISTINCT * FROM event_feed)
 GROUP BY 1, 2

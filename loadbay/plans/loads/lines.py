@@ -14,7 +14,7 @@ from loadbay.sinks.versioned import Partition, VersionedTable, is_in_partitions
 from loadbay.sinks.workspace import new_folder
 from loadbay.sources.increments import extract_between, extract_since
 from loadbay.sources.schemas import SCHEMAS
-from loadbay.sources.tables import read_table
+from loadbay.sources.tables import read_feed, read_table
 
 _LINE_VERSIONS = """
     version_id bigint, order_id bigint, line_no int, product_id bigint, quantity int,
@@ -34,7 +34,7 @@ def incremental_load_lines(
     numbered by their place in ``run_dates``, and a later call counts on from the stored runs.
     """
     table = line_version_table(spark, target_dir or new_folder(spark, "incremental-load"))
-    lines = read_table(spark, source_dir, "order_lines")
+    lines = read_feed(spark, source_dir, "order_lines", since=table.mark)
     last_run = table.read().agg(F.max("run_no")).first()[0] if table.version else 0
     for place, run_date in enumerate(run_dates, start=1):
         run_no = max(place, last_run + 1)

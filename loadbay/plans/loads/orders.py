@@ -6,20 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import month_of
 from loadbay.operators.reconcile import require_equal
 from loadbay.plans.current import DELETE, latest_changes
+from loadbay.sinks.keyed import KeyedTable
 from loadbay.sinks.outputs import load_full
-from loadbay.sinks.upsert import upsert
-from loadbay.sinks.versioned import Mark, VersionedTable
 from loadbay.sinks.workspace import new_folder
 from loadbay.sources.increments import batches_since
-from loadbay.sources.tables import read_table
+from loadbay.sources.tables import read_feed, read_table
 
 _MERGED_ORDERS = """
     order_id bigint, change_id bigint, changed_at timestamp_ntz, customer_id bigint,
     order_date date, status string, priority string, total decimal(12,2), freight decimal(12,2),
-    currency string, op string, order_month date
+    currency string, op string
 """
 
 
@@ -47,18 +45,13 @@ def merge_order_changes(
     after the last one merged.
     """
     table = order_table(spark, target_dir or new_folder(spark, "order-merge"))
-    changes = read_table(spark, source_dir, "order_changes")
+    changes = read_feed(spark, source_dir, "order_changes", since=table.mark)
     for batch, mark in batches_since(changes, "arrived_at", table.mark, cuts):
-        merge_changes(table, batch, mark)
-    return table.read().where(F.col("op") != DELETE).drop("op", "order_month")
+        table.upsert(batch, mark)
+    return table.read().where(F.col("op") != DELETE).drop("op")
 
 
-def order_table(spark: SparkSession, target_dir: str) -> VersionedTable:
+def order_table(spark: SparkSession, target_dir: str) -> KeyedTable:
     """Each order's winning change. Deletes stay, so that an older change cannot revive them."""
-    return VersionedTable(spark, f"{target_dir}/merged_orders", _MERGED_ORDERS, "order_month")
-
-
-def merge_changes(table: VersionedTable, changes: DataFrame, mark: Mark = None) -> None:
-    """Apply changes in any order and any number of times: the highest ``change_id`` wins."""
-    latest = latest_changes(changes).withColumn("order_month", month_of("order_date"))
-    upsert(table, latest, ["order_id"], "change_id", mark)
+    path = f"{target_dir}/merged_orders"
+    return KeyedTable(spark, path, _MERGED_ORDERS, "order_id", latest_changes)

@@ -1,56 +1,90 @@
 """Retention: old events give way to daily totals."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import day_of, month_of
+from loadbay.functions.dates import day_of
 from loadbay.functions.money import total_of
-from loadbay.plans.loads.events import event_table
-from loadbay.sinks.versioned import VersionedTable
-from loadbay.sinks.workspace import new_folder
-from loadbay.sources.tables import read_table
+from loadbay.plans.loads.events import append_new_events, event_table, recent_events
+from loadbay.sinks.versioned import VersionedTable, partition_of
+from loadbay.sinks.workspace import materialise, new_folder
 
 _DAILY_TOTALS = "received_date date, event_type string, event_count bigint, amount decimal(38,2)"
+_EXPIRED_IDS = "event_id bigint, received_month date"
 
 
 def expire_old_events(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, months_kept: int = 3
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    months_kept: int = 3,
+    as_of: date = date(2024, 7, 1),
 ) -> DataFrame:
-    """Keep single events for the latest stored months only, and daily totals for those before.
+    """Keep single events for ``months_kept`` whole months before ``as_of``, and totals of the rest.
 
     Returns the totals per day and type of all time, with ``is_expired`` where the events are gone.
-    If the table of events does not exist yet, it is filled from the feed.
+    Events that have arrived since the last run are stored first. If expired files stem from an
+    earlier run, the job fails with ``FilesLeftBehind`` until they are deleted.
     """
-    target_dir = target_dir or new_folder(spark, "retention")
-    events = event_table(spark, target_dir, "received_month")
-    if not events.version:
-        feed = read_table(spark, source_dir, "event_feed")
-        events.append(events.arranged(feed.withColumn("received_month", month_of("received_at"))))
-    totals = totals_table(spark, target_dir)
-    expire_months(events, totals, months_kept)
-    expired = totals.read().withColumn("is_expired", F.lit(True))
-    return expired.union(_daily_totals(events.read()).withColumn("is_expired", F.lit(False)))
+    retention = Retention(spark, target_dir or new_folder(spark, "retention"))
+    append_new_events(retention.events, recent_events(retention.events, source_dir))
+    year, month = divmod(12 * as_of.year + as_of.month - 1 - months_kept, 12)
+    retention.expire_before(date(year, month + 1, 1))
+    return retention.daily_totals()
 
 
-def totals_table(spark: SparkSession, target_dir: str) -> VersionedTable:
-    """What remains of expired events. The mark is the last month that has been totalled."""
-    return VersionedTable(spark, f"{target_dir}/expired_event_totals", _DAILY_TOTALS)
+class Retention:
+    """The stored events by month, and what remains of the expired ones.
 
+    Besides their totals, their bare ids are kept, so that a backfilled copy is not counted again.
+    The mark of both tables lists the folders of events that they took in last.
+    """
 
-def expire_months(events: VersionedTable, totals: VersionedTable, months_kept: int) -> None:
-    """Total the old months, then drop them. After a stop in between, only the rest is done."""
-    old = sorted(events.partitions(), reverse=True)[months_kept:]
-    if untotalled := [month for month in old if not totals.has_reached(month)]:
-        totals.append(_daily_totals(events.read(untotalled)), mark=max(untotalled))
-    if old:
-        events.drop_partitions(old)
-        events.purge_own_retired()
+    def __init__(self, spark: SparkSession, target_dir: str):
+        self.events = event_table(spark, target_dir, "received_month")
+        self.totals = VersionedTable(spark, f"{target_dir}/expired_event_totals", _DAILY_TOTALS)
+        ids_dir = f"{target_dir}/expired_event_ids"
+        self.ids = VersionedTable(spark, ids_dir, _EXPIRED_IDS, "received_month")
 
+    def expire_before(self, first_kept: date) -> None:
+        """Finish an expiry that was stopped, then expire whatever is stored for earlier months."""
+        self._expire([name for name in self.events.folders() if name in (self.totals.mark or ())])
+        old_months = [month for month in self.events.partitions() if month < str(first_kept)]
+        self._expire(self.events.folders(old_months))
+        self.events.require_no_leftovers("expiry")
 
-def _daily_totals(events: DataFrame) -> DataFrame:
-    """Repeats count once, since a table of daily appends may still hold them."""
+    def daily_totals(self) -> DataFrame:
+        """The totals of all distinct events ever stored."""
+        expired = self.totals.read().withColumn("is_expired", F.lit(True))
+        kept = _daily_totals(_distinct(self.events.read())).withColumn("is_expired", F.lit(False))
+        return expired.union(kept).groupBy("received_date", "event_type").agg(
+            F.sum("event_count").alias("event_count"),
+            total_of("amount").alias("amount"),
+            F.bool_and("is_expired").alias("is_expired"),
+        )
+
+    def _expire(self, folders: list[str]) -> None:
+        """Total the folders' events, note their ids, then drop them. No step is done twice."""
+        if not folders:
+            return
+        if self.ids.mark != folders:
+            counted = self.ids.read({partition_of(folder) for folder in folders})
+            events = _distinct(self.events.read_folders(folders))
+            uncounted = materialise(events.join(counted, "event_id", "left_anti"), "expiring")
+            if self.totals.mark != folders:
+                self.totals.append(_daily_totals(uncounted), mark=folders)
+            self.ids.append(uncounted, mark=folders)
+        self.events.drop_folders(folders)
+
+
+def _distinct(events: DataFrame) -> DataFrame:
     day = day_of("received_at").alias("received_date")
-    distinct = events.select("event_id", day, "event_type", "amount").distinct()
-    return distinct.groupBy("received_date", "event_type").agg(
+    return events.select("event_id", "received_month", day, "event_type", "amount").distinct()
+
+
+def _daily_totals(events: DataFrame) -> DataFrame:
+    return events.groupBy("received_date", "event_type").agg(
         F.count("*").alias("event_count"), total_of("amount").alias("amount")
     )

@@ -1,32 +1,22 @@
 """The line-level sales fact."""
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import date_key, moment, month_of
+from loadbay.functions.dates import date_key, month_of
 from loadbay.functions.money import after_discount, or_zero
-from loadbay.operators.joins import lookup, matching
+from loadbay.operators.joins import lookup
 from loadbay.operators.keys import UNKNOWN_KEY
-from loadbay.operators.reshape import append_all
 from loadbay.plans.current import LINE_KEY, current_lines, live_orders
 from loadbay.sinks.outputs import load_with_quarantine
-from loadbay.sinks.upsert import replace_groups
-from loadbay.sinks.versioned import VersionedTable
-from loadbay.sinks.workspace import materialise, new_folder
-from loadbay.sources.increments import batches_since
+from loadbay.sinks.workspace import new_folder
 from loadbay.sources.tables import read_table
 
-_ORDER_FEEDS = ("order_changes", "order_lines")
+ORDER_FEEDS = ("order_changes", "order_lines")
+FACT_MONEY = "decimal(18,2)"
+
+_DIMENSION_TABLES = {"customer": "customer_snapshots", "product": "product_master"}
 _DIMENSION_KEYS = ("date_key", "customer_key", "product_key")
-_FACT_MONEY = "decimal(18,2)"
-_SALES_FACT = f"""
-    order_id bigint, line_no int, date_key int, customer_key bigint, product_key bigint,
-    status string, quantity int, net_amount {_FACT_MONEY}, tax_amount {_FACT_MONEY},
-    order_month date
-"""
 
 
 def build_sales_fact(
@@ -36,10 +26,11 @@ def build_sales_fact(
 
     A date, customer or product that is missing or unknown gets the key -1, so no sale drops out
     of a join with a dimension. Lines without a live order go whole to the fact's quarantine.
+    The fact is the folder ``sales_fact/outcome=accepted``, beside ``outcome=quarantined``.
     """
     target_dir = target_dir or new_folder(spark, "sales-fact")
-    changes, lines = (read_table(spark, source_dir, feed) for feed in _ORDER_FEEDS)
-    rows = sales_fact_rows(changes, lines, source_dir)
+    changes, lines = (read_table(spark, source_dir, feed) for feed in ORDER_FEEDS)
+    rows = sales_fact_rows(changes, lines, source_dir).drop("customer_id", "product_id")
     fact, _ = load_with_quarantine(
         rows.hint("rebalance", "order_month"),
         F.isnotnull("orphan_line"),
@@ -49,39 +40,6 @@ def build_sales_fact(
     return fact.drop("order_month", "orphan_line")
 
 
-def refresh_sales_fact(
-    spark: SparkSession,
-    source_dir: str,
-    target_dir: str | None = None,
-    cuts: Sequence[date] = (date(2024, 6, 15),),
-) -> DataFrame:
-    """Keep a stored sales fact up to date by rebuilding only the orders that have new rows.
-
-    It holds what ``build_sales_fact`` gives, except that an order keeps the dimension keys of its
-    last rebuild. Lines without a live order wait in their feed until the order comes.
-    """
-    table = sales_fact_table(spark, target_dir or new_folder(spark, "sales-fact"))
-    feeds = [read_table(spark, source_dir, feed) for feed in _ORDER_FEEDS]
-    arrivals = append_all(feed.select("order_id", "arrived_at") for feed in feeds)
-    key, has_order = ["order_id"], F.isnull("orphan_line")
-    for batch, mark in batches_since(arrivals, "arrived_at", table.mark, cuts):
-        changes, lines = (feed.where(F.col("arrived_at") <= moment(mark)) for feed in feeds)
-        if table.version:
-            stale = materialise(batch.select(key).distinct(), "stale-orders")
-            changes, lines = matching(changes, stale, key), matching(lines, stale, key)
-            rows = sales_fact_rows(changes, lines, source_dir).where(has_order)
-            replace_groups(table, stale, rows, mark)
-        else:
-            rows = sales_fact_rows(changes, lines, source_dir).where(has_order)
-            table.append(table.arranged(rows), mark)
-    return table.read().drop("order_month")
-
-
-def sales_fact_table(spark: SparkSession, target_dir: str) -> VersionedTable:
-    """The fact that is kept up to date, by order month. The mark is the latest arrival."""
-    return VersionedTable(spark, f"{target_dir}/refreshed_sales_fact", _SALES_FACT, "order_month")
-
-
 def sales_fact_rows(changes: DataFrame, line_versions: DataFrame, source_dir: str) -> DataFrame:
     """A fact row for every current line, keyed by the dimensions in ``source_dir``.
 
@@ -89,29 +47,33 @@ def sales_fact_rows(changes: DataFrame, line_versions: DataFrame, source_dir: st
     """
     spark = changes.sparkSession
     orders, lines = live_orders(changes), current_lines(line_versions)
-    customers = read_table(spark, source_dir, "customer_snapshots").select("customer_id").distinct()
-    products = read_table(spark, source_dir, "product_master")
-    headers = lookup(orders, _members(customers, "customer"), ["customer_id"]).select(
+    headers = lookup(orders, members(spark, source_dir, "customer"), ["customer_id"]).select(
         "order_id",
         "change_id",
         "status",
+        "customer_id",
         "customer_key",
         date_key("order_date").alias("date_key"),
         month_of("order_date").alias("order_month"),
     )
-    keyed_lines = lookup(lines, _members(products, "product"), ["product_id"])
-    net_amount = after_discount(F.col("amount"), "discount").cast(_FACT_MONEY)
+    keyed_lines = lookup(lines, members(spark, source_dir, "product"), ["product_id"])
+    net_amount = after_discount(F.col("amount"), "discount").cast(FACT_MONEY)
     return lookup(keyed_lines, headers, ["order_id"]).select(
         *LINE_KEY,
         *[F.coalesce(key, F.lit(UNKNOWN_KEY)).alias(key) for key in _DIMENSION_KEYS],
         "status",
         "quantity",
         net_amount.alias("net_amount"),
-        (net_amount * or_zero("tax")).cast(_FACT_MONEY).alias("tax_amount"),
+        (net_amount * or_zero("tax")).cast(FACT_MONEY).alias("tax_amount"),
         "order_month",
+        "customer_id",
+        "product_id",
         F.when(F.isnull("change_id"), F.struct(*lines.columns)).alias("orphan_line"),
     )
 
 
-def _members(dimension: DataFrame, name: str) -> DataFrame:
-    return dimension.select(f"{name}_id", F.col(f"{name}_id").alias(f"{name}_key"))
+def members(spark: SparkSession, source_dir: str, dimension: str) -> DataFrame:
+    """The id and the key of each known ``customer`` or ``product``."""
+    ids = read_table(spark, source_dir, _DIMENSION_TABLES[dimension]).select(f"{dimension}_id")
+    ids = ids.distinct() if dimension == "customer" else ids
+    return ids.withColumn(f"{dimension}_key", F.col(f"{dimension}_id"))

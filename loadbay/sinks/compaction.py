@@ -1,30 +1,37 @@
-"""Merging a table's small files."""
+"""Merging a table's small files and folders."""
 
 import functools
+from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.reconcile import content_digest, require_equal
 from loadbay.session import preferring
-from loadbay.sinks.versioned import Partition, VersionedTable
+from loadbay.sinks.versioned import Partition, VersionedTable, partition_of
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
+MAX_FOLDERS_PER_PARTITION = 12
+MIN_FOLDERS_PER_FOLD = 4
 
 
 def compact(table: VersionedTable, file_bytes: int = DEFAULT_FILE_BYTES) -> set[Partition]:
-    """Rewrite the partitions that have more files than their size calls for, and return them.
+    """Merge small files wherever there are more than their size calls for; return the partitions.
 
-    Neighbouring files are concatenated, so nothing is shuffled. The table switches to the new
-    files only after each partition's row count and checksum have been found unchanged.
+    Folders whose files are half full or more stay as they are. Neighbouring files are concatenated,
+    so nothing is shuffled. The table switches to the new files only after each partition's row
+    count and checksum have been found unchanged.
     """
-    wanted_files = {}
+    merged, replaced = {}, []
     for partition in table.partitions():
-        files, length = table.size(partition)
-        wanted = max(1, round(length / file_bytes))
-        if wanted < files:
-            wanted_files[partition] = wanted
-    if not wanted_files:
+        sizes = table.folder_sizes(partition)
+        small = [name for name, (files, length) in sizes.items() if length < files * file_bytes / 2]
+        files, length = (sum(sizes[name][part] for name in small) for part in (0, 1))
+        if (wanted := _file_count(length, file_bytes)) < files:
+            merged[partition] = table.read_folders(small).coalesce(wanted)
+            replaced += small
+    if not merged:
         return set()
 
     def digest(rows: DataFrame) -> DataFrame:
@@ -32,12 +39,35 @@ def compact(table: VersionedTable, file_bytes: int = DEFAULT_FILE_BYTES) -> set[
         return content_digest(rows.withColumn("_partition", partition), ["_partition"])
 
     def check(rewritten: DataFrame) -> None:
-        require_equal(digest(table.read(wanted_files)), digest(rewritten), ["_partition"])
+        require_equal(digest(table.read_folders(replaced)), digest(rewritten), ["_partition"])
 
-    merged = [table.read([partition]).coalesce(files) for partition, files in wanted_files.items()]
     # Spark would otherwise run a union of one-task inputs as one task.
     with preferring(table.spark, {"spark.sql.unionOutputPartitioning": "false"}):
-        content = functools.reduce(DataFrame.union, merged)
-        table.replace_partitions(content, wanted_files, check=check)
+        content = functools.reduce(DataFrame.union, merged.values())
+        table.replace_folders(content, replaced, check=check)
     table.purge_own_retired()
-    return set(wanted_files)
+    return set(merged)
+
+
+def fold_small_folders(
+    table: VersionedTable, combine: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Keep the folders of a table that grows by one per batch few, at little cost per batch.
+
+    Where a partition has too many, its smallest are merged, up to the first that is over half
+    the size of those together. A row is thus rewritten only a logarithmic number of times.
+    ``combine`` may reduce and arrange the merged rows.
+    """
+    for partition, count in Counter(map(partition_of, table.folders())).items():
+        if count > MAX_FOLDERS_PER_PARTITION:
+            folders, total = [], 0
+            for folder, (_, length) in table.folder_sizes(partition).items():
+                if len(folders) < MIN_FOLDERS_PER_FOLD or length <= total / 2:
+                    folders, total = [*folders, folder], total + length
+            rows = table.read_folders(folders)
+            files = _file_count(total, DEFAULT_FILE_BYTES)
+            table.replace_folders(combine(rows) if combine else rows.coalesce(files), folders)
+
+
+def _file_count(length: int, file_bytes: int) -> int:
+    return max(1, round(length / file_bytes))

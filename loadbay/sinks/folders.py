@@ -21,6 +21,10 @@ class Folder:
         self._files = self._to_hadoop(self.path).getFileSystem(settings)
         self._own_children: set[str] = set()
 
+    def full_path(self) -> str:
+        """The path in the one form that all of its spellings share."""
+        return self._files.makeQualified(self._to_hadoop(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists under this relative name."""
         return self._files.exists(self._child(name))
@@ -40,9 +44,13 @@ class Folder:
 
     def read_record(self, name: str) -> dict[str, Any]:
         """Read a record that ``publish_record`` wrote."""
+        return json.loads(self.read_text(name))
+
+    def read_text(self, name: str) -> str:
+        """Read a small text file."""
         stream = self._files.open(self._child(name))
         try:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes().decode()
         finally:
             stream.close()
 

@@ -10,18 +10,21 @@ make up the table::
 A stop before the record exists leaves the earlier state whole. A table has one writer at a time.
 """
 
+import bisect
 from collections.abc import Callable, Collection
+from typing import ClassVar
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadbay.errors import FilesLeftBehind
 from loadbay.sinks.folders import Folder
 from loadbay.sources.tables import no_rows
 
 Partition = str | None
-Mark = str | int | None
+Mark = str | int | list | dict | None
 Check = Callable[[DataFrame], None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -35,6 +38,8 @@ class VersionedTable:
     ``check``, which sees the new files before anyone else and stops the change by raising.
     """
 
+    write_options: ClassVar[dict[str, int]] = {}
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
     ):
@@ -43,26 +48,43 @@ class VersionedTable:
         self.partition_by = partition_by
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
-        published = self._versions.names()
-        latest = self._versions.read_record(published[-1]) if published else {}
-        self.version: int = latest.get("version", 0)
+        self.version = _latest_version(self._versions)
+        latest = self._versions.read_record(_record_name(self.version)) if self.version else {}
         self.mark: Mark = latest.get("mark")
         self._folders: list[str] = latest.get("folders", [])
         self._retired: list[str] = []
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None, **options: str) -> DataFrame:
         """The rows of the current version, or of some of its partitions."""
-        return self._read(self._folders if partitions is None else self._folders_of(partitions))
+        return self.read_folders(self.folders(partitions), **options)
+
+    def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
+        """The folders that make up the current version, or some of its partitions."""
+        wanted = self.partitions() if partitions is None else set(partitions)
+        return [folder for folder in self._folders if partition_of(folder) in wanted]
+
+    def read_folders(self, folders: Collection[str], **options: str) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).options(basePath=self._data.path, **options)
+        paths = [f"{self._data.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
-        return {_partition_of(folder) for folder in self._folders}
+        return {partition_of(folder) for folder in self._folders}
 
     def size(self, partition: Partition) -> tuple[int, int]:
         """A partition's number of data files, and their bytes."""
-        sizes = [self._data.size(folder) for folder in self._folders_of([partition])]
+        sizes = self.folder_sizes(partition).values()
         return sum(files for files, _ in sizes), sum(length for _, length in sizes)
 
+    def folder_sizes(self, partition: Partition) -> dict[str, tuple[int, int]]:
+        """The same for each of a partition's folders, those with the fewest bytes first."""
+        sizes = {folder: self._data.size(folder) for folder in self.folders([partition])}
+        return dict(sorted(sizes.items(), key=lambda entry: entry[1][1]))
+
     def has_reached(self, mark: Mark) -> bool:
         """Whether a change with this mark, or a later one, is in the table."""
         return mark is not None and self.mark is not None and self.mark >= mark
@@ -73,11 +95,11 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, mark: Mark = None) -> None:
         """Add rows, leaving every stored file as it is."""
-        self._change(rows, [], mark, None)
+        self.replace_folders(rows, [], mark)
 
     def overwrite(self, rows: DataFrame, mark: Mark = None, check: Check | None = None) -> None:
         """Make the rows the whole content. They may be derived from the table itself."""
-        self._change(rows, self._folders, mark, check)
+        self.replace_folders(rows, self._folders, mark, check)
 
     def replace_partitions(
         self,
@@ -87,40 +109,58 @@ class VersionedTable:
         check: Check | None = None,
     ) -> None:
         """Clear ``partitions`` and add the rows, in one step. Other files stay as they are."""
-        self._change(rows, self._folders_of(partitions), mark, check)
+        self.replace_folders(rows, self.folders(partitions), mark, check)
 
-    def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        """Take partitions out of the table without reading or writing any rows."""
-        self._publish([], self._folders_of(partitions), None)
+    def replace_folders(
+        self, rows: DataFrame, folders: list[str], mark: Mark = None, check: Check | None = None
+    ) -> None:
+        """Take ``folders`` out and add the rows, in one step."""
+        write = self._data.new_child(f"write={self.version + 1}-")
+        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        writer = rows.select(*declared).write.options(**self.write_options)
+        writer.parquet(f"{self._data.path}/{write}", partitionBy=self.partition_by)
+        added = self._written_by(write)
+        if check:
+            check(self.read_folders(added))
+        self._publish(added, folders, mark)
+        if not added:
+            self._data.remove_if_own(write)
+
+    def drop_folders(self, folders: list[str]) -> None:
+        """Take folders out of the table without reading or writing any rows."""
+        self._publish([], folders, None)
+
+    def set_mark(self, mark: Mark) -> None:
+        """Note progress that has changed no rows."""
+        self._publish([], [], mark)
 
     def purge_own_retired(self) -> None:
         """Delete the folders that this object has both written and since replaced."""
+        in_use = {_write_of(folder) for folder in self._folders}
         while self._retired:
-            self._data.remove_if_own(self._retired.pop())
+            folder = self._retired.pop()
+            self._data.remove_if_own(folder if _write_of(folder) in in_use else _write_of(folder))
 
     def leftover_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for the table's owner to delete."""
         current = set(self._folders)
-        stored = (folder for write in self._data.names() for folder in self._written_by(write))
+        stored = []
+        for write in self._data.names():
+            stored += [write] if self._data.has(f"{write}/_temporary") else self._written_by(write)
         return [f"{self._data.path}/{folder}" for folder in stored if folder not in current]
 
-    def _change(self, rows: DataFrame, retired: list[str], mark: Mark, check: Check | None) -> None:
-        write = self._data.new_child(f"write={self.version + 1}-")
-        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*declared).write.parquet(
-            f"{self._data.path}/{write}", partitionBy=self.partition_by
-        )
-        added = self._written_by(write)
-        if check:
-            check(self._read(added))
-        self._publish(added, retired, mark)
+    def require_no_leftovers(self, work: str) -> None:
+        """Delete what this run may, and fail if any replaced or abandoned files still exist."""
+        self.purge_own_retired()
+        if leftovers := self.leftover_folders():
+            raise FilesLeftBehind(work, leftovers)
 
     def _publish(self, added: list[str], retired: list[str], mark: Mark) -> None:
         version = self.version + 1
         mark = self.mark if mark is None else mark
         folders = sorted(set(self._folders).difference(retired).union(added))
         self._versions.publish_record(
-            f"{version:010d}.json", {"version": version, "mark": mark, "folders": folders}
+            _record_name(version), {"version": version, "mark": mark, "folders": folders}
         )
         self._retired += retired
         self.version, self.mark, self._folders = version, mark, folders
@@ -130,17 +170,6 @@ class VersionedTable:
             return [write]
         return [f"{write}/{partition}" for partition in self._data.names(write)]
 
-    def _folders_of(self, partitions: Collection[Partition]) -> list[str]:
-        wanted = set(partitions)
-        return [folder for folder in self._folders if _partition_of(folder) in wanted]
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
-        paths = [f"{self._data.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(*self.schema.names)
-
 
 def partitions_in(rows: DataFrame, column: str) -> set[Partition]:
     """The partitions into which the rows fall: one value per folder, however many rows."""
@@ -155,7 +184,25 @@ def is_in_partitions(column: str, partitions: Collection[Partition]) -> Column:
     return F.when(F.isnull(column), None in partitions).otherwise(is_named)
 
 
-def _partition_of(folder: str) -> Partition:
+def partition_of(folder: str) -> Partition:
+    """The partition whose rows one of a table's folders holds."""
     _, _, subfolder = folder.partition("/")
     _, _, value = subfolder.partition("=")
     return None if value in ("", _NULL_PARTITION) else unquote(value)
+
+
+def _latest_version(versions: Folder) -> int:
+    """Found by doubling and halving, since a stream's records soon are too many to list."""
+    beyond = 1
+    while versions.has(_record_name(beyond)):
+        beyond *= 2
+    numbers = range(1, beyond)
+    return bisect.bisect(numbers, False, key=lambda number: not versions.has(_record_name(number)))
+
+
+def _record_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]

@@ -1,4 +1,4 @@
-"""Parts of a feed by time. The conditions reach the Parquet scan.
+"""Parts of a feed by time. Open it with ``read_feed``, so that its history is not scanned.
 
 A high-water mark is the latest date or time that has been loaded. It is kept as text, which no
 time zone can shift. An extract ends at its new mark, so the two agree even if the source grows.
@@ -34,14 +34,15 @@ def batches_since(
     time = F.col(column)
     up_to_cuts = [F.when(time < _bound(rows, column, cut), time) for cut in sorted(cuts)]
     greatest = [F.max(times).cast("string") for times in (*up_to_cuts, time)]
-    for new_mark in _after(rows, column, mark).agg(*greatest).first():
+    for new_mark in extract_after(rows, column, mark).agg(*greatest).first():
         if new_mark not in (None, mark):
-            batch = _after(rows, column, mark).where(time <= _bound(rows, column, new_mark))
-            yield batch, new_mark
+            is_due = time <= _bound(rows, column, new_mark)
+            yield extract_after(rows, column, mark).where(is_due), new_mark
             mark = new_mark
 
 
-def _after(rows: DataFrame, column: str, mark: str | None) -> DataFrame:
+def extract_after(rows: DataFrame, column: str, mark: str | None) -> DataFrame:
+    """All the rows after a mark, or all rows if there is none yet."""
     return rows if mark is None else rows.where(F.col(column) > _bound(rows, column, mark))
 
 

@@ -1,11 +1,13 @@
 """Parquet tables under declared schemas."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.errors import SchemaMismatch
-from loadbay.sources.schemas import SCHEMAS
+from loadbay.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -13,13 +15,43 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{source_dir}/{name}.parquet", SCHEMAS[name])
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_feed(spark: SparkSession, source_dir: str, name: str, since: str | None) -> DataFrame:
+    """Read at least the rows of a feed that arrived after ``since``, skipping most others."""
+    options = skipping_before(spark, ARRIVAL_COLUMNS[name], since, margin=-timedelta.resolution)
+    return read_parquet(spark, f"{source_dir}/{name}.parquet", SCHEMAS[name], **options)
+
+
+def skipping_before(
+    spark: SparkSession, column: str, time: str | None, margin: timedelta = timedelta(0)
+) -> dict[str, str]:
+    """Reader options that skip the row groups that end over ``margin`` before ``time``.
+
+    Spark lists a filter on a zoneless time as pushed down, but never hands it to Parquet, and so
+    reads every row. These options give Parquet the bound directly. They replace no filter.
+    """
+    if time is None:
+        return {}
+    elapsed = datetime.fromisoformat(time) - datetime(1970, 1, 1) - margin
+    bound = elapsed // timedelta.resolution
+    # A number that fits 32 bits would reach Java as an Integer.
+    bound = bound if abs(bound) > 2**31 else -(2**32)
+    apache = spark.sparkContext._jvm.org.apache
+    filters = apache.parquet.filter2.predicate.FilterApi
+    settings = apache.hadoop.conf.Configuration(False)
+    predicate = filters.gtEq(filters.longColumn(column), bound)
+    apache.parquet.hadoop.ParquetInputFormat.setFilterPredicate(settings, predicate)
+    # Page indexes would pass no row at all if a query did not read the column.
+    settings.setBoolean("parquet.filter.columnindex.enabled", False)
+    return {entry.getKey(): entry.getValue() for entry in settings.iterator()}
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Read the declared columns by name, and fail on any that is missing or retyped.
 
     Spark by itself would fill a missing column with nulls. Further columns are ignored, so a
     source may grow without breaking its readers.
     """
-    stored = spark.read.parquet(path)
+    stored = spark.read.options(**options).parquet(path)
     declared, found = column_types(StructType.fromDDL(schema)), column_types(stored.schema)
     faults = [
         f"column {name} should be {wanted} but is {found.get(name, 'missing')}"

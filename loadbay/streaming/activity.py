@@ -7,15 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadbay.functions.dates import month_of
 from loadbay.functions.money import MONEY_TOTAL, or_zero
 from loadbay.plans.customers.sessions import SESSION_GAP
-from loadbay.sinks.upsert import paired_with_stored, store_pairs
-from loadbay.sinks.versioned import VersionedTable
-from loadbay.streaming.job import AppendJob, HoldingJob, StreamJob
+from loadbay.sinks.keyed import KeyedTable
+from loadbay.streaming.job import HoldingJob, StreamJob
 from loadbay.streaming.landing import MAX_CLOCK_LEAD, MAX_DELAY, ON_TIME, route
 from loadbay.streaming.replay import replay
-from loadbay.streaming.watermarks import drop_repeats, duration_text, from_event_time
+from loadbay.streaming.watermarked import WatermarkedJob
+from loadbay.streaming.watermarks import duration_text, from_event_time
 
 # The watermark follows the clock that is furthest ahead, and must stay strictly behind the
 # slowest event that is still on time.
@@ -24,7 +23,7 @@ EVENT_LATENESS = MAX_DELAY + MAX_CLOCK_LEAD + timedelta(seconds=1)
 _TIMING = ("event_id", "event_ts", "received_at")
 _LAST_EVENTS = """
     customer_id bigint, event_id bigint, event_ts timestamp_ntz, event_type string,
-    product_id bigint, amount decimal(12,2), first_event_ts timestamp_ntz, month date
+    product_id bigint, amount decimal(12,2), first_event_ts timestamp_ntz
 """
 # An event's values, led by those that decide which event is the latest.
 _EVENT_VALUES = ("event_ts", "event_id", "event_type", "product_id", "amount")
@@ -51,19 +50,25 @@ def stream_upsert_last_event(
     return replay(LastEvents(spark, target_dir), source_dir)
 
 
-def distinct_on_time(events: DataFrame) -> DataFrame:
-    """The on-time events, once each. The others go first, so they cannot move the watermark."""
-    return drop_repeats(events.where(route() == ON_TIME), "event_id", "event_ts", EVENT_LATENESS)
+class OnTimeJob(HoldingJob, WatermarkedJob):
+    """A job on the on-time events alone. The others cannot move its watermark."""
 
+    time_column = "event_ts"
+    time_spread = EVENT_LATENESS
+    lateness = timedelta(0)
 
-class HourlyTotals(HoldingJob, AppendJob):
+    def counts(self) -> Column:
+        return route() == ON_TIME
+
+
+class HourlyTotals(OnTimeJob):
     """An hour is written once no more of its events can come. Open ones are read from the state."""
 
     name = "hourly_totals"
     feeds = {"event_feed": (*_TIMING, "event_type", "amount")}
 
     def rows(self) -> DataFrame:
-        events = distinct_on_time(self.read_stream("event_feed"))
+        events = self.distinct_events()
         hour = F.window("event_time", "1 hour")
         return self._describe(events.groupBy(hour, "event_type").agg(*_count_and_sum()))
 
@@ -80,14 +85,17 @@ class HourlyTotals(HoldingJob, AppendJob):
         )
 
 
-class Sessions(HoldingJob, AppendJob):
+class Sessions(OnTimeJob):
     """A session is written once it can no longer grow. Open ones are read from the state."""
 
     name = "sessions"
     feeds = {"event_feed": (*_TIMING, "customer_id", "amount")}
 
+    def counts(self) -> Column:
+        return super().counts() & F.isnotnull("customer_id")
+
     def rows(self) -> DataFrame:
-        events = distinct_on_time(self.read_stream("event_feed").where(F.isnotnull("customer_id")))
+        events = self.distinct_events()
         session = F.session_window("event_time", duration_text(SESSION_GAP))
         return self._describe(events.groupBy("customer_id", session).agg(*_count_and_sum()))
 
@@ -106,42 +114,36 @@ class Sessions(HoldingJob, AppendJob):
 
 
 class LastEvents(StreamJob):
-    """The table is partitioned by the month of the latest event, so dormant customers lie apart."""
+    """A batch only adds its own customers' rows; it neither reads nor rewrites the others."""
 
     name = "last_events"
     feeds = {"event_feed": ("customer_id", *_EVENT_VALUES)}
 
     @cached_property
-    def table(self) -> VersionedTable:
+    def table(self) -> KeyedTable:
         """One row per customer. The mark is the last batch."""
-        return VersionedTable(self.spark, self.output_dir, _LAST_EVENTS, "month")
+        path = self.output_dir
+        return KeyedTable(self.spark, path, _LAST_EVENTS, "customer_id", _latest_and_first)
 
     def writer(self) -> DataStreamWriter:
         events = self.read_stream("event_feed").dropna(subset=["customer_id", "event_ts"])
         return events.writeStream.foreachBatch(self.apply_batch)
 
     def written(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read()
 
     def apply_batch(self, events: DataFrame, batch_id: int) -> None:
-        """Fold the batch into its customers' stored rows. Folding it again would change nothing."""
-        if self.table.has_reached(batch_id):
-            return
-        self.table.purge_own_retired()
-        key = ["customer_id"]
-        customers = events.groupBy(key).agg(
-            F.max(F.struct(*_EVENT_VALUES)).alias("latest"), F.min("event_ts").alias("first")
-        )
-        stored_event = F.struct(*[f"stored.{name}" for name in _EVENT_VALUES])
-        needed = [*_EVENT_VALUES, "first_event_ts"]
-        with paired_with_stored(self.table, customers, key, needed) as pairs:
-            folded = (
-                pairs.withColumn("latest", F.greatest("latest", stored_event))
-                .select("*", "latest.*")
-                .withColumn("first_event_ts", F.least("first", "stored.first_event_ts"))
-                .withColumn("month", month_of("event_ts"))
-            )
-            store_pairs(self.table, folded, key, mark=batch_id)
+        """Add the batch's latest event per customer. Adding it again would change nothing."""
+        if not self.table.has_reached(batch_id):
+            self.table.upsert(events.withColumn("first_event_ts", F.col("event_ts")), batch_id)
+
+
+def _latest_and_first(events: DataFrame) -> DataFrame:
+    customers = events.groupBy("customer_id").agg(
+        F.max(F.struct(*_EVENT_VALUES)).alias("latest"),
+        F.min("first_event_ts").alias("first_event_ts"),
+    )
+    return customers.select("customer_id", "latest.*", "first_event_ts")
 
 
 def _count_and_sum() -> list[Column]:

@@ -1,16 +1,22 @@
 """What all streaming jobs share: an inbox of files, a checkpoint and a readable result."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from loadbay.errors import CheckFailed, JobError
 from loadbay.session import is_single_machine, preferring
+from loadbay.sinks.compaction import fold_small_folders
 from loadbay.sinks.folders import Folder
+from loadbay.sinks.versioned import VersionedTable
 from loadbay.sinks.workspace import new_folder
 from loadbay.sources.schemas import ARRIVAL_COLUMNS, ID_COLUMNS, SCHEMAS
 from loadbay.sources.tables import no_rows
@@ -23,9 +29,10 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join then commits one store per task instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_SECONDS_BETWEEN_REVIEWS = 1
+
+_log = logging.getLogger(__name__)
 
 
 class StreamJob(ABC):
@@ -38,6 +45,8 @@ class StreamJob(ABC):
     name: ClassVar[str]
     feeds: ClassVar[Mapping[str, Sequence[str]]]
     """The feeds that the job reads, each with the columns that it needs."""
+    lateness = timedelta(hours=1)
+    """Where state expires: how far a row may lag behind the newest arrival, and still count."""
 
     def __init__(
         self,
@@ -45,6 +54,7 @@ class StreamJob(ABC):
         target_dir: str | None = None,
         inbox_dir: str | None = None,
         max_files_per_batch: int | None = None,
+        lateness: timedelta | None = None,
     ):
         self.spark = spark
         self.folder = f"{target_dir or new_folder(spark, 'stream')}/{self.name}"
@@ -52,6 +62,8 @@ class StreamJob(ABC):
         self.output_dir = f"{self.folder}/output"
         self.checkpoint_dir = f"{self.folder}/checkpoint"
         self.max_files_per_batch = max_files_per_batch
+        self.lateness = self.lateness if lateness is None else lateness
+        self.rows_quarantined = 0
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -74,11 +86,47 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Process the files that are in the inbox now, then fail if any rows came too late."""
-        query = self.start()
-        query.awaitTermination()
-        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            raise CheckFailed(f"{self.name} dropped {dropped} rows that were behind its watermark")
+        self.run()
+        self.require_none_late()
+
+    def run(self, interval: str | None = None) -> None:
+        """Start the query, and review its batches as they finish, until it stops."""
+        query = self.start(interval)
+        try:
+            while not query.awaitTermination(_SECONDS_BETWEEN_REVIEWS):
+                self.review_batches(query)
+            self.review_batches(query)
+        finally:
+            query.stop()
+
+    def review_batches(self, query: StreamingQuery) -> None:
+        """Quarantine what Spark left out of the finished batches. Without a watermark, nothing."""
+
+    @cached_property
+    def late_rows(self) -> Mapping[str, VersionedTable]:
+        """For each feed, the quarantine of the rows that came too late, with their ``batch_id``."""
+        tables = {}
+        for feed, columns in self.feeds.items():
+            declared = StructType.fromDDL(SCHEMAS[feed])
+            schema = StructType([declared[name] for name in columns]).add("batch_id", "long")
+            tables[feed] = VersionedTable(self.spark, f"{self.folder}/late/{feed}", schema.toDDL())
+        return tables
+
+    def quarantine(self, feed: str, rows: DataFrame, batch_id: int) -> None:
+        """Store, count and log a batch's late rows, unless that has been done."""
+        table = self.late_rows[feed]
+        if not table.has_reached(batch_id) and (count := rows.count()):
+            table.purge_own_retired()
+            table.append(rows.withColumn("batch_id", F.lit(batch_id)), mark=batch_id)
+            self.rows_quarantined += count
+            _log.warning("%s, batch %d: %d late rows of %s", self.name, batch_id, count, feed)
+            fold_small_folders(table)
+
+    def require_none_late(self) -> None:
+        """Fail if rows have been quarantined since this was last asked."""
+        count, self.rows_quarantined = self.rows_quarantined, 0
+        if count:
+            raise CheckFailed(f"{self.name} dropped {count} rows as late; see {self.folder}/late")
 
     def has_run(self) -> bool:
         """Whether any batch has been finished."""

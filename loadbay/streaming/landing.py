@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadbay.functions.dates import day_of, moment, month_of
 from loadbay.operators.joins import lookup, narrowed_to
+from loadbay.sinks.compaction import fold_small_folders
 from loadbay.sinks.versioned import VersionedTable
 from loadbay.sinks.workspace import cached
-from loadbay.sources.tables import read_table
+from loadbay.sources.tables import read_table, skipping_before
 from loadbay.streaming.job import AppendJob, StreamJob
 from loadbay.streaming.replay import replay
-from loadbay.streaming.watermarks import ARRIVAL_LATENESS, drop_repeats
+from loadbay.streaming.watermarked import WatermarkedJob
 
 # An event is on time if its device clock is at most this far behind or ahead of its receipt.
 MAX_DELAY = timedelta(hours=2)
@@ -81,15 +82,15 @@ class EventLanding(AppendJob):
         return events.withColumns({"route": route(), "received_date": day_of("received_at")})
 
 
-class DistinctEvents(AppendJob):
+class DistinctEvents(WatermarkedJob):
     """Ids expire by the collector's clock, so a device's odd clock can lose no event."""
 
     name = "distinct_events"
     feeds = {"event_feed": _WHOLE_EVENT}
+    time_column = "received_at"
 
     def rows(self) -> DataFrame:
-        events = self.read_stream("event_feed")
-        return drop_repeats(events, "event_id", "received_at", ARRIVAL_LATENESS).drop("event_time")
+        return self.distinct_events().drop("event_time")
 
 
 class EnrichedPurchases(StreamJob):
@@ -122,21 +123,23 @@ class EnrichedPurchases(StreamJob):
         """Append the purchases that are not stored yet."""
         if self.table.has_reached(batch_id):
             return
+        self.table.purge_own_retired()
         with cached(batch.withColumn("received_month", month_of("received_at"))) as purchases:
             new = purchases.dropDuplicates(["event_id"])
             if self.table.version:
                 new = new.join(self._stored_alongside(purchases), "event_id", "left_anti")
             enriched = lookup(new, self._products_of(purchases), ["product_id"])
             self.table.append(enriched.fillna({"product_known": False}), mark=batch_id)
+        fold_small_folders(self.table)
 
     def _stored_alongside(self, purchases: DataFrame) -> DataFrame:
-        """The stored rows within the batch's span. Literal bounds let the scan skip the rest."""
+        """The stored rows of the batch's months and span. Earlier ones are not scanned."""
         span = [end("received_at").cast("string") for end in (F.min, F.max)]
-        first, last = (moment(time) for time in purchases.agg(*span).first())
-        return self.table.read().where(
-            F.col("received_month").between(F.trunc(first, "month"), last.cast("date"))
-            & F.col("received_at").between(first, last)
-        )
+        months = F.collect_set(F.col("received_month").cast("string"))
+        first, last, needed = purchases.agg(*span, months).first()
+        in_span = F.col("received_at").between(moment(first), moment(last))
+        recent = skipping_before(self.spark, "received_at", first)
+        return self.table.read(needed, **recent).where(in_span)
 
     def _products_of(self, purchases: DataFrame) -> DataFrame:
         categories = read_table(self.spark, self.catalogue_dir, "product_categories").select(

@@ -1,5 +1,7 @@
 """Running a streaming job on the files that its sources deliver."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import JobError
@@ -34,15 +36,21 @@ def follow(
     interval: str | None = None,
     max_files_per_batch: int | None = None,
     catalogue_dir: str | None = None,
+    lateness_minutes: int | None = None,
 ) -> DataFrame:
     """Run a streaming job on the files that appear below ``<inbox_dir>/<feed>``.
 
     With an ``interval`` such as "1 minute" it runs until it is stopped; without one it takes what
     is there. ``catalogue_dir`` is the folder with the product tables, for ``enriched_purchases``.
+
+    Jobs whose state expires wait ``lateness_minutes`` for rows that come out of order. Later rows
+    are logged and go to the job's folder ``late``, and a run without an interval then fails.
     """
-    job = open_stream(spark, stream, target_dir, inbox_dir, max_files_per_batch, catalogue_dir)
+    lateness = None if lateness_minutes is None else timedelta(minutes=lateness_minutes)
+    options = (max_files_per_batch, catalogue_dir, lateness)
+    job = open_stream(spark, stream, target_dir, inbox_dir, *options)
     if interval:
-        job.start(interval).awaitTermination()
+        job.run(interval)
     else:
         job.catch_up()
     return job.result()
@@ -55,9 +63,10 @@ def open_stream(
     inbox_dir: str | None = None,
     max_files_per_batch: int | None = None,
     catalogue_dir: str | None = None,
+    lateness: timedelta | None = None,
 ) -> StreamJob:
     """The job of that name, ready to go on from where it last stopped in ``target_dir``."""
-    common = (spark, target_dir, inbox_dir, max_files_per_batch)
+    common = (spark, target_dir, inbox_dir, max_files_per_batch, lateness)
     if STREAMS[stream] is not EnrichedPurchases:
         return STREAMS[stream](*common)
     if catalogue_dir is None:

@@ -1,23 +1,28 @@
-"""The join of new orders with their payment messages."""
+"""The join of new orders with their payment messages.
+
+Spark's own join of two streams ties each order to one task for good, however busy it becomes. So
+the waiting rows are kept in a table instead, and every batch meets them in an ordinary join, whose
+hot keys adaptive execution splits as it finds them.
+"""
 
 from datetime import timedelta
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadbay.functions.dates import moment, period_number
-from loadbay.operators.joins import all_of
+from loadbay.operators.joins import lookup, narrowed_to, unmatched
 from loadbay.plans.current import INSERT
-from loadbay.sinks.folders import Folder
+from loadbay.sinks.compaction import fold_small_folders
 from loadbay.sinks.versioned import VersionedTable
-from loadbay.sinks.workspace import materialise
-from loadbay.sources.tables import read_table
-from loadbay.streaming.job import HoldingJob
-from loadbay.streaming.lanes import Lanes
+from loadbay.sinks.workspace import cached
+from loadbay.sources.schemas import ARRIVAL_COLUMNS
+from loadbay.sources.tables import skipping_before
+from loadbay.streaming.job import StreamJob
 from loadbay.streaming.replay import replay
-from loadbay.streaming.watermarks import ARRIVAL_LATENESS, drop_repeats, with_event_time
 
 # A message belongs to a new order if it comes at most this long before or after it.
 PAID_BEFORE = timedelta(hours=1)
@@ -25,10 +30,8 @@ PAID_AFTER = timedelta(hours=24)
 
 # An order id that keeps coming back is only compared with the messages of a period this long.
 _PERIOD = timedelta(days=3)
-# Spark adds days to an instant in the session's zone, where a day can be this much shorter.
-_CLOCK_CHANGE = timedelta(hours=2)
-_JOIN_KEY = ("order_id", "period", "order_lane", "message_lane")
-_LANES_RECORD = "lanes.json"
+_ORDER = ("change_id", "order_id", "arrived_at", "total")
+_MESSAGE = ("message_id", "order_id", "received_at")
 _MATCHES = """
     change_id bigint, message_id bigint, order_id bigint, arrived_at timestamp_ntz,
     total decimal(12,2), received_at timestamp_ntz
@@ -39,111 +42,143 @@ def stream_match_payments(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Pair new orders with the payment messages of their first day, showing those without one."""
-    job = PaymentMatches(spark, target_dir)
-    if not job.has_lanes():
-        inserts = _inserts(read_table(spark, source_dir, "order_changes"))
-        messages = read_table(spark, source_dir, "payment_messages")
-        job.set_lanes(
-            orders=Lanes.measured(inserts, "order_id", "change_id"),
-            messages=Lanes.measured(messages, "order_id", "message_id"),
-        )
-    return replay(job, source_dir)
+    return replay(PaymentMatches(spark, target_dir), source_dir)
+
 
+class _Progress(NamedTuple):
+    """The last finished batch, and the latest arrival in each feed until then."""
 
-class PaymentMatches(HoldingJob):
-    """An outer join of two streams. Orders that are still waiting are read from its state."""
+    batch_id: int = -1
+    arrived_at: str = "0001-01-01"
+    received_at: str = "0001-01-01"
+
+
+class PaymentMatches(StreamJob):
+    """Pairs are written at once, and an order without one when its day has passed in both feeds."""
 
     name = "payment_matches"
-    feeds = {
-        "order_changes": ("change_id", "order_id", "op", "arrived_at", "total"),
-        "payment_messages": ("message_id", "order_id", "received_at"),
-    }
+    feeds = {"order_changes": (*_ORDER, "op"), "payment_messages": _MESSAGE}
 
     @cached_property
     def table(self) -> VersionedTable:
         """The pairs, and the orders whose day passed without one. The mark is the last batch."""
         return VersionedTable(self.spark, self.output_dir, _MATCHES)
 
-    def has_lanes(self) -> bool:
-        """Whether it has been settled which order ids are busy."""
-        return Folder(self.spark, self.folder).has(_LANES_RECORD)
-
-    def set_lanes(self, orders: Lanes, messages: Lanes) -> None:
-        """Name the order ids that are busy in each feed. They shape the state, and so are final."""
-        record = {"orders": orders.busy, "messages": messages.busy}
-        Folder(self.spark, self.folder).publish_record(_LANES_RECORD, record)
+    @cached_property
+    def waiting(self) -> VersionedTable:
+        """Single orders and messages, by the last day on which a partner can come."""
+        schema = f"{_MATCHES}, last_day date"
+        return VersionedTable(self.spark, f"{self.folder}/waiting", schema, "last_day")
 
     def writer(self) -> DataStreamWriter:
-        if not self.has_lanes():
-            self.set_lanes(Lanes(), Lanes())
-        record = Folder(self.spark, self.folder).read_record(_LANES_RECORD)
-        lanes = Lanes(record["orders"]), Lanes(record["messages"])
-        ordered_at, paid_at = F.col("event_time"), F.col("paid_at")
-        wait = F.col("received_at") - F.col("arrived_at")
-        is_match = (
-            all_of([F.col(part) == F.col(f"paid_{part}") for part in _JOIN_KEY])
-            & wait.between(F.lit(-PAID_BEFORE), F.lit(PAID_AFTER))
-            # Spark learns from this wider bound on the instants when it may drop state.
-            & (paid_at >= ordered_at - F.lit(PAID_BEFORE + _CLOCK_CHANGE))
-            & (paid_at <= ordered_at + F.lit(PAID_AFTER + _CLOCK_CHANGE))
-        )
-        joined = self._orders(*lanes).join(self._messages(*lanes), is_match, "left")
-        return joined.writeStream.foreachBatch(self.apply_batch)
-
-    def apply_batch(self, joined: DataFrame, batch_id: int) -> None:
-        """Append the pairs, and the orders that stayed unmatched in every one of their lanes.
-
-        An order's copies all expire in the same batch, so counting them needs no further state.
-        """
-        if self.table.has_reached(batch_id):
-            # The rows are stored already, but the join's state advances only if they are computed.
-            joined.write.format("noop").mode("overwrite").save()
-            return
-        counted = joined.groupBy(*self.table.schema.names, "copies").count()
-        is_final = F.isnotnull("message_id") | (F.col("count") == F.col("copies"))
-        self.table.append(counted.where(is_final), mark=batch_id)
+        orders = self.read_stream("order_changes").where(F.col("op") == INSERT)
+        messages = self.read_stream("payment_messages").where(F.isnotnull("order_id"))
+        both = orders.unionByName(messages, allowMissingColumns=True)
+        return both.writeStream.foreachBatch(self.apply_batch)
 
     def written(self) -> DataFrame:
         return self.table.read()
 
-    def unfinished(self) -> DataFrame:
-        held = materialise(self.held_orders(), "held-orders")
-        # A literal bound lets the scan skip the matches of all earlier orders.
-        since = held.agg(F.min("arrived_at").cast("string")).first()[0]
-        matched = self.written().where(F.col("arrived_at") >= moment(since))
-        return held.join(matched.select("change_id").distinct(), "change_id", "left_anti")
-
-    def held_orders(self) -> DataFrame:
-        """The new orders that a later message could still match."""
-        held = self.read_state("symmetricHashJoin", joinSide="left").select("value.*")
-        once_each = held.where(F.col("message_lane") == 0)
-        return once_each.select("change_id", "order_id", "arrived_at", "total")
-
-    def _orders(self, order_lanes: Lanes, message_lanes: Lanes) -> DataFrame:
-        inserts = _inserts(self.read_stream("order_changes"))
-        return drop_repeats(inserts, "change_id", "arrived_at", ARRIVAL_LATENESS).withColumns(
-            {
-                "period": period_number(F.col("arrived_at"), _PERIOD),
-                "order_lane": order_lanes.dealt("order_id", "change_id"),
-                "message_lane": message_lanes.copied("order_id"),
-                "copies": message_lanes.width("order_id"),
-            }
-        )
-
-    def _messages(self, order_lanes: Lanes, message_lanes: Lanes) -> DataFrame:
-        keyed = self.read_stream("payment_messages").where(F.isnotnull("order_id"))
-        earliest, latest = (
-            period_number(F.col("received_at") + F.lit(offset), _PERIOD)
-            for offset in (-PAID_AFTER, PAID_BEFORE)
-        )
-        return (
-            with_event_time(keyed, "received_at", ARRIVAL_LATENESS, name="paid_at")
-            .withColumn("period", F.explode(F.sequence(earliest, latest)))
-            .withColumn("order_lane", order_lanes.copied("order_id"))
-            .withColumn("message_lane", message_lanes.dealt("order_id", "message_id"))
-            .withColumnsRenamed({part: f"paid_{part}" for part in _JOIN_KEY})
-        )
-
-
-def _inserts(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("op") == INSERT)
+    def result(self) -> DataFrame:
+        still_open = _never_paired(self.held(), self._recent_pairs(self._progress()))
+        return self.written().union(still_open)
+
+    def held(self) -> DataFrame:
+        """The orders and messages that a later row could still match."""
+        rows = self.waiting.read().drop("last_day")
+        return rows.where(_last_chance() >= self._horizon(self._progress()))
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append what is final, then note who waits. After a stop, only the rest is done."""
+        before = self._progress()
+        if before.batch_id >= batch_id:
+            return
+        self.table.purge_own_retired()
+        self.waiting.purge_own_retired()
+        with cached(batch):
+            after = self._take_stock(batch, before, batch_id)
+            on_time = batch.where(F.coalesce("arrived_at", "received_at") >= self._horizon(before))
+            new = on_time.select(*self.table.schema.names).distinct()
+            known = self.held()
+            if self.waiting.partitions():
+                known = narrowed_to(known, batch, ["order_id"])
+            with cached(unmatched(new, known, ["change_id", "message_id"])) as new:
+                if not self.table.has_reached(batch_id):
+                    self.table.append(self._final_rows(new, known, before, after), batch_id)
+                self._keep_waiting(new, after)
+        fold_small_folders(self.table)
+        fold_small_folders(self.waiting)
+
+    def _take_stock(self, batch: DataFrame, before: _Progress, batch_id: int) -> _Progress:
+        """Quarantine the batch's late rows, and return the progress that it brings."""
+        figures = []
+        for feed in self.feeds:
+            time = ARRIVAL_COLUMNS[feed]
+            latest = F.greatest(F.max(time), moment(getattr(before, time))).cast("string")
+            figures.append(F.struct(latest, F.min(time) < self._horizon(before)))
+        found = batch.agg(*figures).first()
+        for feed, (_, has_late_rows) in zip(self.feeds, found):
+            if has_late_rows:
+                is_late = F.col(ARRIVAL_COLUMNS[feed]) < self._horizon(before)
+                self.quarantine(feed, batch.where(is_late), batch_id)
+        return _Progress(batch_id, *(latest for latest, _ in found))
+
+    def _final_rows(
+        self, new: DataFrame, known: DataFrame, before: _Progress, after: _Progress
+    ) -> DataFrame:
+        pairs = paired(new, new.union(known)).union(paired(known, new))
+        expiring = self.held().union(new).where(_last_chance() < self._horizon(after))
+        return pairs.union(_never_paired(expiring, self._recent_pairs(before).union(pairs)))
+
+    def _keep_waiting(self, new: DataFrame, after: _Progress) -> None:
+        """Add the rows that can still match, and drop the days that hold no such row."""
+        horizon = self._horizon(after)
+        (today,) = self.spark.range(1).select(horizon.cast("date").cast("string")).first()
+        past_days = [day for day in self.waiting.partitions() if day < today]
+        dated = new.where(_last_chance() >= horizon).withColumn("last_day", _last_chance())
+        self.waiting.replace_partitions(dated, past_days, mark=list(after))
+
+    def _progress(self) -> _Progress:
+        return _Progress(*self.waiting.mark or ())
+
+    def _horizon(self, progress: _Progress) -> Column:
+        """The time before which no row is expected any more. The slower feed decides."""
+        slower = F.least(moment(progress.arrived_at), moment(progress.received_at))
+        return slower - F.lit(self.lateness)
+
+    def _recent_pairs(self, progress: _Progress) -> DataFrame:
+        """At least the stored pairs of the orders that were still waiting at that point."""
+        slower = min(progress.arrived_at, progress.received_at)
+        recent = skipping_before(self.spark, "arrived_at", slower, self.lateness + PAID_AFTER)
+        return self.table.read(**recent)
+
+
+def paired(orders: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every order among ``orders`` with each of the ``messages`` that belongs to it."""
+    earliest, latest = (
+        period_number(F.col("received_at") + F.lit(offset), _PERIOD)
+        for offset in (-PAID_AFTER, PAID_BEFORE)
+    )
+    own_period = period_number(F.col("arrived_at"), _PERIOD).alias("period")
+    each_period = F.explode(F.sequence(earliest, latest)).alias("period")
+    wait = F.col("received_at") - F.col("arrived_at")
+    pairs = lookup(
+        orders.where(F.isnotnull("change_id")).select(*_ORDER, own_period),
+        messages.where(F.isnotnull("message_id")).select(*_MESSAGE, each_period),
+        ["order_id", "period"],
+        "inner",
+        wait.between(F.lit(-PAID_BEFORE), F.lit(PAID_AFTER)),
+    )
+    return pairs.select(*orders.columns)
+
+
+def _never_paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    orders = rows.where(F.isnotnull("change_id"))
+    return unmatched(orders, pairs.select("change_id").distinct(), ["change_id"])
+
+
+def _last_chance() -> Column:
+    """The latest time at which a partner of an order, or of a message, can arrive."""
+    return F.coalesce(
+        F.col("arrived_at") + F.lit(PAID_AFTER), F.col("received_at") + F.lit(PAID_BEFORE)
+    )

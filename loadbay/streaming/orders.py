@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadbay.functions.dates import month_of
 from loadbay.functions.money import total_of
 from loadbay.plans.current import DELETE, latest_changes
-from loadbay.sinks.upsert import beats_stored, paired_with_stored, store_pairs
+from loadbay.sinks.keyed import SortedKeyedTable
+from loadbay.sinks.upsert import beats_stored
 from loadbay.sinks.versioned import VersionedTable
+from loadbay.sinks.workspace import cached
 from loadbay.streaming.job import StreamJob
 from loadbay.streaming.replay import replay
 
-_ORDER_STATES = """
-    order_id bigint, change_id bigint, op string, status string, total decimal(12,2),
-    order_month date
-"""
+_ORDER_STATES = "order_id bigint, change_id bigint, op string, status string, total decimal(12,2)"
 _STATUS_TOTALS = "status string, order_count bigint, total decimal(38,2)"
 
 
@@ -36,7 +34,7 @@ class StatusTotals(StreamJob):
     """
 
     name = "status_totals"
-    feeds = {"order_changes": ("order_id", "change_id", "op", "order_date", "status", "total")}
+    feeds = {"order_changes": ("order_id", "change_id", "op", "status", "total")}
 
     @cached_property
     def totals(self) -> VersionedTable:
@@ -44,9 +42,10 @@ class StatusTotals(StreamJob):
         return VersionedTable(self.spark, self.output_dir, _STATUS_TOTALS)
 
     @cached_property
-    def orders(self) -> VersionedTable:
+    def orders(self) -> SortedKeyedTable:
         """Each order's winning change, deletes included. The mark is the last batch."""
-        return VersionedTable(self.spark, f"{self.folder}/orders", _ORDER_STATES, "order_month")
+        path = f"{self.folder}/orders"
+        return SortedKeyedTable(self.spark, path, _ORDER_STATES, "order_id", latest_changes)
 
     def writer(self) -> DataStreamWriter:
         return self.read_stream("order_changes").writeStream.foreachBatch(self.apply_batch)
@@ -59,23 +58,21 @@ class StatusTotals(StreamJob):
         if self.orders.has_reached(batch_id):
             return
         self.totals.purge_own_retired()
-        self.orders.purge_own_retired()
-        latest = latest_changes(changes).withColumn("order_month", month_of("order_date"))
-        share = ["change_id", "op", "status", "total"]
-        with paired_with_stored(self.orders, latest, ["order_id"], share) as pairs:
-            winners = pairs.where(beats_stored("change_id"))
+        with cached(latest_changes(changes)) as latest:
             if not self.totals.has_reached(batch_id):
-                self.totals.overwrite(self._totals_after(winners), mark=batch_id)
-            store_pairs(self.orders, winners, ["order_id"], mark=batch_id)
-
-    def _totals_after(self, winners: DataFrame) -> DataFrame:
-        beaten = winners.where(F.isnotnull("stored")).select("stored.*")
-        shares = self.totals.read().union(_shares(winners, 1)).union(_shares(beaten, -1))
-        totals = shares.groupBy("status").agg(
+                self.totals.overwrite(self._totals_after(latest), mark=batch_id)
+            self.orders.upsert(latest, mark=batch_id)
+
+    def _totals_after(self, latest: DataFrame) -> DataFrame:
+        state = F.struct(*latest.columns)
+        stored = self.orders.read_keys(latest).select("order_id", state.alias("stored"))
+        winners = latest.join(stored, "order_id", "left").where(beats_stored("change_id"))
+        signed = F.create_map(F.lit(1), state, F.lit(-1), "stored")
+        moves = winners.select(F.explode(signed).alias("sign", "state"))
+        shares = moves.where(F.col("state.op") != DELETE).select(
+            "state.status", "sign", F.col("state.total") * F.col("sign")
+        )
+        totals = self.totals.read().union(shares).groupBy("status").agg(
             F.sum("order_count").alias("order_count"), total_of("total").alias("total")
         )
         return totals.where(F.col("order_count") > 0)
-
-
-def _shares(orders: DataFrame, sign: int) -> DataFrame:
-    return orders.where(F.col("op") != DELETE).select("status", F.lit(sign), F.col("total") * sign)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadbay.functions.dates import day_of, moment
 from loadbay.operators.joins import narrowed_to
+from loadbay.sinks.compaction import fold_small_folders
 from loadbay.sinks.versioned import VersionedTable
 from loadbay.sinks.workspace import cached
 from loadbay.streaming.job import StreamJob
@@ -59,6 +60,7 @@ class FirstSentPayments(StreamJob):
         """Append what passes, then remember it. After a stop in between, only the rest is done."""
         if self.recent.has_reached(batch_id) or messages.isEmpty():
             return
+        self.passed.purge_own_retired()
         self.recent.purge_own_retired()
         earlier = self.recent.read()
         if self.recent.partitions():
@@ -66,7 +68,9 @@ class FirstSentPayments(StreamJob):
         with cached(_days(messages.unionByName(earlier, allowMissingColumns=True))) as days:
             if not self.passed.has_reached(batch_id):
                 self.passed.append(days.where("passes").select("first.*"), mark=batch_id)
-            self._remember(days, batch_id)
+            self._remember(days.where("is_news"), batch_id)
+        fold_small_folders(self.passed)
+        fold_small_folders(self.recent)
 
     def _remember(self, sightings: DataFrame, batch_id: int) -> None:
         """Add the sightings that a resend can still follow, and drop the days that have none."""
@@ -80,12 +84,15 @@ def _days(sightings: DataFrame) -> DataFrame:
     """Per payload and day, its ``first`` message, whether that ``passes``, and its last time.
 
     All but the first of a day are resends, so a flood of one payload shrinks to a few rows before
-    it is shuffled. Sightings from earlier batches have no ``message_id``.
+    it is shuffled. Sightings from earlier batches have no ``message_id``, and a day that holds
+    only those is no news.
     """
     is_new = F.isnotnull("message_id").alias("is_new")
     first = F.min(F.struct(is_new, "received_at", "message_id", "order_id", "payload"))
     days = sightings.groupBy("digest", day_of("received_at").alias("day")).agg(
-        first.alias("first"), F.max("received_at").alias("received_at")
+        first.alias("first"),
+        F.max("received_at").alias("received_at"),
+        F.bool_or(is_new).alias("is_news"),
     )
     last_before = F.lag("received_at").over(Window.partitionBy("digest").orderBy("day"))
     is_after_silence = F.col("first.received_at") - last_before > F.lit(_ONE_DAY)

@@ -2,7 +2,7 @@
 
 State is released only between batches, so a history cannot be handed over in one piece. One pass
 over the feeds cuts it into deliveries of about equal size. These are moved into the job's inbox
-one by one, and the job catches up and stops after each.
+one by one, each when the running query has finished the one before.
 """
 
 import math
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from loadbay.errors import JobError
 from loadbay.functions.ranges import range_number
 from loadbay.operators.reshape import append_all
+from loadbay.session import preferring
 from loadbay.sinks.folders import Folder
 from loadbay.sources.increments import extract_since
 from loadbay.sources.schemas import ARRIVAL_COLUMNS
-from loadbay.sources.tables import read_table
+from loadbay.sources.tables import read_feed
 from loadbay.streaming.job import StreamJob, state_partitions
 
 ROWS_PER_TASK_AND_DELIVERY = 500_000
@@ -28,6 +29,8 @@ MIN_DELIVERIES = 2
 _MAX_FILES_PER_TASK = 8
 # Deliveries differ in size by about one part in this many.
 _CUT_ACCURACY = 50
+_WITHOUT_PAUSE = "0 seconds"
+_BACKFILL_SETTINGS = {}
 
 
 @dataclass(frozen=True)
@@ -46,18 +49,19 @@ def replay(job: StreamJob, source_dir: str, deliveries: int | None = None) -> Da
     records = Folder(job.spark, f"{job.folder}/backfills")
     recorded = records.names()
     last = _Backfill(**records.read_record(recorded[-1])) if recorded else _Backfill()
-    _deliver(job, last)
+    if last.deliveries:
+        _deliver(job, last, is_own=False)
 
     unseen, marks = {}, {}
     for feed in job.feeds:
-        rows = read_table(job.spark, source_dir, feed)
+        rows = read_feed(job.spark, source_dir, feed, since=last.marks.get(feed))
         unseen[feed], mark = extract_since(rows, ARRIVAL_COLUMNS[feed], last.marks.get(feed))
         marks[feed] = mark or last.marks.get(feed)
     if marks != last.marks:
         cuts = _cuts(job, unseen, deliveries)
         backfill = _Backfill(_stage(job, unseen, cuts), len(cuts) + 1, marks)
         records.publish_record(f"{len(recorded) + 1:06d}.json", asdict(backfill))
-        _deliver(job, backfill)
+        _deliver(job, backfill, is_own=True)
     return job.result()
 
 
@@ -88,16 +92,32 @@ def _stage(job: StreamJob, feeds: Mapping[str, DataFrame], cuts: list[str]) -> s
     return name
 
 
-def _deliver(job: StreamJob, backfill: _Backfill) -> None:
-    """Hand over the deliveries that are still staged. A stop may have left the last one unread."""
+def _deliver(job: StreamJob, backfill: _Backfill, is_own: bool) -> None:
+    """Feed one running query the deliveries that are still staged, and whatever a stop left.
+
+    Deliveries that this run staged are removed once a later batch has finished.
+    """
     staged = Folder(job.spark, f"{_staging_area(job).path}/{backfill.folder}")
-    for number in range(backfill.deliveries):
-        feeds = [feed for feed in job.feeds if staged.has(f"{feed}/delivery={number}")]
-        for feed in feeds:
-            source = f"{staged.path}/{feed}/delivery={number}"
-            job.inbox(feed).move_in(source, f"{backfill.folder}-{number}")
-        if feeds or number == backfill.deliveries - 1:
-            job.catch_up()
+    inboxes = {feed: job.inbox(feed) for feed in job.feeds}
+    with preferring(job.spark, _BACKFILL_SETTINGS):
+        query = job.start(_WITHOUT_PAUSE)
+    try:
+        finished = {}
+        for number in range(backfill.deliveries):
+            query.processAllAvailable()
+            handed = {}
+            for feed, inbox in inboxes.items():
+                if staged.has(source := f"{feed}/delivery={number}"):
+                    handed[feed] = inbox.new_child(f"delivery-{number}-")
+                    inbox.move_in(f"{staged.path}/{source}", handed[feed])
+            query.processAllAvailable()
+            job.review_batches(query)
+            for feed, name in finished.items():
+                inboxes[feed].remove_if_own(name)
+            finished = handed if is_own else {}
+    finally:
+        query.stop()
+    job.require_none_late()
 
 
 def _staging_area(job: StreamJob) -> Folder:

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.dates import from_instant, to_instant
 
-# How far a file's rows may lag behind the newest arrival already seen, and still be processed.
-ARRIVAL_LATENESS = timedelta(hours=1)
-
 # Spark's watermark starts at 1970 and drops everything older, such as the rows of a reset clock.
 # So event time runs exactly 2000 years ahead, which is also how progress reports show it.
 _HEAD_START = timedelta(days=730_485)

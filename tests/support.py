@@ -3,8 +3,10 @@
 import contextlib
 import io
 import math
+import shutil
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadbay.errors import FilesLeftBehind
 from loadbay.jobs import Job, equivalent_sql
 from loadbay.sources.schemas import SCHEMAS
 
@@ -90,6 +93,34 @@ def data_files(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in paths}
 
 
+def with_owner_at_hand(job: Job, *arguments, **options) -> DataFrame:
+    """Run a job as a table's owner would: delete the folders that it names, and run it again."""
+    while True:
+        try:
+            return job(*arguments, **options)
+        except FilesLeftBehind as unfinished:
+            for folder in unfinished.folders:
+                shutil.rmtree(folder)
+
+
+def rows_on_disk(folder: Path | str) -> int:
+    """The rows in all Parquet files below a folder, whether or not a table still uses them."""
+    return sum(pq.read_metadata(path).num_rows for path in data_files(folder))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work, and count the rows that its tasks read from files and caches."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _hashable(value):
     if isinstance(value, dict):
         return tuple(map(_hashable, value.values()))

@@ -9,7 +9,7 @@ from loadbay.errors import CheckFailed, ConcurrentWrite, JobError
 from loadbay.operators import joins
 from loadbay.session import preferring
 from loadbay.sinks import workspace
-from loadbay.sinks.compaction import compact
+from loadbay.sinks.compaction import MAX_FOLDERS_PER_PARTITION, compact, fold_small_folders
 from loadbay.sinks.upsert import upsert
 from loadbay.sinks.versioned import VersionedTable
 from tests.support import Stop, assert_rows, data_files, frame, rows_of
@@ -96,6 +96,28 @@ def test_compaction_aims_at_the_file_size_and_keeps_every_row(spark, open_table)
     assert compact(table, file_bytes=length // 3) == set()
 
 
+def test_compaction_leaves_full_files_alone(spark, open_table, rows):
+    table = open_table()
+    table.append(small_files(spark).coalesce(1))
+    (full,), (_, length) = table.read().inputFiles(), table.size("a")
+    for key in range(2):
+        table.append(rows((key, 1, "a")))
+    assert compact(table, file_bytes=length) == {"a"}
+    assert full in table.read().inputFiles() and table.size("a")[0] == 2
+
+
+def test_folders_stay_few_over_a_hundred_batches_and_few_rows_move(spark, tmp_path):
+    table, rewritten = VersionedTable(spark, str(tmp_path), "id bigint"), []
+    for batch in range(100):
+        table.append(spark.range(batch, batch + 1, 1, 1), mark=batch)
+        fold_small_folders(table, lambda rows: rewritten.append(rows.count()) or rows.coalesce(1))
+        table.purge_own_retired()
+        assert len(list((tmp_path / "data").iterdir())) <= MAX_FOLDERS_PER_PARTITION
+    reopened = VersionedTable(spark, str(tmp_path), "id bigint")
+    assert_rows(reopened.read(), zip(range(100)))
+    assert reopened.mark == 99 and sum(rewritten) <= 300
+
+
 def test_appends_without_partitions_are_compacted_under_the_same_mark(spark, rows, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     for batch in range(3):

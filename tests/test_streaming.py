@@ -1,6 +1,8 @@
 """Streams give the same result however they are cut and stopped, and let go of old state."""
 
 import time
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,14 +14,24 @@ from pyspark.sql import functions as F
 
 from loadbay import streaming
 from loadbay.errors import CheckFailed, JobError
+from loadbay.operators import joins
+from loadbay.sinks import compaction
 from loadbay.sources.schemas import SCHEMAS
+from loadbay.streaming import matches
 from loadbay.streaming.job import StreamJob
-from loadbay.streaming.lanes import Lanes
 from loadbay.streaming.live import open_stream
 from loadbay.streaming.replay import replay
 from loadbay.streaming.watermarks import thin_copies
 from tests.awkward import MICROSECOND
-from tests.support import Stop, arrow_table, assert_job_result, assert_rows, write_tables
+from tests.support import (
+    Stop,
+    arrow_table,
+    assert_job_result,
+    assert_rows,
+    executed_plan,
+    rows_on_disk,
+    write_tables,
+)
 
 WRITING_FILES = {
     "landed_events": streaming.stream_land_events,
@@ -216,27 +228,96 @@ def test_orders_wait_a_day_for_their_payment_across_restarts(restarted):
         ],
     )
     assert_rows(job.written().select(columns), [(1, 10), (2, None)])
-    assert_rows(job.held_orders().select("change_id"), [(3,)])
-    held_messages = job.read_state("symmetricHashJoin", joinSide="right")
-    assert_rows(held_messages.select("value.message_id").distinct(), [(12,)])
+    assert_rows(job.waiting.read().select(columns), [(3, None), (None, 12)])
 
+    with pytest.raises(CheckFailed, match="dropped 1 rows"):
+        restarted("payment_matches", payment_messages=[message(13, at(1), order_id=2)])
+    assert_rows(job.late_rows["payment_messages"].read().select("message_id"), [(13,)])
+
+
+def test_an_order_paid_in_an_earlier_batch_does_not_expire_as_unpaid(restarted):
+    for hour in (0, 20, 50):
+        orders = [change(hour, hour, "I", arrived_at=at(hour))]
+        messages = [message(hour, at(hour), order_id=hour)]
+        job = restarted("payment_matches", order_changes=orders, payment_messages=messages)
+    assert_rows(job.result().select("change_id", "message_id"), [(0, 0), (20, 20), (50, 50)])
+
+
+def test_an_order_that_turns_busy_later_is_spread_over_tasks(cluster_like, tmp_path, monkeypatch):
+    job = open_stream(cluster_like, "payment_matches", str(tmp_path))
+    drop_files(job, order_changes=[change(number, number, "I") for number in range(50)])
+    job.catch_up()
+
+    def paired_and_watched(orders, messages, paired=matches.paired):
+        plans.append(executed_plan(paired(orders, messages)))
+        return paired(orders, messages)
+
+    plans = []
+    monkeypatch.setattr(matches, "paired", paired_and_watched)
+    drop_files(job, payment_messages=[message(n, at(1), order_id=7) for n in range(6000)])
+    job.catch_up()
+    assert any("skew=true" in plan for plan in plans)
+    assert job.result().count() == 6000 + 49
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_each_sighting_is_stored_once_at_any_size(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    job = open_stream(spark, "first_sent_payments", str(tmp_path), max_files_per_batch=1)
+    for number, payload in enumerate("aba"):
+        drop_files(job, payment_messages=[message(number, at(10 * number), payload=payload)])
+    job.catch_up()
+    assert_rows(job.recent.read().select("received_at"), [(at(0),), (at(10),), (at(20),)])
+    assert_rows(job.result().select("message_id"), [(0,), (1,)])
+
+
+def test_a_running_stream_quarantines_and_counts_rows_behind_its_watermark(spark, tmp_path, caplog):
+    job = open_stream(spark, "distinct_events", str(tmp_path), lateness=timedelta(hours=2))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, "100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        for rows in ([event(1, 5)], [event(2, 3.5), event(3, 2), event(4, 3)]):
+            drop_files(job, event_feed=rows)
+            query.processAllAvailable()
+        deadline = time.monotonic() + 60
+        while not job.rows_quarantined and time.monotonic() < deadline:
+            time.sleep(0.1)
+        counted_while_running = job.rows_quarantined
+        query.stop()
+    assert counted_while_running == 2 and "2 late rows" in caplog.text
+    assert_rows(job.result().select("event_id"), [(1,), (2,)])
+    assert_rows(job.late_rows["event_feed"].read().select("event_id"), [(3,), (4,)])
 
-def test_busy_orders_match_the_same_in_many_lanes(spark, awkward_dir, tmp_path):
-    job = open_stream(spark, "payment_matches", str(tmp_path))
-    job.set_lanes(
-        orders=Lanes([(order_id, 3) for order_id in range(60)]),
-        messages=Lanes([(order_id, 2 + order_id % 6) for order_id in (1, *range(30, 120))]),
-    )
-    assert_job_result(streaming.stream_match_payments, awkward_dir, replay(job, awkward_dir))
+
+def test_late_rows_are_found_after_a_stop_and_only_once(restarted):
+    job = restarted("hourly_totals", event_feed=[event(1, 9)])
+    drop_files(job, event_feed=[event(2, 1), event(3, 1, received=9)])
+    job.start().awaitTermination()
+    with pytest.raises(CheckFailed, match="dropped 1 rows"):
+        restarted("hourly_totals")
+    late = restarted("hourly_totals").late_rows["event_feed"]
+    assert_rows(late.read().select("event_id"), [(2,)])
+
+
+@pytest.mark.parametrize("name", ["enriched_purchases", "first_sent_payments", "payment_matches"])
+def test_streams_fold_the_folders_of_their_batches(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(compaction, "MAX_FOLDERS_PER_PARTITION", 2)
+    job = open_stream(spark, name, str(tmp_path), catalogue_dir=awkward_dir)
+    result = replay(job, awkward_dir, deliveries=6)
+    assert_job_result((WRITING_FILES | CHANGING_TABLES)[name], awkward_dir, result)
+    folders = {Path(file).parent for file in job.written().inputFiles()}
+    partitions = Counter(folder.name.partition("write=")[0] for folder in folders)
+    assert max(partitions.values()) <= 2
 
 
-def test_only_a_busy_key_is_dealt_out_over_the_lanes(spark):
-    rows = spark.range(300_000).withColumn("key", F.least("id", F.lit(200_000)))
-    copies_of_one_row = spark.range(50_000).select(F.lit(7), F.lit(7))
-    lanes = Lanes.measured(rows.union(copies_of_one_row), "key", "id")
-    used = rows.groupBy("key").agg(F.count_distinct(lanes.dealt("key", "id")).alias("lanes"))
-    assert lanes.busy == [(200_000, 3)]
-    assert_rows(used.where("lanes > 1"), lanes.busy)
+def test_a_backfill_starts_its_query_once_and_clears_its_inbox(spark, tmp_path, monkeypatch):
+    source_dir = write_tables(tmp_path, event_feed=[event(n, n) for n in range(12)])
+    job, starts = open_stream(spark, "landed_events", str(tmp_path)), []
+    monkeypatch.setattr(job, "start", lambda *a: starts.append(a) or StreamJob.start(job, *a))
+    assert replay(job, source_dir, deliveries=4).count() == 12
+    assert len(starts) == 1 and rows_on_disk(job.inbox_dir) <= 4
 
 
 def test_totals_are_right_after_each_batch_and_a_delete_is_remembered(restarted):
