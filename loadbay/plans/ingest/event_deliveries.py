@@ -1,11 +1,13 @@
 """Event deliveries, whose columns have been added, renamed and retyped over time."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.money import from_cents
+from loadbay.sinks.folders import Folder
 from loadbay.sinks.versioned import VersionedTable
 from loadbay.sources.layouts import Layout, read_delivery
 
@@ -39,11 +41,14 @@ def append_event_deliveries(
 ) -> DataFrame:
     """Append folders of any declared layout to one table in the newest, and return the table.
 
-    ``deliveries`` lists all folders so far, oldest first. The table remembers how many it holds,
-    so a later call appends only the rest. A folder in an undeclared layout stops the job.
+    The table is partitioned by a digest of each delivery's path, and so knows which it holds.
+    Only those are passed over. A folder in an undeclared layout stops the job.
     """
-    table = VersionedTable(spark, table_dir, f"{EVENT_LAYOUTS[-1].schema}, layout int")
-    for number, path in enumerate(deliveries, start=1):
-        if not table.has_reached(number):
-            table.append(read_delivery(spark, path, EVENT_LAYOUTS), mark=number)
-    return table.read()
+    schema = f"{EVENT_LAYOUTS[-1].schema}, layout int, delivery string"
+    table = VersionedTable(spark, table_dir, schema, "delivery")
+    for path in deliveries:
+        digest = hashlib.sha256(Folder(spark, path).full_path().encode()).hexdigest()
+        if digest not in table.partitions():
+            events = read_delivery(spark, path, EVENT_LAYOUTS)
+            table.append(events.withColumn("delivery", F.lit(digest)))
+    return table.read().drop("delivery")

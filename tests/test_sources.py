@@ -114,6 +114,14 @@ def test_deliveries_of_old_layouts_are_appended_once_in_the_newest(spark, stored
     assert earlier_files.items() <= data_files(table).items()
 
 
+def test_a_delivery_is_known_by_its_path_and_not_its_place_in_the_list(spark, stored, tmp_path):
+    layout = "event_id bigint, event_ts timestamp_ntz, user_id bigint, event_type string"
+    first, second = (stored(f"day-{n}", layout, [(n, NOON, 7, "view")]) for n in (1, 2))
+    for deliveries in ([first], [second], [f"file://{second}/", first]):
+        events = append_event_deliveries(spark, deliveries, str(tmp_path / "events"))
+    assert_rows(events.select("event_id"), [(1,), (2,)])
+
+
 def test_a_delivery_in_an_undeclared_layout_is_refused(spark, stored, tmp_path):
     retyped = "event_id bigint, event_ts timestamp_ntz, user_id string, event_type string"
     delivery = stored("delivery", retyped, [(1, NOON, "7", "view")])
