@@ -1,14 +1,13 @@
 WITH keys (business_key, is_whole, copies, variants) AS (
-    SELECT 'event_feed(event_id)', event_id IS NOT NULL, count(*),
-        count(DISTINCT (event_ts, received_at, customer_id, amount))
+    SELECT 'event_feed(event_id)', event_id IS NOT NULL, count(*), count(DISTINCT event_feed)
     FROM event_feed GROUP BY event_id
     UNION ALL
     SELECT 'order_changes(change_id)', change_id IS NOT NULL, count(*),
-        count(DISTINCT (order_id, op, arrived_at, status, total))
+        count(DISTINCT order_changes)
     FROM order_changes GROUP BY change_id
     UNION ALL
     SELECT 'order_lines(version_id)', version_id IS NOT NULL, count(*),
-        count(DISTINCT (order_id, line_no, arrived_at, amount))
+        count(DISTINCT order_lines)
     FROM order_lines GROUP BY version_id
     UNION ALL
     SELECT 'payment_messages(queue_name, queue_offset)',
@@ -18,11 +17,14 @@ WITH keys (business_key, is_whole, copies, variants) AS (
     UNION ALL
     SELECT 'customer_snapshots(snapshot_date, customer_id)',
         snapshot_date IS NOT NULL AND customer_id IS NOT NULL, count(*),
-        count(DISTINCT (name, email, segment))
+        count(DISTINCT (name, email, phone, postcode, country_code, segment, balance_text,
+            signup_text, opt_in_text))
     FROM customer_snapshots GROUP BY snapshot_date, customer_id
     UNION ALL
-    SELECT 'product_master(sku)', sku IS NOT NULL, count(*), count(DISTINCT (name, brand))
-    FROM product_master GROUP BY sku
+    SELECT 'product_master(sku)', sku IS NOT NULL, count(*),
+        count(DISTINCT (name, brand, category_id, list_price, replaced_by, package, description))
+    FROM (SELECT * REPLACE (nullif(upper(trim(sku, ' ')), '') AS sku) FROM product_master)
+    GROUP BY sku
     UNION ALL
     SELECT 'fx_rates(currency, rate_date)', currency IS NOT NULL AND rate_date IS NOT NULL,
         count(*), count(DISTINCT [rate])

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import month_of
+from loadbay.functions.dates import day_of, month_of
 from loadbay.functions.text import text_pattern
 from loadbay.sinks.workspace import materialise
 from loadbay.sources.tables import read_table
 
 PATTERNED_FIELDS = ["phone", "postcode", "balance_text", "signup_text", "opt_in_text"]
+# Products are grouped by the remainder of their id. A prime spreads ids that rise in even steps.
+PRODUCT_BUCKETS = 61
 
 _BASIS_POINTS = 10_000
 _WIDE_COUNT = "decimal(16,0)"
@@ -32,15 +34,18 @@ def measure_line_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how far each column of the line feed has shifted since the month before.
 
     ``shift_bp`` is the total variation distance in basis points: the share of rows that would have
-    to change for the two months to look alike. Numbers are compared by their power of two.
+    to change for the two months to look alike. Numbers are compared by their power of two, and so
+    are ship dates, as days after arrival. Products are compared in ``PRODUCT_BUCKETS`` groups.
     ``most_shifted`` is the value, or the bound nearer to 0 of the range, whose share moved most.
     """
     buckets = {
+        "product_id": F.pmod("product_id", F.lit(PRODUCT_BUCKETS)),
         "quantity": _power_of_two(F.col("quantity")),
         "amount": _power_of_two(F.col("amount")),
         "discount": F.col("discount"),
         "tax": F.col("tax"),
         "return_flag": F.col("return_flag"),
+        "ship_date": _power_of_two(F.datediff("ship_date", day_of("arrived_at"))),
     }
     counts = (
         read_table(spark, source_dir, "order_lines")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import code_key, empty_to_null
 from loadbay.operators.quality import foreign_key_counts, unique_key_counts
 from loadbay.operators.reshape import append_all
 from loadbay.sources.tables import read_table
@@ -17,15 +18,15 @@ FOREIGN_KEYS = (
     ("event_feed", "customer_id", "customer_snapshots"),
     ("product_master", "category_id", "product_categories"),
 )
-# Each business key as (table, its columns, the columns that it should determine).
+# Each business key as (table, its columns, the columns that differ with every delivery).
 UNIQUE_KEYS = (
-    ("event_feed", ["event_id"], ["event_ts", "received_at", "customer_id", "amount"]),
-    ("order_changes", ["change_id"], ["order_id", "op", "arrived_at", "status", "total"]),
-    ("order_lines", ["version_id"], ["order_id", "line_no", "arrived_at", "amount"]),
-    ("payment_messages", ["queue_name", "queue_offset"], ["order_id", "payload"]),
-    ("customer_snapshots", ["snapshot_date", "customer_id"], ["name", "email", "segment"]),
-    ("product_master", ["sku"], ["name", "brand"]),
-    ("fx_rates", ["currency", "rate_date"], ["rate"]),
+    ("event_feed", ["event_id"], []),
+    ("order_changes", ["change_id"], []),
+    ("order_lines", ["version_id"], []),
+    ("payment_messages", ["queue_name", "queue_offset"], ["message_id", "received_at"]),
+    ("customer_snapshots", ["snapshot_date", "customer_id"], ["row_id"]),
+    ("product_master", ["sku"], ["product_id"]),
+    ("fx_rates", ["currency", "rate_date"], ["rate_id"]),
 )
 
 
@@ -42,10 +43,16 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the business keys that repeat, telling harmless copies from rows that disagree."""
-    return append_all(
-        unique_key_counts(read_table(spark, source_dir, table), key, content).select(
-            F.lit(f"{table}({', '.join(key)})").alias("business_key"), "*"
-        )
-        for table, key, content in UNIQUE_KEYS
-    )
+    """Count the business keys that repeat, telling harmless copies from rows that disagree.
+
+    Rows disagree if they differ in anything but the ids and times of their delivery. Skus are
+    compared without regard to case and outer spaces.
+    """
+    counts = []
+    for table, key, per_delivery in UNIQUE_KEYS:
+        rows = read_table(spark, source_dir, table).drop(*per_delivery)
+        if "sku" in key:
+            rows = rows.withColumn("sku", empty_to_null(code_key("sku")))
+        name = F.lit(f"{table}({', '.join(key)})").alias("business_key")
+        counts.append(unique_key_counts(rows, key, rows.drop(*key).columns).select(name, "*"))
+    return append_all(counts)

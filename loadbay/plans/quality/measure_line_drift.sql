@@ -1,15 +1,20 @@
 WITH whole AS (
-    SELECT *, quantity::BIGINT AS units, trunc(amount)::BIGINT AS euros FROM order_lines
+    SELECT *, quantity::BIGINT AS units, trunc(amount)::BIGINT AS euros,
+        ship_date - arrived_at::DATE AS lead_days
+    FROM order_lines
 ), bucketed AS (
     SELECT date_trunc('month', arrived_at)::DATE AS arrival_month,
         (sign(units) * 2 ** floor(log2(abs(units) + 0.5)))::BIGINT::VARCHAR AS quantity,
         (sign(euros) * 2 ** floor(log2(abs(euros) + 0.5)))::BIGINT::VARCHAR AS amount,
-        discount::VARCHAR AS discount, tax::VARCHAR AS tax, return_flag
+        discount::VARCHAR AS discount, tax::VARCHAR AS tax, return_flag,
+        ((product_id % 61 + 61) % 61)::VARCHAR AS product_id,
+        (sign(lead_days) * 2 ** floor(log2(abs(lead_days) + 0.5)))::BIGINT::VARCHAR AS ship_date
     FROM whole
 ), counts AS (
     SELECT column_name, arrival_month, bucket, count(*) AS n
     FROM bucketed
-    UNPIVOT INCLUDE NULLS (bucket FOR column_name IN (quantity, amount, discount, tax, return_flag))
+    UNPIVOT INCLUDE NULLS (bucket FOR column_name IN (
+        product_id, quantity, amount, discount, tax, return_flag, ship_date))
     GROUP BY ALL
 ), paired AS (
     SELECT column_name, arrival_month, bucket, sum(now) AS n, sum(earlier) AS m,
