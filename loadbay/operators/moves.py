@@ -20,8 +20,14 @@ def state_moves(
         latest_per_key(changes, [key, period], [version])
         .withColumn("_highest", F.max(version).over(in_time))
         .where(F.col(version) == F.col("_highest"))
-        .select(period, state.alias("entered"), F.lag(state).over(in_time).alias("left"))
     )
+    return moves_between(in_force, key, period, state)
+
+
+def moves_between(states: DataFrame, key: str, period: str, state: Column) -> DataFrame:
+    """The same for rows that already are a key's state at the end of a ``period``."""
+    before = F.lag(state).over(Window.partitionBy(key).orderBy(period))
+    steps = states.select(period, state.alias("entered"), before.alias("left"))
     signed_states = F.create_map(F.lit(1), "entered", F.lit(-1), "left")
-    moves = in_force.select(period, F.explode(signed_states).alias("sign", "state"))
+    moves = steps.select(period, F.explode(signed_states).alias("sign", "state"))
     return moves.where(F.isnotnull("state"))

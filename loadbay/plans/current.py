@@ -51,7 +51,12 @@ def customers_per_snapshot(customer_snapshots: DataFrame) -> DataFrame:
 
 
 def distinct_payments(messages: DataFrame) -> DataFrame:
-    """Each ``payment_ref`` by its last readable message. A refund's ``amount`` is negated."""
+    """Each ``payment_ref`` by its last readable message."""
+    return latest_per_key(readable_payments(messages), ["payment_ref"], ["message_id"])
+
+
+def readable_payments(messages: DataFrame) -> DataFrame:
+    """The messages with an order, a ``payment_ref`` and an ``amount``, negated for a refund."""
     kind = F.col("kind")
     sign = F.when(kind == "capture", 1).when(kind == "refund", -1).cast("tinyint")
     payments = (
@@ -59,5 +64,4 @@ def distinct_payments(messages: DataFrame) -> DataFrame:
         .withColumn("amount", from_cents(F.col("cents")) * sign)
         .select("message_id", "order_id", "received_at", "payment_ref", "amount")
     )
-    readable = payments.where((F.col("payment_ref") != "") & F.isnotnull("amount"))
-    return latest_per_key(readable, ["payment_ref"], ["message_id"])
+    return payments.where((F.col("payment_ref") != "") & F.isnotnull("amount"))

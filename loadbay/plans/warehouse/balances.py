@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.dates import month_of
 from loadbay.functions.money import MONEY_TOTAL, or_zero, total_of
-from loadbay.plans.current import amount_due, distinct_payments, live_orders
+from loadbay.operators.moves import moves_between, state_moves
+from loadbay.operators.reshape import append_all
+from loadbay.plans.current import DELETE, amount_due, readable_payments
 from loadbay.sinks.workspace import materialise
 from loadbay.sources.tables import read_table
 
@@ -15,12 +17,14 @@ _MONTHLY_SUM = "decimal(32,2)"
 def monthly_customer_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each customer a row for every month since their first booking, with the balance.
 
-    An order is booked in the month of its date, but no later than that of its arrival. A payment
-    is booked when it is received. Quiet months carry the balance on, up to the last booked month.
+    Everything is booked in the month in which it arrives, so later input never alters a closed
+    month: a cancellation, delete or correction is booked as the difference that it makes. Payments
+    stand under their order's last known customer, or wait for its first. Quiet months carry the
+    balance on, up to the last booked month.
     """
-    orders = live_orders(read_table(spark, source_dir, "order_changes"))
-    payments = distinct_payments(read_table(spark, source_dir, "payment_messages"))
-    booked = materialise(_bookings(orders.where(F.isnotnull("customer_id")), payments), "bookings")
+    changes = read_table(spark, source_dir, "order_changes")
+    payments = readable_payments(read_table(spark, source_dir, "payment_messages"))
+    booked = materialise(_bookings(_order_accounts(changes, payments)), "bookings")
     # A customer has one row per month here, so the window is bounded by the calendar.
     in_time = Window.partitionBy("customer_id").orderBy("booked_in")
     last_month = booked.select(F.max("booked_in")).scalar()
@@ -41,26 +45,39 @@ def monthly_customer_balances(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def _bookings(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """What each customer ``ordered`` and ``paid`` in each month in which they did either."""
-    nothing = F.lit(None)
-    order_month = F.least(month_of("order_date"), month_of("arrived_at"))
-    charge = F.array(_booking(order_month, amount_due(), nothing))
-    # An order has one receipt per month here, so its list is bounded by the calendar.
-    receipts = (
-        payments.groupBy("order_id", month_of("received_at").alias("month"))
-        .agg(_booking(month_of("received_at"), nothing, F.sum("amount")).alias("receipt"))
-        .groupBy("order_id")
-        .agg(F.collect_list("receipt").alias("receipts"))
+def _order_accounts(changes: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order's customer, amount ``ordered`` and amount ``paid`` after each month with news."""
+    due = F.when(F.col("op") != DELETE, amount_due()).alias("due")
+    owner = F.when(F.isnotnull("customer_id"), F.struct("change_id", "customer_id"))
+    from_changes = changes.select(
+        "order_id",
+        month_of("arrived_at").alias("booked_in"),
+        F.struct("change_id", due).alias("charge"),
+        owner.alias("owner"),
     )
-    each_booking = F.inline(F.concat(charge, F.coalesce("receipts", F.array())))
-    return (
-        orders.join(receipts, "order_id", "left")
-        .select("customer_id", each_booking)
-        .groupBy("customer_id", "booked_in")
-        .agg(*[total_of(name, _MONTHLY_SUM).alias(name) for name in ("ordered", "paid")])
+    dated = payments.withColumn("booked_in", month_of("received_at"))
+    payment = F.struct("order_id", "amount")
+    from_payments = state_moves(dated, "payment_ref", "message_id", "booked_in", payment).select(
+        "state.order_id", "booked_in", _signed("amount").alias("paid")
+    )
+    news = append_all([from_changes, from_payments]).groupBy("order_id", "booked_in")
+    # An order has one row per month here, so the window is bounded by the calendar.
+    so_far = Window.partitionBy("order_id").orderBy("booked_in")
+    return news.agg(
+        F.max(F.max("owner")).over(so_far)["customer_id"].alias("customer_id"),
+        F.max(F.max("charge")).over(so_far)["due"].alias("ordered"),
+        F.sum(F.sum("paid")).over(so_far).cast(_MONTHLY_SUM).alias("paid"),
+    )
+
+
+def _bookings(accounts: DataFrame) -> DataFrame:
+    """By how much each customer's amounts ``ordered`` and ``paid`` moved in each month."""
+    account = F.when(F.isnotnull("customer_id"), F.struct("customer_id", "ordered", "paid"))
+    moves = moves_between(accounts, "order_id", "booked_in", account)
+    return moves.groupBy("state.customer_id", "booked_in").agg(
+        *[total_of(_signed(name), _MONTHLY_SUM).alias(name) for name in ("ordered", "paid")]
     )
 
 
-def _booking(month: Column, ordered: Column, paid: Column) -> Column:
-    return F.struct(month.alias("booked_in"), ordered.alias("ordered"), paid.alias("paid"))
+def _signed(amount: str) -> Column:
+    return F.col("state")[amount] * F.col("sign").cast("tinyint")
