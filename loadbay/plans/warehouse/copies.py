@@ -4,6 +4,7 @@ Both jobs write into the folder ``copy``, which can serve as the source of other
 """
 
 import secrets
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,30 +50,39 @@ def sample_whole_orders(
 
 
 def mask_customer_extracts(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, min_customers: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    min_customers: int = 5,
+    key_file: str | None = None,
 ) -> DataFrame:
     """Copy the customer extracts with pseudonyms for names, emails and phones.
 
     Values that match still match, so accounts link up as before. Postcodes with fewer than
     ``min_customers`` are withheld. Ids and other fields stay, so the copy is not anonymous.
     Returns for each extract how many values of each masked field the copy holds.
+
+    Copies made with the same secret ``key_file`` can be linked. Without one, a new key is drawn.
     """
     target_dir = target_dir or new_folder(spark, "masked-customers")
     snapshots = read_table(spark, source_dir, "customer_snapshots")
-    masked = mask_contacts(snapshots, secrets.token_hex(32), min_customers)
+    key = Path(key_file).read_bytes() if key_file else secrets.token_bytes(32)
+    masked = mask_contacts(snapshots, key, min_customers)
     stored = load_full(masked, f"{target_dir}/copy/customer_snapshots.parquet")
     filled = [F.count(field).alias(f"{field}_count") for field in _MASKED_FIELDS]
     return stored.groupBy("snapshot_date").agg(F.count("*").alias("row_count"), *filled)
 
 
-def mask_contacts(snapshots: DataFrame, salt: str, min_customers: int) -> DataFrame:
-    """Replace usable contacts by salted digests, and unusable ones and rare postcodes by null.
+def mask_contacts(snapshots: DataFrame, key: bytes, min_customers: int) -> DataFrame:
+    """Replace usable contacts by keyed digests, and unusable ones and rare postcodes by null.
 
-    Whoever knows the salt can test guesses. It shows in query plans, and so in Spark's event log.
+    Whoever knows the key can test guesses. It travels as data, since a literal would show in query
+    plans and so in Spark's event log.
     """
+    secret = snapshots.sparkSession.createDataFrame([(key.hex(),)], "secret string").scalar()
 
     def digest(value: Column, length: int) -> Column:
-        return F.substring(F.sha2(F.concat(F.lit(salt), value), 256), 1, length)
+        return F.substring(F.sha2(F.concat("_key", value), 256), 1, length)
 
     postcodes = snapshots.groupBy("postcode").agg(F.count_distinct("customer_id").alias("holders"))
     masks = {
@@ -81,4 +91,5 @@ def mask_contacts(snapshots: DataFrame, salt: str, min_customers: int) -> DataFr
         "phone": F.lpad(F.conv(digest(standard_phone("phone"), 16), 16, 10), 20, "0"),
         "postcode": F.when(F.col("holders") >= min_customers, F.col("postcode")),
     }
-    return lookup(snapshots, postcodes, ["postcode"]).withColumns(masks).drop("holders")
+    keyed = lookup(snapshots, postcodes, ["postcode"]).withColumn("_key", secret)
+    return keyed.withColumns(masks).drop("holders", "_key")

@@ -12,6 +12,7 @@ from loadbay.errors import CheckFailed
 from loadbay.plans import warehouse
 from loadbay.plans.customers import link_customer_identities
 from loadbay.plans.quality import orphan_order_lines
+from loadbay.plans.warehouse.copies import mask_contacts
 from loadbay.plans.warehouse.nightly import NightlyLoad, mart_table
 from loadbay.sinks.journal import RunJournal
 from loadbay.sources.tables import read_table
@@ -143,3 +144,18 @@ def test_masked_customers_hide_their_contacts_and_link_as_before(spark, awkward_
         assert masked.select(field).intersect(original.select(field)).dropna().isEmpty()
     identities = link_customer_identities(spark, copy_dir)
     assert_job_result(link_customer_identities, awkward_dir, identities)
+
+
+def test_copies_with_one_key_can_be_linked_and_no_plan_shows_it(spark, awkward_dir, tmp_path):
+    # The key is made up for this test.
+    key_file, key = tmp_path / "key", b"not a real key"
+    key_file.write_bytes(key)
+
+    def emails(name, **options):
+        warehouse.mask_customer_extracts(spark, awkward_dir, str(tmp_path / name), **options)
+        copy = read_table(spark, str(tmp_path / name / "copy"), "customer_snapshots")
+        return rows_of(copy.select("email"))
+
+    assert emails("a", key_file=str(key_file)) == emails("b", key_file=str(key_file)) != emails("c")
+    masked = mask_contacts(read_table(spark, awkward_dir, "customer_snapshots"), key, 1)
+    assert key.hex() not in executed_plan(masked).lower()
