@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
-from loadbay.sinks.workspace import materialise_counting
+from loadbay.sinks.workspace import materialise, materialise_counting
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of non-null ids. The label is the id of some node in the component.
     """
     graph, edge_count = _store(edges.toDF("one", "other"))
-    contractions = [_leaders(graph, seed=0)]
+    if not edge_count:
+        return graph.toDF("node", "component")
+    contractions = []
     while edge_count:
+        contractions.append(materialise(_leaders(graph, seed=len(contractions)), "leaders"))
         graph, edge_count = _store(_contract(graph, contractions[-1]))
-        if edge_count:
-            contractions.append(_leaders(graph, seed=len(contractions)))
 
     labels = contractions.pop().toDF("node", "component")
     for leaders in reversed(contractions):
