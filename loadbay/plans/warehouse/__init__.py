@@ -2,6 +2,7 @@
 
 from loadbay.plans.warehouse.balances import monthly_customer_balances
 from loadbay.plans.warehouse.copies import mask_customer_extracts, sample_whole_orders
+from loadbay.plans.warehouse.customer_mart import build_customer_mart
 from loadbay.plans.warehouse.dimensions import (
     build_date_dimension,
     infer_missing_customers,
@@ -9,7 +10,8 @@ from loadbay.plans.warehouse.dimensions import (
 )
 from loadbay.plans.warehouse.exports import export_nested_orders, export_order_csv
 from loadbay.plans.warehouse.nightly import nightly_warehouse_load
-from loadbay.plans.warehouse.sales_fact import build_sales_fact, refresh_sales_fact
+from loadbay.plans.warehouse.sales_fact import build_sales_fact
+from loadbay.plans.warehouse.sales_refresh import refresh_sales_fact
 
 JOBS = (
     monthly_customer_balances,
@@ -23,4 +25,5 @@ JOBS = (
     nightly_warehouse_load,
     build_sales_fact,
     refresh_sales_fact,
+    build_customer_mart,
 )
