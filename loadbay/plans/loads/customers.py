@@ -1,5 +1,6 @@
 """The stored customer dimension, with latest values only (type 1) and with history (type 2)."""
 
+import itertools
 from collections.abc import Sequence
 from datetime import date
 
@@ -10,9 +11,9 @@ from loadbay.functions.money import or_zero
 from loadbay.operators.reshape import append_all
 from loadbay.operators.snapshots import merge_periods, with_next_snapshot
 from loadbay.plans.current import customers_per_snapshot
-from loadbay.sinks.versioned import VersionedTable
+from loadbay.sinks.versioned import VersionedTable, partitions_in
 from loadbay.sinks.workspace import new_folder
-from loadbay.sources.increments import batches_since
+from loadbay.sources.increments import batches_since, extract_between
 from loadbay.sources.tables import read_table
 
 OVERWRITTEN = ("name", "email", "country_code", "segment")
@@ -124,26 +125,62 @@ def restate_customer_history(
     others = snapshots.where(F.col("snapshot_date") != extract_date)
     for extracts, mark in batches_since(others, "snapshot_date", table.mark):
         extend_history(table, extracts, mark)
-    splice_extract(table, snapshots, extract_date)
+    if str(extract_date) in _extract_dates(snapshots):
+        history = spliced(table.read(), snapshots, [str(extract_date)])
+        table.overwrite(history, mark=max(table.mark or "", str(extract_date)))
     return table.read()
 
 
-def splice_extract(table: VersionedTable, snapshots: DataFrame, day: date) -> None:
-    """Cut the time from ``day`` to the next extract out of the history, and fill it in anew."""
-    extract = snapshots.where(F.col("snapshot_date") == day)
-    if extract.isEmpty():
-        return
-    next_day = snapshots.where(F.col("snapshot_date") > day).agg(F.min("snapshot_date")).first()[0]
-    start, end = F.lit(day), F.lit(next_day).cast("date")
-    stored = table.read()
+def apply_late_extracts(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    cuts: Sequence[date] = (date(2024, 6, 1),),
+) -> DataFrame:
+    """Keep the customer history true to the latest extract of each date, as late ones arrive.
+
+    An extract in ``customer_late_extracts`` replaces the monthly one of its date and any that
+    arrived before it. Only the stretches of the dates that have news are worked out anew.
+    """
+    path = f"{target_dir or new_folder(spark, 'customer-history')}/corrected_customer_history"
+    table = VersionedTable(spark, path, _HISTORY)
+    monthly = read_table(spark, source_dir, "customer_snapshots")
+    late = read_table(spark, source_dir, "customer_late_extracts")
+    # An edition is a date with an arrival time. Monthly extracts have none, and so come first.
+    day, edition = F.col("snapshot_date"), F.concat_ws(" ", "snapshot_date", "arrived_at")
+    for cut in (*sorted(cuts), None):
+        seen = [
+            extract_between(monthly, "snapshot_date", None, cut),
+            extract_between(late, "arrived_at", None, cut),
+        ]
+        latest = append_all(seen).groupBy(day.cast("string")).agg(F.max(edition)).collect()
+        applied = table.mark or {}
+        if news := {of: newest for of, newest in latest if newest > applied.get(of, "")}:
+            editions = applied | news
+            in_force = append_all([monthly, late]).where(edition.isin(*editions.values()))
+            table.overwrite(spliced(table.read(), in_force, list(news)), mark=editions)
+    return table.read()
+
+
+def spliced(history: DataFrame, snapshots: DataFrame, days: Sequence[str]) -> DataFrame:
+    """The history with the time from each of ``days`` to the next extract filled in anew."""
+    stretches = list(itertools.pairwise([*_extract_dates(snapshots), None]))
+    kept = F.lit([list(stretch) for stretch in stretches if stretch[0] not in days])
+    start, end = F.col("stretch")[0], F.col("stretch")[1]
+    unchanged = history.withColumn("stretch", F.explode(kept.cast("array<array<date>>")))
+    extracts = snapshots.where(F.col("snapshot_date").isin(*map(date.fromisoformat, days)))
+    restated = with_next_snapshot(customers_per_snapshot(extracts), snapshots, "snapshot_date")
     pieces = [
-        stored.withColumn("valid_to", F.least("valid_to", start)),
-        customers_per_snapshot(extract).withColumns({"valid_from": start, "valid_to": end}),
+        unchanged.withColumns(
+            {"valid_from": F.greatest("valid_from", start), "valid_to": F.least("valid_to", end)}
+        ),
+        restated.withColumnsRenamed({"snapshot_date": "valid_from", "next_snapshot": "valid_to"}),
     ]
-    if next_day:
-        pieces.append(stored.withColumn("valid_from", F.greatest("valid_from", end)))
     is_open = F.isnull("valid_to")
     periods = append_all(piece.select(*_PERIOD) for piece in pieces)
     lasting = periods.where(is_open | (F.col("valid_from") < F.col("valid_to")))
-    versions = merge_periods(lasting, "customer_id", TRACKED).withColumn("is_current", is_open)
-    table.overwrite(versions, mark=max(table.mark or "", str(day)))
+    return merge_periods(lasting, "customer_id", TRACKED).withColumn("is_current", is_open)
+
+
+def _extract_dates(snapshots: DataFrame) -> list[str]:
+    return sorted(partitions_in(snapshots, "snapshot_date"))

@@ -58,6 +58,8 @@ SCHEMAS = {
         props string
     """,
 }
+# Rows with the same date and arrival are one full extract, which replaces any earlier of its date.
+SCHEMAS["customer_late_extracts"] = f"{SCHEMAS['customer_snapshots']}, arrived_at timestamp_ntz"
 
 # The column that tells when a row of each feed reached the landing folder.
 ARRIVAL_COLUMNS = {

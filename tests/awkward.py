@@ -147,6 +147,10 @@ def awkward_tables(seed: int) -> dict[str, list]:
             for n in range(20)
         ],
         **_order_star(draw),
+        "customer_late_extracts": [
+            (n, draw.choice(DAYS[2:8]), *_customer(draw, n)[2:], draw.choice(ANCHORS[1:6:2]))
+            for n in range(300)
+        ],
     }
 
 

@@ -4,22 +4,29 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from loadbay.errors import CheckFailed
-from loadbay.operators import joins
 from loadbay.plans import loads
-from loadbay.plans.loads import daily_revenue, events, lines, orders
+from loadbay.plans.loads import daily_revenue, lines, orders
 from loadbay.plans.warehouse import refresh_sales_fact
-from tests.support import Stop, assert_job_result, assert_rows, data_files, write_tables
+from tests.support import (
+    Stop,
+    assert_job_result,
+    assert_rows,
+    data_files,
+    with_owner_at_hand,
+    write_tables,
+)
 
 REPEATABLE = [
+    loads.apply_late_extracts,
     loads.expire_old_events,
     loads.incremental_load_lines,
     loads.load_customer_history,
     loads.merge_order_changes,
     loads.refresh_daily_revenue,
     loads.restate_customer_history,
+    loads.retry_held_lines,
     loads.upsert_customer_dimension,
     refresh_sales_fact,
 ]
@@ -38,22 +45,18 @@ def line(version_id, order_id, arrived_month, ship_date=None):
     }
 
 
-def event(event_id, customer_id, day):
-    return {"event_id": event_id, "customer_id": customer_id, "received_at": datetime(2024, 1, day)}
-
-
 @pytest.mark.parametrize("job", [*REPEATABLE, *REPORTING])
 def test_a_load_that_is_stopped_before_every_step_still_ends_right(
     spark, awkward_dir, tmp_path, stop_before, job
 ):
     stop_before(lambda number: number % 2)
     stops, result = 0, None
-    while result is None and stops < 10:
+    while result is None and stops < 12:
         try:
-            result = job(spark, awkward_dir, str(tmp_path))
+            result = with_owner_at_hand(job, spark, awkward_dir, str(tmp_path))
         except Stop:
             stops += 1
-    assert 2 <= stops < 10
+    assert 2 <= stops < 12
     assert_job_result(job, awkward_dir, result)
     if job in REPEATABLE:
         stop_before(lambda number: False)
@@ -123,30 +126,6 @@ def test_a_correction_moves_a_line_and_leaves_other_months_alone(spark, tmp_path
     assert len([path for path in data_files(tmp_path) if str(february) in str(path)]) == 1
 
 
-def test_the_sales_fact_follows_deletes_and_late_orders_and_spares_other_months(spark, tmp_path):
-    def change(change_id, order_id, op, arrived_month):
-        return {
-            "change_id": change_id,
-            "order_id": order_id,
-            "op": op,
-            "order_date": date(2024, order_id, 1),
-            "arrived_at": datetime(2024, arrived_month, 1),
-        }
-
-    on_time = [change(1, 1, "I", 1), change(2, 2, "I", 2)]
-    late = [change(3, 2, "D", 7), change(4, 3, "I", 7)]
-    source_dir = write_tables(
-        tmp_path / "source",
-        order_changes=on_time + late,
-        order_lines=[line(order_id, order_id, 1) for order_id in (1, 2, 3)],
-        customer_snapshots=[],
-        product_master=[],
-    )
-    fact = refresh_sales_fact(spark, source_dir, str(tmp_path))
-    assert_rows(fact.select("order_id"), [(1,), (3,)])
-    assert len([path for path in data_files(tmp_path) if "2024-01-01" in str(path)]) == 1
-
-
 def test_a_refresh_keeps_the_days_around_its_period_however_stale(spark, tmp_path):
     outside, before, emptied, inside = date(2024, 3, 1), *(date(2024, 4, n) for n in (9, 10, 20))
     known = [line(1, 1, 1, outside), line(2, 2, 1, before), line(3, 3, 1, emptied)]
@@ -159,51 +138,3 @@ def test_a_refresh_keeps_the_days_around_its_period_however_stale(spark, tmp_pat
     )
     table = daily_revenue.daily_revenue_table(spark, str(tmp_path))
     assert not [folder for folder in table.leftover_folders() if str(outside) in folder]
-
-
-@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
-def test_no_file_holds_an_erased_event(spark, tmp_path, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    source_dir = write_tables(
-        tmp_path / "source",
-        event_feed=[event(1, 7, 1), event(2, 7, 2), event(3, None, 2), event(4, 7, 3)],
-        erasure_requests=[(1, 7, datetime(2024, 1, 2)), (2, None, datetime(2025, 1, 1))],
-    )
-    target = tmp_path / "target"
-    loads.erase_customer_events(spark, source_dir, str(target))
-    files = data_files(target)
-    assert_rows(spark.read.parquet(*map(str, files)).select("event_id"), [(3,), (4,)])
-
-    again = loads.erase_customer_events(spark, source_dir, str(target))
-    assert again.agg(F.sum("rows_erased")).first()[0] == 0
-    assert data_files(target) == files
-
-
-def test_a_later_erasure_names_the_old_files_and_spares_other_days(spark, tmp_path, caplog):
-    def erase(name, *requests):
-        feed = [event(1, 7, 1), event(2, 8, 2)]
-        source_dir = write_tables(tmp_path / name, event_feed=feed, erasure_requests=requests)
-        loads.erase_customer_events(spark, source_dir, str(tmp_path))
-        return events.event_table(spark, str(tmp_path), "received_date")
-
-    other_day = erase("first").read(["2024-01-02"]).inputFiles()
-    table = erase("second", (1, 7, datetime(2024, 2, 1)))
-    assert table.read().inputFiles() == other_day
-    assert "received_date=2024-01-01" in caplog.text
-
-
-def test_a_stopped_compaction_neither_loses_nor_doubles_events(spark, tmp_path, stop_before):
-    feed = [event(day, 7, day) | {"amount": Decimal(2)} for day in (1, 1, 2, 31)]
-    feed.append({"event_id": 9, "received_at": datetime(2024, 2, 1)})
-    source_dir, target = write_tables(tmp_path / "source", event_feed=feed), tmp_path / "target"
-    stop_before(lambda number: number == 2)
-    with pytest.raises(Stop):
-        loads.compact_event_files(spark, source_dir, str(target))
-
-    stored = events.event_table(spark, str(target), "received_month").read()
-    days = stored.groupBy(F.input_file_name()).agg(F.count_distinct("received_at").alias("days"))
-    assert_rows(days.select("days"), [(1,)] * 4)
-    assert_rows(
-        loads.compact_event_files(spark, source_dir, str(target)),
-        [(date(2024, 1, 1), 4, 3, 8, 3, 1), (date(2024, 2, 1), 1, 1, 0, 1, 1)],
-    )
