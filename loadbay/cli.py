@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
+import itertools
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType
 from typing import Any, get_args, get_origin
@@ -13,23 +14,32 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import CheckFailed, JobError
-from loadbay.jobs import AREAS, JOBS, Job
+from loadbay.jobs import AREAS, Job
 from loadbay.plans.ingest.event_deliveries import append_event_deliveries
 from loadbay.plans.ingest.order_files import load_order_files
+from loadbay.plans.ingest.order_inbox import load_order_inbox
 from loadbay.plans.ingest.payment_files import load_payment_files
 from loadbay.session import build_session
 from loadbay.sinks.workspace import materialise, scratch_space
 from loadbay.streaming.live import STREAMS, follow
 
 # Jobs that take delivered files instead of the landing folder.
-FILE_JOBS = (load_order_files, load_payment_files, append_event_deliveries)
-
-
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, in a new session unless one is given."""
-    options = vars(_parser().parse_args(arguments))
+FILE_JOBS = (load_order_files, load_order_inbox, load_payment_files, append_event_deliveries)
+JOB_GROUPS = {
+    **{area.__doc__: area.JOBS for area in AREAS},
+    "Jobs that read files as they are delivered.": (*FILE_JOBS, follow),
+}
+
+
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    groups: Mapping[str, Sequence[Job]] = JOB_GROUPS,
+) -> None:
+    """Run one of the jobs in ``groups``, in a new session unless one is given."""
+    options = vars(_parser(groups).parse_args(arguments))
     if options.pop("command") == "list":
-        print(_job_list())
+        print(_job_list(groups))
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     job = options.pop("job")
@@ -54,7 +64,7 @@ def _hand_over(result: DataFrame, output_dir: str | None, show: int, fail_if: st
         raise CheckFailed(f"{count} rows have {fail_if}")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(groups: Mapping[str, Sequence[Job]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="loadbay",
         description="ETL jobs for an order warehouse.",
@@ -62,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="list | JOB")
     commands.add_parser("list", description="List the jobs.")
-    for job in (*JOBS.values(), *FILE_JOBS, follow):
+    for job in itertools.chain(*groups.values()):
         command = commands.add_parser(
             job.__name__,
             description=inspect.getdoc(job).replace("``", ""),
@@ -112,10 +122,8 @@ def _reader(annotation: Any) -> Callable[[str], Any]:
     return read
 
 
-def _job_list() -> str:
-    groups = [(area.__doc__, area.JOBS) for area in AREAS]
-    groups.append(("Jobs that read files as they are delivered.", (*FILE_JOBS, follow)))
-    return "\n\n".join("\n".join([title, *map(_summary, jobs)]) for title, jobs in groups)
+def _job_list(groups: Mapping[str, Sequence[Job]]) -> str:
+    return "\n\n".join("\n".join([title, *map(_summary, jobs)]) for title, jobs in groups.items())
 
 
 def _summary(job: Job) -> str:

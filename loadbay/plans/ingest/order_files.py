@@ -53,11 +53,11 @@ def audit_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
     ``verdict`` is ``copy`` if a file with a smaller name has the same lines in the same order,
     else ``no_trailer``, ``count_mismatch`` or ``ok`` by the count in the file's last trailer.
     """
-    return audit_files(read_table(spark, source_dir, "order_export"))
+    return audit_files(read_table(spark, source_dir, "order_export")).drop("fingerprint")
 
 
 def audit_files(export: DataFrame) -> DataFrame:
-    """Audit the files whose lines ``export`` holds. Only digests of the lines are shuffled."""
+    """Audit and ``fingerprint`` the files whose lines ``export`` holds, shuffling only digests."""
     line = F.col("raw_line")
     stated = parse_id(F.substr(line, F.lit(len(TRAILER_PREFIX) + 1)))
     lines = export.select(
@@ -84,7 +84,8 @@ def audit_files(export: DataFrame) -> DataFrame:
     return (
         lookup(files, originals, ["fingerprint"])
         .withColumn("copy_of", F.nullif("original.file_name", "file_name"))
-        .select("file_name", "record_count", "declared_count", "copy_of", verdict.alias("verdict"))
+        .withColumn("verdict", verdict)
+        .drop("original")
     )
 
 

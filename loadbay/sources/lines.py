@@ -36,11 +36,20 @@ def read_delimited(
     spark: SparkSession, path: str, fields: Sequence[CsvField], skipped_prefixes: Sequence[str] = ()
 ) -> DataFrame:
     """Read one comma-separated record per line; other field counts are rejected as ``shape``."""
+    return typed_records(spark.read.text(path), fields, skipped_prefixes)
+
+
+def typed_records(
+    lines: DataFrame,
+    fields: Sequence[CsvField],
+    skipped_prefixes: Sequence[str] = (),
+    kept: Sequence[str] = (),
+) -> DataFrame:
+    """The same for lines that have been read into ``value``; the ``kept`` columns come along."""
     line = F.col("value")
     texts = {field.name: F.col(f"_{field.name}") for field in fields}
     typed = (
-        spark.read.text(path)
-        .where(is_record(line, skipped_prefixes))
+        lines.where(is_record(line, skipped_prefixes))
         .withColumn("_cells", _csv_cells(line))
         .withColumns({f"_{name}": _unquote(F.get("_cells", i)) for i, name in enumerate(texts)})
         .withColumns({field.name: field.parse(texts[field.name]) for field in fields})
@@ -50,7 +59,7 @@ def read_delimited(
         if field.reason:
             is_due = texts[field.name].isNotNull() if field.may_be_empty else F.lit(True)
             faults.append((field.reason, is_due & F.col(field.name).isNull()))
-    return _mark_rejects(typed, list(texts), faults)
+    return _mark_rejects(typed, list(texts), faults, kept)
 
 
 def read_json_lines(spark: SparkSession, path: str, fields: Sequence[JsonField]) -> DataFrame:
@@ -85,11 +94,15 @@ def _unquote(cell: Column) -> Column:
 
 
 def _mark_rejects(
-    typed: DataFrame, names: Sequence[str], faults: Sequence[tuple[str, Column]]
+    typed: DataFrame,
+    names: Sequence[str],
+    faults: Sequence[tuple[str, Column]],
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     first_reason = F.coalesce(*[F.when(applies, reason) for reason, applies in faults])
     is_good = F.col("reject_reason").isNull()
     return typed.withColumn("reject_reason", first_reason).select(
+        *kept,
         *[F.when(is_good, F.col(name)).alias(name) for name in names],
         "reject_reason",
         F.when(~is_good, F.col("value")).alias("rejected_line"),
