@@ -11,8 +11,8 @@ from loadbay.llm.extraction.articles import with_main_text
 from loadbay.llm.extraction.templates import deduce_templates
 from loadbay.llm.language.identify import fit_language_model, with_language
 from loadbay.llm.mixing import cyclic_weights, mix_to_weights
-from loadbay.llm.neighbours import nearest_neighbours
-from loadbay.llm.packing.best_fit import place_pieces
+from loadbay.llm.neighbours.search import nearest_neighbours
+from loadbay.llm.packing.best_fit import assemble_sequences, place_pieces
 from loadbay.llm.packing.pieces import WINDOW, cut_pieces
 from loadbay.llm.pii.detect import fit_pii_tagger, with_pii_spans
 from loadbay.llm.pii.patterns import PATTERN_KINDS
@@ -24,6 +24,7 @@ from loadbay.llm.toxicity import fit_toxicity_model, with_toxicity
 from loadbay.llm.warc.pages import RESPONSE, REVISIT, page_id_of_record, page_records, sha1_base32
 from loadbay.llm.warc.source import read_warc, write_warc
 from loadbay.operators.joins import lookup
+from loadbay.sinks.folders import Folder
 from loadbay.sinks.workspace import materialise, new_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -124,6 +125,15 @@ def packing_layout(
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), window)
 
 
+def build_sequences(
+    spark: SparkSession, source_dir: str, tokenizer_file: str | None = None, window: int = WINDOW
+) -> DataFrame:
+    """Pack all documents, and return the sequences' token ids themselves, ready for training."""
+    docs = read_corpus_table(spark, source_dir, "documents")
+    pieces = cut_pieces(docs, tokenizer_file or default_tokenizer(), END_OF_DOCUMENT, window)
+    return assemble_sequences(place_pieces(pieces, window), END_OF_DOCUMENT, window)
+
+
 def default_tokenizer() -> str:
     """The tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
     if "TOKENIZER_DIR" not in os.environ:
@@ -137,8 +147,10 @@ def archive_pages(
     """Write the pages to WARC files with each payload once, and list the records as read back.
 
     Lengths and digests are computed from the stored payloads; a revisit has those of its response.
+    Every run writes a new subfolder of ``target_dir``.
     """
-    folder = target_dir or new_folder(spark, "archives")
+    archives = Folder(spark, target_dir or new_folder(spark, "archives"))
+    folder = f"{archives.path}/{archives.new_child('capture-')}"
     pages = read_corpus_table(spark, source_dir, "pages")
     write_warc(page_records(pages, min_revisit_bytes), folder)
 
@@ -187,4 +199,5 @@ JOBS = (
     search_embeddings,
     mix_sources,
     pack_documents,
+    build_sequences,
 )

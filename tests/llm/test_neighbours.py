@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from loadbay.llm.neighbours import PrefixForest, nearest_neighbours
+from loadbay.llm.neighbours import search
+from loadbay.llm.neighbours.forest import PrefixForest
+from loadbay.llm.neighbours.search import nearest_neighbours
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, frame
 
@@ -23,7 +25,7 @@ def brute_force(vectors: np.ndarray, query: int, count: int = 5) -> dict[int, fl
 def test_recall_over_shards_and_blocks_on_evenly_spread_vectors(spark, wanted, least):
     vectors = np.random.default_rng(0).standard_normal((4000, 48))
     rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
-    options = {"recall": wanted, "shard_rows": 1500, "block_queries": 50}
+    options = {"recall": wanted, "shard_rows": 1500, "block_queries": 25}
     found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), **options).collect()
     truth = {query: brute_force(vectors, query) for query in range(0, 4000, 50)}
     hits = [row for row in found if row.vec_id in truth[row.query_id]]
@@ -32,24 +34,43 @@ def test_recall_over_shards_and_blocks_on_evenly_spread_vectors(spark, wanted, l
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score))
 
 
-def test_clustered_vectors_need_few_candidates():
+def clustered_vectors() -> np.ndarray:
     chance = np.random.default_rng(1)
-    vectors = np.repeat(chance.standard_normal((500, 48)), 20, axis=0)
-    vectors += 0.3 * chance.standard_normal(vectors.shape)
+    centres = np.repeat(chance.standard_normal((500, 48)), 20, axis=0)
+    return centres + 0.3 * chance.standard_normal(centres.shape)
+
+
+def test_clustered_vectors_are_found_in_few_of_many_cells(spark, monkeypatch):
+    def counted(*arguments, ascent=search._ascent):
+        visits.append(ascent(*arguments).count())
+        return ascent(*arguments)
+
+    vectors, visits = clustered_vectors(), []
+    monkeypatch.setattr(search, "_ascent", counted)
+    rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    found = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), trees=16, shard_rows=40)
+    hits = [row for row in found.collect() if row.vec_id in brute_force(vectors, row.query_id)]
+    assert len(hits) >= 0.92 * 500
+    assert visits[0] / 100 < 256 / 4
+
+
+def test_clustered_vectors_need_few_candidates():
+    vectors = clustered_vectors()
     forest, queries, hits = PrefixForest(np.arange(10_000), vectors, 64), range(0, 10_000, 100), 0
     for query, keys in zip(queries, forest.keys_of(vectors[queries]).T):
-        ids, _ = forest.search(query, vectors[query], keys, 5, 0.95)
+        ids, _ = forest.search(query, vectors[query], keys, 5, 0.05)
         hits += len(set(ids) & brute_force(vectors, query).keys())
     assert hits >= 0.92 * 500
     assert forest.scored / len(queries) < 50
 
 
-def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
+@pytest.mark.parametrize("shard_rows", [1, 100])
+def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, shard_rows):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(9, [1.0, 0.0]), (8, [4e300, 0.0]), (7, [5e-324, 0.0]), (6, [0.0, -2.0])]
     listed = [*enumerate(unusable), *usable, *usable, (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0])]
     rows = with_clashes(frame(spark, SCHEMA, listed), "shard", "score", "rank")
-    found = nearest_neighbours(rows, rows.where("vec_id not in (6, 7, 8)"))
+    found = nearest_neighbours(rows, rows.where("vec_id not in (6, 7, 8)"), shard_rows=shard_rows)
     assert_rows(found, [(9, 1, 7, 1.0), (9, 2, 8, 1.0), (9, 3, 6, 0.0)])
 
 
