@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.llm.warc.records import RECORD_END, DamagedArchive, Record, packed_record, read_records
+from loadbay.sinks.folders import Folder
 
 # The headers that have a column of their own.
 HEADER_COLUMNS = {
@@ -78,7 +79,8 @@ def read_warc(
     """
     _register(spark)
     reader = spark.read.format("warc").schema(", ".join(f"{c} {COLUMNS[c]}" for c in columns))
-    records = reader.load(path, partitionBytes=partition_bytes, keepGoing=keep_going)
+    reader = reader.options(partitionBytes=partition_bytes, keepGoing=keep_going)
+    records = reader.load(Folder(spark, path).full_path())
     # Spark 4.1 keeps the filters last pushed into a loaded Python source for all its later scans.
     # So only ``where`` may reach the source; a generator stops the filters of later steps.
     wanted = records if where is None else records.where(where)
@@ -91,7 +93,8 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = 256 << 20, level
     The files appear only after all tasks have succeeded, so a retried task doubles no record.
     """
     _register(records.sparkSession)
-    records.write.format("warc").mode("append").save(path, fileBytes=file_bytes, level=level)
+    writer = records.write.format("warc").mode("append").options(fileBytes=file_bytes, level=level)
+    writer.save(Folder(records.sparkSession, path).full_path())
 
 
 class WarcDataSource(datasource.DataSource):

@@ -45,7 +45,7 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path):
         expected += [(page_id, *facts, *kind) for page_id, kind in zip(page_ids, kinds)]
     target = tmp_path / "two words"
     assert_rows(archive_pages(spark, write_corpus(tmp_path, pages=pages), str(target)), expected)
-    stored = b"".join(gzip.decompress(file.read_bytes()) for file in target.iterdir())
+    stored = b"".join(gzip.decompress(file.read_bytes()) for file in target.glob("*/*"))
     assert stored.count(b"Two words") == 1
 
 
