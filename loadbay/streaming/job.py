@@ -2,7 +2,8 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import cached_property
 from typing import ClassVar
@@ -91,10 +92,16 @@ class StreamJob(ABC):
 
     def run(self, interval: str | None = None) -> None:
         """Start the query, and review its batches as they finish, until it stops."""
-        query = self.start(interval)
-        try:
+        with self.running(interval) as query:
             while not query.awaitTermination(_SECONDS_BETWEEN_REVIEWS):
                 self.review_batches(query)
+
+    @contextmanager
+    def running(self, interval: str | None) -> Iterator[StreamingQuery]:
+        """Run the query during the block, and review its last batches at the end."""
+        query = self.start(interval)
+        try:
+            yield query
             self.review_batches(query)
         finally:
             query.stop()

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from loadbay.errors import JobError
 from loadbay.functions.ranges import range_number
 from loadbay.operators.reshape import append_all
-from loadbay.session import preferring
 from loadbay.sinks.folders import Folder
 from loadbay.sources.increments import extract_since
 from loadbay.sources.schemas import ARRIVAL_COLUMNS
@@ -30,7 +29,7 @@ _MAX_FILES_PER_TASK = 8
 # Deliveries differ in size by about one part in this many.
 _CUT_ACCURACY = 50
 _WITHOUT_PAUSE = "0 seconds"
-_BACKFILL_SETTINGS = {}
+_DELIVERIES_PER_START = 16
 
 
 @dataclass(frozen=True)
@@ -49,8 +48,7 @@ def replay(job: StreamJob, source_dir: str, deliveries: int | None = None) -> Da
     records = Folder(job.spark, f"{job.folder}/backfills")
     recorded = records.names()
     last = _Backfill(**records.read_record(recorded[-1])) if recorded else _Backfill()
-    if last.deliveries:
-        _deliver(job, last, is_own=False)
+    _deliver(job, last, is_own=False)
 
     unseen, marks = {}, {}
     for feed in job.feeds:
@@ -93,33 +91,37 @@ def _stage(job: StreamJob, feeds: Mapping[str, DataFrame], cuts: list[str]) -> s
 
 
 def _deliver(job: StreamJob, backfill: _Backfill, is_own: bool) -> None:
-    """Feed one running query the deliveries that are still staged, and whatever a stop left.
+    """Feed a running query the deliveries that are still staged, and whatever a stop left unread.
 
-    Deliveries that this run staged are removed once a later batch has finished.
+    A query lists its inbox all the time, and fails if a folder vanishes meanwhile. So it is stopped
+    now and then, and the finished deliveries that this run staged are removed, all but the last.
     """
     staged = Folder(job.spark, f"{_staging_area(job).path}/{backfill.folder}")
-    inboxes = {feed: job.inbox(feed) for feed in job.feeds}
-    with preferring(job.spark, _BACKFILL_SETTINGS):
-        query = job.start(_WITHOUT_PAUSE)
-    try:
-        finished = {}
-        for number in range(backfill.deliveries):
+    numbers, handed = range(backfill.deliveries), []
+    for first in numbers[::_DELIVERIES_PER_START]:
+        with job.running(_WITHOUT_PAUSE) as query:
             query.processAllAvailable()
-            handed = {}
-            for feed, inbox in inboxes.items():
-                if staged.has(source := f"{feed}/delivery={number}"):
-                    handed[feed] = inbox.new_child(f"delivery-{number}-")
-                    inbox.move_in(f"{staged.path}/{source}", handed[feed])
-            query.processAllAvailable()
-            job.review_batches(query)
-            for feed, name in finished.items():
-                inboxes[feed].remove_if_own(name)
-            finished = handed if is_own else {}
-    finally:
-        query.stop()
+            for number in numbers[first : first + _DELIVERIES_PER_START]:
+                handed.append(_hand_over(job, staged, number))
+                query.processAllAvailable()
+        while is_own and len(handed) > 1:
+            for inbox, name in handed.pop(0):
+                inbox.remove_if_own(name)
     job.require_none_late()
 
 
+def _hand_over(job: StreamJob, staged: Folder, number: int) -> list[tuple[Folder, str]]:
+    """Move a delivery's part of each feed into that feed's inbox, and return the new places."""
+    places = []
+    for feed in job.feeds:
+        if staged.has(source := f"{feed}/delivery={number}"):
+            inbox = job.inbox(feed)
+            name = inbox.new_child(f"delivery-{number}-")
+            inbox.move_in(f"{staged.path}/{source}", name)
+            places.append((inbox, name))
+    return places
+
+
 def _staging_area(job: StreamJob) -> Folder:
     """A folder beside the feeds' inboxes, and so on their file system."""
     return Folder(job.spark, f"{job.inbox_dir}/staged")
