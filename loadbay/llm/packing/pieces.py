@@ -18,7 +18,7 @@ WINDOW = 2048
 ID_TYPE = np.dtype("<u4")
 
 # How byte-level BPE splits a text into words, and the bytes that it writes as themselves.
-BYTE_LEVEL_SPLIT = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+WORD_SPLIT = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _PIECE = {"doc_id": "bigint", "start": "bigint", "length": "bigint", "doc_tokens": "bigint"}
@@ -49,9 +49,7 @@ def cut_pieces(
                 pieces = []
                 for doc_id, text in zip(*batch.slice(first, _DOCUMENTS_PER_BATCH).columns):
                     ids = np.concatenate([encoder.encode(text.as_py()), end])
-                    for start in range(0, len(ids), window):
-                        piece = ids[start : start + window]
-                        pieces.append((doc_id.as_py(), start, len(piece), len(ids), piece.tobytes()))
+                    pieces += _pieces_of(doc_id.as_py(), ids, window)
                 yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
@@ -89,6 +87,12 @@ class Encoder:
         return tokenizer
 
 
+def _pieces_of(doc_id: int | None, ids: np.ndarray, window: int) -> Iterator[tuple]:
+    for start in range(0, len(ids), window):
+        piece = ids[start : start + window]
+        yield doc_id, start, len(piece), len(ids), piece.tobytes()
+
+
 def _as_tiktoken(definition: dict) -> tiktoken.Encoding | None:
     """The same tokenizer, if it is a byte-level BPE whose ids follow the order of its merges."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
@@ -110,7 +114,7 @@ def _as_tiktoken(definition: dict) -> tiktoken.Encoding | None:
         return None
     return tiktoken.Encoding(
         "byte-level",
-        pat_str=BYTE_LEVEL_SPLIT,
+        pat_str=WORD_SPLIT,
         mergeable_ranks={t.translate(byte_of).encode("latin-1"): i for t, i in zip(tokens, ids)},
         special_tokens={token["content"]: token["id"] for token in added},
     )

@@ -22,7 +22,8 @@ from tests.support import assert_rows, frame
 
 # Made-up records as another tool might write them: in older style, with a folded header.
 FOREIGN_RECORDS = [
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: one\r\n two\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: one\r\n two\r\n"
+    b"Content-Length: 2\r\n\r\nhi\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a.example/\r\n"
     b"Content-Type: application/http;msgtype=response\r\nContent-Length: 27\r\n\r\n"
     b"HTTP/1.0 200 OK\r\n\r\nWARC/1.0\r\n\r\n",
@@ -83,7 +84,8 @@ def test_a_payload_is_decoded_only_if_its_record_and_column_are_wanted(spark, tm
         "not endswith(target_uri, '.png')",
         "content_length < 10 and length(payload) = 2",
     ):
-        assert_rows(read_warc(spark, path, columns, F.expr(condition)).select("payload"), [(b"ok",)])
+        wanted = read_warc(spark, path, columns, F.expr(condition))
+        assert_rows(wanted.select("payload"), [(b"ok",)])
     assert read_warc(spark, path, ["record_type"]).count() == 2
     with pytest.raises(PythonException, match="a.warc.gz"):
         read_warc(spark, path).collect()
