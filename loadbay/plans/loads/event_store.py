@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from loadbay.functions.money import or_zero, total_of
 from loadbay.operators.joins import lookup
 from loadbay.operators.reshape import append_all
-from loadbay.plans.loads.events import append_new_events, erasure_deadlines, recent_events
+from loadbay.plans.loads.events import (
+    append_new_events,
+    erasure_deadlines,
+    mark_with,
+    recent_events,
+)
 from loadbay.sinks.compaction import compact
 from loadbay.sinks.upsert import rows_except
 from loadbay.sinks.versioned import VersionedTable, partitions_in
@@ -93,7 +98,7 @@ class EventStore:
         effect = materialise(effect.where("rows_erased + rows_expired > 0"), "removal")
         if not (affected := partitions_in(effect, "received_date")):
             return
-        mark = self.events.mark | {"removal_no": self._last_removal() + 1}
+        mark = mark_with(self.events, removal_no=self._last_removal() + 1)
         noted = effect.withColumn("removal_no", F.lit(mark["removal_no"]))
         self.removals.overwrite(self._removed().union(noted))
         staying = [day for day in affected if day >= str(first_kept)]

@@ -69,11 +69,16 @@ def append_new_events(table: VersionedTable, feed: DataFrame) -> None:
         dated = events.distinct().withColumns(
             {"received_date": day_of("received_at"), "received_month": month_of("received_at")}
         )
-        table.append(table.arranged(dated), {**(table.mark or {}), "received_at": latest})
+        table.append(table.arranged(dated), mark_with(table, received_at=latest))
+
+
+def mark_with(table: VersionedTable, **notes: object) -> Mark:
+    """The table's mark with further notes. It keeps the latest arrival even if that event goes."""
+    return {**(table.mark or {}), "received_at": _latest_arrival(table), **notes}
 
 
 def erasure_deadlines(requests: DataFrame) -> DataFrame:
-    """For each ``customer_id`` that asked, the time ``erase_until`` which their events must go."""
+    """For each ``customer_id`` that asked, the time ``erase_until`` up to which their events go."""
     requesters = requests.where(F.isnotnull("customer_id")).groupBy("customer_id")
     return materialise(requesters.agg(F.max("requested_at").alias("erase_until")), "deadlines")
 
@@ -90,10 +95,10 @@ def erase_events(table: VersionedTable, requests: DataFrame) -> dict[str, int]:
     erased = found + Counter((table.mark or {}).get("erased"))
     if found:
         kept = rows_except(table, found, deadlines, ["customer_id"], is_erased)
-        table.replace_partitions(kept, found, table.mark | {"erased": erased})
+        table.replace_partitions(kept, found, mark_with(table, erased=erased))
     table.require_no_leftovers("erasure")
     if erased:
-        table.set_mark(table.mark | {"erased": {}})
+        table.set_mark(mark_with(table, erased={}))
     return erased
 
 
@@ -112,7 +117,7 @@ def compact_event_files(
     table = event_table(spark, target_dir or new_folder(spark, "compaction"), "received_month")
     events, latest = extract_since(recent_events(table, source_dir), "received_at", None)
     if latest:
-        append_daily_files(table, events, {"received_at": latest})
+        append_daily_files(table, events, mark_with(table, received_at=latest))
     files_before = _file_counts(table)
     compact(table, file_bytes)
     table.require_no_leftovers("compaction")
@@ -153,4 +158,8 @@ def _literal_map(counts: Mapping[str, int]) -> Column:
 
 
 def _latest_arrival(table: VersionedTable) -> str | None:
-    return (table.mark or {}).get("received_at")
+    """What the mark says, or the rows themselves if the table was filled without a mark."""
+    if "received_at" in (table.mark or {}):
+        return table.mark["received_at"]
+    latest = table.read().agg(F.max("received_at").cast("string"))
+    return latest.first()[0] if table.version else None

@@ -6,7 +6,8 @@ the rows of a key, and every few batches the small folders are folded into one.
 """
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,11 @@ _MAX_BLOCKS = 20_000
 _MAX_RANGES = 64
 
 
-class KeyedTable(VersionedTable):
+class KeyedTable:
     """``resolve`` reduces rows to the current ones of each ``key``, in any order and any steps."""
 
+    _write_options: ClassVar[Mapping[str, int]] = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -32,20 +35,38 @@ class KeyedTable(VersionedTable):
         key: str,
         resolve: Callable[[DataFrame], DataFrame],
     ):
-        super().__init__(spark, path, schema)
         self.key = key
         self._resolve = resolve
+        self._stored = VersionedTable(spark, path, schema, write_options=self._write_options)
+
+    @property
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._stored.version
+
+    @property
+    def mark(self) -> Mark:
+        """The loader's note of how far it has come."""
+        return self._stored.mark
+
+    def has_reached(self, mark: Mark) -> bool:
+        """Whether an upsert with this mark, or a later one, is in the table."""
+        return self._stored.has_reached(mark)
+
+    def leftover_folders(self) -> list[str]:
+        """Folders that have been folded or abandoned, for the table's owner to delete."""
+        return self._stored.leftover_folders()
 
     def upsert(self, rows: DataFrame, mark: Mark = None) -> None:
         """Let the rows compete with the stored ones. Doing so twice changes nothing."""
-        self.purge_own_retired()
-        self.append(self._for_storage(rows.select(*self.schema.names)), mark)
-        fold_small_folders(self, self._for_storage)
+        self._stored.purge_own_retired()
+        self._stored.append(self._for_storage(rows.select(*self._stored.schema.names)), mark)
+        fold_small_folders(self._stored, self._for_storage)
 
     def read(self) -> DataFrame:
         """The current rows. The largest folder is not shuffled if the others' keys are few."""
-        folders = list(self.folder_sizes(None))
-        bulk, rest = self.read_folders(folders[-1:]), self.read_folders(folders[:-1])
+        folders = list(self._stored.folder_sizes(None))
+        bulk, rest = map(self._stored.read_folders, (folders[-1:], folders[:-1]))
         if len(folders) < 2:
             return bulk
         if not fits_broadcast(rest.select(self.key)):
@@ -55,7 +76,7 @@ class KeyedTable(VersionedTable):
         return unmatched(bulk, changed, [self.key]).union(self._resolved(contested))
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
-        return self._resolve(rows).select(*self.schema.names)
+        return self._resolve(rows).select(*self._stored.schema.names)
 
     def _for_storage(self, rows: DataFrame) -> DataFrame:
         return self._resolved(rows)
@@ -64,11 +85,11 @@ class KeyedTable(VersionedTable):
 class SortedKeyedTable(KeyedTable):
     """Its folders are sorted by a non-null integer key, so a lookup reads only a few pages."""
 
-    write_options = {"parquet.page.row.count.limit": 1_000}
+    _write_options = {"parquet.page.row.count.limit": 1_000}
 
     def read_keys(self, batch: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``batch``, which should be cheap to scan."""
-        stored = self.read_folders(self.folders())
+        stored = self._stored.read()
         if not self.version:
             return stored
         return self._resolved(narrowed_to(stored.where(self._near(batch)), batch, [self.key]))

@@ -11,8 +11,7 @@ A stop before the record exists leaves the earlier state whole. A table has one
 """
 
 import bisect
-from collections.abc import Callable, Collection
-from typing import ClassVar
+from collections.abc import Callable, Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,14 +37,18 @@ class VersionedTable:
     ``check``, which sees the new files before anyone else and stops the change by raising.
     """
 
-    write_options: ClassVar[dict[str, int]] = {}
-
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        write_options: Mapping[str, int] | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self._write_options = write_options or {}
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
         self.version = _latest_version(self._versions)
@@ -117,7 +120,7 @@ class VersionedTable:
         """Take ``folders`` out and add the rows, in one step."""
         write = self._data.new_child(f"write={self.version + 1}-")
         declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        writer = rows.select(*declared).write.options(**self.write_options)
+        writer = rows.select(*declared).write.options(**self._write_options)
         writer.parquet(f"{self._data.path}/{write}", partitionBy=self.partition_by)
         added = self._written_by(write)
         if check:
