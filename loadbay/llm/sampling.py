@@ -11,7 +11,7 @@ from loadbay.sinks.workspace import materialise_counting
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, stratum: Column | None = None) -> DataFrame:
-    """At most ``max_rows`` rows, chosen by a hash of ``doc_id``, whatever their partitioning.
+    """At most ``max_rows`` distinct rows, chosen by their hash, whatever their partitioning.
 
     Each value of ``stratum`` gets an equal share. Rows are thinned out where they are read, so
     that little more than the sample is shuffled.
@@ -25,11 +25,11 @@ def bounded_sample(rows: DataFrame, max_rows: int, stratum: Column | None = None
     quota = max_rows // max(strata, 1)
     # Chance leaves a stratum short of its quota less than once in a billion times.
     with_margin = quota + 6 * math.sqrt(quota) + 25
-    draw = uniform("doc_id", "training sample")
+    draw = uniform(F.struct(*rows.columns), "training sample")
     is_drawn = draw * F.col(size) <= with_margin
     thinned = join_null_safe(grouped, F.broadcast(sizes), [group], "inner", is_drawn)
     order = Window.partitionBy(group).orderBy(draw, *rows.columns)
-    placed = thinned.withColumn(place, F.row_number().over(order))
+    placed = thinned.distinct().withColumn(place, F.row_number().over(order))
     return placed.where(F.col(place) <= quota).select(*rows.columns)
 
 

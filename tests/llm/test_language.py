@@ -72,3 +72,8 @@ def test_a_sample_is_bounded_and_the_same_under_any_partitioning(spark):
     sample = bounded_sample(rows, 100, F.col("is_rare"))
     assert_rows(sample.groupBy("is_rare").count(), [(True, 9), (False, 50)])
     assert_rows(bounded_sample(rows.repartition(3), 100, F.col("is_rare")), rows_of(sample))
+
+
+def test_a_flood_of_one_row_cannot_fill_a_sample(spark):
+    rows = spark.range(150).select(F.least("id", F.lit(60)).alias("doc_id"))
+    assert_rows(bounded_sample(rows, 100), zip(range(61)))
