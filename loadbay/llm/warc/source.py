@@ -79,10 +79,9 @@ def read_warc(
     """
     _register(spark)
     reader = spark.read.format("warc").schema(", ".join(f"{c} {COLUMNS[c]}" for c in columns))
-    reader = reader.options(partitionBytes=partition_bytes, keepGoing=keep_going)
+    reader = reader.options(partitionBytes=partition_bytes, keepGoing=keep_going, pushFilters=True)
     records = reader.load(Folder(spark, path).full_path())
-    # Spark 4.1 keeps the filters last pushed into a loaded Python source for all its later scans.
-    # So only ``where`` may reach the source; a generator stops the filters of later steps.
+    # Only ``where`` may reach the source, so a generator stops the filters of later steps.
     wanted = records if where is None else records.where(where)
     return wanted.select(F.inline(F.array(F.struct(*columns))))
 
@@ -98,7 +97,11 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = 256 << 20, level
 
 
 class WarcDataSource(datasource.DataSource):
-    """Reads and writes one row per record."""
+    """Reads and writes one row per record.
+
+    Spark 4.1 keeps the filters last pushed into a loaded Python source for all its later scans.
+    The option ``pushFilters`` must therefore promise that a load is always filtered alike.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -130,10 +133,13 @@ class WarcReader(datasource.DataSourceReader):
         self._path = options["path"]
         self._partition_bytes = int(options.get("partitionBytes", 32 << 20))
         self._keep_going = options.get("keepGoing", "false").lower() == "true"
+        self._takes_filters = options.get("pushFilters", "false").lower() == "true"
         self._schema = to_arrow_schema(schema)
         self._filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
+        if not self._takes_filters:
+            return filters
         self._filters = [condition for condition in filters if _is_on_header(condition)]
         return [condition for condition in filters if not _is_on_header(condition)]
 

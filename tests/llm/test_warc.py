@@ -70,6 +70,8 @@ def test_plain_and_differently_gzipped_files_read_alike(spark, tmp_path):
     info = ("warcinfo", (("x-note", "one two"),), None, b"hi")
     assert records.where("record_type = 'warcinfo'").count() == 3
     assert_rows(records, [info, ("response", (), "HTTP/1.0 200 OK", b"WARC/1.0")] * 3)
+    loaded = spark.read.format("warc").load(str(tmp_path))
+    assert (loaded.where("record_type = 'warcinfo'").count(), loaded.count()) == (3, 6)
 
 
 def test_a_payload_is_decoded_only_if_its_record_and_column_are_wanted(spark, tmp_path):
