@@ -31,6 +31,13 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk, Spark's default way to publish a checkpoint file starts several processes.
+_ON_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _SECONDS_BETWEEN_REVIEWS = 1
 
 _log = logging.getLogger(__name__)
@@ -82,7 +89,10 @@ class StreamJob(ABC):
         """Look for files every ``interval``, or without one, take what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", self.checkpoint_dir).trigger(**trigger)
-        with preferring(self.spark, _stream_settings(self.spark, keeps_running=bool(interval))):
+        settings = _stream_settings(self.spark, keeps_running=bool(interval))
+        if Folder(self.spark, self.folder).full_path().startswith("file:"):
+            settings |= _ON_LOCAL_DISK
+        with preferring(self.spark, settings):
             return writer.start()
 
     def catch_up(self) -> None:

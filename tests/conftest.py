@@ -12,12 +12,7 @@ from tests.awkward import awkward_tables
 from tests.support import Stop, write_tables
 
 # Without its native library, Hadoop starts processes to create and rename local files.
-FASTER_LOCAL_FILES = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
+FASTER_LOCAL_FILES = {}
 if sys.platform == "linux":
     FASTER_LOCAL_FILES["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
 # The same plans run many times and in many sessions, and need only be compiled once.
