@@ -20,12 +20,15 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A text that is half in one language and half in another still reaches this score.
 MIN_LANGUAGE_SCORE = 0.4
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter, or read like none of the stated languages.
 
     Those without a ``lang`` are judged like the others. If no document has one, all are dropped.
     """
+    _use_small_batches(spark)
     judged = with_language(docs.select(*DOCUMENT_COLUMNS), fit_language_model(docs))
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return judged.where(is_identified).select(*DOCUMENT_COLUMNS)
@@ -33,11 +36,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of repeated rows, copies and near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers, and count ``n_chars`` anew. Null texts stay null."""
+    _use_small_batches(spark)
     redacted = redact_pii(docs.select(*DOCUMENT_COLUMNS), fit_pii_tagger(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -50,6 +55,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row, repeats and empty texts included, its place in a sequence."""
+    _use_small_batches(spark)
     return packing_layout(docs)
 
 
@@ -68,3 +74,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Python workers outlive a stage, and keep the memory that their largest batch needed."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
