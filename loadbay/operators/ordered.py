@@ -142,17 +142,27 @@ def _cut_points(
 ) -> tuple[Column, int, list[int]]:
     """A sorted array literal of cut points, its length, and the hashes of the keys that it cuts.
 
-    Every few sampled rows of a key make a cut, so keys that are rare in the sample get none.
+    Every few rows of the sorted sample make a cut, unless their key is rare in it.
     """
     slice_count = SLICES_PER_PARTITION * shuffle_partitions(points.sparkSession)
     share = min(1.0, slice_count * SAMPLES_PER_SLICE / max(points.count(), 1))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    cuts = F.sort_array(F.collect_list(F.struct(*points.columns)))
+
+    def key_hash(point: Column) -> Column:
+        return F.xxhash64(*[point[key] for key in keys])
+
+    def is_cut(point: Column, place: Column) -> Column:
+        earlier = F.get("sample", place - SAMPLES_PER_SLICE // 2)
+        return ((place + 1) % SAMPLES_PER_SLICE == 0) & (key_hash(point) == key_hash(earlier))
+
     text, count, key_hashes = (
         points.sample(share, seed=0)
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
-        .agg(F.to_json(cuts, _FULL_PRECISION), F.count("*"), F.collect_set(F.xxhash64(*keys)))
+        .agg(F.sort_array(F.collect_list(F.struct(*points.columns))).alias("sample"))
+        .select(F.filter("sample", is_cut).alias("cuts"))
+        .select(
+            F.to_json("cuts", _FULL_PRECISION),
+            F.size("cuts"),
+            F.array_distinct(F.transform("cuts", key_hash)),
+        )
         .first()
     )
     return F.from_json(F.lit(text), ArrayType(points.schema), _FULL_PRECISION), count, key_hashes
