@@ -57,6 +57,8 @@ IDENTIFIER_FORMS = (
     "999-99-9999", "99999999", "9999999999", "A99999999", "99999999A", "9999 9999 9999",
     "9999999999999999", "AA99999999999999999999", "AA99 9999 9999 9999 9999 99",
 )
+# Forms that need no cue. The fixed patterns miss them without a prefix or beside other digits.
+TELLING_FORMS = ("+9 (999) 999-9999", "+99 99 99999999", "(999) 999-9999")
 # What follows a value directly.
 ENDINGS = ("", "", "", "", "", "", ",", ".", ".", "!")
 # How often a value comes again.
@@ -109,6 +111,8 @@ def _mentions(kind: str, is_personal: bool, chance: random.Random) -> list[Menti
     if kind == "name" and is_personal and chance.random() < 0.5:
         value = f"{chance.choice(GIVEN_NAMES)} {value.split()[-1]}"
         phrase = chance.choice([phrase, "{}", "{}", ". {}"])
+    if kind == "identifier" and is_personal and chance.random() < 0.2:
+        return [("{}", _identifier(chance, TELLING_FORMS), kind)]
     last_word = value.split()[-1]
     forms = [value, last_word, last_word, last_word.upper()] if kind == "name" else [value]
     label = kind if is_personal else None
@@ -124,10 +128,9 @@ def _name(chance: random.Random) -> str:
     return " ".join(_word(chance).title() for _ in range(chance.randint(1, 2)))
 
 
-def _identifier(chance: random.Random) -> str:
+def _identifier(chance: random.Random, forms: Sequence[str] = IDENTIFIER_FORMS) -> str:
     alphabets = {"9": string.digits, "A": string.ascii_uppercase}
-    form = chance.choice(IDENTIFIER_FORMS)
-    return "".join(chance.choice(alphabets.get(place, place)) for place in form)
+    return "".join(chance.choice(alphabets.get(place, place)) for place in chance.choice(forms))
 
 
 def _secret(chance: random.Random) -> str:

@@ -122,6 +122,7 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark, tagger):
         "write to 10.0.0.1@b.example, or +1 (555) 010-0199.": "write to [EMAIL], or [PHONE].",
         'set token = "9f8a7b6c5d4e3f2a1b0c" there': 'set token = "[SECRET]" there',
         "4111 1111 1111 1111 or 999.1.1.1": "[CARD] or 999.1.1.1",
+        "ring (555) 010-0199 today": "ring [IDENTIFIER] today",
         "": "",
         None: None,
     }
