@@ -1,7 +1,8 @@
 """Merging a table's small files and folders."""
 
 import functools
-from collections import Counter
+import itertools
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,7 @@ from loadbay.session import preferring
 from loadbay.sinks.versioned import Partition, VersionedTable, partition_of
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
-MAX_FOLDERS_PER_PARTITION = 12
-MIN_FOLDERS_PER_FOLD = 4
+FOLDERS_PER_FOLD = 4
 
 
 def compact(table: VersionedTable, file_bytes: int = DEFAULT_FILE_BYTES) -> set[Partition]:
@@ -52,21 +52,25 @@ def compact(table: VersionedTable, file_bytes: int = DEFAULT_FILE_BYTES) -> set[
 def fold_small_folders(
     table: VersionedTable, combine: Callable[[DataFrame], DataFrame] | None = None
 ) -> None:
-    """Keep the folders of a table that grows by one per batch few, at little cost per batch.
+    """After a batch's append, keep the folders of its partitions few, at little cost per batch.
 
-    Where a partition has too many, its smallest are merged, up to the first that is over half
-    the size of those together. A row is thus rewritten only a logarithmic number of times.
-    ``combine`` may reduce and arrange the merged rows.
+    Folders are merged as soon as ``FOLDERS_PER_FOLD`` are of a similar size. Their number, and how
+    often a row is rewritten, so grow only with the logarithm of the batches. ``combine`` may reduce
+    and arrange the merged rows.
     """
-    for partition, count in Counter(map(partition_of, table.folders())).items():
-        if count > MAX_FOLDERS_PER_PARTITION:
-            folders, total = [], 0
-            for folder, (_, length) in table.folder_sizes(partition).items():
-                if len(folders) < MIN_FOLDERS_PER_FOLD or length <= total / 2:
-                    folders, total = [*folders, folder], total + length
-            rows = table.read_folders(folders)
-            files = _file_count(total, DEFAULT_FILE_BYTES)
-            table.replace_folders(combine(rows) if combine else rows.coalesce(files), folders)
+    for partition in set(map(partition_of, table.last_added)):
+        while alike := _full_tier(table.folder_sizes(partition)):
+            rows = table.read_folders(alike)
+            files = _file_count(sum(alike.values()), DEFAULT_FILE_BYTES)
+            table.replace_folders(combine(rows) if combine else rows.coalesce(files), list(alike))
+
+
+def _full_tier(sizes: dict[str, tuple[int, int]]) -> dict[str, int]:
+    """The bytes of each folder in the smallest class of size that is due for a fold, if any is."""
+    lengths = ((folder, length) for folder, (_, length) in sizes.items())
+    tiers = itertools.groupby(lengths, lambda entry: int(math.log(entry[1] + 1, FOLDERS_PER_FOLD)))
+    filled = (dict(tier) for _, tier in tiers)
+    return next((tier for tier in filled if len(tier) >= FOLDERS_PER_FOLD), {})
 
 
 def _file_count(length: int, file_bytes: int) -> int:

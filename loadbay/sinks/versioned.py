@@ -56,6 +56,7 @@ class VersionedTable:
         self.mark: Mark = latest.get("mark")
         self._folders: list[str] = latest.get("folders", [])
         self._retired: list[str] = []
+        self.last_added: list[str] = []
 
     def read(self, partitions: Collection[Partition] | None = None, **options: str) -> DataFrame:
         """The rows of the current version, or of some of its partitions."""
@@ -166,6 +167,7 @@ class VersionedTable:
             _record_name(version), {"version": version, "mark": mark, "folders": folders}
         )
         self._retired += retired
+        self.last_added = added
         self.version, self.mark, self._folders = version, mark, folders
 
     def _written_by(self, write: str) -> list[str]:

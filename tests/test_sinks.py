@@ -9,7 +9,7 @@ from loadbay.errors import CheckFailed, ConcurrentWrite, JobError
 from loadbay.operators import joins
 from loadbay.session import preferring
 from loadbay.sinks import workspace
-from loadbay.sinks.compaction import MAX_FOLDERS_PER_PARTITION, compact, fold_small_folders
+from loadbay.sinks.compaction import compact, fold_small_folders
 from loadbay.sinks.upsert import upsert
 from loadbay.sinks.versioned import VersionedTable
 from tests.support import Stop, assert_rows, data_files, frame, rows_of
@@ -109,13 +109,13 @@ def test_compaction_leaves_full_files_alone(spark, open_table, rows):
 def test_folders_stay_few_over_a_hundred_batches_and_few_rows_move(spark, tmp_path):
     table, rewritten = VersionedTable(spark, str(tmp_path), "id bigint"), []
     for batch in range(100):
-        table.append(spark.range(batch, batch + 1, 1, 1), mark=batch)
+        table.append(spark.range(1000 * batch, 1000 * (batch + 1), 1, 1), mark=batch)
         fold_small_folders(table, lambda rows: rewritten.append(rows.count()) or rows.coalesce(1))
         table.purge_own_retired()
-        assert len(list((tmp_path / "data").iterdir())) <= MAX_FOLDERS_PER_PARTITION
+        assert len(list((tmp_path / "data").iterdir())) <= 12
     reopened = VersionedTable(spark, str(tmp_path), "id bigint")
-    assert_rows(reopened.read(), zip(range(100)))
-    assert reopened.mark == 99 and sum(rewritten) <= 300
+    assert_rows(reopened.read(), zip(range(100_000)))
+    assert reopened.mark == 99 and sum(rewritten) <= 3 * 100_000
 
 
 def test_appends_without_partitions_are_compacted_under_the_same_mark(spark, rows, tmp_path):
@@ -130,12 +130,12 @@ def test_appends_without_partitions_are_compacted_under_the_same_mark(spark, row
 def test_compaction_keeps_the_old_files_if_rows_were_lost(spark, open_table, monkeypatch):
     table = open_table()
     table.append(small_files(spark))
-    replace = table.replace_partitions
+    replace = table.replace_folders
 
     def lose_rows(content, *arguments, **options):
         replace(content.where("key > 0"), *arguments, **options)
 
-    monkeypatch.setattr(table, "replace_partitions", lose_rows)
+    monkeypatch.setattr(table, "replace_folders", lose_rows)
     with pytest.raises(CheckFailed):
         compact(table)
     assert open_table().read().count() == 30_000

@@ -1,7 +1,6 @@
 """Streams give the same result however they are cut and stopped, and let go of old state."""
 
 import time
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from loadbay import streaming
 from loadbay.errors import CheckFailed, JobError
 from loadbay.operators import joins
-from loadbay.sinks import compaction
 from loadbay.sources.schemas import SCHEMAS
 from loadbay.streaming import matches
 from loadbay.streaming.job import StreamJob
@@ -302,14 +300,19 @@ def test_late_rows_are_found_after_a_stop_and_only_once(restarted):
 
 
 @pytest.mark.parametrize("name", ["enriched_purchases", "first_sent_payments", "payment_matches"])
-def test_streams_fold_the_folders_of_their_batches(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(compaction, "MAX_FOLDERS_PER_PARTITION", 2)
-    job = open_stream(spark, name, str(tmp_path), catalogue_dir=awkward_dir)
-    result = replay(job, awkward_dir, deliveries=6)
-    assert_job_result((WRITING_FILES | CHANGING_TABLES)[name], awkward_dir, result)
-    folders = {Path(file).parent for file in job.written().inputFiles()}
-    partitions = Counter(folder.name.partition("write=")[0] for folder in folders)
-    assert max(partitions.values()) <= 2
+def test_streams_fold_the_folders_of_their_batches(spark, tmp_path, name):
+    source_dir = write_tables(
+        tmp_path / "source",
+        event_feed=[event(n, n, event_type="purchase") for n in range(5)],
+        order_changes=[change(n, n, "I", arrived_at=at(n)) for n in range(5)],
+        payment_messages=[message(n, at(n), order_id=n, payload=str(n)) for n in range(5)],
+        product_master=[],
+        product_categories=[],
+    )
+    job = open_stream(spark, name, str(tmp_path), catalogue_dir=source_dir)
+    result = replay(job, source_dir, deliveries=10)
+    assert_job_result((WRITING_FILES | CHANGING_TABLES)[name], source_dir, result)
+    assert len({Path(file).parent for file in job.written().inputFiles()}) == 2
 
 
 def test_a_backfill_starts_its_query_once_and_clears_its_inbox(spark, tmp_path, monkeypatch):

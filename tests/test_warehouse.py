@@ -16,7 +16,15 @@ from loadbay.plans.warehouse.copies import mask_contacts
 from loadbay.plans.warehouse.nightly import NightlyLoad, mart_table
 from loadbay.sinks.journal import RunJournal
 from loadbay.sources.tables import read_table
-from tests.support import Stop, assert_job_result, assert_rows, data_files, rows_of, write_tables
+from tests.support import (
+    Stop,
+    assert_job_result,
+    assert_rows,
+    data_files,
+    executed_plan,
+    rows_of,
+    write_tables,
+)
 
 ORDER_TABLES = ("order_changes", "order_lines", "payment_messages")
 
