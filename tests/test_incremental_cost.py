@@ -83,7 +83,7 @@ def test_a_lookup_finds_scattered_and_extreme_keys(spark, tmp_path):
     keys = [-(2**63), -257, -1, 0, 255, 256, 2**63 - 1, *(n**5 for n in range(4, 300))]
     schema = "order_id bigint, change_id bigint"
     table = SortedKeyedTable(spark, str(tmp_path), schema, "order_id", latest_changes)
-    for change_id in (2, 3, 1):
+    for change_id in (2, 0, 3, 1, 2):
         table.upsert(frame(spark, schema, [(key, change_id) for key in keys]))
     wanted = frame(spark, "order_id bigint", zip([*keys[::2], 7]))
     assert_rows(table.read_keys(wanted), [(key, 3) for key in keys[::2]])
