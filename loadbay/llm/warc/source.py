@@ -236,6 +236,9 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 def _register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark seeks a Python source in the thread's active session, whichever session uses it.
+    sessions = spark.sparkContext._jvm.org.apache.spark.sql.classic.SparkSession
+    sessions.setActiveSession(spark._jsparkSession)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import PythonException
@@ -112,6 +113,13 @@ def test_files_roll_over_and_are_grouped_into_tasks(spark, tmp_path):
     assert records.select(F.spark_partition_id()).distinct().count() == 3
 
 
+def test_the_source_serves_another_session_in_another_thread(spark, tmp_path):
+    session, source_dir = spark.newSession(), write_corpus(tmp_path, pages=[(1, None), (2, None)])
+    with ThreadPoolExecutor() as pool:
+        records = pool.submit(archive_pages, session, source_dir).result()
+    assert_rows(records.select("page_id", "refers_to"), [(1, 2), (2, None)])
+
+
 def test_a_failed_write_leaves_no_record(spark, tmp_path):
     records = spark.range(0, 2, 1, 2).selectExpr("map(if(id = 0, 'A', 'a b'), '') other_headers")
     with pytest.raises(PythonException, match="no valid name"):
