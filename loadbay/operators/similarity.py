@@ -9,17 +9,19 @@ signature are compared, so the result is exact. Two kinds are used:
 * Deletions: two close texts become equal when a few characters are deleted from each. They are
   many, but only texts that are nearly equal share one, however many texts there are.
 
-Ordinary blocks use segments. Crowded blocks use deletions, except for texts so long that their
-segments tell them apart.
+Texts are compared by segments, unless so many share one that their deletions cost less than those
+comparisons. So the work for a text is bounded by its length, however crowded its block is.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import lookup, matching, unmatched
 
-CROWDED_BLOCK = 500
-LONG_TEXT = 64
+# How many comparisons take as long as making and shuffling one deletion signature.
+DELETION_COST = 2.0
 
 
 def similar_records(
@@ -28,7 +30,7 @@ def similar_records(
     block: str,
     text: str,
     max_distance: int,
-    crowded_block: int = CROWDED_BLOCK,
+    deletion_cost: float = DELETION_COST,
 ) -> DataFrame:
     """Pairs ``id_a`` < ``id_b`` of records in one block, with the ``distance`` of their texts.
 
@@ -36,7 +38,7 @@ def similar_records(
     """
     texts = records.groupBy(F.col(block).alias("block"), F.col(text).alias("text")).count()
     shared = texts.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
-    pairs = _similar_texts(texts.drop("count"), max_distance, crowded_block).union(shared)
+    pairs = _similar_texts(texts.drop("count"), max_distance, deletion_cost).union(shared)
     for side in ("shorter", "longer"):
         owners = records.select(block, text, record_id).toDF("block", side, f"{side}_id")
         pairs = lookup(owners, pairs, ["block", side], "inner")
@@ -49,19 +51,24 @@ def similar_records(
     )
 
 
-def _similar_texts(texts: DataFrame, edits: int, crowded_block: int) -> DataFrame:
+def _similar_texts(texts: DataFrame, edits: int, deletion_cost: float) -> DataFrame:
     """Each close pair of different texts in a block, once."""
-    crowded = texts.groupBy("block").count().where(F.col("count") > crowded_block)
-    texts = lookup(texts, crowded, ["block"]).withColumn("length", F.length("text"))
-    is_crowded = F.isnotnull("count")
-    # The two ranges of length overlap, so that any close pair falls wholly into one of them.
-    by_deletions = texts.where(is_crowded & (F.col("length") <= LONG_TEXT + edits))
-    by_segments = texts.where(~is_crowded | (F.col("length") > LONG_TEXT))
-
-    deletions = _deletion_signatures(by_deletions, edits)
-    own = _segment_signatures(by_segments, [(0, index, 0) for index in range(edits + 1)], edits)
-    sought = _segment_signatures(by_segments, _partner_segments(edits), edits)
-    return _verified(own, sought, edits).union(_verified(deletions, deletions, edits)).distinct()
+    texts, key = texts.withColumn("length", F.length("text")), ["block", "signature"]
+    own = _segment_signatures(texts, [(0, index, 0) for index in range(edits + 1)], edits)
+    sought = _segment_signatures(texts, _partner_segments(edits), edits)
+
+    deletions_per_text = F.pow(F.col("length") + 1, edits) / math.factorial(edits)
+    crowded = (
+        own.groupBy(*key)
+        .agg(F.count("*").alias("owners"), F.max(F.length("text")).alias("length"))
+        .where(F.col("owners") > deletion_cost * deletions_per_text)
+        .select(*key)
+    )
+    # A text also seeks its own segments, so both sides of a crowded one get deletions.
+    in_crowds = matching(sought, crowded, key).select("block", "text").distinct()
+    deletions = _deletion_signatures(in_crowds, edits)
+    by_segments = _verified(unmatched(own, crowded, key), sought, edits)
+    return by_segments.union(_verified(deletions, deletions, edits)).distinct()
 
 
 def _verified(offered: DataFrame, sought: DataFrame, edits: int) -> DataFrame:

@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from loadbay.operators.similarity import LONG_TEXT, similar_records
+from loadbay.operators import similarity
+from loadbay.operators.similarity import similar_records
 from tests.support import assert_rows, frame
 
 LETTERS = "ab é📦"
@@ -31,7 +32,7 @@ def misspelt(draw: random.Random, text: str) -> str:
 @pytest.fixture(scope="module")
 def records():
     draw = random.Random(0)
-    lengths = [0, 1, 2, 3, 4, 5, 7, 12, LONG_TEXT - 1, LONG_TEXT + 1, LONG_TEXT + 3]
+    lengths = [0, 1, 2, 3, 4, 5, 7, 12, 63, 65, 67]
     stems = ["".join(draw.choices(LETTERS, k=length)) for length in lengths]
     texts = [misspelt(draw, stem) for stem in stems for _ in range(16)]
     return [(number, draw.choice("xxy"), text) for number, text in enumerate(texts)]
@@ -46,9 +47,25 @@ def all_pairs(records):
     ]
 
 
-@pytest.mark.parametrize("crowded_block", [0, 80, 10_000])
+@pytest.mark.parametrize("deletion_cost", [0, 0.2, 10_000])
 @pytest.mark.parametrize("max_distance", [0, 1, 2])
-def test_every_close_pair_is_found_once(spark, records, all_pairs, max_distance, crowded_block):
+def test_every_close_pair_is_found_once(spark, records, all_pairs, max_distance, deletion_cost):
     rows = frame(spark, "id int, place string, name string", records)
-    found = similar_records(rows, "id", "place", "name", max_distance, crowded_block)
+    found = similar_records(rows, "id", "place", "name", max_distance, deletion_cost)
     assert_rows(found, [pair for pair in all_pairs if pair[3] <= max_distance])
+
+
+def test_long_names_with_one_beginning_are_not_all_compared(spark, monkeypatch):
+    def counted(offered, sought, edits, verified=similarity._verified):
+        comparisons.append(offered.join(sought.drop("text"), ["signature", "block"]).count())
+        return verified(offered, sought, edits)
+
+    draw, comparisons = random.Random(1), []
+    monkeypatch.setattr(similarity, "_verified", counted)
+    beginning = "association of the owners and tenants of the estate by the old harbour, "
+    names = [f"{beginning}{draw.getrandbits(48):012x}" for _ in range(2_000)]
+    records = [(n, "x", name) for n, name in enumerate([*names, names[0][1:], names[1][:-1]])]
+    rows = frame(spark, "id int, place string, name string", records)
+    found = similar_records(rows, "id", "place", "name", 1)
+    assert_rows(found, [(0, 2000, "x", 1), (1, 2001, "x", 1)])
+    assert sum(comparisons) < 100 * len(names)
