@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import lookup, narrowed_to
+from loadbay.errors import JobError
+from loadbay.operators.joins import lookup
 from loadbay.operators.reshape import append_all
 from loadbay.plans.current import DELETE, latest_changes
+from loadbay.sinks.keyed import SortedKeyedTable
 from loadbay.sinks.versioned import VersionedTable
 from loadbay.sinks.workspace import materialise_counting, new_folder
 from loadbay.sources.increments import extract_between, extract_since
@@ -37,9 +39,10 @@ def retry_held_lines(
     every line version with the run that first saw it and the run that loaded it, or why it is
     held: ``no_order``, ``deleted`` or ``no_customer``. Repeating a run changes nothing.
     """
-    table = checked_line_table(spark, target_dir or new_folder(spark, "held-lines"))
+    target_dir = target_dir or new_folder(spark, "held-lines")
+    table, orders = checked_line_table(spark, target_dir), _known_orders(spark, target_dir)
     for run_date in run_dates:
-        _run(table, source_dir, run_date)
+        _run(table, orders, source_dir, run_date)
     return table.read().select("version_id", "order_id", "line_no", "amount", *_HISTORY)
 
 
@@ -48,26 +51,37 @@ def checked_line_table(spark: SparkSession, target_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{target_dir}/checked_lines", _LINES, "outcome")
 
 
-def _run(table: VersionedTable, source_dir: str, run_date: date | None) -> None:
+def _known_orders(spark: SparkSession, target_dir: str) -> SortedKeyedTable:
+    """Each order's latest change, which spares a run from reading the whole change log."""
+    path, schema = f"{target_dir}/checked_line_orders", SCHEMAS["order_changes"]
+    return SortedKeyedTable(spark, path, schema, "order_id", latest_changes)
+
+
+def _run(
+    table: VersionedTable, orders: SortedKeyedTable, source_dir: str, run_date: date | None
+) -> None:
     """Test the new and the held lines, append those that pass, and hold the rest."""
     last = table.mark or _BEFORE_FIRST_RUN
     if run_date and str(run_date) <= max(last["run_date"], last["arrived_at"] or ""):
         return
-
-    def visible(name: str, time: str) -> DataFrame:
-        return extract_between(read_table(table.spark, source_dir, name), time, None, run_date)
-
-    lines = read_feed(table.spark, source_dir, "order_lines", since=last["arrived_at"])
-    lines = extract_between(lines, "arrived_at", None, run_date)
-    new, arrived_at = extract_since(lines, "arrived_at", last["arrived_at"])
+    if run_date and orders.has_reached(str(run_date)):
+        raise JobError(f"cannot run as of {run_date}: a run has seen orders up to {orders.mark}")
+
+    def arrivals(name: str, mark: str | None) -> tuple[DataFrame, str | None]:
+        feed = read_feed(table.spark, source_dir, name, since=mark)
+        visible = extract_between(feed, "arrived_at", None, run_date)
+        return extract_since(visible, "arrived_at", mark)
+
+    changes, changed_to = arrivals("order_changes", orders.mark)
+    if changed_to:
+        orders.upsert(changes, changed_to)
+    new, arrived_at = arrivals("order_lines", last["arrived_at"])
     held = table.read([HELD]).drop("customer_id").withColumnRenamed("held_reason", "last_reason")
-    changes = visible("order_changes", "arrived_at")
-    if table.version:
-        changes = narrowed_to(changes, append_all([new, held]), ["order_id"])
+    snapshots = read_table(table.spark, source_dir, "customer_snapshots")
     tested = _tested(
         append_all([new.distinct(), held]),
-        latest_changes(changes),
-        visible("customer_snapshots", "snapshot_date"),
+        orders.read_keys(append_all([new, held])),
+        extract_between(snapshots, "snapshot_date", None, run_date),
         last["run_no"] + 1,
     )
     if not (run_date or arrived_at):

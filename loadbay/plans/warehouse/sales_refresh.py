@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import lookup, unmatched
+from loadbay.operators.joins import lookup, narrowed_to, unmatched
 from loadbay.operators.ranking import latest_per_key
 from loadbay.operators.reshape import append_all
 from loadbay.plans.current import LINE_KEY, current_lines, latest_changes
@@ -25,7 +25,8 @@ _FACT = f"""
     status string, quantity int, net_amount {FACT_MONEY}, tax_amount {FACT_MONEY},
     is_live boolean, rebuild_no bigint
 """
-_AWAITED = "order_id bigint, customer_id bigint, product_id bigint"
+_MEMBERS = "customer_id bigint, product_id bigint"
+_AWAITED = f"order_id bigint, {_MEMBERS}"
 
 
 def refresh_sales_fact(
@@ -36,10 +37,11 @@ def refresh_sales_fact(
 ) -> DataFrame:
     """Keep a stored sales fact up to date by rebuilding only the orders that have news.
 
-    It holds what ``build_sales_fact`` gives, even if one feed lags or a customer or product comes
-    after its orders. Only a member that is later struck from its dimension keeps its key here.
+    It holds what ``build_sales_fact`` gives, even if one feed lags, or a customer or product comes
+    after its orders or is later struck from its dimension.
     """
     fact = SalesFact(spark, source_dir, target_dir or new_folder(spark, "sales-fact"))
+    fact.take_struck_members()
     for cut in sorted(cuts):
         if not any(table.has_reached(str(cut)) for table in fact.current.values()):
             fact.take_arrivals(before=cut)
@@ -53,7 +55,8 @@ class SalesFact:
 
     ``current`` holds the current orders and lines, each marked with its feed's latest arrival.
     The fact's mark lists the two marks that it has caught up with. ``awaited`` holds the orders
-    whose customer or product is still unknown. Every step can safely be repeated after a stop.
+    whose customer or product is still unknown, and ``known`` the ids that the dimensions had at
+    the start of the last run. Every step can safely be repeated after a stop.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, target_dir: str):
@@ -65,6 +68,7 @@ class SalesFact:
         }
         self.fact = KeyedTable(spark, f"{folder}/fact", _FACT, "order_id", _last_rebuilt)
         self.awaited = VersionedTable(spark, f"{folder}/awaited_members", _AWAITED)
+        self.known = VersionedTable(spark, f"{folder}/known_members", _MEMBERS)
 
     def read(self) -> DataFrame:
         """One row per current line of a live order."""
@@ -99,6 +103,28 @@ class SalesFact:
             self.fact.upsert(self._rebuilt(over))
             self.awaited.overwrite(unmatched(self.awaited.read(), over, self.awaited.schema.names))
 
+    def take_struck_members(self) -> None:
+        """Rebuild the orders whose customer or product is gone. Only then is the fact scanned."""
+        known, ids = self.known.read(), self.known.schema.names
+        present = append_all(members(self.spark, self.source_dir, name) for name in _DIMENSIONS)
+        struck, added = unmatched(known, present, ids), unmatched(present, known, ids)
+        if not struck.isEmpty():
+            rows = self._rebuilt(self._orders_of(materialise(struck, "struck-members")))
+            self.awaited.append(_awaited_members(rows))
+            self.fact.upsert(rows)
+            self.known.overwrite(present)
+        elif not added.isEmpty():
+            self.known.append(added)
+            fold_small_folders(self.known)
+
+    def _orders_of(self, member_ids: DataFrame) -> DataFrame:
+        """The orders that have a fact row with one of these customers or products."""
+        fact, found = self.read(), []
+        for name in _DIMENSIONS:
+            keys = member_ids.select(F.col(f"{name}_id").alias(f"{name}_key")).dropna()
+            found.append(narrowed_to(fact, keys, keys.columns).select("order_id"))
+        return materialise(append_all(found).distinct(), "stale-orders")
+
     def _rebuilt(self, orders: DataFrame) -> DataFrame:
         """New rows for all lines of the orders. Those without a live order hide their old rows."""
         changes, lines = (table.read_keys(orders) for table in self.current.values())

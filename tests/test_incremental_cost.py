@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.plans.current import latest_changes
+from loadbay.plans.loads.held_lines import retry_held_lines
 from loadbay.plans.loads.orders import order_table
 from loadbay.plans.warehouse import refresh_sales_fact
 from loadbay.sinks.keyed import SortedKeyedTable
@@ -46,14 +47,24 @@ def total_statuses(spark, folder, keys, day):
     job.apply_batch(feed_rows(spark, changes, keys, day).select(*job.feeds[changes]), day)
 
 
-def refresh_fact(spark, folder, keys, day):
+def land_orders(spark, folder, keys, day) -> str:
     source_dir = write_tables(folder / "source", customer_snapshots=[], product_master=[])
     for feed in ("order_changes", "order_lines"):
         feed_rows(spark, feed, keys, day).write.parquet(f"{source_dir}/{feed}.parquet", "append")
-    refresh_sales_fact(spark, source_dir, f"{folder}/target", cuts=[])
+    return source_dir
+
+
+def refresh_fact(spark, folder, keys, day):
+    refresh_sales_fact(spark, land_orders(spark, folder, keys, day), f"{folder}/target", cuts=[])
+
+
+def retry_lines(spark, folder, keys, day):
+    retry_held_lines(spark, land_orders(spark, folder, keys, day), f"{folder}/target", [None])
 
 
-@pytest.mark.parametrize("apply", [merge_orders, upsert_last_events, total_statuses, refresh_fact])
+@pytest.mark.parametrize(
+    "apply", [merge_orders, upsert_last_events, total_statuses, refresh_fact, retry_lines]
+)
 def test_rows_read_and_written_do_not_grow_with_the_table(spark, tmp_path, apply):
     def cost(size: int) -> tuple[int, int]:
         folder = tmp_path / str(size)

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from loadbay.errors import JobError
 from loadbay.plans import ingest, loads, orders, quality, warehouse
 from loadbay.plans.ingest.order_inbox import OrderInbox, load_order_inbox
 from loadbay.plans.quality.keys import UNIQUE_KEYS
@@ -247,6 +248,33 @@ def test_the_refreshed_fact_follows_lagging_feeds_and_late_members(spark, source
     assert_rows(fact.select("order_id", "customer_key", "product_key"), [(1, 7, 5), (3, -1, -1)])
 
 
+def test_the_refreshed_fact_follows_members_that_go_and_return(spark, source, tmp_path):
+    feeds = {
+        "order_changes": [change(1, 1, 1, customer_id=7), change(2, 2, 1, customer_id=8)],
+        "order_lines": [line(1, 1, 1, product_id=6), line(2, 2, 1, product_id=5)],
+    }
+
+    def keys_with(customer_ids, product_ids):
+        source_dir = source(
+            customer_snapshots=[customer(n, n, APRIL) for n in customer_ids],
+            product_master=[{"product_id": n} for n in product_ids],
+            **feeds,
+        )
+        fact = warehouse.refresh_sales_fact(spark, source_dir, str(tmp_path), cuts=[])
+        return fact.select("order_id", "customer_key", "product_key")
+
+    assert_rows(keys_with([7, 8], [5, 6]), [(1, 7, 6), (2, 8, 5)])
+    assert_rows(keys_with([8], [6]), [(1, -1, 6), (2, 8, -1)])
+    assert_rows(keys_with([7, 8], [6]), [(1, 7, 6), (2, 8, -1)])
+
+
+def test_a_run_of_held_lines_never_sees_orders_from_after_its_date(spark, source, tmp_path):
+    late = change(1, 1, 1) | {"arrived_at": datetime(2031, 1, 1)}
+    source_dir = source(order_changes=[late], order_lines=[line(1, 1, 1)])
+    with pytest.raises(JobError, match="cannot run as of 2030"):
+        loads.retry_held_lines(spark, source_dir, str(tmp_path), [None, date(2030, 1, 1)])
+
+
 def test_held_lines_are_retried_from_their_table(spark, source, tmp_path):
     changes = [change(1, 1, 1), change(2, 2, 1, customer_id=7), change(3, 3, 1, None)]
     first = source(order_changes=changes, order_lines=[line(n, n, 1) for n in (1, 2, 3, 4, 4)])
