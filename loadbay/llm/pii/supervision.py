@@ -66,8 +66,8 @@ REPEAT_COUNTS = (0, 0, 0, 0, 0, 1, 1, 2, 4)
 # Some examples repeat a harmless word very often, as menus and spam do.
 SPAM_SHARE = 0.1
 SPAM_REPEATS = 40
-# Some have their ordinary words in capitals, as headlines and notices do.
-CAPITALS_SHARE = 0.05
+# Some have their ordinary words in capitals or capitalised, as notices and headlines do.
+CAPITALS_SHARE = 0.1
 
 # A phrase with a gap, the value that fills it, and that value's kind if it is personal.
 Mention = tuple[str, str, str | None]
@@ -84,7 +84,7 @@ def _example(excerpt: str, chance: random.Random) -> tuple[str, list[Span]]:
     # Words with a digit may be real identifiers, and would be learned as harmless.
     words = [word for word in excerpt.split() if not any(map(str.isdigit, word))]
     if chance.random() < CAPITALS_SHARE:
-        words = [word.upper() for word in words] * chance.randint(1, 3)
+        words = list(map(chance.choice([str.upper, str.title]), words)) * chance.randint(1, 3)
     parts: list[Mention] = [("{}", word, None) for word in words]
     fillers = [_word(chance) for _ in range(max(4, 40 - len(words)))]
     fillers += [str(chance.randrange(10 ** chance.randint(1, 6))), chance.choice(EMPTY_CUES)]

@@ -111,10 +111,11 @@ def test_held_out_mentions_are_found_and_ordinary_documents_left_alone(tagger, s
     assert sum(map(bool, tagger.tag(plain))) <= 0.005 * len(plain)
 
 
-def test_capitals_alone_make_no_name(tagger, sample_dir):
-    texts = [row["text"].upper() for row in read_rows(sample_dir, "documents")]
+@pytest.mark.parametrize(("recased", "most"), [(str.upper, 0.01), (str.title, 0.05)])
+def test_capitals_alone_make_no_name(tagger, sample_dir, recased, most):
+    texts = [recased(row["text"]) for row in read_rows(sample_dir, "documents")]
     plain = [text for text in texts if not re.search("[0-9]{3}", text)]
-    assert sum(map(bool, tagger.tag(plain))) <= 0.01 * len(plain)
+    assert sum(map(bool, tagger.tag(plain))) <= most * len(plain)
 
 
 def test_spans_count_code_points_and_odd_rows_have_none(spark, tagger):
