@@ -35,16 +35,19 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADING_TAGS, {"p", *HEADING_TAGS}),
 }
 # Words by which classes, ids and roles name what surrounds an article.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social
-    sponsor sponsored subscribe""".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
+    popup related replies share sidebar social subscribe""".split()
 )
+# Elements within a block whose text is left out if they are hidden or adverts.
+INLINE_TAGS = frozenset("ins small span".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-        | (?P<unseen>script|style|title|textarea|noscript|template|iframe|select|svg)
+        | (?P<unseen>script|style|title|textarea|noscript|template|iframe|select|svg
+            |audio|video|canvas|object)
           (?=[\s>]) [^>]* (?: (?<=/)> | .*?(?:</(?P=unseen)\s*>|\Z) )
         | (?P<end>/?) (?P<tag>[a-z][^\s/>]*)
           (?P<attributes> (?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )* ) >?
@@ -53,21 +56,34 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LETTERS = re.compile("[a-z]+")
+_CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 # A class such as "has-sidebar" or "layout-with-menu" names a neighbour, not the element itself.
 _NEIGHBOUR = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element(NamedTuple):
-    """An open element, with what its own and its ancestors' markup says about its text."""
+    """An open element, with what its own and its ancestors' markup says about its text.
+
+    ``furniture`` is the position of the innermost piece of furniture around it, if there is one.
+    """
 
     tag: str = ""
     path: int = 0
-    is_furniture: bool = False
+    furniture: int | None = None
     in_main: bool = False
     in_article: bool = False
 
 
+class Description(NamedTuple):
+    """What a start tag says by itself. ``name`` stands for the element in paths."""
+
+    name: str
+    is_furniture: bool
+    is_hidden_or_advert: bool
+    is_main: bool
+
+
 class Block(NamedTuple):
     """A stretch of visible text between two block boundaries."""
 
@@ -78,7 +94,7 @@ class Block(NamedTuple):
     @property
     def is_prose(self) -> bool:
         """Whether the markup allows that the block is part of an article."""
-        return not self.element.is_furniture and (self.element.in_article or not self.is_link)
+        return self.element.furniture is None and (self.element.in_article or not self.is_link)
 
 
 @dataclass
@@ -111,7 +127,7 @@ class Outliner:
         """The outline of a whole page."""
         self._outline, self._open, self._open_tags = Outline(), [Element()], Counter()
         self._parts, self._in_link, self._has_plain_text = [], False, False
-        done = 0
+        self._skipped_depth = done = 0
         for markup in _MARKUP.finditer(page):
             if done < markup.start():
                 self._add_text(page[done : markup.start()])
@@ -128,13 +144,25 @@ class Outliner:
                     self._end_element(tag)
                 else:
                     self._start_element(tag, attributes)
+            elif tag in INLINE_TAGS and not attributes.endswith("/"):
+                self._pass_inline(tag, attributes, bool(is_end))
         self._add_text(page[done:])
         self._end_block()
         while len(self._open) > 1:
             self._close_innermost()
+        _release_wrapped_article(self._outline.blocks)
         return self._outline
 
+    def _pass_inline(self, tag: str, attributes: str, is_end: bool) -> None:
+        """Skip a hidden or advertising element until it ends, or else until its block does."""
+        if self._skipped_depth:
+            self._skipped_depth += -1 if is_end else 1
+        elif not is_end and self._describe(tag, attributes, False).is_hidden_or_advert:
+            self._skipped_depth = 1
+
     def _add_text(self, raw: str) -> None:
+        if self._skipped_depth:
+            return
         text = html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
         self._parts.append(text)
         self._has_plain_text |= not self._in_link and any(map(str.isalnum, text))
@@ -145,18 +173,19 @@ class Outliner:
             is_link = not self._has_plain_text and any(map(str.isalnum, text))
             self._outline.blocks[len(self._outline.tokens)] = Block(text, element, is_link)
             self._outline.tokens.append(_hash(text, element.path) | TEXT)
-        self._parts, self._has_plain_text = [], False
+        self._parts, self._has_plain_text, self._skipped_depth = [], False, 0
 
     def _start_element(self, tag: str, attributes: str) -> None:
         while self._open[-1].tag in IMPLIED_ENDS.get(tag, ("p",)):
             self._close_innermost()
         parent = self._open[-1]
-        name, is_furniture, is_main = self._describe(tag, attributes, parent.in_article)
+        own = self._describe(tag, attributes, parent.in_article or parent.in_main)
+        furniture = len(self._outline.tokens) if own.is_furniture else parent.furniture
         element = Element(
             tag,
-            _hash(name, parent.path),
-            not is_main and (is_furniture or parent.is_furniture),
-            is_main or parent.in_main,
+            _hash(own.name, parent.path),
+            None if own.is_main else furniture,
+            own.is_main or parent.in_main,
             tag == "article" or parent.in_article,
         )
         is_container = tag in CONTAINER_TAGS and not parent.in_article
@@ -176,20 +205,45 @@ class Outliner:
         self._in_link = False
 
 
-def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
-    """An element's name in paths, whether it is furniture, and whether it is the main landmark.
+def _release_wrapped_article(blocks: dict[int, Block]) -> None:
+    """Save the article of a page that is all wrapped in a form, or a class like "sidebar-left".
+
+    Seeming furniture is such a wrapper if an article in it has a headline and is the page's longest
+    text, while no article outside the furniture has one.
+    """
+    elements = (block.element for block in blocks.values())
+    headed = {each.furniture for each in elements if each.in_article and each.tag == "h1"}
+    if not headed or None in headed:
+        return
+    lengths = Counter()
+    for block in blocks.values():
+        if block.is_prose or block.element.in_article:
+            lengths[block.element.furniture] += len(block.text)
+    if (wrapper := max(lengths, key=lengths.get)) in headed:
+        for position, block in blocks.items():
+            if block.element.furniture == wrapper and block.element.in_article:
+                blocks[position] = block._replace(element=block.element._replace(furniture=None))
+
+
+def _describe(tag: str, attributes: str, in_landmark: bool) -> Description:
+    """Read a start tag. Within <main> or <article>, a header is that of the article.
 
     The name leaves out digits and all classes but the first, since those vary between pages.
     """
-    values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
+    written = _CAMEL_HUMP.sub("-", attributes).lower()
+    values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(written)}
     labels = [values.get(name, "") for name in ("class", "id", "role")]
     words = set(_LETTERS.findall(_NEIGHBOUR.sub("", " ".join(labels))))
     signs = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
-    if in_article:
+    if in_landmark:
         signs.discard("header")
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    name = " ".join([tag, *_LETTERS.findall("".join(" ".join(labels).split()[:1]))])
-    return name, bool(signs) or is_hidden, "main" in (tag, values.get("role"))
+    return Description(
+        name=" ".join([tag, *_LETTERS.findall("".join(" ".join(labels).split()[:1]))]),
+        is_furniture=is_hidden or bool(signs),
+        is_hidden_or_advert=is_hidden or bool(words & ADVERT_WORDS),
+        is_main="main" in (tag, values.get("role")),
+    )
 
 
 def _hash(text: str, path: int) -> int:

@@ -120,3 +120,23 @@ def test_sample_pages_give_exactly_their_article(spark, sample_dir):
         text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(extract_articles(spark, sample_dir), expected)
+
+
+STORY = "<h1>Title</h1><p>The whole story</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form id=page><nav>Home</nav>Search<article>{STORY}<div class=ad>Buy</div></article>",
+        f'<div class="page sidebar-left"><article>{STORY}</article></div>',
+        f'<article class="post comments-open">{STORY}</article>',
+        f"<article>{STORY}</article><aside><article>{STORY}<p>and more</article></aside>",
+        f"<div class=mainNav>Home</div>{STORY}<div class=userComments>Nice</div>",
+        f"<div class=hasSidebar>{STORY}<video>Cannot be played</video></div>",
+        "<header>Site</header><main><header><h1>Title</h1></header>The whole story</main>",
+        "<h1>Title<span hidden>!</h1>The <ins class=ad><span>Buy</span> it</ins><span>whole story",
+    ],
+)
+def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(page):
+    assert main_text(Outliner().outline(page), {}) == "Title\nThe whole story"
