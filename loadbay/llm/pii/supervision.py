@@ -67,7 +67,7 @@ REPEAT_COUNTS = (0, 0, 0, 0, 0, 1, 1, 2, 4)
 SPAM_SHARE = 0.1
 SPAM_REPEATS = 40
 # Some have their ordinary words in capitals or capitalised, as notices and headlines do.
-CAPITALS_SHARE = 0.1
+CAPITALS_SHARE = 0.3
 
 # A phrase with a gap, the value that fills it, and that value's kind if it is personal.
 Mention = tuple[str, str, str | None]
@@ -83,10 +83,12 @@ def invented_examples(excerpts: Sequence[str], count: int) -> list[tuple[str, li
 def _example(excerpt: str, chance: random.Random) -> tuple[str, list[Span]]:
     # Words with a digit may be real identifiers, and would be learned as harmless.
     words = [word for word in excerpt.split() if not any(map(str.isdigit, word))]
+    fillers = [_word(chance) for _ in range(max(4, 40 - len(words)))]
     if chance.random() < CAPITALS_SHARE:
-        words = list(map(chance.choice([str.upper, str.title]), words)) * chance.randint(1, 3)
+        recased = chance.choice([str.upper, str.title])
+        words = list(map(recased, words)) * chance.randint(1, 3)
+        fillers = list(map(recased, fillers))
     parts: list[Mention] = [("{}", word, None) for word in words]
-    fillers = [_word(chance) for _ in range(max(4, 40 - len(words)))]
     fillers += [str(chance.randrange(10 ** chance.randint(1, 6))), chance.choice(EMPTY_CUES)]
     mentions: list[Mention] = [("{}", filler, None) for filler in fillers]
     for is_personal in (True, True, True, True, False, False):
