@@ -1,6 +1,7 @@
 """Toxicity scores from logistic regression, trained by FTRL-proximal (McMahan and others, 2013).
 
-A text is the set of its hashed words, word stems, word pairs and pairs that skip a word. Every
+A text is the set of its hashed words, word stems, word pairs and pairs that skip a word. Their
+first few occurrences are features of their own, since what is said once may be chance. Every
 coordinate has a learning rate of its own, and the L1 term keeps all but the telling ones at
 exactly zero, so that a model of a few thousand weights remains. Shards of the examples are
 learned in parallel, and their weights are averaged.
@@ -24,12 +25,16 @@ HASH_BITS = 40
 # How far apart the words of a pair stand: 1 for bigrams, more for skip-grams.
 PAIR_DISTANCES = (1, 2)
 # The first letters of a word, which its inflections and compounds share.
-STEM_LENGTHS = (2, 3, 4)
+STEM_LENGTHS = (3, 4, 5, 6)
+# So many occurrences in a text have a weight each. Further ones add nothing.
+COUNTED_OCCURRENCES = 3
 # A feature's share of toxic texts is pulled to the overall share as if by so many more texts.
 PRIOR_TEXTS = 16
 INTERCEPT = 1 << HASH_BITS
 
 _SIEVE_SIZE = 1 << 20
+# The lowest bits of a feature hold the number of its occurrence.
+_OCCURRENCE_BITS = (COUNTED_OCCURRENCES - 1).bit_length()
 
 
 @dataclass(frozen=True)
@@ -72,12 +77,12 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         sieve = np.zeros(_SIEVE_SIZE, bool)
-        sieve[self.features & (_SIEVE_SIZE - 1)] = True
+        sieve[_sieve_places(self.features)] = True
         sums = [np.empty(0)]
         for batch in text_batches(texts):
             text_no, features = hashed_features(batch)
-            likely = sieve[features & (_SIEVE_SIZE - 1)]
-            text_no, features = _distinct(text_no[likely], features[likely])
+            likely = sieve[_sieve_places(features)]
+            text_no, features = _numbered(text_no[likely], features[likely])
             places = places_in(self.features, features)
             known = places >= 0
             sums.append(np.bincount(text_no[known], self.weights[places[known]], len(batch)))
@@ -169,7 +174,8 @@ def hashed_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         pairs = scramble(words[:-distance] + np.uint64(distance)) ^ words[distance:]
         owners.append(text_no[distance:][in_one_text])
         hashes.append(pairs[in_one_text])
-    features = (np.concatenate(hashes) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+    leading = np.concatenate(hashes) >> np.uint64(64 - HASH_BITS + _OCCURRENCE_BITS)
+    features = leading.astype(np.int64) << _OCCURRENCE_BITS
     return (
         np.concatenate([*owners, np.arange(len(texts))]),
         np.append(features, np.full(len(texts), INTERCEPT)),
@@ -190,13 +196,21 @@ def _leanings(examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.n
 
 def _feature_sets(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
     for batch in text_batches(texts):
-        text_no, features = _distinct(*hashed_features(batch))
+        text_no, features = _numbered(*hashed_features(batch))
         yield from np.split(features, np.searchsorted(text_no, np.arange(1, len(batch))))
 
 
-def _distinct(text_no: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of text and feature once, in ascending order."""
-    return np.divmod(_sorted_distinct(text_no * (2 * INTERCEPT) + features), 2 * INTERCEPT)
+def _numbered(text_no: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The counted occurrences, each as a feature of its own, in order of text and feature."""
+    keys = np.sort(text_no * (2 * INTERCEPT) + features)
+    earlier = np.zeros(len(keys), np.int8)
+    for distance in range(1, COUNTED_OCCURRENCES + 1):
+        earlier[distance:] += keys[distance:] == keys[:-distance]
+    return np.divmod((keys + earlier)[earlier < COUNTED_OCCURRENCES], 2 * INTERCEPT)
+
+
+def _sieve_places(features: np.ndarray) -> np.ndarray:
+    return (features >> _OCCURRENCE_BITS) & (_SIEVE_SIZE - 1)
 
 
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:

@@ -9,7 +9,13 @@ import pytest
 
 from loadbay.llm.jobs import score_toxicity
 from loadbay.llm.tokens import tokenise
-from loadbay.llm.toxicity import Ftrl, ToxicityModel, fit_toxicity_model, with_toxicity
+from loadbay.llm.toxicity import (
+    Ftrl,
+    ToxicityModel,
+    fit_examples,
+    fit_toxicity_model,
+    with_toxicity,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, read_rows, with_clashes
 from tests.support import assert_rows, frame
 
@@ -65,6 +71,18 @@ def test_bigrams_and_skip_grams_are_learned_in_a_sparse_model(model):
     assert len(model.weights) < 500
 
 
+def test_a_word_that_is_harmless_once_can_be_toxic_when_repeated():
+    def saying(seed: int, times: int) -> str:
+        return " rat ".join(prose(seed + 1000 * part, 12) for part in range(times + 1))
+
+    toxic = [int(number % 3 == 0) for number in range(600)]
+    texts = [saying(n, 3) if toxic[n] else f"{saying(n, 1)} {prose(-n, 24)}" for n in range(600)]
+    model = fit_examples(pa.table({"text": texts, "toxic": toxic}), Ftrl())
+    scores = model.scores(pa.array([saying(700, times) for times in (0, 1, 3)]))
+    assert list(scores >= 0.5) == [False, False, True]
+    assert model.scores(pa.array(["rat " * 10])) == model.scores(pa.array(["rat " * 1000]))
+
+
 def test_the_end_of_a_long_text_counts_and_odd_texts_are_harmless(spark, model):
     texts = [*ODD_TEXTS, f"{ODD_TEXTS[-1]} UTTER, fool!"]
     scored = with_toxicity(with_clashes(documents(spark, texts), "score", "predicted"), model)
