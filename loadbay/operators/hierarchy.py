@@ -4,12 +4,15 @@ Each pass doubles the distance covered, so a chain of a million links takes abou
 Passes are stored in the shared folder, which keeps plans short and survives lost executors.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.money import or_zero
+from loadbay.operators.components import connected_components
 from loadbay.operators.joins import lookup
-from loadbay.sinks.workspace import materialise_counting
+from loadbay.sinks.workspace import materialise, materialise_counting
 
 ENDED, BROKEN, CYCLIC = "ended", "broken", "cyclic"
 
@@ -40,26 +43,50 @@ def follow_links(nodes: DataFrame, node: str, link: str, label: str | None = Non
     return walked.union(ends.select("start", F.lit(ENDED), "at", F.lit(0), "trail"))
 
 
-def ancestor_bridge(nodes: DataFrame, node: str, link: str) -> DataFrame:
-    """One row for each node and ``ancestor``: itself and every id that its links lead to.
+def subtree_sums(nodes: DataFrame, node: str, link: str, measures: Sequence[str]) -> DataFrame:
+    """Each node with its ``measures`` summed over itself and all nodes whose links lead to it.
 
-    The bridge has as many rows as the nodes' depths add up to. In a cycle each pair comes once.
+    A node counts once, also in a cycle. No pass holds more than two rows per node, at any depth.
     """
-    own = F.struct(F.col(node).alias("ancestor"), F.lit(0).alias("hops"))
-    parent = F.struct(F.col(link).alias("ancestor"), F.lit(1).alias("hops"))
-    bridge = nodes.select(node, F.inline(F.array(own, parent))).where(F.isnotnull("ancestor"))
-    reach, at_full_reach = 1, True
-    while at_full_reach:
-        farthest = bridge.where(F.col("hops") == reach).select(node, F.col("ancestor").alias("via"))
-        beyond = lookup(farthest, bridge.withColumnRenamed(node, "via"), ["via"], "inner")
-        extended = (
-            bridge.union(beyond.select(node, "ancestor", F.col("hops") + reach))
-            .groupBy(node, "ancestor")
-            .agg(F.min("hops").alias("hops"))
-        )
-        reach *= 2
-        bridge, at_full_reach = materialise_counting(extended, "bridge", F.col("hops") == reach)
-    return bridge.drop("hops")
+    own = nodes.select(F.col(node).alias("start"), F.col(link).alias("at"), *measures)
+    sums = own = materialise(own, "nodes")
+    reached_before = None
+    while True:
+        sums, reached = materialise_counting(_pass_up(sums, measures), "sums", F.col("is_reached"))
+        # Fewer nodes are reached in each pass, until only those of cycles are.
+        if reached in (0, reached_before):
+            break
+        reached_before = reached
+    totals = sums.where(~F.col("is_reached")).select("start", *measures)
+    if reached:
+        totals = totals.union(_cycle_sums(own, sums, measures))
+    return totals.withColumnRenamed("start", node)
+
+
+def _pass_up(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add each node's sums to those of the node that it is ``at``, and go as far again."""
+    onward = sums.select(F.col("start").alias("at"), F.col("at").alias("onward"))
+    kept = lookup(sums, onward, ["at"]).select("start", "onward", F.lit(True), *measures)
+    passed = sums.where(F.isnotnull("at")).select("at", F.lit(None), F.lit(False), *measures)
+    added = kept.union(passed).toDF("start", "at", "is_own", *measures).groupBy("start").agg(
+        F.max("at").alias("at"),
+        F.bool_or("is_own").alias("is_node"),
+        F.bool_or(~F.col("is_own")).alias("is_reached"),
+        *[F.sum(name).alias(name) for name in measures],
+    )
+    return added.where("is_node").drop("is_node")
+
+
+def _cycle_sums(own: DataFrame, last_pass: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """For each node of a cycle, the sums over all the nodes whose walk has entered that cycle."""
+    members = own.join(last_pass.where("is_reached"), "start", "left_semi").select("start", "at")
+    cycles = connected_components(members).toDF("at", "cycle")
+    walks = last_pass.where(F.isnotnull("at")).select("start", "at", "is_reached")
+    entered = lookup(walks, cycles, ["at"]).withColumn("cycle", F.coalesce("cycle", "at"))
+    entered = materialise(entered.drop("at"), "cycle-walks")
+    sums = [F.sum(name).alias(name) for name in measures]
+    totals = entered.join(own, "start").groupBy("cycle").agg(*sums)
+    return lookup(entered.where("is_reached"), totals, ["cycle"]).select("start", *measures)
 
 
 def _walk_to_unlinked(steps: DataFrame) -> DataFrame:

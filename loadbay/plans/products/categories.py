@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.money import or_zero, total_of
-from loadbay.operators.hierarchy import BROKEN, ENDED, ancestor_bridge, follow_links
+from loadbay.functions.money import MONEY_TOTAL, or_zero
+from loadbay.operators.hierarchy import BROKEN, ENDED, follow_links, subtree_sums
 from loadbay.plans.current import current_lines
+from loadbay.sinks.workspace import materialise
 from loadbay.sources.tables import read_table
 
 PATH_SEPARATOR = " > "
@@ -42,18 +43,20 @@ def category_subtree_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("category_id")
         .agg(F.sum("amount").alias("amount"), F.sum("lines").alias("lines"))
     )
-    is_own = F.col("category_id") == F.col("ancestor")
-    subtrees = (
-        ancestor_bridge(categories, "category_id", "parent_id")
-        .join(own, "category_id", "left")
-        .groupBy("ancestor")
-        .agg(
-            F.count("*").alias("subtree_size"),
-            total_of(F.when(is_own, F.col("amount"))).alias("own_amount"),
-            total_of("amount").alias("subtree_amount"),
-            or_zero(F.sum("lines")).alias("subtree_lines"),
-            F.bool_or(is_own).alias("exists"),
-        )
+    nodes = categories.join(own, "category_id", "left").select(
+        "category_id",
+        "parent_id",
+        F.lit(1).alias("size"),
+        or_zero("amount").cast(MONEY_TOTAL).alias("amount"),
+        or_zero("lines").alias("lines"),
+    )
+    nodes = materialise(nodes, "category-totals")
+    subtrees = subtree_sums(nodes, "category_id", "parent_id", ["size", "amount", "lines"])
+    own_amounts = nodes.select("category_id", F.col("amount").alias("own_amount"))
+    return subtrees.join(own_amounts, "category_id").select(
+        "category_id",
+        F.col("size").alias("subtree_size"),
+        "own_amount",
+        F.col("amount").alias("subtree_amount"),
+        F.col("lines").alias("subtree_lines"),
     )
-    known = subtrees.where(F.col("exists")).drop("exists")
-    return known.withColumnRenamed("ancestor", "category_id")

@@ -1,4 +1,4 @@
-"""Components, walks and bridges against plain loops."""
+"""Components, walks and subtree sums against plain loops."""
 
 import random
 from collections import defaultdict
@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from loadbay.operators.components import connected_components
-from loadbay.operators.hierarchy import BROKEN, CYCLIC, ENDED, ancestor_bridge, follow_links
+from loadbay.operators.hierarchy import BROKEN, CYCLIC, ENDED, follow_links, subtree_sums
 from tests.support import assert_rows, frame
 
 
@@ -47,13 +47,17 @@ def test_walks_end_break_or_loop(spark, links):
     assert_rows(follow_links(nodes, "node", "link", "name"), expected)
 
 
-def test_the_bridge_holds_each_reachable_pair_once(spark, links):
-    expected = []
+@pytest.mark.parametrize("below", [0, 200, 1000], ids=["empty", "acyclic", "all"])
+def test_a_subtree_counts_each_node_below_it_once(spark, links, below):
+    links = {node: link for node, link in links.items() if node < below}
+    subtrees = defaultdict(list)
     for node in links:
-        visited, beyond = walk(links, node)
-        expected += [(node, ancestor) for ancestor in {*visited, beyond} - {None}]
-    nodes = frame(spark, "node bigint, link bigint", links.items())
-    assert_rows(ancestor_bridge(nodes, "node", "link"), expected)
+        for ancestor in walk(links, node)[0]:
+            subtrees[ancestor].append(node**3)
+    rows = [(node, link, 1, node**3) for node, link in links.items()]
+    nodes = frame(spark, "node bigint, link bigint, size int, cube bigint", rows)
+    expected = [(node, len(cubes), sum(cubes)) for node, cubes in subtrees.items()]
+    assert_rows(subtree_sums(nodes, "node", "link", ["size", "cube"]), expected)
 
 
 def test_components_of_a_chain_a_star_and_a_tangle(spark):
