@@ -26,8 +26,12 @@ def bounded_sample(rows: DataFrame, max_rows: int, stratum: Column | None = None
     # Chance leaves a stratum short of its quota less than once in a billion times.
     with_margin = quota + 6 * math.sqrt(quota) + 25
     draw = uniform(F.struct(*rows.columns), "training sample")
-    is_drawn = draw * F.col(size) <= with_margin
-    thinned = join_null_safe(grouped, F.broadcast(sizes), [group], "inner", is_drawn)
+    if strata == 1:
+        # A join on a constant key would be planned as a nested loop.
+        thinned = grouped.where(draw * sizes.first()[size] <= with_margin)
+    else:
+        is_drawn = draw * F.col(size) <= with_margin
+        thinned = join_null_safe(grouped, F.broadcast(sizes), [group], "inner", is_drawn)
     order = Window.partitionBy(group).orderBy(draw, *rows.columns)
     placed = thinned.distinct().withColumn(place, F.row_number().over(order))
     return placed.where(F.col(place) <= quota).select(*rows.columns)
