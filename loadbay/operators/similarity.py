@@ -11,6 +11,9 @@ signature are compared, so the result is exact. Two kinds are used:
 
 Texts are compared by segments, unless so many share one that their deletions cost less than those
 comparisons. So the work for a text is bounded by its length, however crowded its block is.
+
+Signatures and records are joined by sorting, which can spill. Left to itself, Spark takes the
+signatures to be as small as the compressed texts that they come from, and broadcasts them all.
 """
 
 import math
@@ -18,7 +21,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import lookup, matching, unmatched
+from loadbay.operators.joins import fits_broadcast, lookup, matching, unmatched
+from loadbay.sinks.workspace import materialise
 
 # How many comparisons take as long as making and shuffling one deletion signature.
 DELETION_COST = 2.0
@@ -41,7 +45,7 @@ def similar_records(
     pairs = _similar_texts(texts.drop("count"), max_distance, deletion_cost).union(shared)
     for side in ("shorter", "longer"):
         owners = records.select(block, text, record_id).toDF("block", side, f"{side}_id")
-        pairs = lookup(owners, pairs, ["block", side], "inner")
+        pairs = lookup(owners.hint("merge"), pairs, ["block", side], "inner")
     one, other = F.col("shorter_id"), F.col("longer_id")
     return pairs.where((F.col("distance") > 0) | (one < other)).select(
         F.least(one, other).alias("id_a"),
@@ -58,16 +62,18 @@ def _similar_texts(texts: DataFrame, edits: int, deletion_cost: float) -> DataFr
     sought = _segment_signatures(texts, _partner_segments(edits), edits)
 
     deletions_per_text = F.pow(F.col("length") + 1, edits) / math.factorial(edits)
-    crowded = (
+    crowded = materialise(
         own.groupBy(*key)
         .agg(F.count("*").alias("owners"), F.max(F.length("text")).alias("length"))
         .where(F.col("owners") > deletion_cost * deletions_per_text)
-        .select(*key)
+        .select(*key),
+        "crowded",
     )
+    crowded = F.broadcast(crowded) if fits_broadcast(crowded) else crowded.hint("merge")
     # A text also seeks its own segments, so both sides of a crowded one get deletions.
     in_crowds = matching(sought, crowded, key).select("block", "text").distinct()
     deletions = _deletion_signatures(in_crowds, edits)
-    by_segments = _verified(unmatched(own, crowded, key), sought, edits)
+    by_segments = _verified(unmatched(own, crowded, key), unmatched(sought, crowded, key), edits)
     return by_segments.union(_verified(deletions, deletions, edits)).distinct()
 
 
@@ -77,6 +83,7 @@ def _verified(offered: DataFrame, sought: DataFrame, edits: int) -> DataFrame:
     gap = F.length(longer) - F.length(shorter)
     return (
         offered.withColumnRenamed("text", "shorter")
+        .hint("merge")
         .join(sought.withColumnRenamed("text", "longer"), ["signature", "block"])
         .where((gap > 0) | ((gap == 0) & (shorter < longer)))
         .select("block", shorter, longer, F.levenshtein(shorter, longer, edits).alias("distance"))

@@ -2,12 +2,14 @@
 
 import itertools
 import random
+import re
 
 import pytest
 
-from loadbay.operators import similarity
+from loadbay.operators import joins, similarity
 from loadbay.operators.similarity import similar_records
-from tests.support import assert_rows, frame
+from loadbay.sinks.workspace import materialise
+from tests.support import assert_rows, executed_plan, frame
 
 LETTERS = "ab é📦"
 
@@ -69,3 +71,19 @@ def test_long_names_with_one_beginning_are_not_all_compared(spark, monkeypatch):
     found = similar_records(rows, "id", "place", "name", 1)
     assert_rows(found, [(0, 2000, "x", 1), (1, 2001, "x", 1)])
     assert sum(comparisons) < 100 * len(names)
+
+
+@pytest.mark.parametrize(
+    ("room", "broadcast_joins"),
+    [(joins.MAX_BROADCAST_BYTES, {"LeftSemi", "LeftAnti"}), (0, set())],
+)
+def test_only_crowded_signatures_are_broadcast_and_only_if_they_fit(
+    spark, records, all_pairs, monkeypatch, room, broadcast_joins
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
+    small_file = materialise(frame(spark, "id int, place string, name string", records), "names")
+    found = similar_records(small_file, "id", "place", "name", 2, 0.2)
+    plan = executed_plan(found)
+    assert set(re.findall(r"BroadcastHashJoin .*?\], (\w+), Build", plan)) == broadcast_joins
+    assert "ShuffledHashJoin" not in plan
+    assert_rows(found, [pair for pair in all_pairs if pair[3] <= 2])
