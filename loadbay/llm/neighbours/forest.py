Spare search_embeddings the work that cannot change a neighbour

Symptom: search_embeddings spent three quarters of its CPU in Python, most of it while queries climbed the hash-prefix forest.
Evidence: On 51,282 vectors Python took 35.6 of 47.5 CPU seconds. In a profile of one shard a search walked 48 levels, most of them empty, and scored 12,900 rows exactly to keep five.
Fix: The ascent handles only what can matter. It jumps to the next level that adds rows, and scores exactly only those that a single-precision product, with a margin for rounding, cannot rule out. The forest, its stopping rule, the neighbours and their scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 308 -> 272 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4972 -> 3290 s, shuffle 4.03 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 153 -> 91 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 277 -> 265 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -15,6 +15,8 @@ import numpy as np
 HASH_BITS = 56
 MAX_TREES = 1 << (64 - HASH_BITS)
 
+_SINGLE_EPSILON = float(np.finfo(np.float32).eps)
+
 
 def hash_strings(vectors: np.ndarray, trees: int, bits: int, seed: int) -> np.ndarray:
     """The first ``bits`` of each vector's string (columns) in each tree (rows) of a forest."""
@@ -38,6 +40,7 @@ class PrefixForest:
         self._rows = np.concatenate([np.argsort(tree).astype(np.int32) for tree in keys])
         keys.sort(axis=1)
         self._keys = keys.ravel()
+        self._directions = np.divide(self._vectors, self._lengths[:, None], dtype=np.float32)
 
     def keys_of(self, vectors: np.ndarray) -> np.ndarray:
         """The key of each vector (columns) in each tree (rows)."""
@@ -59,34 +62,54 @@ class PrefixForest:
         """
         vector = _rescaled(vector)
         length = np.sqrt((vector * vector).sum())
+        direction = (vector / length).astype(np.float32)
         is_met = self.ids == own_id
-        ids, scores = self.ids[:0], np.empty(0)
-        for depth in range(self._longest_match(keys), -1, -1):
-            was_met = is_met.copy()
-            is_met[self._sharing_prefix(keys, depth)] = True
+        ids, scores, to_beat = self.ids[:0], np.empty(0), floor
+        starts = ends = np.searchsorted(self._keys, keys)
+        depth = self._longest_match(keys, starts, ends)
+        while depth >= 0:
+            was_met, old_starts, old_ends = is_met.copy(), starts, ends
+            starts, ends = self._sharing_prefix(keys, depth)
+            added = self._rows_in(np.append(starts, old_ends), np.append(old_starts, ends))
+            is_met[added] = True
             new = np.flatnonzero(is_met != was_met)
             self.scored += len(new)
-            # Unlike a matrix product, this sum gives equal vectors exactly equal scores.
-            cosines = (self._vectors[new] * vector).sum(axis=1) / (self._lengths[new] * length)
-            ids, scores = _best(np.append(ids, self.ids[new]), np.append(scores, cosines), count)
-            to_beat = max(floor, scores[-1]) if len(ids) == count else floor
-            if _chance_of_miss(to_beat, depth, len(keys)) < max_miss:
+            if len(rows := self._contenders(new, direction, to_beat)):
+                scores = np.append(scores, self._cosines(rows, vector, length))
+                ids, scores = _best(np.append(ids, self.ids[rows]), scores, count)
+                to_beat = max(floor, scores[-1]) if len(ids) == count else floor
+            # The levels before the next match add no row, so they count as searched.
+            depth = min(self._longest_match(keys, starts, ends), depth - 1)
+            if _chance_of_miss(to_beat, depth + 1, len(keys)) < max_miss:
                 break
         return ids[scores >= floor], scores[scores >= floor]
 
-    def _longest_match(self, keys: np.ndarray) -> int:
-        """The most leading bits that a row shares with the query in any tree."""
-        after = np.searchsorted(self._keys, keys)
-        beside = self._keys.take([after - 1, after], mode="clip")
-        return HASH_BITS - int((beside ^ keys).min()).bit_length()
+    def _contenders(self, rows: np.ndarray, direction: np.ndarray, to_beat: float) -> np.ndarray:
+        """At least those of the rows whose cosine reaches ``to_beat``, judged in single precision.
+
+        The margin is twice what rounding can take from a product of two unit vectors.
+        """
+        margin = (len(direction) + 4) * _SINGLE_EPSILON
+        return rows[self._directions.take(rows, axis=0) @ direction >= to_beat - margin]
+
+    def _cosines(self, rows: np.ndarray, vector: np.ndarray, length: float) -> np.ndarray:
+        """Unlike a matrix product, this sum gives equal vectors exactly equal scores."""
+        return (self._vectors[rows] * vector).sum(axis=1) / (self._lengths[rows] * length)
+
+    def _longest_match(self, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> int:
+        """The most leading bits that a row beside any tree's range shares with the query, or -1."""
+        beside = self._keys.take([starts - 1, ends], mode="clip")
+        return max(HASH_BITS - int((beside ^ keys).min()).bit_length(), -1)
 
-    def _sharing_prefix(self, keys: np.ndarray, depth: int) -> np.ndarray:
-        """The rows that share the query's first ``depth`` bits, once per tree in which they do."""
+    def _sharing_prefix(self, keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each tree, the range of the keys that share the query's first ``depth`` bits."""
         rest = np.uint64((1 << (HASH_BITS - depth)) - 1)
-        starts = np.searchsorted(self._keys, keys & ~rest)
-        ends = np.searchsorted(self._keys, keys | rest, side="right")
+        return self._keys.searchsorted(keys & ~rest), self._keys.searchsorted(keys | rest, "right")
+
+    def _rows_in(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The rows of some ranges of keys, once per range that holds them."""
         sizes = ends - starts
-        return self._rows[np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+        return self._rows.take(np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum()))
 
 
 def _chance_of_miss(cosine: float, depth: int, trees: int) -> float:

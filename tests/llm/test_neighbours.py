@@ -1,12 +1,13 @@
 """The forest's neighbours against brute force."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from loadbay.llm.neighbours import search
-from loadbay.llm.neighbours.forest import PrefixForest
+from loadbay.llm.neighbours.forest import HASH_BITS, PrefixForest
 from loadbay.llm.neighbours.search import nearest_neighbours
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, frame
@@ -64,6 +65,48 @@ def test_clustered_vectors_need_few_candidates():
     assert forest.scored / len(queries) < 50
 
 
+def test_a_search_skips_empty_levels_and_scores_few_candidates_exactly():
+    vectors = np.random.default_rng(3).standard_normal((4000, 48))
+    forest = PrefixForest(np.arange(4000), vectors, 64)
+    forest._sharing_prefix = Mock(wraps=forest._sharing_prefix)
+    forest._cosines = Mock(wraps=forest._cosines)
+    forest.search(0, vectors[0], forest.keys_of(vectors)[:, 0], 5, 0.025)
+    assert forest._sharing_prefix.call_count < HASH_BITS / 2
+    assert sum(len(call.args[0]) for call in forest._cosines.call_args_list) < forest.scored / 10
+
+
+def level_by_level(vectors, keys, query, max_miss, floor) -> list[tuple[int, float]]:
+    """The five neighbours that an ascent finds if it scores all rows of every level exactly."""
+    lengths = np.sqrt((vectors * vectors).sum(axis=1))
+    cosines = (vectors * vectors[query]).sum(axis=1) / (lengths * lengths[query])
+    differences = (keys ^ keys[:, [query]]).min(axis=0)
+    rows = np.argsort(-cosines, kind="stable")
+    rows = rows[(rows != query) & (cosines[rows] >= floor)]
+    for depth in range(HASH_BITS, -1, -1):
+        best = rows[differences[rows] >> (HASH_BITS - depth) == 0][:5]
+        angle = math.acos(np.clip(cosines[best[-1]] if len(best) == 5 else floor, -1, 1))
+        if (1 - (1 - angle / math.pi) ** depth) ** len(keys) < max_miss:
+            break
+    return list(zip(best, cosines[best]))
+
+
+@pytest.mark.parametrize(("size", "trees"), [(1, 1), (4, 256), (500, 1), (500, 16)])
+@pytest.mark.parametrize("max_miss", [0, 0.025, 0.4])
+@pytest.mark.parametrize("floor", [-math.inf, 0.5])
+def test_shortcuts_change_no_neighbour_and_no_score(size, trees, max_miss, floor):
+    vectors = np.random.default_rng(4).standard_normal((600, 24))
+    # Groups of copies, and of vectors that single precision cannot tell apart.
+    vectors[:300] = np.repeat(vectors[:25], 12, axis=0)
+    vectors[:200] += 1e-8 * vectors[400:]
+    forest = PrefixForest(np.arange(size), vectors[:size], trees)
+    keys = forest.keys_of(vectors)
+    for query in range(0, 600, 7):
+        found = forest.search(query, vectors[query], keys[:, query], 5, max_miss, floor)
+        rows = sorted({*range(size), query})
+        wanted = level_by_level(vectors[rows], keys[:, rows], rows.index(query), max_miss, floor)
+        assert list(zip(*found)) == wanted
+
+
 @pytest.mark.parametrize("shard_rows", [1, 100])
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, shard_rows):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
