Pair each batch of stream_match_payments only once

Symptom: stream_match_payments repeated the same joins and scans within every batch.
Evidence: In one batch the join of orders with messages ran three times, the waiting table was scanned eight times and the stored pairs twice. The pairs fed both the output and an anti join, which Spark copied for each part of a union.
Fix: A batch computes its waiting partners, new rows and pairs once, and keeps them until it ends. The raw batch is released before the pairs are cached. Unpaid orders come from one outer join, which Spark does not copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 572 -> 335 s, shuffle 0.47 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.76 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 1134 -> 805 s, shuffle 2.82 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 18.41 -> 10.52 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 505 -> 201 MB; with hot keys, at 1 GB of input CPU 446 -> 345 s, shuffle 0.44 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.76 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 101 MB.

@@ -5,6 +5,7 @@ the waiting rows are kept in a table instead, and every batch meets them in an o
 hot keys adaptive execution splits as it finds them.
 """
 
+from contextlib import ExitStack
 from datetime import timedelta
 from functools import cached_property
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadbay.functions.dates import moment, period_number
-from loadbay.operators.joins import lookup, narrowed_to, unmatched
+from loadbay.operators.joins import join_null_safe, lookup, narrowed_to, unmatched
 from loadbay.plans.current import INSERT
 from loadbay.sinks.compaction import fold_small_folders
 from loadbay.sinks.versioned import VersionedTable
@@ -95,17 +96,22 @@ class PaymentMatches(StreamJob):
             return
         self.table.purge_own_retired()
         self.waiting.purge_own_retired()
-        with cached(batch):
-            after = self._take_stock(batch, before, batch_id)
-            on_time = batch.where(F.coalesce("arrived_at", "received_at") >= self._horizon(before))
-            new = on_time.select(*self.table.schema.names).distinct()
-            known = self.held()
-            if self.waiting.partitions():
-                known = narrowed_to(known, batch, ["order_id"])
-            with cached(unmatched(new, known, ["change_id", "message_id"])) as new:
-                if not self.table.has_reached(batch_id):
-                    self.table.append(self._final_rows(new, known, before, after), batch_id)
-                self._keep_waiting(new, after)
+        with ExitStack() as caches:
+            with cached(batch):
+                after = self._take_stock(batch, before, batch_id)
+                is_on_time = F.coalesce("arrived_at", "received_at") >= self._horizon(before)
+                new = batch.where(is_on_time).select(*self.table.schema.names).distinct()
+                known = self.held()
+                if self.waiting.partitions():
+                    known = _computed_once(narrowed_to(known, batch, ["order_id"]), caches)
+                new = _computed_once(unmatched(new, known, ["change_id", "message_id"]), caches)
+            if not self.table.has_reached(batch_id):
+                pairs = _computed_once(paired(new, new.union(known)), caches)
+                if self.waiting.partitions():
+                    pairs = pairs.union(_computed_once(paired(known, new), caches))
+                unpaid = self._expired_unpaid(new, pairs, before, after)
+                self.table.append(pairs.union(unpaid), batch_id)
+            self._keep_waiting(new, after)
         fold_small_folders(self.table)
         fold_small_folders(self.waiting)
 
@@ -123,12 +129,12 @@ class PaymentMatches(StreamJob):
                 self.quarantine(feed, batch.where(is_late), batch_id)
         return _Progress(batch_id, *(latest for latest, _ in found))
 
-    def _final_rows(
-        self, new: DataFrame, known: DataFrame, before: _Progress, after: _Progress
+    def _expired_unpaid(
+        self, new: DataFrame, pairs: DataFrame, before: _Progress, after: _Progress
     ) -> DataFrame:
-        pairs = paired(new, new.union(known)).union(paired(known, new))
+        """The orders whose day ends with this batch, and that have no stored or new pair."""
         expiring = self.held().union(new).where(_last_chance() < self._horizon(after))
-        return pairs.union(_never_paired(expiring, self._recent_pairs(before).union(pairs)))
+        return _never_paired(expiring, self._recent_pairs(before).union(pairs))
 
     def _keep_waiting(self, new: DataFrame, after: _Progress) -> None:
         """Add the rows that can still match, and drop the days that hold no such row."""
@@ -174,7 +180,16 @@ def paired(orders: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _never_paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     orders = rows.where(F.isnotnull("change_id"))
-    return unmatched(orders, pairs.select("change_id").distinct(), ["change_id"])
+    paid = pairs.select("change_id").distinct().withColumn("is_paid", F.lit(True))
+    # Spark would repeat an anti join, with its scan of the pairs, for each part of a union.
+    marked = join_null_safe(orders, paid, ["change_id"], "left")
+    return marked.where(F.isnull("is_paid")).drop("is_paid")
+
+
+def _computed_once(rows: DataFrame, caches: ExitStack) -> DataFrame:
+    """Cache the rows and fill the cache. Each scan of an unfilled one would start its own job."""
+    caches.enter_context(cached(rows)).write.format("noop").mode("overwrite").save()
+    return rows
 
 
 def _last_chance() -> Column:

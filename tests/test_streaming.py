@@ -27,7 +27,9 @@ from tests.support import (
     assert_job_result,
     assert_rows,
     executed_plan,
+    frame,
     rows_on_disk,
+    rows_read,
     write_tables,
 )
 
@@ -241,6 +243,44 @@ def test_an_order_paid_in_an_earlier_batch_does_not_expire_as_unpaid(restarted):
     assert_rows(job.result().select("change_id", "message_id"), [(0, 0), (20, 20), (50, 50)])
 
 
+def test_a_batch_pairs_its_rows_once_and_does_not_keep_rereading(spark, tmp_path, monkeypatch):
+    job = open_stream(spark, "payment_matches", str(tmp_path))
+
+    def paid_orders(numbers, hour):
+        rows = [change(n, n, "I", arrived_at=at(hour)) for n in numbers]
+        rows += [message(n, at(hour), order_id=n) for n in numbers]
+        return frame(spark, job.table.schema.toDDL(), rows)
+
+    def paired_and_counted(orders, messages, paired=matches.paired):
+        count = F.udf(lambda: pairs_made.add(1) or True, "boolean").asNondeterministic()
+        return paired(orders, messages).where(count())
+
+    job.apply_batch(paid_orders(range(1000), 0), 0)
+    stored, waiting = job.written().count(), job.held().count()
+    pairs_made = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(matches, "paired", paired_and_counted)
+    read = rows_read(spark, lambda: job.apply_batch(paid_orders(range(1000, 1010), 50), 1))
+    assert pairs_made.value == 10
+    assert read < 1.1 * (stored + 2 * waiting)
+    assert rows_read(spark, lambda: job.apply_batch(paid_orders([1010], 99), 2)) < stored / 4
+    assert_rows(job.result().select("change_id", "message_id"), [(n, n) for n in range(1011)])
+
+
+def test_copies_pair_once_and_null_orders_never_even_across_an_empty_batch(restarted):
+    orders = [change(1, 1, "I"), change(2, None, "I"), change(3, 3, "I"), change(4, 1, "I")]
+    messages = [message(10, at(0), order_id=1), message(11, at(0))]
+    restarted("payment_matches", order_changes=2 * orders, payment_messages=2 * messages)
+    restarted("payment_matches", order_changes=[], payment_messages=[])
+    job = restarted(
+        "payment_matches",
+        order_changes=[*orders, change(5, None, "I", arrived_at=at(99))],
+        payment_messages=[*messages, message(12, at(99), order_id=3)],
+    )
+    columns, final = ["change_id", "message_id"], [(1, 10), (2, None), (3, None), (4, 10)]
+    assert_rows(job.written().select(columns), final)
+    assert_rows(job.result().select(columns), [*final, (5, None)])
+
+
 def test_an_order_that_turns_busy_later_is_spread_over_tasks(cluster_like, tmp_path, monkeypatch):
     job = open_stream(cluster_like, "payment_matches", str(tmp_path))
     drop_files(job, order_changes=[change(number, number, "I") for number in range(50)])
