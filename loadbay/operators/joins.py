@@ -22,6 +22,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    plain: bool = False,
 ) -> DataFrame:
     """Add a dimension's other columns to the facts. A null key matches nothing.
 
@@ -30,7 +31,12 @@ def lookup(
     no later step relies on the join's partitioning. A plain join to a dimension that was just
     deduplicated or aggregated by the same key fails that test. A null-safe join always passes
     it, as it partitions by expressions of its own.
+
+    Without a ``condition``, ``plain`` asks for the plain join, which puts the keys first. It can
+    reuse the facts' partitioning, and its hash table for one integer key is much smaller.
     """
+    if plain and condition is None:
+        return facts.join(dimension, list(keys), how)
     known = dimension.where(all_of([F.col(key).isNotNull() for key in keys]))
     return join_null_safe(facts, known, keys, how, condition)
 

@@ -1,6 +1,6 @@
 """The line-level sales fact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import date_key, month_of
@@ -8,15 +8,19 @@ from loadbay.functions.money import after_discount, or_zero
 from loadbay.operators.joins import lookup
 from loadbay.operators.keys import UNKNOWN_KEY
 from loadbay.plans.current import LINE_KEY, current_lines, live_orders
+from loadbay.session import shuffle_partitions
 from loadbay.sinks.outputs import load_with_quarantine
 from loadbay.sinks.workspace import new_folder
 from loadbay.sources.tables import read_table
 
 ORDER_FEEDS = ("order_changes", "order_lines")
 FACT_MONEY = "decimal(18,2)"
+# An order with up to this many rows in the line feed is too small to unbalance a task.
+SMALL_ORDER_ROWS = 1_000
 
 _DIMENSION_TABLES = {"customer": "customer_snapshots", "product": "product_master"}
 _DIMENSION_KEYS = ("date_key", "customer_key", "product_key")
+_HEADER = ("status", "customer_id", "customer_key", "order_date")
 
 
 def build_sales_fact(
@@ -30,9 +34,9 @@ def build_sales_fact(
     """
     target_dir = target_dir or new_folder(spark, "sales-fact")
     changes, lines = (read_table(spark, source_dir, feed) for feed in ORDER_FEEDS)
-    rows = sales_fact_rows(changes, lines, source_dir).drop("customer_id", "product_id")
+    rows = sales_fact_rows(changes, lines, source_dir, _is_large_order(lines))
     fact, _ = load_with_quarantine(
-        rows.hint("rebalance", "order_month"),
+        rows.drop("customer_id", "product_id").hint("rebalance", "order_month"),
         F.isnotnull("orphan_line"),
         f"{target_dir}/sales_fact",
         ["order_month"],
@@ -40,35 +44,51 @@ def build_sales_fact(
     return fact.drop("order_month", "orphan_line")
 
 
-def sales_fact_rows(changes: DataFrame, line_versions: DataFrame, source_dir: str) -> DataFrame:
+def sales_fact_rows(
+    changes: DataFrame, line_versions: DataFrame, source_dir: str, is_large: Column | None = None
+) -> DataFrame:
     """A fact row for every current line, keyed by the dimensions in ``source_dir``.
 
     Where the order is not live, ``orphan_line`` holds the line.
+
+    ``is_large`` tells by ``order_id`` whose lines must be spread over tasks; without it, all are.
+    Each other order goes to one task, where a single shuffle serves both to choose its current
+    lines and to join its header. The rows are the same either way.
     """
     spark = changes.sparkSession
-    orders, lines = live_orders(changes), current_lines(line_versions)
-    headers = lookup(orders, members(spark, source_dir, "customer"), ["customer_id"]).select(
-        "order_id",
-        "change_id",
-        "status",
-        "customer_id",
-        "customer_key",
-        date_key("order_date").alias("date_key"),
-        month_of("order_date").alias("order_month"),
-    )
-    keyed_lines = lookup(lines, members(spark, source_dir, "product"), ["product_id"])
+    is_large = F.lit(True) if is_large is None else is_large
+    orders = lookup(live_orders(changes), members(spark, source_dir, "customer"), ["customer_id"])
+    headers = orders.select("order_id", *_HEADER, F.lit(True).alias("is_live"))
+
+    small = current_lines(line_versions.where(~is_large).repartition("order_id"))
+    large = current_lines(line_versions.where(is_large))
+    # Headers are finished in tasks of their own, so those that sort lines hold no customers.
+    small = lookup(small, headers.hint("rebalance", "order_id"), ["order_id"], plain=True)
+    large = lookup(large, headers.where(is_large), ["order_id"])
+
+    # From here on, only orphans carry their whole line through a shuffle.
     net_amount = after_discount(F.col("amount"), "discount").cast(FACT_MONEY)
-    return lookup(keyed_lines, headers, ["order_id"]).select(
+    sales = small.unionByName(large).select(
         *LINE_KEY,
-        *[F.coalesce(key, F.lit(UNKNOWN_KEY)).alias(key) for key in _DIMENSION_KEYS],
-        "status",
+        *_HEADER,
+        "product_id",
         "quantity",
         net_amount.alias("net_amount"),
         (net_amount * or_zero("tax")).cast(FACT_MONEY).alias("tax_amount"),
-        "order_month",
+        F.when(F.isnull("is_live"), F.struct(*line_versions.columns)).alias("orphan_line"),
+    )
+    keyed = lookup(sales, members(spark, source_dir, "product"), ["product_id"], plain=True)
+    return keyed.withColumn("date_key", date_key("order_date")).select(
+        *LINE_KEY,
+        *[F.coalesce(key, F.lit(UNKNOWN_KEY)).alias(key) for key in _DIMENSION_KEYS],
+        "status",
+        "quantity",
+        "net_amount",
+        "tax_amount",
+        month_of("order_date").alias("order_month"),
         "customer_id",
         "product_id",
-        F.when(F.isnull("change_id"), F.struct(*lines.columns)).alias("orphan_line"),
+        "orphan_line",
     )
 
 
@@ -77,3 +97,15 @@ def members(spark: SparkSession, source_dir: str, dimension: str) -> DataFrame:
     ids = read_table(spark, source_dir, _DIMENSION_TABLES[dimension]).select(f"{dimension}_id")
     ids = ids.distinct() if dimension == "customer" else ids
     return ids.withColumn(f"{dimension}_key", F.col(f"{dimension}_id"))
+
+
+def _is_large_order(line_versions: DataFrame) -> Column:
+    """Whether an order, the null one included, has so many rows that it could unbalance a task.
+
+    One per shuffle partition is named at most. No other can hold more than a partition's share.
+    """
+    sizes = line_versions.groupBy("order_id").count().where(F.col("count") > SMALL_ORDER_ROWS)
+    largest = sizes.orderBy(F.desc("count")).take(shuffle_partitions(line_versions.sparkSession))
+    ids = {row.order_id for row in largest}
+    is_named = F.isnotnull("order_id") & F.col("order_id").isin(ids - {None})
+    return is_named | F.isnull("order_id") if None in ids else is_named
