@@ -8,7 +8,7 @@ from loadbay.functions.money import after_discount, or_zero
 from loadbay.operators.joins import lookup
 from loadbay.operators.keys import UNKNOWN_KEY
 from loadbay.plans.current import LINE_KEY, current_lines, live_orders
-from loadbay.session import shuffle_partitions
+from loadbay.session import preferring, shuffle_partitions
 from loadbay.sinks.outputs import load_with_quarantine
 from loadbay.sinks.workspace import new_folder
 from loadbay.sources.tables import read_table
@@ -21,6 +21,8 @@ SMALL_ORDER_ROWS = 1_000
 _DIMENSION_TABLES = {"customer": "customer_snapshots", "product": "product_master"}
 _DIMENSION_KEYS = ("date_key", "customer_key", "product_key")
 _HEADER = ("status", "customer_id", "customer_key", "order_date")
+# Sorting by one integer, as the product join does, would otherwise reserve extra memory per row.
+_LEAN_SORTS = {"spark.sql.sort.enableRadixSort": "false"}
 
 
 def build_sales_fact(
@@ -35,12 +37,13 @@ def build_sales_fact(
     target_dir = target_dir or new_folder(spark, "sales-fact")
     changes, lines = (read_table(spark, source_dir, feed) for feed in ORDER_FEEDS)
     rows = sales_fact_rows(changes, lines, source_dir, _is_large_order(lines))
-    fact, _ = load_with_quarantine(
-        rows.drop("customer_id", "product_id").hint("rebalance", "order_month"),
-        F.isnotnull("orphan_line"),
-        f"{target_dir}/sales_fact",
-        ["order_month"],
-    )
+    with preferring(spark, _LEAN_SORTS):
+        fact, _ = load_with_quarantine(
+            rows.drop("customer_id", "product_id").hint("rebalance", "order_month"),
+            F.isnotnull("orphan_line"),
+            f"{target_dir}/sales_fact",
+            ["order_month"],
+        )
     return fact.drop("order_month", "orphan_line")
 
 

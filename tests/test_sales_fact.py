@@ -58,6 +58,17 @@ def test_a_hot_product_is_spread_over_tasks(plan_for):
     assert "SortMergeJoin(skew=true) [product_id" in plan
 
 
+def test_radix_sort_is_off_only_while_the_fact_is_written(spark, empty_dir, monkeypatch):
+    def watched(*arguments, load=sales_fact.load_with_quarantine):
+        seen.append(spark.conf.get(setting))
+        return load(*arguments)
+
+    setting, seen = "spark.sql.sort.enableRadixSort", []
+    monkeypatch.setattr(sales_fact, "load_with_quarantine", watched)
+    sales_fact.build_sales_fact(spark, empty_dir)
+    assert seen == ["false"] and spark.conf.get(setting, None) is None
+
+
 def test_more_large_orders_than_partitions_lose_no_line(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(sales_fact, "SMALL_ORDER_ROWS", 0)
     fact = sales_fact.build_sales_fact(spark, awkward_dir)
